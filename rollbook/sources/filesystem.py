@@ -1,0 +1,76 @@
+"""Small file operations on whichever file system Spark is configured to use for a path."""
+
+import re
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers treat every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder on the cluster's storage. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(given)
+        self.path: str = self._root.toString()
+
+    @property
+    def uri(self) -> str:
+        """The path with its special characters percent-encoded."""
+        return self._root.toUri().toASCIIString()
+
+    def count(self, pattern: str) -> int:
+        """How many paths below the folder match a glob pattern."""
+        return len(self._glob(pattern))
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths that match a glob pattern, relative to the folder."""
+        found = (status.getPath().toString() for status in self._glob(pattern))
+        return sorted(path.removeprefix(f"{self.path}/") for path in found)
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._new_path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear complete or not at all.
+
+        Raises:
+            FileExistsError: The name is taken. The existing file is left alone.
+        """
+        draft = self._new_path(self._root, f"{name}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        final = self._new_path(self._root, name)
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below `parent` that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

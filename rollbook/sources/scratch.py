@@ -1,0 +1,60 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that is used more than once, or that must not change when a task is run again, is written
+out as Parquet. Unlike a cache it survives the loss of any executor, and later steps read only the
+columns that they need.
+"""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.errors import RollbookError
+from rollbook.sources.filesystem import TemporaryFolder, escape_glob
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that lasts until the enclosing scope or the application ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"rollbook-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now and return a scan of the result, in `spark` or else their own session."""
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside, for work whose results are stored elsewhere.
+
+    Use it as a `with` block, or as a decorator of a job.
+    """
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RollbookError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    return context.getCheckpointDir()
