@@ -1,0 +1,182 @@
+"""The command line: one subcommand for each job on a stored ledger, and one to run any query."""
+
+import logging
+import pkgutil
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.errors import RollbookError
+from rollbook.plans.assess import run_assessment, run_followups
+from rollbook.plans.cycle import CYCLE, run_backfill, run_cycle
+from rollbook.plans.intake import run_file_intake, run_intake
+from rollbook.plans.review import run_edit_review, run_export, run_sheet_review
+from rollbook.plans.upkeep import run_compaction, run_import, run_merge, run_restore
+from rollbook.policy import CURRENT, Policy, Profile
+from rollbook.schema import SHEET_CELLS
+from rollbook.session import build_session
+from rollbook.sources.csv_files import list_files
+from rollbook.sources.ledger import Ledger, Stage
+from rollbook.sources.versioned import Version
+from rollbook.sources.worksheets import read_sheets
+from rollbook.streaming.intake import start_intake
+from rollbook.streaming.runner import Pacing
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 1 if its job refuses to run, and 0 otherwise."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
+    try:
+        args.command(build_session(), args)
+    except RollbookError as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _import(spark: SparkSession, args: Namespace) -> None:
+    _report(run_import(_sheets(spark, args), args.ledger))
+
+
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    if args.signups:
+        _report(run_intake(spark.read.parquet(args.signups), args.ledger, args.date, _policy(args)))
+    else:
+        _report(run_file_intake(spark, args.files, args.ledger, args.date, _policy(args)))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    print(run_export(spark, args.ledger, args.target))
+
+
+def _review(spark: SparkSession, args: Namespace) -> None:
+    if args.edits:
+        _report(run_edit_review(spark.read.parquet(args.edits), args.ledger))
+    else:
+        _report(run_sheet_review(spark, args.sheets, args.ledger))
+
+
+def _assess(spark: SparkSession, args: Namespace) -> None:
+    _report(run_assessment(spark, args.ledger, args.date, _policy(args)))
+
+
+def _followups(spark: SparkSession, args: Namespace) -> None:
+    _report(run_followups(spark, args.ledger, args.date, _policy(args)))
+
+
+def _cycle(spark: SparkSession, args: Namespace) -> None:
+    signups, lookups = spark.read.parquet(args.signups), spark.read.parquet(args.lookups)
+    _report(*run_cycle(signups, lookups, args.ledger, args.date, _policy(args), args.only))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    signups, lookups = spark.read.parquet(args.signups), spark.read.parquet(args.lookups)
+    _report(*run_backfill(signups, lookups, args.ledger, _policy(args)))
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    folders = args.drop_folder, args.ledger, args.progress
+    start_intake(spark, *folders, _policy(args), Pacing(args.every)).awaitTermination()
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    _report(run_merge(_sheets(spark, args), args.ledger, _policy(args)))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    _report(run_compaction(spark, args.ledger, _policy(args)))
+
+
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    _report(*Ledger(spark, args.ledger).versions())
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    _report(run_restore(spark, args.ledger, args.version))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    result = args.query(spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rollbook", description="Audit self-service account sign-ups.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    ledger, dated, rules, backlog, sheets = (ArgumentParser(add_help=False) for _ in range(5))
+    ledger.add_argument("ledger", help="location of the stored ledger")
+    dated.add_argument("--date", type=date.fromisoformat, required=True, help="the run date")
+    rules.add_argument("--profile", type=Profile, choices=list(Profile), default=CURRENT.profile)
+    rules.add_argument("--alumni-domain", default=CURRENT.alumni_domain)
+    rules.add_argument("--followup-days", type=int, default=CURRENT.followup_days)
+    rules.add_argument("--identity", nargs="+", metavar="COLUMN", default=CURRENT.identity)
+    backlog.add_argument("--signups", required=True, help="Parquet table of sign-ups")
+    backlog.add_argument("--lookups", required=True, help="Parquet table of lookups")
+    sheets.add_argument("sheets", nargs="+", help="worksheets saved as CSV")
+
+    def add(name: str, command: Command, summary: str, *shared: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add("import", _import, "start a ledger from a worksheet", ledger, sheets)
+    intake = add("intake", _intake, "take in the day's sign-ups", ledger, dated, rules)
+    source = intake.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", nargs="+", help="the vendor's CSV files, in order")
+    source.add_argument("--signups", help="Parquet table of sign-ups")
+    export = add("export", _export, "write worksheets for reviewers", ledger)
+    export.add_argument("target", help="folder that holds the exports")
+    review = add("review", _review, "take in the reviewers' findings", ledger)
+    source = review.add_mutually_exclusive_group(required=True)
+    source.add_argument("--sheets", nargs="+", help="all exported worksheets, as saved")
+    source.add_argument("--edits", help="Parquet table of row-level edits")
+    add("assess", _assess, "apply the rules to the reviewed ledger", ledger, dated, rules)
+    add("followups", _followups, "raise the follow-ups that are due", ledger, dated, rules)
+    cycle = add("cycle", _cycle, "run or resume a whole day", ledger, backlog, dated, rules)
+    cycle.add_argument("--only", type=Stage, choices=CYCLE, help="run just this stage")
+    add("backfill", _backfill, "run or resume one cycle per delivery day", ledger, backlog, rules)
+    watch = add("watch", _watch, "take in sign-ups as they arrive", ledger, rules)
+    watch.add_argument("drop_folder", help="where Parquet files of sign-ups arrive")
+    watch.add_argument("progress", help="where the stream keeps its place")
+    watch.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
+    add("merge", _merge, "merge another branch's worksheet", ledger, sheets, rules)
+    add("compact", _compact, "keep one row for each identity", ledger, rules)
+    add("versions", _versions, "list the ledger's versions", ledger)
+    restore = add("restore", _restore, "roll back to an earlier version", ledger)
+    restore.add_argument("version", type=int)
+    query = add("query", _query, "run a query on a folder of tables")
+    query.add_argument("query", type=_query_name, help="such as reports.ledger.number_gaps")
+    query.add_argument("data_dir", help="folder with the tables as <name>.parquet")
+    query.add_argument("--output", help="new folder for the result; by default show its start")
+    return parser
+
+
+def _query_name(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"rollbook.{name}")
+    except (ImportError, AttributeError) as error:
+        raise ValueError(name) from error
+
+
+def _policy(args: Namespace) -> Policy:
+    return Policy(args.profile, tuple(args.identity), args.alumni_domain, args.followup_days)
+
+
+def _sheets(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_sheets(list_files(spark, args.sheets), SHEET_CELLS)
+
+
+def _report(*versions: Version) -> None:
+    for version in versions:
+        print(f"version {version.number}:", *version.notes.values())

@@ -9,7 +9,7 @@ from rollbook.errors import InvalidInput
 from rollbook.operators.rules import is_new
 from rollbook.operators.upkeep import collapse_identities, merge_sheet, superseded_rows, type_sheet
 from rollbook.policy import CURRENT, YES, Policy
-from rollbook.schema import IDENTITY, LEDGER_COLUMNS, LOOKUP_CELLS, require_columns
+from rollbook.schema import IDENTITY, LEDGER_COLUMNS, LOOKUP_CELLS, SHEET_CELLS, require_columns
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.scratch import scratch_folder, scratch_scope
 from rollbook.sources.tables import read_table, read_tables
@@ -20,7 +20,7 @@ OUTCOME = "_outcome"
 # Annotation of a compacted version: a summary of the rows that each survivor stands for.
 MERGED = "_merged"
 
-_SHEET_COLUMNS = ("sheet_row", *(name for name in LEDGER_COLUMNS if name != "row_id"))
+_SHEET_COLUMNS = ("sheet_row", *SHEET_CELLS)
 
 
 def run_import(sheet: DataFrame, location: str) -> Version:

@@ -21,8 +21,10 @@ ASSESS_CELLS = ("followup_due", "email_text", "actions")
 # Columns that describe how a sign-up arrived. They do not enter the ledger.
 DELIVERY = ("signup_id", "file_name", "received_at")
 
+# The cells of a hand-kept ledger worksheet.
+SHEET_CELLS = ("number", *IDENTITY, *INTAKE_CELLS, *LOOKUP_CELLS, *ASSESS_CELLS)
 # Every ledger has these columns. Any others are carried along untouched.
-LEDGER_COLUMNS = ("row_id", "number", *IDENTITY, *INTAKE_CELLS, *LOOKUP_CELLS, *ASSESS_CELLS)
+LEDGER_COLUMNS = ("row_id", *SHEET_CELLS)
 
 # Headers that every daily sign-up file must have, and the columns that they fill.
 FEED_HEADERS = {

@@ -68,8 +68,9 @@ def frequent_mailboxes(signups: DataFrame) -> DataFrame:
     return (
         lines.groupBy(_merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
-        .select(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
+        # Without a grouping key, approx_top_k_combine fails in any task that gets no rows.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(tracked), "total")
         .where(F.col("count") >= F.col("total") * _FREQUENT_SHARE)
         .toDF("email_local", "signup_estimate", "total_signups")

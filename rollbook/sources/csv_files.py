@@ -211,7 +211,8 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     so_far = file.orderBy("block")
     opens_inside = _is_odd(F.count_if("odd").over(so_far)) != F.col("odd")
     started = F.when(F.col("opens_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    broken = _is_odd(F.count_if("odd").over(file)) | (F.count_if(started == 0).over(file) > 1)
+    all_quoted = F.col("opens_inside") & (started == 0)
+    broken = _is_odd(F.count_if("odd").over(file)) | (F.count_if(all_quoted).over(file) > 1)
     return totals.withColumn("opens_inside", opens_inside).select(
         "_file",
         "block",

@@ -1,5 +1,7 @@
 """The ledger in the form that reviewers work on: CSV files that a spreadsheet opens and saves."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ class WorksheetExport(VersionedTable):
         return self.spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
 
-def read_sheets(listed: FileList, known_columns: list[str]) -> DataFrame:
+def read_sheets(listed: FileList, known_columns: Collection[str]) -> DataFrame:
     """Worksheets saved as CSV, as one table of text cells with `sheet_row` counting across them.
 
     A header is one of `known_columns`, one of `WORKSHEET_HEADERS`, or else an extra column.
