@@ -22,6 +22,7 @@ from rollbook.sources.csv_files import list_files
 from rollbook.sources.ledger import Ledger, Stage
 from rollbook.sources.versioned import Version
 from rollbook.sources.worksheets import read_sheets
+from rollbook.streaming.files import start_file_intake
 from rollbook.streaming.intake import start_intake
 from rollbook.streaming.runner import Pacing
 
@@ -83,7 +84,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     folders = args.drop_folder, args.ledger, args.progress
-    start_intake(spark, *folders, _policy(args), Pacing(args.every)).awaitTermination()
+    job = start_file_intake if args.csv else start_intake
+    job(spark, *folders, _policy(args), Pacing(args.every)).awaitTermination()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +151,7 @@ def _parser() -> ArgumentParser:
     watch = add("watch", _watch, "take in sign-ups as they arrive", ledger, rules)
     watch.add_argument("drop_folder", help="where Parquet files of sign-ups arrive")
     watch.add_argument("progress", help="where the stream keeps its place")
+    watch.add_argument("--csv", action="store_true", help="the vendor's raw files arrive instead")
     watch.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
     add("merge", _merge, "merge another branch's worksheet", ledger, sheets, rules)
     add("compact", _compact, "keep one row for each identity", ledger, rules)

@@ -22,5 +22,6 @@ def logged_codes(log: Column | str) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those names whose condition is true, in the order given."""
-    names = F.array(*(F.when(condition, str(name)) for name, condition in conditions.items()))
-    return F.array_compact(names.cast("array<string>"))
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    # Unlike array_compact, array_remove stays within whole-stage code generation.
+    return F.array_remove(F.array(*names), "")

@@ -28,11 +28,6 @@ def strip_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(string.whitespace))
 
 
-def lower_ascii(text: Column | str) -> Column:
-    """The text with A-Z lowered and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def loose_form(text: Column | str) -> Column:
     """The text in composed Unicode form and lower case, without surrounding ASCII white space.
 
@@ -42,7 +37,7 @@ def loose_form(text: Column | str) -> Column:
     stripped = strip_space(text)
     beyond_ascii = F.when(F.octet_length(stripped) != F.length(stripped), stripped)
     in_python = F.pandas_udf(_compose_and_lower, "string")
-    return F.coalesce(in_python(beyond_ascii), lower_ascii(stripped))
+    return F.coalesce(in_python(beyond_ascii), F.lower(stripped))
 
 
 def base_name(path: Column | str) -> Column:
@@ -61,9 +56,10 @@ def mailbox_name(email: Column | str) -> Column:
 
 
 def mail_domain(email: Column | str) -> Column:
-    """The text after an address's last `@`, stripped and lowered, or '' if there is no `@`."""
-    domain = lower_ascii(strip_space(F.substring_index(email, "@", -1)))
-    return F.when(F.contains(email, F.lit("@")), domain).otherwise("")
+    """The text after an address's last `@`, stripped and with A-Z lowered, or '' without `@`."""
+    domain = strip_space(F.substring_index(email, "@", -1))
+    lowered = F.translate(domain, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.contains(email, F.lit("@")), lowered).otherwise("")
 
 
 def is_alumni_address(email: Column | str, domain: str) -> Column:

@@ -18,5 +18,6 @@ reach (origin, row_id) AS (
     SELECT origin, there FROM reach JOIN steps ON here = row_id WHERE there > origin)
 SELECT row_id, cluster_id, count(*) OVER together AS cluster_size,
     count(*) FILTER (has_licenses = 'Yes') OVER together AS licensed_rows
-FROM (SELECT row_id, min(origin) AS cluster_id FROM reach GROUP BY row_id) JOIN reviewed USING (row_id)
+FROM (SELECT row_id, min(origin) AS cluster_id FROM reach GROUP BY row_id)
+JOIN reviewed USING (row_id)
 WINDOW together AS (PARTITION BY cluster_id)"""

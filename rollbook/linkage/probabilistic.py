@@ -6,16 +6,17 @@ the two kinds without labels. All it needs is how many pairs have each pattern,
 from group sizes, so every pair counts although none is ever formed.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import loose_form, mailbox_name
-from rollbook.operators.rows import fill_blanks
+from rollbook.operators.rows import stack
 from rollbook.operators.skew import lookup_join
 from rollbook.schema import NAME, PERSON
 from rollbook.sources.scratch import materialize
@@ -28,6 +29,8 @@ PATTERNS = np.array(list(product([True, False], repeat=len(FIELDS))))
 # A mailbox with more names than this is a shared one, and says nothing about who signed up.
 MAX_PERSONAL_NAMES = 5
 
+_AGREEING = [list(compress(FIELDS, pattern)) for pattern in PATTERNS]
+_KEY = ("pattern", "key")
 _MAX_ITERATIONS = 2_000
 _TOLERANCE = 1e-8
 
@@ -82,14 +85,20 @@ class MatchModel:
 
 
 def comparable_records(signups: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Both tables with a `signup_id` or `row_id` and `FIELDS` in loose form; null if of no use."""
+    """Both tables as one, with a `signup_id` or a `row_id` and a hash of each of `FIELDS`.
+
+    Fields are taken in loose form, the mailbox without any `+tag`. A blank field or a shared
+    mailbox is null, and agrees with nothing.
+    """
     typed = (*PERSON, "department")
     lines = signups.select("signup_id", *typed).dropDuplicates(["signup_id"])
-    both = fill_blanks(lines.unionByName(ledger.select("row_id", *typed), True))
-    untagged = both.withColumn("mailbox", F.substring_index(mailbox_name("email"), "+", 1))
-    loose = untagged.withColumns({name: F.nullif(loose_form(name), F.lit("")) for name in FIELDS})
-    records = materialize(loose.select("signup_id", "row_id", *FIELDS))
-
+    records = materialize(
+        stack(lines, ledger.select("row_id", *typed))
+        .withColumn("mailbox", F.substring_index(mailbox_name("email"), "+", 1))
+        .withColumns({name: loose_form(name) for name in FIELDS})
+        .withColumns({name: F.when(F.col(name) != "", F.xxhash64(name)) for name in FIELDS})
+        .drop("email")
+    )
     names = records.groupBy("mailbox").agg(F.count_distinct(F.xxhash64(*NAME)).alias("names"))
     shared = names.where(F.col("names") > MAX_PERSONAL_NAMES)
     marked = lookup_join(records, shared, ["mailbox"], spread_by=["signup_id", "row_id"])
@@ -102,18 +111,13 @@ def pattern_counts(records: DataFrame) -> np.ndarray:
 
     Records with equal fields count once on each side, so that retries do not outweigh people.
     """
-    hashed = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in FIELDS)
-    profiles = records.groupBy(*hashed).agg(
-        F.max(F.isnotnull("signup_id").cast("int")).alias("signed_up"),
-        F.max(F.isnotnull("row_id").cast("int")).alias("known"),
-    )
-    groups = profiles.cube(*FIELDS).agg(
-        F.grouping_id().alias("pattern"),
-        F.least(*((F.grouping(name) == 1) | F.isnotnull(name) for name in FIELDS)).alias("filled"),
-        (F.sum("signed_up").cast("double") * F.sum("known")).alias("pairs"),
+    profiles = records.groupBy(*FIELDS).agg(
+        (F.count("signup_id") > 0).alias("signed_up"), (F.count("row_id") > 0).alias("known")
     )
+    pairs = F.count_if("signed_up").cast("double") * F.count_if("known")
+    groups = _keyed(profiles, range(len(PATTERNS))).groupBy(*_KEY).agg(pairs.alias("pairs"))
     # One row per pattern: the pairs that agree on its fields and perhaps on more.
-    totals = dict(groups.where("filled").groupBy("pattern").sum("pairs").collect())
+    totals = dict(groups.groupBy("pattern").sum("pairs").collect())
     at_least = np.array([totals.get(i, 0.0) for i in range(len(PATTERNS))])
     covers = (PATTERNS[:, None, :] <= PATTERNS[None, :, :]).all(axis=2)
     return np.linalg.solve(covers.astype(float), at_least).clip(min=0)
@@ -123,38 +127,29 @@ def best_matches(records: DataFrame, model: MatchModel, min_probability: float =
     """Each sign-up's most likely ledger row, if that is at least `min_probability` likely.
 
     `agreeing` lists the fields that the two share. `equal_matches` counts the ledger rows that
-    match in just that way, and `ledger_row_id` is the latest of them.
+    share those fields, and `ledger_row_id` is the latest of them.
     """
-    agreeing = [list(compress(FIELDS, pattern)) for pattern in PATTERNS]
-    likely = (model.probabilities >= min_probability) & PATTERNS.any(axis=1)
-    # A record is keyed once for each likely pattern whose fields it has.
-    values = (F.when(F.lit(bool(keep)), F.array(*names)) for keep, names in zip(likely, agreeing))
-    keyed = records.select(
-        "signup_id", "row_id", F.posexplode(F.array(*values)).alias("pattern", "values")
-    ).where(F.forall("values", F.isnotnull))
-
-    key = ["pattern", "values"]
+    likely = np.flatnonzero((model.probabilities >= min_probability) & PATTERNS.any(axis=1))
     known = (
-        keyed.where(F.isnotnull("row_id"))
-        .groupBy(*key)
+        _keyed(records.where(F.isnotnull("row_id")), likely)
+        .groupBy(*_KEY)
         .agg(F.max("row_id").alias("ledger_row_id"), F.count("*").alias("equal_matches"))
     )
-    matched = lookup_join(
-        keyed.where(F.isnotnull("signup_id")), known, key, "inner", spread_by="signup_id"
-    )
-    weight = F.lit(model.weights)[F.col("pattern")].alias("match_weight")
-    best = F.max(F.struct(weight, "pattern", "ledger_row_id", "equal_matches")).alias("best")
-    pattern = F.col("best.pattern")
+    wanted = _keyed(records.where(F.isnotnull("signup_id")), likely)
+    pattern = F.col("pattern")
+    rank = F.lit(model.weights.argsort().argsort())[pattern]
+    best = (F.max_by(c, rank).alias(c) for c in ("pattern", "ledger_row_id", "equal_matches"))
     return (
-        matched.groupBy("signup_id")
-        .agg(best)
+        lookup_join(wanted, known, _KEY, "inner", spread_by="signup_id")
+        .groupBy("signup_id")
+        .agg(*best)
         .select(
             "signup_id",
-            "best.ledger_row_id",
+            "ledger_row_id",
             F.lit(model.probabilities)[pattern].alias("match_probability"),
-            "best.match_weight",
-            F.lit(agreeing)[pattern].alias("agreeing"),
-            "best.equal_matches",
+            F.lit(model.weights)[pattern].alias("match_weight"),
+            F.lit(_AGREEING)[pattern].alias("agreeing"),
+            "equal_matches",
         )
     )
 
@@ -179,6 +174,19 @@ def patron_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def _keyed(records: DataFrame, patterns: Collection[int]) -> DataFrame:
+    """Each record once for every `pattern` whose fields it has, with a `key` of their values."""
+
+    def key(pattern: int) -> Column:
+        usable = F.lit(pattern in patterns)
+        for name in _AGREEING[pattern]:
+            usable &= F.isnotnull(name)
+        return F.when(usable, F.xxhash64(F.lit(pattern), *_AGREEING[pattern]))
+
+    keys = F.posexplode(F.array(*map(key, range(len(PATTERNS))))).alias(*_KEY)
+    return records.select("*", keys).where(F.isnotnull("key"))
+
+
 def _share(part: np.ndarray | float, whole: float) -> np.ndarray | float:
     """A proportion that is kept off 0 and 1 by half an observation on either side."""
     return (part + 0.5) / (whole + 1)

@@ -26,7 +26,7 @@ def train(examples: DataFrame, traits: Sequence[str], model_path: str) -> None:
     """
     target = F.col("target").cast("double").alias("target")
     weighted = examples.groupBy(*traits, target).agg(F.count("*").cast("double").alias("weight"))
-    # Half an example of each class keeps the fit defined when the ledger has seen only one, or none.
+    # Half an example of each class keeps the fit defined if there is only one class, or none.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("target"), F.lit(0.5).alias("weight")
     )

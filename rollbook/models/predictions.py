@@ -39,7 +39,7 @@ def duplicate_scores(ledger: DataFrame, model_path: str) -> DataFrame:
 def removal_scores(
     ledger: DataFrame, reviewed: DataFrame, cutoff: date, model_path: str
 ) -> DataFrame:
-    """The chance that reviewers delete each new record from `cutoff` on, learned from earlier ones."""
+    """The chance that each new record from `cutoff` on is deleted, learned from earlier ones."""
     rows, namesakes = with_namesakes(fill_blanks(ledger))
     kept = reviewed.select("row_id", F.lit(True).alias("_kept"))
     rows = rows.where(is_new()).join(kept, "row_id", "left")

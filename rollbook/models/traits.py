@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import (
-    CLASS_SUFFIX,
-    lower_ascii,
-    mail_domain,
-    mailbox_name,
-    strip_space,
-)
+from rollbook.functions.text import CLASS_SUFFIX, mail_domain, mailbox_name, strip_space
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import Flag
 from rollbook.schema import NAME
@@ -75,7 +69,7 @@ def with_namesakes(ledger: DataFrame) -> tuple[DataFrame, Traits]:
 
 
 def _folded(text: Column | str) -> Column:
-    return lower_ascii(strip_space(text))
+    return F.lower(strip_space(text))
 
 
 def _key(parts: Sequence[Column | str]) -> Column:

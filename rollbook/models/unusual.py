@@ -8,37 +8,37 @@ its traits. A typical sign-up scores near 0, and every point halves the chance o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.models.traits import Traits, form_traits
+from rollbook.models.traits import form_traits
 from rollbook.operators.intake import admitted_identities, flag
 from rollbook.operators.rows import fill_blanks
-from rollbook.operators.skew import lookup_join
 from rollbook.policy import Flag
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_tables
 
+# A histogram's resolution: values that fewer than 1 in this many records have are equally rare.
+RAREST = 50_000
+
 
 def surprise(signups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each sign-up's `score`, and the `top_trait` and `top_value` that add most to it."""
-    counts = materialize(_trait_values(ledger).groupBy("trait", "value").count())
-    total, seen = F.sum("count"), F.col("count")
-    entropy = F.log2(total) - F.sum(seen * F.log2(seen)) / total
-    # One row per trait.
-    norms = F.broadcast(counts.groupBy("trait").agg(total.alias("total"), entropy.alias("entropy")))
+    counts = materialize(_trait_values(ledger, "row_id").groupBy("trait", "key").count())
+    seen, total = F.col("count"), F.col("total")
+    entropy = F.log2(F.sum(seen)) - F.sum(seen * F.log2(seen)) / F.sum(seen)
+    floor = total / RAREST
+    per_trait = counts.groupBy("trait").agg(F.sum(seen).alias("total"), entropy.alias("normal"))
+    norms = F.broadcast(materialize(per_trait))
+    # Fewer than RAREST values of a trait can be this common, and each takes two integers.
+    histograms = F.broadcast(counts.join(norms, "trait").where(seen > floor).select("key", "count"))
 
-    values = _trait_values(signups.dropDuplicates(["signup_id"]))
-    counted = lookup_join(
-        values, counts, ["trait", "value"], spread_by="signup_id", like=_trait_values(signups)
-    )
-    bits = F.log2((F.col("total") + 1) / (F.coalesce(seen, F.lit(0)) + 1))
-    excess = F.greatest(bits - F.col("entropy"), F.lit(0.0)).alias("excess")
+    bits = F.log2((total + 1) / (F.coalesce(seen, floor) + 1))
+    top = F.max(F.struct("excess", "trait", "value"))
     return (
-        counted.join(norms, "trait", "left")
-        .select("signup_id", excess, "trait", "value")
+        _trait_values(signups.dropDuplicates(["signup_id"]), "signup_id")
+        .join(norms, "trait", "left")
+        .join(histograms, "key", "left")
+        .withColumn("excess", F.greatest(bits - F.col("normal"), F.lit(0.0)))
         .groupBy("signup_id")
-        .agg(
-            F.round(F.sum("excess"), 6).alias("score"),
-            F.max(F.struct("excess", "trait", "value")).alias("top"),
-        )
+        .agg(F.round(F.sum("excess"), 6).alias("score"), top.alias("top"))
         .select("signup_id", "score", "top.trait", "top.value")
         .toDF("signup_id", "score", "top_trait", "top_value")
     )
@@ -58,15 +58,10 @@ def unusual_signup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return surprise(signups, ledger).join(noticed, "signup_id", "left").na.fill(False)
 
 
-def _traits() -> Traits:
-    return {
-        **form_traits(),
-        "label": F.col("label"),
-        "hour": F.coalesce(F.hour("registered_at").cast("string"), F.lit("")),
-    }
-
-
-def _trait_values(rows: DataFrame) -> DataFrame:
-    """Each row once for every `trait`, with its `value`."""
-    pairs = (part for name, trait in _traits().items() for part in (F.lit(name), trait))
-    return fill_blanks(rows).select("*", F.explode(F.create_map(*pairs)).alias("trait", "value"))
+def _trait_values(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each row's id once for every `trait`, with its `value` and a `key` for the two."""
+    hour = F.coalesce(F.hour("registered_at").cast("string"), F.lit(""))
+    traits = {**form_traits(), "label": F.col("label"), "hour": hour}
+    described = fill_blanks(rows).withColumns(traits)
+    values = described.unpivot(id_column, list(traits), "trait", "value")
+    return values.withColumn("key", F.xxhash64("trait", "value"))

@@ -177,13 +177,15 @@ def after_assessment(ledger: str) -> str:
     return f"""(
     SELECT * REPLACE ('' AS batch_id, coalesce(number, coalesce(max(number) OVER (), 0)
         + row_number() OVER (PARTITION BY number IS NULL
-            ORDER BY processed NULLS LAST, actions, last_name, first_name, email, row_id)) AS number)
+            ORDER BY processed NULLS LAST, actions, last_name, first_name, email, row_id))
+        AS number)
     FROM {after_rules(ledger)})"""
 
 
 def after_legacy_assessment(ledger: str) -> str:
     return f"""(
-    SELECT * REPLACE ('' AS batch_id), row_number() OVER (ORDER BY actions, row_id) AS sheet_position
+    SELECT * REPLACE ('' AS batch_id),
+        row_number() OVER (ORDER BY actions, row_id) AS sheet_position
     FROM {after_rules(ledger, legacy=True)})"""
 
 

@@ -126,6 +126,7 @@ def _search_small_components(
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name each component after its least node, so that a task that runs again agrees."""
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -136,7 +137,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
+            low, high = sorted([root(a), root(b)])
+            parent[high] = low
     if parent:
         yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
 

@@ -14,7 +14,7 @@ from rollbook.sources.scratch import materialize
 _SLICE = "_slice"
 _INDEX = "_index"
 _FILE = "_file"
-_OFFSET = "_offset"
+_START = "_start"
 _CARRIED = "_carried"
 # The low bits of monotonically_increasing_id count the rows of a partition.
 _INDEX_MASK = 2**33 - 1
@@ -40,20 +40,16 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 def with_stored_position(scan: DataFrame, index_in_file: Column, name: str) -> DataFrame:
     """Add the column `name`, which counts the rows of a file scan from 1 as they are stored.
 
-    Files are taken in name order, and `index_in_file` must rise by one from each row of a file to
-    the next. Nothing is sorted again.
+    Files are taken in name order, and `index_in_file` counts the rows of each from 0.
     """
     indexed = scan.withColumns({_FILE: F.col("_metadata.file_name"), _INDEX: index_in_file})
     # One row per file, like the listing that Spark keeps for the scan itself.
-    files = indexed.groupBy(_FILE).agg(F.min(_INDEX), F.count("*")).collect()
-    files.sort(key=lambda file: _natural_order(file[0]))
-    starts = accumulate((size for _, _, size in files), initial=1)
-    offsets = {file: start - first for (file, first, _), start in zip(files, starts)}
-    table = pa.table(
-        {_FILE: pa.array(offsets, pa.string()), _OFFSET: pa.array(offsets.values(), pa.int64())}
-    )
+    sizes = dict(indexed.groupBy(_FILE).count().collect())
+    files = sorted(sizes, key=_natural_order)
+    starts = list(accumulate((sizes[file] for file in files), initial=1))[:-1]
+    table = pa.table({_FILE: pa.array(files, pa.string()), _START: pa.array(starts, pa.int64())})
     placed = indexed.join(scan.sparkSession.createDataFrame(table), _FILE)
-    return placed.withColumn(name, F.col(_OFFSET) + F.col(_INDEX)).drop(_FILE, _OFFSET, _INDEX)
+    return placed.withColumn(name, F.col(_START) + F.col(_INDEX)).drop(_FILE, _START, _INDEX)
 
 
 def with_neighbours(

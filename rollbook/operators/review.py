@@ -31,9 +31,21 @@ def with_finding_applied(rows: DataFrame) -> DataFrame:
     return rows.withColumns({cell: F.coalesce(F.col(FINDING)[cell], cell) for cell in LOOKUP_CELLS})
 
 
+def edits_by_row(edits: DataFrame) -> DataFrame:
+    """For each row that edits name, whether several compete and what any one of them found."""
+    return (
+        edits.where(F.col("row_id").isNotNull())
+        .groupBy("row_id")
+        .agg(
+            (F.min("edit_id") != F.max("edit_id")).alias("contested"),
+            F.any_value(finding()).alias(FINDING),
+        )
+    )
+
+
 def apply_edits(ledger: DataFrame, edits: DataFrame, marker: str) -> DataFrame:
     """Apply every edit that is the only one for its row, and say which in the column `marker`."""
-    sole = _edits_by_row(edits).where(~F.col("contested")).select("row_id", FINDING)
+    sole = edits_by_row(edits).where(~F.col("contested")).select("row_id", FINDING)
     kept = ledger.join(sole, "row_id", "left").where(~is_removed())
     edited = F.col(FINDING).isNotNull().alias(marker)
     return with_finding_applied(kept).select(*ledger.columns, edited)
@@ -44,14 +56,15 @@ def rejected_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     present = ledger.select("row_id", F.lit(True).alias("present"))
     reason = F.when(F.isnull("present"), "unknown_row").when(F.col("contested"), "conflict")
     refused = (
-        _edits_by_row(edits)
+        edits_by_row(edits)
         .join(present, "row_id", "left")
         .select("row_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    unplaced = edits.where(F.isnull("row_id")).withColumn("reason", F.lit("no_row_id"))
-    placed = lookup_join(edits, refused, ["row_id"], "inner", spread_by="edit_id")
-    return unplaced.unionByName(placed).dropDuplicates(["edit_id"])
+    once = edits.dropDuplicates(["edit_id"])
+    judged = lookup_join(once, refused, ["row_id"], spread_by="edit_id", like=edits)
+    verdict = F.when(F.isnull("row_id"), "no_row_id").otherwise(F.col("reason"))
+    return judged.select(*edits.columns, verdict.alias("reason")).where(F.isnotnull("reason"))
 
 
 def latest_lookups(lookups: DataFrame) -> DataFrame:
@@ -114,15 +127,3 @@ def has_changed(before: DataFrame, after: DataFrame) -> bool:
         fill_blanks(after).select(-row_hash)
     )
     return bool(signed.select(F.sum("term")).first()[0]) or not row_changes(before, after).isEmpty()
-
-
-def _edits_by_row(edits: DataFrame) -> DataFrame:
-    """For each row that edits name, whether several compete and what any one of them found."""
-    return (
-        edits.where(F.col("row_id").isNotNull())
-        .groupBy("row_id")
-        .agg(
-            (F.min("edit_id") != F.max("edit_id")).alias("contested"),
-            F.any_value(finding()).alias(FINDING),
-        )
-    )

@@ -21,7 +21,9 @@ def stack(*tables: DataFrame) -> DataFrame:
     return fill_blanks(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables))
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str, *more: Column) -> DataFrame:
+def keep_last(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, *more: Column
+) -> DataFrame:
     """The row with the greatest `order` for each key, with any `more` aggregates of its group."""
     return _keep(F.max_by, rows, keys, order, more)
 
@@ -46,6 +48,15 @@ def shared_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return history.select(*keys).distinct().join(wanted, list(keys), "left_semi")
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that took several costly projections to compute.
+
+    Spark moves an ordinary filter below the projections by copying their expressions into it, once
+    for each use. It does not move a generator, so this computes them just once.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+
+
 def greatest_or_zero(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column, or 0 if it has none, for use in any other table's rows."""
     return rows.select(F.coalesce(F.max(column), F.lit(0))).scalar()

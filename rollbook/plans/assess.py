@@ -58,7 +58,7 @@ def run_assessment(
     before = ledger.rows()
     check_ledger_for_assessment(before, policy)
     if not policy.legacy and not assessment_may_start(ledger):
-        raise ReviewUnchanged("no review has changed the ledger since its last intake or assessment")
+        raise ReviewUnchanged("no review changed the ledger since its last intake or assessment")
 
     after = in_sheet_order(assess(before, run_date, policy), policy)
     return ledger.publish(after, stage=Stage.ASSESS, run_date=run_date)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import render
-from rollbook.operators.rows import fill_blanks
+from rollbook.operators.rows import fill_blanks, where_computed
 from rollbook.operators.rules import (
     DRAFT,
     NUMBERING_ORDER,
@@ -62,7 +62,7 @@ def drafts(
     """The messages that the assessment drafts, with how many go to the same address."""
     ruled = apply_rules(fill_blanks(reviewed), run_date, policy)
     drafted = materialize(
-        ruled.where(F.col(DRAFT).isNotNull()).select("row_id", DRAFT, *PLACEHOLDERS)
+        where_computed(ruled, F.isnotnull(DRAFT)).select("row_id", DRAFT, *PLACEHOLDERS)
     )
     per_address = drafted.groupBy("email").count()
     return lookup_join(drafted, per_address, ["email"], "inner", spread_by="row_id").select(

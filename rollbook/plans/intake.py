@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from rollbook.errors import UntaggedFeed
 from rollbook.functions.cells import is_blank
 from rollbook.operators.intake import intake, tag_signups, untagged_signups
-from rollbook.operators.rows import fill_blanks
 from rollbook.operators.upkeep import columns_to_type, typed_like
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
 from rollbook.schema import IDENTITY, INTAKE_CELLS, require_columns
 from rollbook.sources import feed
 from rollbook.sources.csv_files import FileList, lay_out, list_files
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.scratch import materialize, scratch_folder, scratch_scope
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import Version
 
@@ -106,8 +105,7 @@ def intake_from_files(
 ) -> DataFrame:
     """The ledger after the archived `feed_files` are unpacked into a folder and taken in."""
     location = trial_ledger(spark, data_dir)
-    files = lay_out(read_table(spark, data_dir, "feed_files"), scratch_folder(spark, "files"))
-    run_file_intake(spark, files, location, run_date)
+    run_file_intake(spark, lay_out(read_table(spark, data_dir, "feed_files")), location, run_date)
     after = Ledger(spark, location).rows()
     campus = F.col("campus") if "campus" in after.columns else F.lit("")
     return after.select("row_id", *IDENTITY, "department", campus.alias("campus"), *INTAKE_CELLS)

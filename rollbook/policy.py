@@ -95,7 +95,7 @@ class Policy:
 
     Attributes:
         profile: Which generation of the rules applies.
-        identity: Columns whose equality makes two sign-ups one record under the current rules.
+        identity: Text columns whose equality makes two sign-ups one record, under current rules.
         alumni_domain: Mail domain in which graduate-style addresses are flagged.
         followup_days: Days that a patron has to say which of several accounts to keep.
         wording: Text to log in place of a code's default, with `{column}` placeholders. Reports

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import iso_date
 from rollbook.functions.logs import logged_codes
-from rollbook.operators.rows import fill_blanks
+from rollbook.operators.rows import fill_blanks, where_computed
 from rollbook.operators.rules import (
     DRAFT,
     ELIGIBLE,
@@ -132,12 +132,13 @@ def missed_actions(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     )
     # With no follow-up pending, the run date has no effect on the codes.
     ruled = apply_rules(reopened, DEFAULT_RUN_DATE, policy)
-    return ruled.select(
+    compared = ruled.select(
         "row_id",
         F.col(OLD_LABEL).alias("label"),
         F.col("label").alias("new_label"),
         F.array_except(action_codes(), logged_codes("_log")).alias("missed_codes"),
-    ).where(F.size("missed_codes") > 0)
+    )
+    return where_computed(compared, F.size("missed_codes") > 0)
 
 
 def reassess_history(spark: SparkSession, data_dir: str) -> DataFrame:

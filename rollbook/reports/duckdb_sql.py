@@ -36,7 +36,8 @@ _EDITED_CELLS = f"""(
 FEED_DELIVERY_GAPS = f"""
 WITH dated AS (
     SELECT *, split_part(file_name, '_', 1) AS source_name,
-        try_strptime(regexp_extract(file_name, '^[^_]*_([0-9]{{8}})', 1), '%Y%m%d')::DATE AS file_day
+        try_strptime(regexp_extract(file_name, '^[^_]*_([0-9]{{8}})', 1), '%Y%m%d')::DATE
+            AS file_day
     FROM {SIGNUPS} WHERE year(file_day) > 0),
 expected AS (
     SELECT source_name, DATE '2025-11-20' + unnest(range(13))::INTEGER AS file_day
@@ -89,7 +90,8 @@ GROUP BY signup_id"""
 REPEAT_GROUPS = " UNION ALL ".join(
     f"""
     SELECT '{way}' AS match_on, signup_id, min(signup_id) OVER alike AS group_id,
-        count(*) OVER alike AS group_size, row_number() OVER (alike ORDER BY signup_id) AS member_no,
+        count(*) OVER alike AS group_size,
+        row_number() OVER (alike ORDER BY signup_id) AS member_no,
         count(DISTINCT email) OVER alike AS distinct_emails
     FROM {ADMITTED} WHERE {condition}
     WINDOW alike AS (PARTITION BY {keys})
@@ -126,7 +128,7 @@ IDENTITY_KEY_COMPARISON = " UNION ALL ".join(
 LEDGER_INTEGRITY = " UNION ALL ".join(
     f"SELECT row_id, '{problem}' AS problem, number FROM {REVIEWED} {condition}"
     for problem, condition in {
-        "repeated_number": "WHERE number IS NOT NULL QUALIFY count(*) OVER (PARTITION BY number) > 1",
+        "repeated_number": "QUALIFY count(number) OVER (PARTITION BY number) > 1",
         "missing_number": "WHERE number IS NULL AND batch_id = ''",
         "repeated_identity": f"QUALIFY count(*) OVER (PARTITION BY {IDENTITY}) > 1",
         "stale_email_local": f"WHERE email_local <> {MAILBOX_NAME}",

@@ -9,6 +9,7 @@ from rollbook.functions import csv
 from rollbook.functions.cells import iso_date
 from rollbook.operators.rows import keep_first
 from rollbook.policy import DEFAULT_RUN_DATE
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
 DEFAULT_PERIOD_START = date(2025, 11, 20)
@@ -51,7 +52,7 @@ def deliveries(signups: DataFrame, first_day: date, last_day: date) -> DataFrame
         F.count_distinct("signup_id").alias("signups"), F.min("received_at").alias("received_at")
     )
     digits = F.regexp_extract("file_name", r"\A[^_]*_([0-9]{8})", 1)
-    dated = files.withColumns(
+    dated = materialize(files).withColumns(
         {
             "source_name": F.substring_index("file_name", "_", 1),
             "file_day": iso_date(F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3")),

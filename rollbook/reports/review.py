@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.cells import is_integer
 from rollbook.functions.logs import names_where
 from rollbook.operators.ordering import with_neighbours, with_position
-from rollbook.operators.review import row_changes, schema_changes
+from rollbook.operators.review import edits_by_row, row_changes, schema_changes
 from rollbook.operators.rows import fill_blanks
 from rollbook.operators.rules import is_due, is_new
 from rollbook.operators.skew import lookup_join
@@ -119,11 +119,14 @@ def warning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disagreements(edits: DataFrame) -> DataFrame:
     """The cells that edits set to different values, with who proposed what and the last word."""
-    cells = _edited_cells(edits)
+    placed = edits.where(F.isnotnull("row_id"))
+    contested = edits_by_row(placed).where("contested")
+    once = placed.dropDuplicates(["edit_id"])
+    rivals = lookup_join(once, contested, ["row_id"], "left_semi", spread_by="edit_id", like=placed)
     value, reviewer = F.col("value"), F.col("reviewer")
-    # Copies of an edit change neither the sets nor the latest value, so only the count minds them.
+    cells = _edited_cells(rivals)
     per_cell = cells.groupBy(*_CELL).agg(
-        F.count_distinct("edit_id").alias("edit_count"),
+        F.count("*").alias("edit_count"),
         F.sort_array(F.collect_set(value)).alias("proposed"),
         F.sort_array(F.collect_set(F.when(reviewer != "", reviewer))).alias("reviewers"),
         F.max_by(value, F.struct(*_EDIT_ORDER)).alias("latest_value"),
@@ -138,20 +141,19 @@ def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_changes(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """Each edit that changed a lookup cell, with the value before and how long the new one held."""
-    stored = fill_blanks(ledger.select("row_id", *LOOKUP_CELLS))
-    edited_rows = stored.join(edits.select("row_id").distinct(), "row_id", "left_semi")
-    originals = edited_rows.unpivot("row_id", list(LOOKUP_CELLS), "column_name", "original")
-
-    all_cells = _edited_cells(edits)
-    cells = _edited_cells(edits.dropDuplicates(["edit_id"]))
-    cells = lookup_join(cells, originals, _CELL, "inner", spread_by="edit_id", like=all_cells)
+    stored = fill_blanks(ledger).select("row_id", F.struct(*LOOKUP_CELLS).alias("stored"))
+    once = edits.dropDuplicates(["edit_id"])
+    placed = lookup_join(once, stored, ["row_id"], "inner", spread_by="edit_id", like=edits)
+    original = (F.when(F.col("column_name") == c, F.col("stored")[c]) for c in LOOKUP_CELLS)
+    cells = _edited_cells(placed).withColumn("original", F.coalesce(*original))
+    cells = materialize(cells.drop("stored"))
     changes = (
-        with_neighbours(cells, _CELL, _EDIT_ORDER, ["value"], like=all_cells)
+        with_neighbours(cells, _CELL, _EDIT_ORDER, ["value"])
         .withColumn("old_value", F.coalesce("previous.value", "original"))
         .where(F.col("value") != F.col("old_value"))
         .select(*_CELL, *_EDIT_ORDER, "reviewer", "old_value", "value")
     )
-    return with_neighbours(changes, _CELL, _EDIT_ORDER, like=all_cells).select(
+    return with_neighbours(changes, _CELL, _EDIT_ORDER, like=cells).select(
         "edit_id",
         "column_name",
         "row_id",
@@ -179,7 +181,6 @@ def review_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _edited_cells(edits: DataFrame) -> DataFrame:
     """One row for each cell that an edit sets, with its `column_name` and `value`."""
-    placed = edits.where(F.col("row_id").isNotNull())
-    ids = ["row_id", *_EDIT_ORDER, "reviewer"]
-    cells = placed.unpivot(ids, list(LOOKUP_CELLS), "column_name", "value")
+    others = [name for name in edits.columns if name not in LOOKUP_CELLS]
+    cells = edits.unpivot(others, list(LOOKUP_CELLS), "column_name", "value")
     return cells.where(F.col("value").isNotNull())

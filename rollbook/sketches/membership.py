@@ -36,7 +36,7 @@ def store_identity_filter(ledger: DataFrame, location: str) -> Version:
 
 
 def prescreen(signups: DataFrame, location: str) -> DataFrame:
-    """Each sign-up with `maybe_known`. If that is false, the identity is surely not in the ledger."""
+    """Each sign-up with `maybe_known`. If that is false, the ledger surely lacks its identity."""
     stored = VersionedTable(signups.sparkSession, location)
     word_number = _word_number(int(stored.head.notes["words"]))
     probes = fill_blanks(signups).select("signup_id", "email", word_number, _bits().alias("bits"))

@@ -24,7 +24,7 @@ from rollbook.errors import InvalidInput
 from rollbook.functions import csv
 from rollbook.operators.skew import lookup_join
 from rollbook.sources.filesystem import Folder, escape_glob
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, scratch_folder
 
 # A file up to this size is parsed by one task. A larger one is split among many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -57,12 +57,12 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> FileList:
     return FileList(spark.createDataFrame(pa.table(columns)), list(dict.fromkeys(locations)))
 
 
-def lay_out(texts: DataFrame, folder: str) -> FileList:
-    """Unpack a table of `file_id`, `file_path` and `csv_text` into an existing shared folder.
+def lay_out(texts: DataFrame) -> FileList:
+    """Unpack a table of `file_id`, `file_path` and `csv_text` into a new scratch folder.
 
     The executors write the files. Each is named by its id, so no path from the table is trusted.
     """
-    target = Folder(texts.sparkSession, folder)
+    target = Folder(texts.sparkSession, scratch_folder(texts.sparkSession, "files"))
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

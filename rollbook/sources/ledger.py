@@ -22,7 +22,6 @@ class Stage(StrEnum):
     FOLLOWUPS = "followups"
     MERGE = "merge"
     COMPACT = "compact"
-    CONSOLIDATE = "consolidate"
     RESTORE = "restore"
 
 

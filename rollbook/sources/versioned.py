@@ -143,19 +143,20 @@ class VersionedTable:
         Only `rows` are written. Their keys must be unique and not null. Returns them as stored.
         """
         if len(self.head.patches) >= MAX_PATCHES:
-            self.consolidate(**notes)
+            self.consolidate()
         if delete:
             marked = rows.withColumnRenamed(delete, _DELETED)
         else:
             marked = rows.withColumn(_DELETED, F.lit(False))
         folder = self.stage(marked.withColumn(_REVISION, F.lit(self.head.number + 1).cast("long")))
         schema, patches = marked.drop(_DELETED).schema, [*self.head.patches, folder]
-        self._commit(replace(self.head, schema=self._widened(schema), patches=patches, key=key), notes)
+        patched = replace(self.head, schema=self._widened(schema), patches=patches, key=key)
+        self._commit(patched, notes)
         return self._scan(schema, [folder])
 
-    def consolidate(self, **notes: object) -> Version:
+    def consolidate(self) -> Version:
         """Rewrite the head's parts and patches as one whole version with the same rows."""
-        return self.publish(self.read(), **notes)
+        return self.publish(self.read(), stage="consolidate")
 
     def restore(self, number: int, **notes: object) -> Version:
         """Make an earlier version's rows current again, as a new version. No rows are copied."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
@@ -42,8 +42,9 @@ class WorksheetExport(VersionedTable):
 
     def read_in_order(self) -> DataFrame:
         """The current export, with each record's `sheet_position` across its files."""
-        # A file with line breaks in its cells is read by one task, so its ids are consecutive.
-        index = F.monotonically_increasing_id()
+        # One task reads a file from start to end, and no file exceeds MAX_SHEET_RECORDS.
+        as_read = Window.partitionBy("_metadata.file_name").orderBy(F.monotonically_increasing_id())
+        index = F.row_number().over(as_read) - 1
         return fill_blanks(with_stored_position(self.read(), index, "sheet_position"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

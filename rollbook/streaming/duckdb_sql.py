@@ -59,7 +59,8 @@ GROUP BY email, burst
 HAVING signup_count > 1"""
 
 _LATEST_CELLS = each(
-    "coalesce(last(e.{0} ORDER BY edited_at, edit_id) FILTER (e.{0} IS NOT NULL), max(l.{0})) AS {0}",
+    """coalesce(last(e.{0} ORDER BY edited_at, edit_id) FILTER (e.{0} IS NOT NULL), max(l.{0}))
+        AS {0}""",
     LOOKUP_CELLS,
 )
 

@@ -43,7 +43,7 @@ def start_intake(
 def take_in(signups: DataFrame, batch: str, ledger: Ledger, policy: Policy = CURRENT) -> None:
     """Add one micro-batch to the ledger in a single commit. A second call adds nothing."""
     if ledger.head.patches:
-        ledger.consolidate(stage=Stage.CONSOLIDATE)
+        ledger.consolidate()
     arrivals = ledger.side_table(f"arrivals/since-version-{ledger.head.base}")
     arrived = arrivals.put(batch, tag_signups(signups))
     first_day = arrived.select(F.to_date(F.min("received_at"))).first()[0]
@@ -59,7 +59,8 @@ def take_in(signups: DataFrame, batch: str, ledger: Ledger, policy: Policy = CUR
     }
     pending = arrivals.read().where(F.to_date("received_at") >= F.lit(first_day))
     records = intake_by_day(pending, fill_blanks(ledger.read_parts(kept)), policy)
-    days = {_DAY + day: [folder] for day, folder in ledger.stage_split(records, "processed").items()}
+    staged = ledger.stage_split(records, "processed")
+    days = {_DAY + day: [folder] for day, folder in staged.items()}
     ledger.commit_parts(kept | days, records.schema, stage=Stage.STREAM_INTAKE, batch=batch)
 
 

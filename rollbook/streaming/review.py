@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.review import FINDING, finding, is_removed, with_finding_applied
-from rollbook.operators.rows import fill_blanks
+from rollbook.operators.rows import fill_blanks, stack
 from rollbook.operators.rules import apply_rules
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, Policy
@@ -45,23 +45,24 @@ def start_review_merge(
 
 
 def merge_edits(edits: DataFrame, batch: str, ledger: Ledger) -> None:
-    """Give each cell of the named rows its latest edit so far, and delete the removed rows.
+    """Apply a micro-batch's removals, and each of its cells for which no later edit is known.
 
     Edits that name no row of the ledger as it stands are quarantined as `edits`.
     """
     log = ledger.side_table(EDIT_LOG)
-    arrived = log.put(batch, edits)
+    arrived = log.put(batch, edits.withColumn("batch", F.lit(batch))).drop("batch")
     previous = ledger.latest(Stage.REVIEW)
     if previous and previous.notes.get("batch") == batch:
         return
 
     named = arrived.select("row_id").distinct()
     rows = materialize(ledger.rows().join(named, "row_id", "left_semi"))
-    strays = lookup_join(arrived, rows.select("row_id"), ["row_id"], "left_anti", spread_by="edit_id")
+    found = rows.select("row_id")
+    strays = lookup_join(arrived, found, ["row_id"], "left_anti", spread_by="edit_id")
     reason = F.when(F.isnull("row_id"), "no_row_id").otherwise("unknown_row")
     ledger.quarantine("edits", strays.withColumn("reason", reason), batch)
 
-    merged = with_finding_applied(rows.join(_standing_edits(log.read(), named), "row_id"))
+    merged = with_finding_applied(rows.join(_winning_edits(log.read(), found, batch), "row_id"))
     changes = merged.select(*rows.columns, is_removed().alias("_removed"))
     ledger.upsert(changes, ["row_id"], delete="_removed", stage=Stage.REVIEW, batch=batch)
 
@@ -94,23 +95,23 @@ def start_lookup_assess(
     signups = fill_blanks(read_drop_folder(spark, signup_folder, SIGNUPS, pacing))
     lookups = fill_blanks(read_drop_folder(spark, lookup_folder, LOOKUPS, pacing))
     findings = lookups.select(*PERSON, F.struct("lookup_id", finding()).alias("lookup"))
-    # Lookups have a null label, and so a group of their own beside their person's identities.
+    key, is_lookup = [*IDENTITY, "is_lookup"], F.col("is_lookup")
     latest = (
-        signups.select(*IDENTITY, "signup_id")
-        .unionByName(findings, allowMissingColumns=True)
-        .groupBy(*IDENTITY)
+        stack(signups.select(*IDENTITY, "signup_id"), findings)
+        .withColumn("is_lookup", F.isnotnull("lookup"))
+        .groupBy(*key)
         .agg(F.max("signup_id").alias("signup_id"), F.max("lookup").alias("lookup"))
     )
 
     def handle(changed: DataFrame, _: str) -> None:
-        changed, is_lookup = materialize(changed, spark), F.isnull("label")
-        identities = VersionedTable(spark, f"{location}/signups")
-        people = VersionedTable(spark, f"{location}/lookups")
-        identities.upsert(changed.where(~is_lookup).drop("lookup"), IDENTITY)
-        people.upsert(changed.where(is_lookup).select(*PERSON, "lookup"), PERSON)
-
-        touched = people.read().join(changed.select(*PERSON).distinct(), list(PERSON), "left_semi")
-        pairs = lookup_join(identities.read(), touched, PERSON, "inner", spread_by="signup_id")
+        inputs = VersionedTable(spark, f"{location}/inputs")
+        people = inputs.upsert(changed, key).select(*PERSON).distinct()
+        standing = inputs.read()
+        found = standing.where(is_lookup).join(people, list(PERSON), "left_semi")
+        identities = standing.where(~is_lookup).select(*IDENTITY, "signup_id")
+        pairs = lookup_join(
+            identities, found.select(*PERSON, "lookup"), PERSON, "inner", spread_by="signup_id"
+        )
         VersionedTable(spark, location).upsert(
             _recommend(pairs, run_date, policy), [*PERSON, "claimed_label"], delete="removed"
         )
@@ -127,12 +128,19 @@ def stream_lookup_assess(
     return recommendations.read().drop(*PERSON, "claimed_label")
 
 
-def _standing_edits(log: DataFrame, row_ids: DataFrame) -> DataFrame:
-    """For each of `row_ids`, the finding that all of its edits add up to."""
-    order = F.struct("edited_at", "edit_id")
-    latest = (F.max_by(cell, F.when(F.isnotnull(cell), order)).alias(cell) for cell in LOOKUP_CELLS)
-    standing = F.struct(F.bool_or("removed").alias("removed"), *latest).alias(FINDING)
-    return log.groupBy("row_id").agg(standing).join(row_ids, "row_id", "left_semi")
+def _winning_edits(log: DataFrame, row_ids: DataFrame, batch: str) -> DataFrame:
+    """For each of `row_ids`, a finding with the cells whose latest edit came in `batch`.
+
+    Earlier batches only compete. Applying them again could undo work that was done since.
+    """
+    fresh, order = F.col("batch") == batch, F.struct("edited_at", "edit_id")
+    cells = (
+        F.max_by(F.when(fresh, F.col(cell)), F.when(F.isnotnull(cell), order)).alias(cell)
+        for cell in LOOKUP_CELLS
+    )
+    removed = F.bool_or(fresh & F.col("removed")).alias("removed")
+    findings = log.groupBy("row_id").agg(F.struct(removed, *cells).alias(FINDING))
+    return findings.join(row_ids, "row_id", "left_semi")
 
 
 def _recommend(pairs: DataFrame, run_date: date, policy: Policy) -> DataFrame:

@@ -37,12 +37,16 @@ CATCH_UP = Pacing()
 
 
 def read_drop_folder(
-    spark: SparkSession, folder: str, schema: StructType, pacing: Pacing
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    pacing: Pacing,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
+    """The files that arrive in a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", pacing.max_bytes)
     # By default Spark passes over a file that is dated a week before the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(escape_glob(folder))
+    return reader.option("maxFileAge", "36500d").load(escape_glob(folder), file_format)
 
 
 def signup_stream(spark: SparkSession, folder: str, pacing: Pacing) -> DataFrame:

@@ -132,7 +132,8 @@ def feed_files(folder: str) -> list[dict]:
             "missing_columns": missing,
         }
         status = next((fault for fault, holds in faults.items() if holds), "ok")
-        file.update(header=header, rows=rows, missing_columns=missing, status=status, file_name=name)
+        file.update(header=header, rows=rows, missing_columns=missing)
+        file.update(status=status, file_name=name)
         paths.add(file["file_path"])
     return files
 
@@ -144,8 +145,8 @@ def feed_records(folder: str) -> list[dict]:
             if len(fields) <= len(file["header"]):
                 cells = dict(zip(file["header"], fields))
                 identity = {column: cells.pop(name, "") for name, column in FEED_HEADERS.items()}
-                place = {"file_id": file["file_id"], "record_no": record_no}
-                records.append({**place, "file_name": file["file_name"], **identity, "cells": cells})
+                source = {"file_id": file["file_id"], "file_name": file["file_name"]}
+                records.append({**source, "record_no": record_no, **identity, "cells": cells})
     return records
 
 

@@ -21,7 +21,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        names = metafunc.config.getoption("tables").split(",")
+        metafunc.parametrize("tables", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +32,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "3",
             # A zone with daylight saving shows up any local timestamp that is treated as zoned.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

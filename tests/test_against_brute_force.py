@@ -128,7 +128,8 @@ def test_alumni_link_distance(spark, tables):
         return [link for link in (key(row, NAME), (row["email_local"],)) if any(link)]
 
     rows = load_filled(tables, "reviewed")
-    frontier = [row | {"alumni_row_id": row["row_id"]} for row in rows if row["grad_year"] == "ALUM"]
+    graduates = [row for row in rows if row["grad_year"] == "ALUM"]
+    frontier = [row | {"alumni_row_id": row["row_id"]} for row in graduates]
     expected, hops = [], 0
     while frontier:
         hops += 1

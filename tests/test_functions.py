@@ -46,14 +46,15 @@ def test_expression(spark, expression):
 
 
 def test_alumni_addresses(spark):
-    flagged = ["a.b.wg19@uni.test", "a.b.wG19@biz.uni.test", "a.b.wg19@notuni.test"]
-    missed = ["a.b.Wg19@uni.test", "a.b-c.wg19@uni.test", "a.b.wg19@x.y.uni.test", "a.b.wg19@uni-test"]
-    found = evaluate(spark, lambda email: text.is_alumni_address(email, "uni.test"), flagged + missed)
+    flagged = ["a.b.wg19@u.test", "a.b.wG19@biz.u.test", "a.b.wg19@notu.test"]
+    missed = ["a.b.Wg19@u.test", "a.b-c.wg19@u.test", "a.b.wg19@x.y.u.test", "a.b.wg19@u-test"]
+    found = evaluate(spark, lambda email: text.is_alumni_address(email, "u.test"), flagged + missed)
     assert found == dict.fromkeys(flagged, True) | dict.fromkeys(missed, False)
 
 
 def test_templates_expand_known_placeholders_once(spark):
-    found = evaluate(spark, lambda _: text.render("value{value} {other} $1", ["value"]), ["{value}"])
+    rendered = text.render("value{value} {other} $1", ["value"])
+    found = evaluate(spark, lambda _: rendered, ["{value}"])
     assert found == {"{value}": "value{value} {other} $1"}
 
 

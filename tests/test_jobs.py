@@ -88,7 +88,8 @@ def test_policy_sets_identity_and_alumni_domain(spark, tmp_path):
 def test_refused_jobs_write_nothing(spark, tmp_path):
     location = stored_ledger(spark, tmp_path, [record(1, ADA)])
     signups = frame(spark, "signups", [signup(1, BO, file_name="feed.csv"), signup(2, BO)])
-    lookups, edits, sheet = (frame(spark, n, []) for n in ("lookups", "review_edits", "ledger_sheet"))
+    lookups, edits = frame(spark, "lookups", []), frame(spark, "review_edits", [])
+    sheet = frame(spark, "ledger_sheet", [])
     before = files_under(tmp_path)
     refusals = [
         (InvalidInput, lambda: run_intake(signups.drop("label"), location, RUN_DATE)),
@@ -130,7 +131,8 @@ def test_assessment_needs_a_real_change_and_runs_once(spark, tmp_path, as_if_lar
 
 def test_changes_of_schema_count_as_changes(spark):
     before = frame(spark, "ledger", [record(1, ADA, number=7), record(2, BO, notes="x")])
-    after = before.drop("notes").withColumns({"number": F.col("number").cast("string"), "z": F.lit("")})
+    retyped = before.withColumn("number", F.col("number").cast("string"))
+    after = retyped.drop("notes").withColumn("z", F.lit(""))
     assert column(row_changes(before, after), "changed_columns") == {2: ["notes"]}
     assert has_changed(before, before.withColumn("z", F.lit("")))
 

@@ -87,7 +87,7 @@ def test_pattern_counts_equal_a_count_over_all_pairs(spark, built_tables):
 
 def test_the_match_model_recovers_the_rates_behind_its_counts():
     same_person, strangers = np.array([0.9, 0.95, 0.7, 0.8]), np.array([0.01, 1e-4, 1e-5, 0.1])
-    shares = [np.where(PATTERNS, rates, 1 - rates).prod(axis=1) for rates in (same_person, strangers)]
+    shares = [np.where(PATTERNS, p, 1 - p).prod(axis=1) for p in (same_person, strangers)]
     model = MatchModel.fit(1e5 * shares[0] + 1e10 * shares[1])
     assert model.same_person == pytest.approx(same_person, abs=0.01)
     assert model.strangers == pytest.approx(strangers, rel=0.01)

@@ -1,7 +1,8 @@
 """Stream jobs end with the same table however their input is shuffled, split and interrupted."""
 
+import os
 import random
-from datetime import datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -9,13 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollbook.sources.ledger import Ledger, Stage
+from rollbook.sources import versioned
+from rollbook.sources.ledger import Ledger
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming import duckdb_sql as sql
 from rollbook.streaming.bursts import read_bursts, start_retry_bursts
+from rollbook.streaming.files import start_file_intake
 from rollbook.streaming.intake import start_intake
-from rollbook.streaming.review import start_lookup_assess, start_review_merge
+from rollbook.streaming.review import merge_edits, start_lookup_assess, start_review_merge
 from rollbook.streaming.signups import (
     start_known_screen,
     start_latest_signups,
@@ -25,9 +28,11 @@ from rollbook.streaming.signups import (
 from tests import brute_force
 from tests.support import (
     RUN_DATE,
+    Stopped,
     arrow_table,
     assert_rows,
     column,
+    frame,
     load,
     person,
     run_sql,
@@ -42,6 +47,10 @@ def source(built_tables):
     return str(built_tables / "awkward")
 
 
+def edit(edit_id: int, row_id: int, **cells) -> dict:
+    return {"edit_id": edit_id, "row_id": row_id, "edited_at": datetime(2025, 12, 2), **cells}
+
+
 def deliver(folder: Path, table: str, rows: list[dict]) -> str:
     drop = folder / table
     drop.mkdir(exist_ok=True)
@@ -50,7 +59,7 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> str:
 
 
 def run_roughly(spark, source, tables, job, folder, location):
-    """Deliver the tables in three random parts, and kill the job right after it stores the second."""
+    """Deliver the tables in three random parts, and kill the job once it has stored the second."""
     shuffled = [load(source, table) for table in tables]
     for rows in shuffled:
         random.Random(0).shuffle(rows)
@@ -84,7 +93,8 @@ def test_live_tables(spark, source, tmp_path, job, query):
 
 
 def test_known_screen(spark, source, tmp_path):
-    job, live = partial(start_known_screen, ledger=read_table(spark, source, "ledger")), f"{tmp_path}/t"
+    job = partial(start_known_screen, ledger=read_table(spark, source, "ledger"))
+    live = f"{tmp_path}/live"
     run_roughly(spark, source, ["signups"], job, tmp_path, live)
     assert_ends_as(VersionedTable(spark, live).read(), source, sql.STREAM_KNOWN_SCREEN)
 
@@ -126,21 +136,50 @@ def test_intake(spark, source, tmp_path):
     assert set(column(ledger.quarantined("signups"), "reason", by="signup_id")) == untagged
 
 
-def test_late_and_resent_signups_never_undo_a_review(spark, tmp_path):
-    # The people are made up.
+def test_intake_and_review_streams_never_undo_each_other(spark, tmp_path):
+    # The people are made up. Cy is deleted and sent again, and Ada then takes over Cy's row_id.
     ada, bo, cy = (person(name, "Doe", f"{name}@example.edu") for name in ("Ada", "Bo", "Cy"))
     location, first = stored_ledger(spark, tmp_path, []), [signup(1, bo), signup(2, cy)]
-    edits = [{"row_id": 1, "notes": "seen"}, {"row_id": 2, "removed": True}]
-    edits = [e | {"edit_id": e["row_id"], "edited_at": datetime(2025, 12, 2)} for e in edits]
     for job, table, rows in [
         (start_intake, "signups", first),
-        (start_review_merge, "review_edits", edits),
+        (start_review_merge, "review_edits", [edit(1, 1, notes="seen"), edit(2, 2, removed=True)]),
         (start_intake, "signups", [*first, signup(3, ada)]),
+        (start_review_merge, "review_edits", [edit(3, 2, notes="new")]),
     ]:
         drop = deliver(tmp_path, table, rows)
         job(spark, drop, location, f"{tmp_path}/progress-{table}").awaitTermination()
 
+    rows = Ledger(spark, location).rows().select("row_id", "first_name", "notes").collect()
+    assert sorted(map(tuple, rows)) == [(1, "Bo", "seen"), (2, "Ada", "new")]
+
+
+def test_edits_survive_a_stop_just_after_patches_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PATCHES", 1)
+    location = stored_ledger(spark, tmp_path, [{"row_id": 1}])
+
+    def merge(number):
+        edits = frame(spark, "review_edits", [edit(number, 1, notes=f"note {number}")])
+        merge_edits(edits, f"batch {number}", Ledger(spark, location))
+
+    merge(1)
+    with stopping(location, just_after=True), pytest.raises(Stopped):
+        merge(2)
+    merge(2)
+    assert column(Ledger(spark, location).read(), "notes") == {1: "note 2"}
+
+
+def test_raw_files_are_taken_in_once_on_the_day_they_came(spark, tmp_path):
+    location, drop = stored_ledger(spark, tmp_path, []), tmp_path / "drop zone"
+    drop.mkdir()
+    for day, email in [(2, "bo@example.edu"), (1, "chen@example.edu")]:
+        # The patron is made up.
+        file = drop / f"feed_{day} (1).csv"
+        file.write_text(f"LABEL,FIRST NAME,LAST NAME,COMPANY EMAIL\nStaff,Bo,Chen,{email}\n")
+        os.utime(file, (0, datetime(2025, 12, day, 12, tzinfo=UTC).timestamp()))
+    for _ in range(2):
+        start_file_intake(spark, str(drop), location, f"{tmp_path}/progress").awaitTermination()
+
     ledger = Ledger(spark, location)
-    rows = ledger.rows().select("row_id", "first_name", "notes").collect()
-    assert sorted(map(tuple, rows)) == [(1, "Bo", "seen"), (2, "Ada", "")]
-    assert ledger.head.notes["stage"] == Stage.STREAM_INTAKE
+    warnings = column(ledger.read(), "warnings", by="processed")
+    assert warnings == {date(2025, 12, 1): "", date(2025, 12, 2): "KNOWN_NAME(Bo Chen, 2 (1)); "}
+    assert ledger.head.number == 3
