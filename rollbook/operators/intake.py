@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import UntaggedFeed
 from rollbook.functions.logs import log_entries
 from rollbook.functions.text import file_tag, is_alumni_address, mailbox_name
+from rollbook.operators.history import narrow_history
 from rollbook.operators.ordering import with_position
 from rollbook.operators.rows import (
     drop_known,
@@ -20,7 +21,6 @@ from rollbook.operators.rows import (
     greatest_or_zero,
     keep_first,
     keep_last,
-    shared_keys,
     stack,
 )
 from rollbook.operators.skew import lookup_join
@@ -92,6 +92,11 @@ def with_mailbox(signups: DataFrame) -> DataFrame:
     return signups.withColumn("email_local", mailbox_name("email"))
 
 
+def relevant_history(ledger: DataFrame, signups: DataFrame, policy: Policy = CURRENT) -> DataFrame:
+    """Enough of the ledger to tell which identities, names and mailboxes of `signups` it has."""
+    return narrow_history(ledger, with_mailbox(signups), [policy.identity, NAME, MAILBOX])
+
+
 def comparable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that can match on `keys`: blank names match each other, a blank mailbox nothing."""
     return rows.where(F.col("email_local") != "") if "email_local" in keys else rows
@@ -103,9 +108,9 @@ def flag(
     """Add `email_local` and, for each `Flag`, its boolean column. No row is added or dropped.
 
     With `by_day`, each `processed` date is an intake of its own: sign-ups repeat each other within
-    a day, and those of earlier days count as known.
+    a day, and those of earlier days count as known. The file's name and arrival are left behind.
     """
-    stored = materialize(with_mailbox(admitted))
+    stored = materialize(with_mailbox(admitted).drop("file_name", "received_at"))
     day = ["processed"] if by_day else []
     flagged = stored
     for keys, repeated, known in _COMPARISONS:
@@ -120,7 +125,7 @@ def flag(
 def as_records(flagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """Turn flagged, dated sign-ups into ledger rows whose `row_id` counts on from the ledger's."""
     logged = flagged.withColumn("warnings", log_entries(Flag, policy, flagged.columns))
-    cells = logged.drop("number", "file_name", "received_at", *(code.column for code in Flag))
+    cells = logged.drop("number", *(code.column for code in Flag))
     placed = with_position(cells, ["processed", *APPEND_ORDER, "signup_id"], "row_id")
     row_id = greatest_or_zero(ledger, "row_id") + F.col("row_id")
     return placed.withColumn("row_id", row_id).drop("signup_id")
@@ -131,7 +136,8 @@ def intake(
 ) -> DataFrame:
     """The ledger with the admitted sign-ups appended, widened by any columns that they bring."""
     processed = F.lit(None if policy.legacy else run_date).cast("date")
-    flagged = flag(admit(tagged, ledger, policy), ledger, policy)
+    history = relevant_history(ledger, tagged, policy)
+    flagged = flag(admit(tagged, ledger if policy.legacy else history, policy), history, policy)
     return stack(ledger, as_records(flagged.withColumn("processed", processed), ledger, policy))
 
 
@@ -143,8 +149,9 @@ def intake_by_day(tagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT
     """
     dated = tagged.where(is_tagged()).withColumn("processed", F.to_date("received_at"))
     precedence = F.struct(-F.unix_date("processed"), "signup_id")
-    admitted = drop_known(keep_last(dated, policy.identity, precedence), ledger, policy.identity)
-    return as_records(flag(admitted, ledger, policy, by_day=True), ledger, policy)
+    history = relevant_history(ledger, tagged, policy)
+    admitted = drop_known(keep_last(dated, policy.identity, precedence), history, policy.identity)
+    return as_records(flag(admitted, history, policy, by_day=True), ledger, policy)
 
 
 def _admit_whole_rows(tagged: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -161,12 +168,16 @@ def _matched_keys(
     admitted: DataFrame, ledger: DataFrame, keys: Sequence[str], day: Sequence[str]
 ) -> DataFrame:
     """The keys that are `repeated` among the admitted sign-ups, `known` from before, or both."""
-    in_ledger = shared_keys(ledger, admitted, keys).withColumn("in_ledger", F.lit(True))
-    counts = admitted.groupBy(*keys, *day).count().join(in_ledger, list(keys), "left")
-    known = F.col("in_ledger").isNotNull()
+    new = admitted.select(*keys, *day, F.lit(True).alias("new"))
+    counts = (
+        new.unionByName(ledger.select(*keys), allowMissingColumns=True)
+        .groupBy(*keys, *day)
+        .agg(F.count("new").alias("signups"), F.bool_or(F.isnull("new")).alias("known"))
+    )
     if day:
-        # The window holds one row for each day on which the key came.
-        known |= F.row_number().over(Window.partitionBy(*keys).orderBy(*day)) > 1
-    repeated = F.col("count") > 1
-    judged = counts.select(*keys, *day, repeated.alias("repeated"), known.alias("known"))
-    return judged.where(F.col("repeated") | F.col("known"))
+        # The window holds one undated row for the ledger, then one for each day the key came on.
+        in_time = Window.partitionBy(*keys).orderBy(*day)
+        counts = counts.withColumn("known", F.row_number().over(in_time) > 1)
+    signups = F.col("signups")
+    matched = counts.where((signups > 1) | ((signups == 1) & F.col("known")))
+    return matched.select(*keys, *day, (signups > 1).alias("repeated"), "known")

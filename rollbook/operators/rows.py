@@ -38,16 +38,6 @@ def drop_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(known.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def shared_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of a long `history` that also occur in `batch`.
-
-    If the batch's keys are small enough to broadcast, Spark moves this join below the aggregation
-    and the history is filtered as it is scanned. Otherwise only its distinct keys are shuffled.
-    """
-    wanted = batch.select(*keys).distinct()
-    return history.select(*keys).distinct().join(wanted, list(keys), "left_semi")
-
-
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that took several costly projections to compute.
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.clock import hour_start
 from rollbook.functions.text import is_alumni_address
-from rollbook.operators.intake import comparable, with_mailbox
-from rollbook.operators.rows import fill_blanks, shared_keys
+from rollbook.operators.intake import comparable, relevant_history, with_mailbox
+from rollbook.operators.rows import fill_blanks
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import IDENTITY, MAILBOX, NAME
@@ -80,8 +80,9 @@ def stream_signup_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen(signups: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """Whether the ledger has each sign-up's identity, name and mailbox, and its address's style."""
     rows = screened = with_mailbox(signups)
+    history = relevant_history(ledger, signups)
     for name, keys in _SCREENS.items():
-        known = shared_keys(ledger, comparable(rows, keys), keys).withColumn(name, F.lit(True))
+        known = comparable(history, keys).select(*keys).distinct().withColumn(name, F.lit(True))
         screened = lookup_join(screened, known, keys, spread_by="signup_id", like=rows)
     alumni = is_alumni_address("email", policy.alumni_domain).alias("alumni_email")
     return screened.select("signup_id", "email_local", *_SCREENS, alumni).na.fill(False)

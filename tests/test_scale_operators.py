@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollbook.operators import history
 from rollbook.operators.graph import connected_components, nearest_sources
 from rollbook.operators.ordering import with_neighbours, with_position
 from rollbook.operators.skew import hot_keys, lookup_join
-from tests.support import assert_rows, column, rows_of, settings
+from rollbook.plans.duckdb_sql import DAILY_INTAKE
+from rollbook.plans.intake import daily_intake
+from tests.support import assert_matches_sql, assert_rows, column, rows_of, settings
 
 
 def skewed(spark, size):
@@ -48,6 +51,21 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         assert largest_share(with_neighbours(rows, ["key"], ["id"]).where("place > 0")) < 0.15
 
 
+def test_a_long_history_shrinks_to_the_keys_of_a_small_batch(spark, monkeypatch):
+    rows = skewed(spark, 9_000)
+    batch, key_sets = rows.where("id IN (3, 4)"), [["key"], ["id"]]
+    narrowed = {tuple(row) for row in history.narrow_history(rows, batch, key_sets).collect()}
+    assert narrowed == {(0, 3), (1, 4), (0, None), (1, None), (None, None)}
+    monkeypatch.setattr(history, "MAX_BATCH_ROWS", 1)
+    assert history.narrow_history(rows, batch, key_sets) is rows
+
+
+def test_intake_is_the_same_on_a_narrowed_ledger(spark, built_tables, monkeypatch):
+    monkeypatch.setattr(history, "MIN_RATIO", 0)
+    folder = str(built_tables / "awkward")
+    assert_matches_sql(daily_intake(spark, folder), folder, DAILY_INTAKE)
+
+
 def test_positions_run_on_across_partitions(spark, as_if_large):
     ids = random.Random(0).sample(range(-1000, 1000), 500)
     placed = with_position(spark.createDataFrame(pa.table({"id": ids})), [F.desc("id")], "at")
