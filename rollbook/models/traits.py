@@ -12,20 +12,16 @@ from rollbook.schema import NAME
 
 Traits = dict[str, Column]
 
-# What stands for each run of like characters in a text's shape, in the order of replacement.
-_SHAPE_SYMBOLS = {"[A-Z]+": "A", "[a-z]+": "a", r"[^\x00-\x7F]+": "u", "[0-9]": "9"}
-
 
 def shape(text: Column | str) -> Column:
-    """The form of a text: `Ada` has the shape `Aa`, and `a.byrne.wg19` has `a.a.a99`."""
-    for pattern, symbol in _SHAPE_SYMBOLS.items():
-        text = F.regexp_replace(text, pattern, symbol)
-    return text
+    """A text with `a` for each word and `9` for each digit: `A.Byrne.wg19` gives `a.a.a99`."""
+    return F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}]+", "a"), "[0-9]", "9")
 
 
 def form_traits() -> Traits:
-    """Traits of what the patron typed, apart from the label."""
-    mailbox = mailbox_name("email")
+    """Traits of what the patron typed, apart from the label. Each oddity shows in few of them."""
+    mailbox, name = mailbox_name("email"), F.concat(*NAME)
+    one_case = F.when(name == F.lower(name), "lower").when(name == F.upper(name), "upper")
     # Personal mailboxes are usually built from the start of the last name.
     stem = F.left(_folded("last_name"), F.lit(3))
     return {
@@ -36,6 +32,8 @@ def form_traits() -> Traits:
         "email_tidy": (F.col("email") == _folded("email")).cast("string"),
         "first_name_shape": shape("first_name"),
         "last_name_shape": shape("last_name"),
+        "name_case": one_case.otherwise("mixed"),
+        "name_in_ascii": (F.octet_length(name) == F.length(name)).cast("string"),
         "department": F.col("department"),
     }
 

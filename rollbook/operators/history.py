@@ -6,6 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.skew import is_small
 from rollbook.sources.scratch import materialize
 
 # The most rows that a batch may have for the hashes of its keys to be broadcast.
@@ -22,6 +23,8 @@ def narrow_history(
     If the batch is counted and found small, one scan filters the history down to those keys.
     Otherwise the history itself is returned, and callers shuffle its distinct keys.
     """
+    if is_small(history):
+        return history
     size = batch.count()
     if size > MAX_BATCH_ROWS or history.count() <= size * MIN_RATIO:
         return history

@@ -31,6 +31,11 @@ def with_finding_applied(rows: DataFrame) -> DataFrame:
     return rows.withColumns({cell: F.coalesce(F.col(FINDING)[cell], cell) for cell in LOOKUP_CELLS})
 
 
+def after_findings(matched: DataFrame) -> DataFrame:
+    """The rows that their joined finding does not remove, with its cells filled in."""
+    return with_finding_applied(matched.where(~is_removed())).drop(FINDING)
+
+
 def edits_by_row(edits: DataFrame) -> DataFrame:
     """For each row that edits name, whether several compete and what any one of them found."""
     return (
@@ -46,9 +51,8 @@ def edits_by_row(edits: DataFrame) -> DataFrame:
 def apply_edits(ledger: DataFrame, edits: DataFrame, marker: str) -> DataFrame:
     """Apply every edit that is the only one for its row, and say which in the column `marker`."""
     sole = edits_by_row(edits).where(~F.col("contested")).select("row_id", FINDING)
-    kept = ledger.join(sole, "row_id", "left").where(~is_removed())
-    edited = F.col(FINDING).isNotNull().alias(marker)
-    return with_finding_applied(kept).select(*ledger.columns, edited)
+    matched = ledger.join(sole, "row_id", "left").withColumn(marker, F.isnotnull(FINDING))
+    return after_findings(matched).select(*ledger.columns, marker)
 
 
 def rejected_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
@@ -73,15 +77,22 @@ def latest_lookups(lookups: DataFrame) -> DataFrame:
     return keep_last(findings, PERSON, "lookup_id").drop("lookup_id")
 
 
-def review_new_rows(ledger: DataFrame, findings: DataFrame) -> DataFrame:
-    """The ledger's new rows after `latest_lookups` have filled in or removed them."""
+def match_new_rows(ledger: DataFrame, findings: DataFrame) -> DataFrame:
+    """The ledger's new rows, each joined to its person's finding from `latest_lookups`, if any."""
     matched = lookup_join(ledger.where(is_new()), findings, PERSON, spread_by="row_id")
-    return with_finding_applied(matched.where(~is_removed())).select(*ledger.columns)
+    return matched.select(*ledger.columns, FINDING)
+
+
+def lookups_change_anything(matched: DataFrame) -> bool:
+    """Whether `after_findings` removes a row or alters a cell."""
+    altered = (F.col(FINDING)[cell] != F.col(cell) for cell in LOOKUP_CELLS)
+    return not matched.where(F.greatest(is_removed(), *altered)).isEmpty()
 
 
 def apply_lookups(ledger: DataFrame, lookups: DataFrame) -> DataFrame:
     """The whole ledger after the lookups. Settled rows pass through without a shuffle."""
-    return ledger.where(~is_new()).unionByName(review_new_rows(ledger, latest_lookups(lookups)))
+    matched = match_new_rows(ledger, latest_lookups(lookups))
+    return ledger.where(~is_new()).unionByName(after_findings(matched))
 
 
 def schema_changes(before: DataFrame, after: DataFrame) -> list[str]:

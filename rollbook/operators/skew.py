@@ -23,11 +23,19 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark reckons the rows few enough to broadcast. It takes no job to find out."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The estimated row count of each hot key, by `key_hash`.
 
     The estimate only decides where rows are processed. Results are the same whatever it says.
     """
+    if is_small(rows):
+        return {}
     probe = rows.select(key_hash(keys).alias(_HASH)).sample(PROBE_FRACTION, seed=0)
     large = probe.groupBy(_HASH).count().where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
     largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)

@@ -3,16 +3,27 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import ReviewUnchanged, UntaggedFeed
+from rollbook.functions.cells import iso_date
 from rollbook.operators.intake import intake, tag_signups, untagged_signups
-from rollbook.operators.review import has_changed, latest_lookups, review_new_rows
+from rollbook.operators.review import (
+    after_findings,
+    latest_lookups,
+    lookups_change_anything,
+    match_new_rows,
+)
 from rollbook.operators.rows import stack
 from rollbook.operators.rules import assess, is_new
 from rollbook.plans.assess import check_ledger_for_assessment, run_assessment, with_sheet_position
-from rollbook.plans.intake import check_ledger_for_intake, check_signups, run_intake
+from rollbook.plans.intake import (
+    check_ledger_for_intake,
+    check_policy_for_days,
+    check_signups,
+    run_intake,
+)
 from rollbook.plans.review import check_lookups, run_lookup_review
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
 from rollbook.schema import ASSESS_CELLS, IDENTITY, require_columns
@@ -25,6 +36,11 @@ log = logging.getLogger(__name__)
 
 CYCLE = (Stage.INTAKE, Stage.REVIEW, Stage.ASSESS)
 
+# A backfill keeps the records that may still change in the part _OPEN, and marks all others with
+# the working column _CLOSED.
+_OPEN = "open"
+_CLOSED = "_closed"
+
 _RESULT = ("row_id", "number", *IDENTITY, "batch_id", "warnings", "processed", *ASSESS_CELLS)
 
 
@@ -77,21 +93,27 @@ def run_backfill(
     """Run one cycle for each day on which sign-ups were received, and write one version for each.
 
     Days must run in turn, since deleting or relabelling a record lets a later day admit it again.
+    Only the first day writes the whole ledger; later ones share the files of its finished records.
     Days that already have their version are skipped, so a stopped backfill can simply be repeated.
     """
+    check_policy_for_days(policy)
     ledger = Ledger(signups.sparkSession, location)
     require_columns(signups, ["received_at"], "sign-ups")
     _check_inputs(signups, lookups, ledger.read(), policy)
 
-    received = F.to_date("received_at")
+    tagged, received = tag_signups(signups, policy), F.to_date("received_at")
     # One row per calendar day.
     days = sorted(day for (day,) in signups.select(received).distinct().collect())
     done = {v.notes["run_date"] for v in ledger.lineage() if v.notes.get("stage") == Stage.BACKFILL}
+    pending = [day for day in days if day.isoformat() not in done]
+    if not pending:
+        return []
+
+    ledger.quarantine("signups", untagged_signups(tagged), f"backfill from {days[0]}")
     findings = materialize(latest_lookups(lookups))
     return [
-        _backfill_day(signups.where(received == F.lit(day)), findings, ledger, day, policy)
-        for day in days
-        if day.isoformat() not in done
+        _backfill_day(tagged.where(received == F.lit(day)), findings, ledger, day, policy)
+        for day in pending
     ]
 
 
@@ -120,18 +142,34 @@ def backfill_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @scratch_scope()
 def _backfill_day(
-    signups: DataFrame, findings: DataFrame, ledger: Ledger, day: date, policy: Policy
+    tagged: DataFrame, findings: DataFrame, ledger: Ledger, day: date, policy: Policy
 ) -> Version:
-    """All three stages with one write of the ledger. Only its new rows are stored in between."""
-    tagged = tag_signups(signups, policy)
-    ledger.quarantine("signups", untagged_signups(tagged))
-    before = ledger.rows()
-    new_rows = intake(tagged, before, day, policy).where(is_new())
-    reviewed = materialize(review_new_rows(new_rows, findings))
-    after = stack(before.where(~is_new()), reviewed)
-    if policy.legacy or has_changed(new_rows, reviewed):
+    """All three stages with one write, which leaves out the records that earlier days closed."""
+    closed_parts, before = _with_closed_marked(ledger)
+    matched = materialize(match_new_rows(intake(tagged, before, day, policy), findings))
+    after = stack(before.where(~is_new()), after_findings(matched))
+    if lookups_change_anything(matched):
         after = assess(after, day, policy)
-    return ledger.publish(after, stage=Stage.BACKFILL, run_date=day)
+
+    rewritten = after.where(F.isnull(_CLOSED)).drop(_CLOSED)
+    part = F.when(_may_change(), _OPEN).otherwise(f"closed-{day}")
+    staged = {label: [f] for label, f in ledger.stage_split(rewritten, part, "_part").items()}
+    parts = closed_parts | staged
+    return ledger.commit_whole(parts, rewritten.schema, stage=Stage.BACKFILL, run_date=day)
+
+
+def _with_closed_marked(ledger: Ledger) -> tuple[dict, DataFrame]:
+    """The parts that earlier days have closed, and all rows with those parts' ones marked."""
+    if ledger.head.notes.get("stage") != Stage.BACKFILL:
+        return {}, ledger.rows().withColumn(_CLOSED, F.lit(None).cast("boolean"))
+    closed = dict(ledger.head.parts)
+    open_rows = ledger.read_parts({_OPEN: closed.pop(_OPEN, [])})
+    return closed, stack(open_rows, ledger.read_parts(closed).withColumn(_CLOSED, F.lit(True)))
+
+
+def _may_change() -> Column:
+    """Whether a later cycle can still review, number or follow up a record."""
+    return is_new() | F.isnull("number") | iso_date("followup_due").isNotNull()
 
 
 def _check_inputs(

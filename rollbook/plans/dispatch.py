@@ -85,7 +85,7 @@ def run_worklist(
     """Store the day's tasks, in one folder per action code, in place of any for the same date."""
     worklist = VersionedTable(reviewed.sparkSession, location)
     dated = tasks(reviewed, templates, run_date, policy).withColumn("run_date", F.lit(run_date))
-    folders = list(worklist.stage_split(dated, "code").values())
+    folders = list(worklist.stage_split(dated, F.col("code"), "action").values())
     worklist.commit_parts({**worklist.head.parts, run_date.isoformat(): folders}, dated.schema)
     return worklist.read().where(F.col("run_date") == F.lit(run_date))
 

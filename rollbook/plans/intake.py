@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.errors import UntaggedFeed
+from rollbook.errors import InvalidInput, UntaggedFeed
 from rollbook.functions.cells import is_blank
 from rollbook.operators.intake import intake, tag_signups, untagged_signups
 from rollbook.operators.upkeep import columns_to_type, typed_like
@@ -27,6 +27,11 @@ def check_signups(signups: DataFrame, policy: Policy) -> None:
     require_columns(signups, ["signup_id", "file_name", *IDENTITY, *policy.identity], "sign-ups")
 
 
+def check_policy_for_days(policy: Policy) -> None:
+    if policy.legacy:
+        raise InvalidInput("the legacy rules do not date records, so they cannot work day by day")
+
+
 def check_ledger_for_intake(ledger: DataFrame, policy: Policy) -> None:
     required = ["row_id", *IDENTITY, *policy.identity, "batch_id", "email_local"]
     require_columns(ledger, required, "the ledger")

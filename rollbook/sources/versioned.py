@@ -12,7 +12,7 @@ from itertools import chain
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ _DATA = "data/"
 _REVISION = "_revision"
 _DELETED = "_deleted"
 
+Parts = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -49,7 +51,7 @@ class Version:
     parent: int = 0
     base: int = 0
     schema: Mapping = field(default_factory=dict, repr=False)
-    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
     patches: Sequence[str] = field(default_factory=list)
     key: Sequence[str] = field(default_factory=list)
     annotations: Sequence[str] = field(default_factory=list)
@@ -112,19 +114,19 @@ class VersionedTable:
             rows = rows.union(upserted.select(*schema.names))
         return rows if annotated or not version.annotations else rows.drop(*version.annotations)
 
-    def read_parts(self, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+    def read_parts(self, parts: Parts) -> DataFrame:
         """The rows of some of the head's parts, without its patches."""
         return self._scan(T.StructType.fromJson(self.head.schema), list(chain(*parts.values())))
 
     def publish(self, rows: DataFrame, annotations: Sequence[str] = (), **notes: object) -> Version:
         """Write `rows` as the whole of the next version."""
-        return self._commit_whole(self.stage(rows), rows.schema, annotations, notes)
+        return self.commit_whole({"all": [self.stage(rows)]}, rows.schema, annotations, **notes)
 
     def adopt(self, path: str, **notes: object) -> Version:
         """Make existing Parquet data the next version where it lies, without copying it."""
         source = Folder(self.spark, path).path
         schema = self.spark.read.parquet(escape_glob(source)).schema
-        return self._commit_whole(source, schema, (), notes)
+        return self.commit_whole({"all": [source]}, schema, **notes)
 
     def put(self, label: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, in place of any that were put under the same label. Returns them as stored.
@@ -168,29 +170,27 @@ class VersionedTable:
         self._writer(rows).save(self._path(folder))
         return folder
 
-    def stage_split(self, rows: DataFrame, column: str) -> dict[str, str]:
-        """Stage rows in one folder for each of a column's few values. Returns them by value."""
-        folder, split = self._new_folder(), f"by_{column}"
-        writer = self._writer(rows.withColumn(split, F.col(column)))
-        writer.partitionBy(split).save(self._path(folder))
-        found = self._folder.find(f"{folder}/{split}=*")
+    def stage_split(self, rows: DataFrame, by: Column, name: str) -> dict[str, str]:
+        """Stage rows in a folder `<name>=<value>` for each of the few values of `by`."""
+        folder = self._new_folder()
+        self._writer(rows.withColumn(name, by)).partitionBy(name).save(self._path(folder))
+        found = self._folder.find(f"{folder}/{name}=*")
         return {unquote(path.partition("=")[2]): path for path in found}
 
-    def commit_parts(
-        self, parts: Mapping[str, Sequence[str]], schema: T.StructType, **notes: object
-    ) -> Version:
-        """Commit a version made of `parts`, widened by any new columns of `schema`."""
+    def commit_parts(self, parts: Parts, schema: T.StructType, **notes: object) -> Version:
+        """Commit the head with `parts` in place of its own, widened by any new columns."""
         return self._commit(replace(self.head, parts=parts, schema=self._widened(schema)), notes)
 
-    def _commit_whole(
-        self, folder: str, schema: T.StructType, annotations: Sequence[str], notes: Mapping
+    def commit_whole(
+        self, parts: Parts, schema: T.StructType, annotations: Sequence[str] = (), **notes: object
     ) -> Version:
+        """Commit a version that consists of `parts` alone."""
         whole = Version(
             number=self.head.number,
             base=self.head.number + 1,
             schema=schema.jsonValue(),
-            parts={"base": [folder]},
-            annotations=list(annotations),
+            parts=parts,
+            annotations=annotations,
         )
         return self._commit(whole, notes)
 

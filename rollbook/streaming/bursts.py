@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.clock import period_number
 from rollbook.operators.skew import lookup_join
-from rollbook.schema import NAME
+from rollbook.schema import IDENTITY, NAME
 from rollbook.sources.scratch import materialize
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.runner import CATCH_UP, Pacing, replay, signup_stream, start
@@ -30,9 +30,8 @@ def start_retry_bursts(
 ) -> StreamingQuery:
     """Keep the table of bursts at `location`, which `read_bursts` reads."""
     timed = (
-        signup_stream(spark, drop_folder, pacing)
+        signup_stream(spark, drop_folder, pacing, *IDENTITY, "registered_at")
         .where((F.col("email") != "") & F.isnotnull("registered_at"))
-        .select("signup_id", "email", *NAME, "label", "registered_at")
         .withColumn("slot", _slot("registered_at"))
     )
 

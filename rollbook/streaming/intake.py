@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.intake import intake_by_day, tag_signups, untagged_signups
 from rollbook.operators.rows import fill_blanks
-from rollbook.plans.intake import check_ledger_for_intake
+from rollbook.plans.intake import check_ledger_for_intake, check_policy_for_days
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import IDENTITY, INTAKE_CELLS
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
@@ -30,8 +30,7 @@ def start_intake(
     pacing: Pacing = CATCH_UP,
 ) -> StreamingQuery:
     """Take arriving sign-ups into the ledger at `location`, dated by the day they were received."""
-    if policy.legacy:
-        raise ValueError("the legacy rules have no run date, so they cannot work day by day")
+    check_policy_for_days(policy)
     check_ledger_for_intake(Ledger(spark, location).read(), policy)
 
     def handle(signups: DataFrame, batch: str) -> None:
@@ -59,7 +58,7 @@ def take_in(signups: DataFrame, batch: str, ledger: Ledger, policy: Policy = CUR
     }
     pending = arrivals.read().where(F.to_date("received_at") >= F.lit(first_day))
     records = intake_by_day(pending, fill_blanks(ledger.read_parts(kept)), policy)
-    staged = ledger.stage_split(records, "processed")
+    staged = ledger.stage_split(records, F.col("processed"), "_day")
     days = {_DAY + day: [folder] for day, folder in staged.items()}
     ledger.commit_parts(kept | days, records.schema, stage=Stage.STREAM_INTAKE, batch=batch)
 

@@ -25,7 +25,7 @@ from rollbook.schema import (
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.scratch import materialize
 from rollbook.sources.versioned import VersionedTable
-from rollbook.streaming.runner import CATCH_UP, Pacing, read_drop_folder, replay, start
+from rollbook.streaming.runner import CATCH_UP, Pacing, once_each, read_drop_folder, replay, start
 
 # The ledger's side table of every edit that the stream has received.
 EDIT_LOG = "edit_log"
@@ -36,7 +36,7 @@ def start_review_merge(
 ) -> StreamingQuery:
     """Merge arriving edits into the ledger at `location`, writing only the rows that they name."""
     require_columns(Ledger(spark, location).read(), ["row_id", *LOOKUP_CELLS], "the ledger")
-    edits = read_drop_folder(spark, drop_folder, REVIEW_EDITS, pacing).dropDuplicates(["edit_id"])
+    edits = once_each(read_drop_folder(spark, drop_folder, REVIEW_EDITS, pacing), "edit_id")
 
     def handle(arrived: DataFrame, batch: str) -> None:
         merge_edits(arrived, batch, Ledger(spark, location))

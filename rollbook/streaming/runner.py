@@ -1,8 +1,10 @@
 """Reading a drop folder as a stream, handling its micro-batches, and replaying an archive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +27,7 @@ class Pacing:
     Attributes:
         every: How often to look for new files, such as `5 minutes`. By default the job works off
             what has arrived and then stops.
-        max_bytes: The most input for one micro-batch, which also bounds what any one key can send
-            to a task.
+        max_bytes: The most input for one micro-batch. What is left waits for the next.
     """
 
     every: str | None = None
@@ -49,10 +50,27 @@ def read_drop_folder(
     return reader.option("maxFileAge", "36500d").load(escape_glob(folder), file_format)
 
 
-def signup_stream(spark: SparkSession, folder: str, pacing: Pacing) -> DataFrame:
-    """Arriving sign-ups with blanks filled, each once however far apart its copies come."""
+def once_each(stream: DataFrame, id_column: str) -> DataFrame:
+    """The stream without copies of a row, however far apart they come.
+
+    Spark's stateful deduplication shuffles every row, so a line that was loaded millions of times
+    would all go to one task. Each task therefore first drops the copies within its own batches.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+
+
+def signup_stream(spark: SparkSession, folder: str, pacing: Pacing, *columns: str) -> DataFrame:
+    """Each arriving sign-up once, with blanks filled: its id and `columns`, or else all of it."""
     arrivals = read_drop_folder(spark, folder, SIGNUPS, pacing)
-    return fill_blanks(arrivals.dropDuplicates(["signup_id"]))
+    if columns:
+        arrivals = arrivals.select("signup_id", *columns)
+    return fill_blanks(once_each(arrivals, "signup_id"))
 
 
 def start(

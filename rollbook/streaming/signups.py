@@ -30,7 +30,7 @@ def start_latest_signups(
 ) -> StreamingQuery:
     """Keep a table of each identity's last sign-up, and of how many it has sent."""
     latest = (
-        signup_stream(spark, drop_folder, pacing)
+        signup_stream(spark, drop_folder, pacing, *IDENTITY, "file_name", "department")
         .groupBy(*IDENTITY)
         .agg(
             F.max(F.struct("signup_id", "file_name", "department")).alias("last"),
@@ -57,7 +57,7 @@ def start_signup_volume(
     """Keep a table of how many sign-ups each hour and label had, and how many of them came late."""
     registered = F.col("registered_at")
     counts = (
-        signup_stream(spark, drop_folder, pacing)
+        signup_stream(spark, drop_folder, pacing, "label", "registered_at", "received_at")
         .where(registered.isNotNull())
         .groupBy(hour_start(registered).alias("hour_start"), "label")
         .agg(
@@ -103,7 +103,7 @@ def start_known_screen(
         screened = screen(materialize(signups, spark), fill_blanks(ledger), policy)
         VersionedTable(spark, location).put(batch, screened)
 
-    arrivals = signup_stream(spark, drop_folder, pacing).select("signup_id", *IDENTITY)
+    arrivals = signup_stream(spark, drop_folder, pacing, *IDENTITY)
     return start(arrivals, handle, progress, pacing)
 
 
@@ -142,7 +142,7 @@ def start_repeat_alerts(
     over all tasks. The alerts of the mailboxes that a batch touches are then worked out again.
     """
     per_identity = (
-        comparable(with_mailbox(signup_stream(spark, drop_folder, pacing)), MAILBOX)
+        comparable(with_mailbox(signup_stream(spark, drop_folder, pacing, *IDENTITY)), MAILBOX)
         .groupBy(*MAILBOX, *IDENTITY)
         .agg(F.count("*").alias("signups"), F.min("signup_id").alias("first_id"))
     )

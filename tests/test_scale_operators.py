@@ -51,7 +51,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         assert largest_share(with_neighbours(rows, ["key"], ["id"]).where("place > 0")) < 0.15
 
 
-def test_a_long_history_shrinks_to_the_keys_of_a_small_batch(spark, monkeypatch):
+def test_a_long_history_shrinks_to_the_keys_of_a_small_batch(spark, as_if_large, monkeypatch):
     rows = skewed(spark, 9_000)
     batch, key_sets = rows.where("id IN (3, 4)"), [["key"], ["id"]]
     narrowed = {tuple(row) for row in history.narrow_history(rows, batch, key_sets).collect()}
@@ -60,7 +60,7 @@ def test_a_long_history_shrinks_to_the_keys_of_a_small_batch(spark, monkeypatch)
     assert history.narrow_history(rows, batch, key_sets) is rows
 
 
-def test_intake_is_the_same_on_a_narrowed_ledger(spark, built_tables, monkeypatch):
+def test_intake_is_the_same_on_a_narrowed_ledger(spark, built_tables, as_if_large, monkeypatch):
     monkeypatch.setattr(history, "MIN_RATIO", 0)
     folder = str(built_tables / "awkward")
     assert_matches_sql(daily_intake(spark, folder), folder, DAILY_INTAKE)
