@@ -31,6 +31,8 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # As many columns as a worksheet holds.
 MAX_COLUMNS = 16_384
 
+_RECORDS_PER_BATCH = 4_096
+
 
 @dataclass(frozen=True)
 class FileList:
@@ -84,11 +86,16 @@ def lay_out(texts: DataFrame) -> FileList:
 
 
 def parse_texts(files: DataFrame) -> DataFrame:
-    """The records of files whose whole text is in the column `csv_text`."""
+    """The records of files that have a `file_id` and their whole text in `csv_text`.
+
+    The task that holds a text only finds its records. They are then dealt out in batches, so that
+    one large file does not keep a single task busy with all of its fields.
+    """
     text = F.col("csv_text")
     headed = files.withColumn("header", csv.fields(csv.first_record(text)))
     split = headed.select("*", F.posexplode_outer(csv.records(text)).alias("record_no", "record"))
-    return split.withColumns(
+    dealt = split.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_BATCH))
+    return dealt.withColumns(
         {
             "record_no": F.coalesce("record_no", F.lit(0)).cast("bigint"),
             "fields": csv.fields(F.col("record")),

@@ -1,5 +1,6 @@
 """The exact queries without SQL return what a row-by-row computation does."""
 
+import random
 import string
 import unicodedata
 from collections import defaultdict
@@ -13,6 +14,7 @@ from rollbook.reports.feed import feed_header_drift
 from rollbook.schema import IDENTITY, NAME
 from rollbook.streaming.intake import intake_stream
 from tests import brute_force
+from tests.awkward import write_tables
 from tests.brute_force import key, load_filled
 from tests.support import RUN_DATE, assert_rows
 
@@ -102,7 +104,7 @@ def test_loose_known_matches(spark, tables):
     assert_rows(loose_known_matches(spark, tables), expected)
 
 
-def test_similar_name_matches(spark, tables):
+def check_similar_names(spark, tables):
     def one_slip(a, b):
         while a and b and a[0] == b[0]:
             a, b = a[1:], b[1:]
@@ -123,6 +125,28 @@ def test_similar_name_matches(spark, tables):
     assert_rows(similar_name_matches(spark, tables), expected)
 
 
+def test_similar_name_matches(spark, tables):
+    check_similar_names(spark, tables)
+
+
+def test_a_slip_is_found_at_every_place_in_long_names(spark, tmp_path):
+    # The names are made up: runs of few letters, so that many slips give the same text.
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aab𠮷", k=k)) for k in (1, 2, 63, 64, 65, 128, 130)] + ["a" * 66]
+    slips = {
+        text[:i] + typed + text[i + lost :]
+        for text in texts
+        for i in range(len(text) + 1)
+        for typed, lost in [("a", 0), ("b", 1), ("", 1), ("", 2)]
+    }
+    right, wrong = (
+        [{"row_id": i, "first_name": "Ada", "last_name": text} for i, text in enumerate(group)]
+        for group in (texts, sorted(slips - set(texts)))
+    )
+    check_similar_names(spark, write_tables(tmp_path / "a", {"signups": right, "ledger": wrong}))
+    check_similar_names(spark, write_tables(tmp_path / "b", {"signups": wrong, "ledger": right}))
+
+
 def test_alumni_link_distance(spark, tables):
     def links(row):
         return [link for link in (key(row, NAME), (row["email_local"],)) if any(link)]
