@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import RollbookError
 from rollbook.plans.assess import run_assessment, run_followups
-from rollbook.plans.cycle import CYCLE, run_backfill, run_cycle
+from rollbook.plans.backfill import run_backfill
+from rollbook.plans.cycle import CYCLE, run_cycle
 from rollbook.plans.intake import run_file_intake, run_intake
 from rollbook.plans.review import run_edit_review, run_export, run_sheet_review
 from rollbook.plans.upkeep import run_compaction, run_import, run_merge, run_restore

@@ -22,4 +22,4 @@ class NoSuchVersion(RollbookError):
 
 
 class VersionConflict(RollbookError):
-    """Another writer committed a version after this job had opened the table."""
+    """A table has changed since the version that this job's work is based on."""

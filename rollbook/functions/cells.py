@@ -22,6 +22,16 @@ def is_blank(cell: Column | str) -> Column:
     return F.isnull(cell) | matches(cell, r"\s*")
 
 
+def typed(cell: str, kind: str) -> Column:
+    """The cell as a value of the Spark type `kind`, or null if it is blank or does not fit."""
+    return F.when(F.col(cell) != "", F.col(cell).try_cast(kind))
+
+
+def is_unreadable(cell: str, kind: str) -> Column:
+    """Whether the cell holds text that `typed` would lose."""
+    return typed(cell, kind).isNull() & ~is_blank(cell)
+
+
 def whole_number(cell: Column | str) -> Column:
     """The value of a cell such as `7`, ` 007 ` or `7.0` if it fits 64 bits, else null."""
     digits = F.regexp_extract(cell, r"\A\s*([+-]?[0-9]+)(?:\.0+)?\s*\z", 1)

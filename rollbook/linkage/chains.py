@@ -15,8 +15,8 @@ from rollbook.operators.rules import is_new
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import GRADUATED, YES
 from rollbook.schema import MAILBOX, NAME
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
+from rollbook.storage.scratch import materialize
 
 
 def clusters(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

@@ -19,8 +19,8 @@ from rollbook.functions.text import loose_form, mailbox_name
 from rollbook.operators.rows import stack
 from rollbook.operators.skew import lookup_join
 from rollbook.schema import NAME, PERSON
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_tables
+from rollbook.storage.scratch import materialize
 
 FIELDS = (*NAME, "mailbox", "department")
 # One row per agreement pattern and one column per field, in the order of Spark's grouping ids.

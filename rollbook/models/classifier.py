@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize, scratch_scope
+from rollbook.storage.scratch import materialize, scratch_scope
 
 HASH_BUCKETS = 2**14
 # The precision of a normal prior on each coefficient. Its pull fades as the examples grow.

@@ -14,8 +14,8 @@ from rollbook.models.traits import Traits, form_traits, warning_traits, with_nam
 from rollbook.operators.rows import fill_blanks
 from rollbook.operators.rules import is_new
 from rollbook.policy import GRADUATED, NO, YES
-from rollbook.sources.scratch import materialize, scratch_folder
 from rollbook.sources.tables import read_tables
+from rollbook.storage.scratch import materialize, scratch_folder
 
 DEFAULT_REMOVAL_CUTOFF = date(2025, 11, 18)
 

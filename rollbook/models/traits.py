@@ -22,12 +22,12 @@ def form_traits() -> Traits:
     """Traits of what the patron typed, apart from the label. Each oddity shows in few of them."""
     mailbox, name = mailbox_name("email"), F.concat(*NAME)
     one_case = F.when(name == F.lower(name), "lower").when(name == F.upper(name), "upper")
-    # Personal mailboxes are usually built from the start of the last name.
-    stem = F.left(_folded("last_name"), F.lit(3))
+    # A personal mailbox usually starts with a piece of the name, perhaps after an initial.
+    word = F.regexp_substr(F.lower(mailbox), F.lit("(?<=[a-z])[a-z]{2,}"))
     return {
         "mail_domain": F.regexp_replace(mail_domain("email"), "[0-9]+", "9"),
         "mailbox_shape": shape(mailbox),
-        "mailbox_has_name": ((stem != "") & _folded(mailbox).contains(stem)).cast("string"),
+        "mailbox_has_name": F.lower(name).contains(word).eqNullSafe(True).cast("string"),
         "class_suffix": F.col("email").rlike(CLASS_SUFFIX).cast("string"),
         "email_tidy": (F.col("email") == _folded("email")).cast("string"),
         "first_name_shape": shape("first_name"),

@@ -12,8 +12,8 @@ from rollbook.models.traits import form_traits
 from rollbook.operators.intake import admitted_identities, flag
 from rollbook.operators.rows import fill_blanks
 from rollbook.policy import Flag
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_tables
+from rollbook.storage.scratch import materialize
 
 # A histogram's resolution: values that fewer than 1 in this many records have are equally rare.
 RAREST = 50_000

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import lookup_join
-from rollbook.sources.scratch import materialize
+from rollbook.storage.scratch import materialize
 
 # The most edges that a piece of the graph may have to be finished by one task.
 TASK_EDGES = 250_000

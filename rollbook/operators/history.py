@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import is_small
-from rollbook.sources.scratch import materialize
+from rollbook.storage.scratch import materialize
 
 # The most rows that a batch may have for the hashes of its keys to be broadcast.
 MAX_BATCH_ROWS = 1_000_000

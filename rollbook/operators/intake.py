@@ -26,7 +26,7 @@ from rollbook.operators.rows import (
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, Flag, Policy
 from rollbook.schema import DELIVERY, IDENTITY, MAILBOX, NAME
-from rollbook.sources.scratch import materialize
+from rollbook.storage.scratch import materialize
 
 # New records are appended in this order.
 APPEND_ORDER = ("last_name", "first_name", "email")
@@ -68,7 +68,7 @@ def untagged_signups(tagged: DataFrame) -> DataFrame:
 
 def latest_signups(tagged: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """The last tagged sign-up of each identity."""
-    return keep_last(tagged.where(is_tagged()), policy.identity, "signup_id")
+    return keep_last(_candidates(tagged), policy.identity, "signup_id")
 
 
 def admit(tagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
@@ -108,9 +108,9 @@ def flag(
     """Add `email_local` and, for each `Flag`, its boolean column. No row is added or dropped.
 
     With `by_day`, each `processed` date is an intake of its own: sign-ups repeat each other within
-    a day, and those of earlier days count as known. The file's name and arrival are left behind.
+    a day, and those of earlier days count as known.
     """
-    stored = materialize(with_mailbox(admitted).drop("file_name", "received_at"))
+    stored = materialize(with_mailbox(admitted))
     day = ["processed"] if by_day else []
     flagged = stored
     for keys, repeated, known in _COMPARISONS:
@@ -147,13 +147,18 @@ def intake_by_day(tagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT
     Intake only appends, so the days need not run one after another: an identity enters on the
     first day that it comes, as that day's last sign-up. The ledger is read once for all days.
     """
-    dated = tagged.where(is_tagged()).withColumn("processed", F.to_date("received_at"))
+    dated = _candidates(tagged.withColumn("processed", F.to_date("received_at")))
     precedence = F.struct(-F.unix_date("processed"), "signup_id")
     history = relevant_history(ledger, tagged, policy)
     admitted = drop_known(keep_last(dated, policy.identity, precedence), history, policy.identity)
     return as_records(flag(admitted, history, policy, by_day=True), ledger, policy)
 
 
+def _candidates(tagged: DataFrame) -> DataFrame:
+    """The sign-ups that have a tag, without the columns that only describe their file."""
+    return tagged.where(is_tagged()).drop("file_name", "received_at")
+
+
 def _admit_whole_rows(tagged: DataFrame, ledger: DataFrame) -> DataFrame:
     """The first of sign-ups equal in every cell, unless the ledger has it under the same tag."""
     cells = [name for name in tagged.columns if name not in DELIVERY]

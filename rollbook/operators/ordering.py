@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import hot_keys, key_hash
-from rollbook.sources.scratch import materialize
+from rollbook.storage.scratch import materialize
 
 _SLICE = "_slice"
 _INDEX = "_index"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.cells import is_blank, iso_date, whole_number
+from rollbook.functions.cells import is_blank, iso_date, typed, whole_number
 from rollbook.operators.intake import APPEND_ORDER
 from rollbook.operators.ordering import with_position
 from rollbook.operators.rows import drop_known, fill_blanks, greatest_or_zero, keep_last, stack
@@ -19,11 +19,11 @@ def type_sheet(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     date that cannot be read only becomes null.
     """
     readable = is_blank("number") | whole_number("number").isNotNull()
-    typed = sheet.where(readable).withColumns(
+    accepted = sheet.where(readable).withColumns(
         {"number": whole_number("number"), "processed": iso_date("processed")}
     )
     rejected = sheet.where(~readable).withColumn("reason", F.lit("unreadable_number"))
-    return fill_blanks(typed.withColumnRenamed("sheet_row", "row_id")), rejected
+    return fill_blanks(accepted.withColumnRenamed("sheet_row", "row_id")), rejected
 
 
 def merge_sheet(
@@ -65,9 +65,8 @@ def merge_sheet(
 
 def typed_like(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give columns that arrive as text the ledger's type. Text that does not fit becomes null."""
-    return rows.withColumns(
-        {name: F.col(name).try_cast(kind) for name, kind in columns_to_type(rows, ledger).items()}
-    )
+    types = columns_to_type(rows, ledger)
+    return rows.withColumns({name: typed(name, kind) for name, kind in types.items()})
 
 
 def columns_to_type(rows: DataFrame, ledger: DataFrame) -> dict[str, str]:

@@ -12,12 +12,13 @@ from rollbook.functions.cells import iso_date
 from rollbook.operators.ordering import with_stored_position
 from rollbook.operators.review import has_changed
 from rollbook.operators.rules import assess, in_sheet_order, is_due, raise_followups
+from rollbook.plans.requirements import check_ledger_for_assessment
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
-from rollbook.schema import ASSESS_CELLS, LEDGER_COLUMNS, require_columns
+from rollbook.schema import ASSESS_CELLS
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.tables import table_path
 from rollbook.sources.versioned import Version
+from rollbook.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +29,6 @@ FELL_DUE = "_fell_due"
 _AWAITS_REVIEW = (Stage.IMPORT, Stage.INTAKE, Stage.STREAM_INTAKE, Stage.ASSESS, Stage.BACKFILL)
 
 
-def check_ledger_for_assessment(ledger: DataFrame, policy: Policy) -> None:
-    unused = {"warnings", "email_local"}
-    if policy.legacy:
-        unused |= {"has_duplicate", "number", "processed"}
-    require_columns(ledger, (name for name in LEDGER_COLUMNS if name not in unused), "the ledger")
-
-
 def assessment_may_start(ledger: Ledger) -> bool:
     """Whether the reviews since the latest intake or assessment changed anything."""
     recent = takewhile(lambda v: v.notes.get("stage") not in _AWAITS_REVIEW, ledger.lineage())

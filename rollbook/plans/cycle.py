@@ -1,34 +1,18 @@
-"""Whole days of work on the stored ledger: intake, review by lookups, then assessment."""
+"""A whole day of work on the stored ledger: intake, review by lookups, then assessment."""
 
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import ReviewUnchanged, UntaggedFeed
-from rollbook.functions.cells import iso_date
-from rollbook.operators.intake import intake, tag_signups, untagged_signups
-from rollbook.operators.review import (
-    after_findings,
-    latest_lookups,
-    lookups_change_anything,
-    match_new_rows,
-)
-from rollbook.operators.rows import stack
-from rollbook.operators.rules import assess, is_new
-from rollbook.plans.assess import check_ledger_for_assessment, run_assessment, with_sheet_position
-from rollbook.plans.intake import (
-    check_ledger_for_intake,
-    check_policy_for_days,
-    check_signups,
-    run_intake,
-)
-from rollbook.plans.review import check_lookups, run_lookup_review
+from rollbook.plans.assess import run_assessment, with_sheet_position
+from rollbook.plans.intake import run_intake
+from rollbook.plans.requirements import check_cycle
+from rollbook.plans.review import run_lookup_review
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
-from rollbook.schema import ASSESS_CELLS, IDENTITY, require_columns
+from rollbook.schema import ASSESS_CELLS, IDENTITY
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.tables import read_tables
 from rollbook.sources.versioned import Version
 
@@ -36,12 +20,16 @@ log = logging.getLogger(__name__)
 
 CYCLE = (Stage.INTAKE, Stage.REVIEW, Stage.ASSESS)
 
-# A backfill keeps the records that may still change in the part _OPEN, and marks all others with
-# the working column _CLOSED.
-_OPEN = "open"
-_CLOSED = "_closed"
-
-_RESULT = ("row_id", "number", *IDENTITY, "batch_id", "warnings", "processed", *ASSESS_CELLS)
+# The ledger columns that show what a cycle did.
+OUTCOME_COLUMNS = (
+    "row_id",
+    "number",
+    *IDENTITY,
+    "batch_id",
+    "warnings",
+    "processed",
+    *ASSESS_CELLS,
+)
 
 
 def run_cycle(
@@ -55,7 +43,7 @@ def run_cycle(
     """Run the day's unfinished stages, or `only` one, and return the versions that they wrote.
 
     Each stage's version notes its run date, so after a stop the same call picks up where the work
-    ended. A stage that refuses to run is logged and skipped.
+    ended. A stage that refuses to run is logged and skipped, unless it was asked for by name.
     """
     spark = signups.sparkSession
     stages = {
@@ -66,10 +54,12 @@ def run_cycle(
     if only is not None and only not in stages:
         raise ValueError(f"{only} is not a stage of the daily cycle")
     ledger = Ledger(spark, location)
-    _check_inputs(signups, lookups, ledger.read(), policy)
+    check_cycle(signups, lookups, ledger.read(), policy)
 
+    if only:
+        return [stages[only]()]
     written = []
-    for stage in [only] if only else unfinished_stages(ledger, run_date):
+    for stage in unfinished_stages(ledger, run_date):
         try:
             written.append(stages[stage]())
         except (UntaggedFeed, ReviewUnchanged) as refusal:
@@ -86,42 +76,11 @@ def unfinished_stages(ledger: Ledger, run_date: date) -> tuple[Stage, ...]:
     return CYCLE
 
 
-@scratch_scope()
-def run_backfill(
-    signups: DataFrame, lookups: DataFrame, location: str, policy: Policy = CURRENT
-) -> list[Version]:
-    """Run one cycle for each day on which sign-ups were received, and write one version for each.
-
-    Days must run in turn, since deleting or relabelling a record lets a later day admit it again.
-    Only the first day writes the whole ledger; later ones share the files of its finished records.
-    Days that already have their version are skipped, so a stopped backfill can simply be repeated.
-    """
-    check_policy_for_days(policy)
-    ledger = Ledger(signups.sparkSession, location)
-    require_columns(signups, ["received_at"], "sign-ups")
-    _check_inputs(signups, lookups, ledger.read(), policy)
-
-    tagged, received = tag_signups(signups, policy), F.to_date("received_at")
-    # One row per calendar day.
-    days = sorted(day for (day,) in signups.select(received).distinct().collect())
-    done = {v.notes["run_date"] for v in ledger.lineage() if v.notes.get("stage") == Stage.BACKFILL}
-    pending = [day for day in days if day.isoformat() not in done]
-    if not pending:
-        return []
-
-    ledger.quarantine("signups", untagged_signups(tagged), f"backfill from {days[0]}")
-    findings = materialize(latest_lookups(lookups))
-    return [
-        _backfill_day(tagged.where(received == F.lit(day)), findings, ledger, day, policy)
-        for day in pending
-    ]
-
-
 def daily_cycle(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The ledger after all `signups` are taken in, reviewed by `lookups` and assessed."""
     location = trial_ledger(spark, data_dir)
     run_cycle(*read_tables(spark, data_dir, "signups", "lookups"), location, run_date)
-    return Ledger(spark, location).read().select(*_RESULT)
+    return Ledger(spark, location).read().select(*OUTCOME_COLUMNS)
 
 
 def legacy_cycle(
@@ -130,52 +89,4 @@ def legacy_cycle(
     """The same day under the legacy rules, with each row's place in the stored order."""
     location = trial_ledger(spark, data_dir)
     run_cycle(*read_tables(spark, data_dir, "signups", "lookups"), location, run_date, LEGACY)
-    return with_sheet_position(Ledger(spark, location)).select(*_RESULT, "sheet_position")
-
-
-def backfill_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after a backlog of `signups` is worked off one delivery day at a time."""
-    location = trial_ledger(spark, data_dir)
-    run_backfill(*read_tables(spark, data_dir, "signups", "lookups"), location)
-    return Ledger(spark, location).rows().select(*_RESULT)
-
-
-@scratch_scope()
-def _backfill_day(
-    tagged: DataFrame, findings: DataFrame, ledger: Ledger, day: date, policy: Policy
-) -> Version:
-    """All three stages with one write, which leaves out the records that earlier days closed."""
-    closed_parts, before = _with_closed_marked(ledger)
-    matched = materialize(match_new_rows(intake(tagged, before, day, policy), findings))
-    after = stack(before.where(~is_new()), after_findings(matched))
-    if lookups_change_anything(matched):
-        after = assess(after, day, policy)
-
-    rewritten = after.where(F.isnull(_CLOSED)).drop(_CLOSED)
-    part = F.when(_may_change(), _OPEN).otherwise(f"closed-{day}")
-    staged = {label: [f] for label, f in ledger.stage_split(rewritten, part, "_part").items()}
-    parts = closed_parts | staged
-    return ledger.commit_whole(parts, rewritten.schema, stage=Stage.BACKFILL, run_date=day)
-
-
-def _with_closed_marked(ledger: Ledger) -> tuple[dict, DataFrame]:
-    """The parts that earlier days have closed, and all rows with those parts' ones marked."""
-    if ledger.head.notes.get("stage") != Stage.BACKFILL:
-        return {}, ledger.rows().withColumn(_CLOSED, F.lit(None).cast("boolean"))
-    closed = dict(ledger.head.parts)
-    open_rows = ledger.read_parts({_OPEN: closed.pop(_OPEN, [])})
-    return closed, stack(open_rows, ledger.read_parts(closed).withColumn(_CLOSED, F.lit(True)))
-
-
-def _may_change() -> Column:
-    """Whether a later cycle can still review, number or follow up a record."""
-    return is_new() | F.isnull("number") | iso_date("followup_due").isNotNull()
-
-
-def _check_inputs(
-    signups: DataFrame, lookups: DataFrame, ledger: DataFrame, policy: Policy
-) -> None:
-    check_signups(signups, policy)
-    check_lookups(lookups, ledger)
-    check_ledger_for_intake(ledger, policy)
-    check_ledger_for_assessment(ledger, policy)
+    return with_sheet_position(Ledger(spark, location)).select(*OUTCOME_COLUMNS, "sheet_position")

@@ -22,9 +22,9 @@ from rollbook.operators.rules import (
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, Action, Code, Draft, Policy
 from rollbook.schema import IDENTITY
-from rollbook.sources.scratch import materialize, scratch_folder, scratch_scope
 from rollbook.sources.tables import read_tables
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # The columns that a message template may name.
 PLACEHOLDERS = (*IDENTITY, "followup_due")

@@ -7,36 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.errors import InvalidInput, UntaggedFeed
-from rollbook.functions.cells import is_blank
+from rollbook.errors import UntaggedFeed
+from rollbook.functions.cells import is_unreadable
 from rollbook.operators.intake import intake, tag_signups, untagged_signups
 from rollbook.operators.upkeep import columns_to_type, typed_like
+from rollbook.plans.requirements import check_ledger_for_intake, check_signups
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
 from rollbook.schema import IDENTITY, INTAKE_CELLS, require_columns
 from rollbook.sources import feed
 from rollbook.sources.csv_files import FileList, lay_out, list_files
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import Version
+from rollbook.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def check_signups(signups: DataFrame, policy: Policy) -> None:
-    require_columns(signups, ["signup_id", "file_name", *IDENTITY, *policy.identity], "sign-ups")
-
-
-def check_policy_for_days(policy: Policy) -> None:
-    if policy.legacy:
-        raise InvalidInput("the legacy rules do not date records, so they cannot work day by day")
-
-
-def check_ledger_for_intake(ledger: DataFrame, policy: Policy) -> None:
-    required = ["row_id", *IDENTITY, *policy.identity, "batch_id", "email_local"]
-    require_columns(ledger, required, "the ledger")
-
-
 @scratch_scope()
 def run_intake(
     signups: DataFrame, location: str, run_date: date, policy: Policy = CURRENT
@@ -117,11 +104,8 @@ def intake_from_files(
 
 
 def _unreadable_cells(tagged: DataFrame, types: dict[str, str]) -> DataFrame:
-    lost = (
-        F.when(F.col(name).try_cast(kind).isNull(), F.col(name)).alias(name)
-        for name, kind in types.items()
-    )
+    lost = (F.when(is_unreadable(c, kind), F.col(c)).alias(c) for c, kind in types.items())
     cells = tagged.select("signup_id", *lost).unpivot("signup_id", None, "column_name", "text")
-    return cells.where(~is_blank("text")).select(
+    return cells.where(F.isnotnull("text")).select(
         "signup_id.*", "column_name", "text", F.lit("unreadable_value").alias("reason")
     )

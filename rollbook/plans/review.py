@@ -6,44 +6,39 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.errors import InvalidInput
-from rollbook.functions.cells import is_blank
+from rollbook.errors import InvalidInput, VersionConflict
+from rollbook.functions.cells import is_unreadable
 from rollbook.operators.ordering import with_position
 from rollbook.operators.review import apply_edits, apply_lookups, rejected_edits
 from rollbook.operators.rows import greatest_or_zero
 from rollbook.operators.upkeep import columns_to_type, typed_like
-from rollbook.schema import (
-    ASSESS_CELLS,
-    IDENTITY,
-    INTAKE_CELLS,
-    LOOKUP_CELLS,
-    LOOKUPS,
-    PERSON,
-    require_columns,
-)
+from rollbook.plans.requirements import check_lookups
+from rollbook.schema import ASSESS_CELLS, IDENTITY, INTAKE_CELLS, LOOKUP_CELLS, require_columns
 from rollbook.sources.csv_files import list_files
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.scratch import scratch_folder, scratch_scope
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import Version
 from rollbook.sources.worksheets import MAX_SHEET_RECORDS, WorksheetExport, read_sheets
+from rollbook.storage.scratch import scratch_folder, scratch_scope
 
 # Annotation of a version written from edits: whether an accepted edit named the row.
 EDITED = "_edited"
 
-
-def check_lookups(lookups: DataFrame, ledger: DataFrame) -> None:
-    require_columns(lookups, LOOKUPS.names, "lookups")
-    require_columns(ledger, ["row_id", "batch_id", *PERSON, *LOOKUP_CELLS], "the ledger")
+_SHEETS = "worksheets"
 
 
 def run_export(
     spark: SparkSession, location: str, target: str, records_per_file: int = MAX_SHEET_RECORDS
 ) -> str:
-    """Write the ledger, by `row_id`, as the current export under `target`. Returns its folder."""
+    """Write the ledger, by `row_id`, as the current export under `target`. Returns its folder.
+
+    The ledger gets a version with the same rows that marks the hand-over. From there on a stream
+    no longer renumbers them, and `run_sheet_review` can tell if the worksheets are out of date.
+    """
     ledger = Ledger(spark, location)
     export = WorksheetExport(spark, target, records_per_file)
     export.publish(ledger.read().orderBy("row_id"), ledger_version=ledger.head.number)
+    ledger.seal(stage=Stage.EXPORT)
     return export.folders[0]
 
 
@@ -55,8 +50,10 @@ def run_sheet_review(spark: SparkSession, paths: Sequence[str], location: str) -
 
     Raises:
         InvalidInput: A column is missing, a typed cell unreadable or a `row_id` repeated.
+        VersionConflict: The ledger changed after the export, and the worksheets would undo that.
     """
     ledger = Ledger(spark, location)
+    _check_export_is_current(ledger)
     before = ledger.read()
     sheet = read_sheets(list_files(spark, paths), before.columns)
     _check_saved_sheet(sheet, before)
@@ -66,7 +63,7 @@ def run_sheet_review(spark: SparkSession, paths: Sequence[str], location: str) -
     added = with_position(typed.where(row_id.isNull()), ["sheet_row"], "row_id")
     after = typed.where(row_id.isNotNull()).union(added.withColumn("row_id", last_id + row_id))
     extras = [name for name in sheet.columns if name not in (*before.columns, "sheet_row")]
-    return ledger.publish(after.select(*before.columns, *extras), stage=Stage.REVIEW)
+    return ledger.publish(after.select(*before.columns, *extras), stage=Stage.REVIEW, by=_SHEETS)
 
 
 @scratch_scope()
@@ -111,11 +108,17 @@ def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select("row_id", "number", "email", "batch_id", *LOOKUP_CELLS, edited)
 
 
+def _check_export_is_current(ledger: Ledger) -> None:
+    # Worksheets may be saved and taken in several times.
+    last = next((v for v in ledger.lineage() if v.notes.get("by") != _SHEETS), ledger.head)
+    if last.notes.get("stage") != Stage.EXPORT:
+        raise VersionConflict(f"version {last.number} of the ledger has not been exported")
+
+
 def _check_saved_sheet(sheet: DataFrame, ledger: DataFrame) -> None:
     require_columns(sheet, ledger.columns, "the worksheets")
     for name, kind in columns_to_type(sheet, ledger).items():
-        unreadable = sheet.where(~is_blank(name) & F.col(name).try_cast(kind).isNull())
-        if bad := unreadable.select("sheet_row", name).first():
+        if bad := sheet.where(is_unreadable(name, kind)).select("sheet_row", name).first():
             raise InvalidInput(f"record {bad.sheet_row}: {name} {bad[name]!r} is not a {kind}")
     ids = typed_like(sheet, ledger).where(F.col("row_id").isNotNull()).groupBy("row_id").count()
     if repeated := ids.where(F.col("count") > 1).first():

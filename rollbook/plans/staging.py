@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.feed import missing_headers, parse_feed, rejections, staged_records
-from rollbook.sources.scratch import materialize, scratch_folder, scratch_scope
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
 @scratch_scope()

@@ -11,9 +11,9 @@ from rollbook.operators.upkeep import collapse_identities, merge_sheet, supersed
 from rollbook.policy import CURRENT, YES, Policy
 from rollbook.schema import IDENTITY, LEDGER_COLUMNS, LOOKUP_CELLS, SHEET_CELLS, require_columns
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.scratch import scratch_folder, scratch_scope
 from rollbook.sources.tables import read_table, read_tables
 from rollbook.sources.versioned import Version
+from rollbook.storage.scratch import scratch_folder, scratch_scope
 
 # Annotation of a merged version: whether the row was inserted, updated or left unchanged.
 OUTCOME = "_outcome"

@@ -9,8 +9,8 @@ from rollbook.functions import csv
 from rollbook.functions.cells import iso_date
 from rollbook.operators.rows import keep_first
 from rollbook.policy import DEFAULT_RUN_DATE
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
+from rollbook.storage.scratch import materialize
 
 DEFAULT_PERIOD_START = date(2025, 11, 20)
 

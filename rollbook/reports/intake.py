@@ -19,8 +19,8 @@ from rollbook.operators.rows import drop_known, fill_blanks, stack
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, YES, Flag, Policy
 from rollbook.schema import IDENTITY, MAILBOX, NAME, PERSON
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_tables
+from rollbook.storage.scratch import materialize
 
 # The identity keys that an institution might choose between.
 CANDIDATE_KEYS = {"identity": IDENTITY, "name_email": PERSON, "name": NAME, "email": ("email",)}

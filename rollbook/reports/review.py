@@ -23,9 +23,9 @@ from rollbook.policy import (
     Flag,
 )
 from rollbook.schema import LOOKUP_CELLS
-from rollbook.sources.scratch import materialize, scratch_folder, scratch_scope
 from rollbook.sources.tables import read_table, read_tables
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 

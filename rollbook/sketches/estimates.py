@@ -10,8 +10,8 @@ from rollbook.operators.ordering import with_position
 from rollbook.operators.rows import fill_blanks
 from rollbook.operators.rules import is_new
 from rollbook.schema import IDENTITY
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table, read_tables
+from rollbook.storage.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14

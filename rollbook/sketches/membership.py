@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rollbook.operators.rows import fill_blanks
 from rollbook.operators.skew import lookup_join
 from rollbook.schema import IDENTITY
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.tables import read_tables
 from rollbook.sources.versioned import Version, VersionedTable
+from rollbook.storage.scratch import scratch_folder
 
 # Together these let about 1 in 600 unknown identities through.
 IDENTITIES_PER_WORD = 3

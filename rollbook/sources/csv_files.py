@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from rollbook.errors import InvalidInput
 from rollbook.functions import csv
 from rollbook.operators.skew import lookup_join
-from rollbook.sources.filesystem import Folder, escape_glob
-from rollbook.sources.scratch import materialize, scratch_folder
+from rollbook.storage.filesystem import Folder, escape_glob
+from rollbook.storage.scratch import materialize, scratch_folder
 
 # A file up to this size is parsed by one task. A larger one is split among many.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024

@@ -5,9 +5,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.rows import fill_blanks
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.tables import table_path
 from rollbook.sources.versioned import Version, VersionedTable
+from rollbook.storage.scratch import scratch_folder
 
 
 class Stage(StrEnum):
@@ -16,6 +16,7 @@ class Stage(StrEnum):
     IMPORT = "import"
     INTAKE = "intake"
     STREAM_INTAKE = "stream_intake"
+    EXPORT = "export"
     REVIEW = "review"
     ASSESS = "assess"
     BACKFILL = "backfill"

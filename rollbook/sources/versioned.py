@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from rollbook.errors import NoSuchVersion, VersionConflict
 from rollbook.operators.rows import keep_last
-from rollbook.sources.filesystem import Folder, escape_glob
+from rollbook.storage.filesystem import Folder, escape_glob
 
 # Readers apply upserts as they go. After this many, they are folded into the table.
 MAX_PATCHES = 32
@@ -37,7 +37,7 @@ class Version:
     Attributes:
         number: Counts from 1 in commit order.
         parent: The version that this one was made from, 0 for none.
-        base: The latest version, this one included, that was written whole.
+        base: The latest version, this one included, that was written whole or sealed.
         schema: Spark schema of the stored rows, in its JSON form.
         parts: Folders of rows, under the labels by which they can be replaced.
         patches: Folders of upserted rows, which override the parts.
@@ -160,6 +160,11 @@ class VersionedTable:
         """Rewrite the head's parts and patches as one whole version with the same rows."""
         return self.publish(self.read(), stage="consolidate")
 
+    def seal(self, **notes: object) -> Version:
+        """Commit the head's rows as one part, so that none can be replaced. No rows are copied."""
+        merged = {"all": list(chain(*self.head.parts.values()))}
+        return self._commit(replace(self.head, base=self.head.number + 1, parts=merged), notes)
+
     def restore(self, number: int, **notes: object) -> Version:
         """Make an earlier version's rows current again, as a new version. No rows are copied."""
         return self._commit(self.version(number), notes)

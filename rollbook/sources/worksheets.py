@@ -11,8 +11,8 @@ from rollbook.operators.rows import fill_blanks
 from rollbook.schema import WORKSHEET_HEADERS
 from rollbook.sources.csv_files import FileList, field, header_names, read_files
 from rollbook.sources.feed import column_for
-from rollbook.sources.scratch import materialize
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize
 
 # A worksheet holds 1,048,576 rows, and one of them is the header.
 MAX_SHEET_RECORDS = 1_048_575

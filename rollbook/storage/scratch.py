@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import RollbookError
-from rollbook.sources.filesystem import TemporaryFolder, escape_glob
+from rollbook.storage.filesystem import TemporaryFolder, escape_glob
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.functions.clock import period_number
 from rollbook.operators.skew import lookup_join
 from rollbook.schema import IDENTITY, NAME
-from rollbook.sources.scratch import materialize
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, replay, signup_stream, start
 
 # A longer pause than this ends a burst.

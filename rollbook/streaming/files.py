@@ -8,7 +8,7 @@ from rollbook.operators.ordering import with_position
 from rollbook.plans.intake import run_file_intake
 from rollbook.policy import CURRENT, Policy
 from rollbook.sources.csv_files import FileList
-from rollbook.sources.scratch import materialize
+from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, read_drop_folder, start
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"

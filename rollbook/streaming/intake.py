@@ -1,7 +1,7 @@
 """Continuous intake: one intake for each delivery day, with the ledger as the lasting state.
 
-Where micro-batches happen to end must not show in the ledger. So a day stays open until a review
-or any other job rewrites the ledger: if more of its sign-ups come, or an earlier day's, the open
+Where micro-batches happen to end must not show in the ledger. So a day stays open until the ledger
+is exported or another job writes it: if more of its sign-ups come, or an earlier day's, the open
 days from there on are taken in again. Each day's records are a part of the ledger of their own, so
 neither that nor an ordinary batch rewrites older rows.
 """
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.intake import intake_by_day, tag_signups, untagged_signups
 from rollbook.operators.rows import fill_blanks
-from rollbook.plans.intake import check_ledger_for_intake, check_policy_for_days
+from rollbook.plans.requirements import check_ledger_for_intake, check_policy_for_days
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import IDENTITY, INTAKE_CELLS
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger

@@ -23,8 +23,8 @@ from rollbook.schema import (
     require_columns,
 )
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.scratch import materialize
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, once_each, read_drop_folder, replay, start
 
 # The ledger's side table of every edit that the stream has received.

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.rows import fill_blanks
 from rollbook.schema import SIGNUPS
-from rollbook.sources.filesystem import escape_glob
-from rollbook.sources.scratch import scratch_folder, scratch_scope
 from rollbook.sources.tables import read_table
+from rollbook.storage.filesystem import escape_glob
+from rollbook.storage.scratch import scratch_folder, scratch_scope
 
 # The column that gives the order in which each archived table's rows arrived.
 _ARRIVAL_ORDER = {"signups": "received_at", "lookups": "lookup_id", "review_edits": "edit_id"}

@@ -14,9 +14,9 @@ from rollbook.operators.rows import fill_blanks
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import IDENTITY, MAILBOX, NAME
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, replay, signup_stream, start
 
 # A sign-up is late if its file comes more than this long after the form was sent.

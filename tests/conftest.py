@@ -17,6 +17,7 @@ def pytest_addoption(parser):
         default="sf0.001,awkward,empty",
         help="table sets for the query tests: folders in TEST_DATA_DIR, 'awkward' or 'empty'",
     )
+    parser.addoption("--seed", type=int, default=1, help="which awkward tables to make")
 
 
 def pytest_generate_tests(metafunc):
@@ -45,9 +46,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def built_tables(tmp_path_factory) -> Path:
+def built_tables(tmp_path_factory, pytestconfig) -> Path:
     root = tmp_path_factory.mktemp("tables")
-    awkward.write_tables(root / "awkward", awkward.make_tables(seed=1))
+    awkward.write_tables(root / "awkward", awkward.make_tables(pytestconfig.getoption("seed")))
     awkward.write_tables(root / "empty", {})
     return root
 

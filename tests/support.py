@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from rollbook import schema
-from rollbook.sources.filesystem import Folder
 from rollbook.sources.ledger import Ledger, Stage
+from rollbook.storage.filesystem import Folder
 
 RUN_DATE = date(2025, 12, 2)
 

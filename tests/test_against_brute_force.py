@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from rollbook.linkage.chains import alumni_link_distance
 from rollbook.linkage.spelling import loose_known_matches, similar_name_matches
-from rollbook.plans.cycle import backfill_cycles
+from rollbook.plans.backfill import backfill_cycles
 from rollbook.plans.intake import intake_from_files
 from rollbook.plans.staging import read_signup_files, validate_signup_files
 from rollbook.reports.feed import feed_header_drift

@@ -40,8 +40,8 @@ def test_from_a_hand_kept_worksheet_to_a_follow_up(spark, run, tmp_path):
     run("followups", ledger, "--date", "2025-12-09")
     actions = column(Ledger(spark, str(ledger)).read(), "actions", by="number")
     assert actions == {41: "", 42: "PICK_ACCOUNT; SEND_FOLLOWUP; "}
-    assert run("restore", ledger, 1) == "version 6: restore"
-    assert run("versions", ledger).splitlines()[3] == "version 4: assess 2025-12-02"
+    assert run("restore", ledger, 1) == "version 7: restore"
+    assert run("versions", ledger).splitlines()[4] == "version 5: assess 2025-12-02"
 
 
 def test_a_query_is_written_where_asked(spark, run, built_tables, tmp_path):

@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.errors import InvalidInput
+from rollbook.errors import InvalidInput, VersionConflict
 from rollbook.operators.review import has_changed
 from rollbook.plans.intake import run_file_intake
 from rollbook.plans.review import run_export, run_sheet_review
 from rollbook.policy import LEGACY
 from rollbook.sources.csv_files import list_files, read_files
-from rollbook.sources.ledger import Ledger
+from rollbook.sources.ledger import Ledger, Stage
 from rollbook.sources.worksheets import WorksheetExport
 from tests import awkward
 from tests.brute_force import csv_records
@@ -133,7 +133,7 @@ def test_worksheets_that_are_saved_untouched_change_nothing(spark, tmp_path):
     saved = [save(tmp_path / f"{i}.csv", sheet) for i, sheet in enumerate(sheets)]
     run_sheet_review(spark, saved, location)
     ledger = Ledger(spark, location)
-    assert not has_changed(ledger.read(1), ledger.read(2))
+    assert not has_changed(ledger.read(1), ledger.read(3))
 
 
 def test_saved_worksheets_bring_edits_deletions_and_additions(spark, tmp_path):
@@ -145,6 +145,15 @@ def test_saved_worksheets_bring_edits_deletions_and_additions(spark, tmp_path):
         with pytest.raises(InvalidInput):
             run_sheet_review(spark, [save(tmp_path / "bad.csv", [header, *damaged])], location)
     saved = save(tmp_path / "good.csv", [header, ["", *first[1:]], first])
-    assert run_sheet_review(spark, [saved], location).number == 2
+    assert run_sheet_review(spark, [saved], location).number == 3
     expected = [{"row_id": 1, "notes": "PhD"}, {"row_id": 9, "notes": "PhD"}]
     assert_rows(Ledger(spark, location).read().select("row_id", "notes"), expected)
+
+
+def test_worksheets_from_before_an_intake_are_refused(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [record(1, ADA)])
+    (sheet,) = exported_sheets(run_export(spark, location, str(tmp_path / "export")))
+    ledger = Ledger(spark, location)
+    ledger.publish(frame(spark, "ledger", [record(1, ADA), record(2, ADA)]), stage=Stage.INTAKE)
+    with pytest.raises(VersionConflict):
+        run_sheet_review(spark, [save(tmp_path / "stale.csv", sheet)], location)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.errors import InvalidInput, ReviewUnchanged, UntaggedFeed
 from rollbook.operators.review import has_changed, row_changes
 from rollbook.plans.assess import FELL_DUE, assessment_may_start, run_assessment, run_followups
-from rollbook.plans.cycle import run_backfill, run_cycle
+from rollbook.plans.backfill import run_backfill
+from rollbook.plans.cycle import run_cycle
 from rollbook.plans.dispatch import run_outbox, run_worklist
 from rollbook.plans.intake import run_intake
 from rollbook.plans.review import run_edit_review
@@ -129,6 +130,15 @@ def test_assessment_needs_a_real_change_and_runs_once(spark, tmp_path, as_if_lar
     assert assessment_may_start(Ledger(spark, location))
 
 
+def test_only_the_legacy_rules_accept_a_ledger_without_has_duplicate(spark, tmp_path):
+    rows = frame(spark, "ledger", [record(1, ADA, batch_id="b", in_backend="2")])
+    Ledger(spark, str(tmp_path)).publish(rows.drop("has_duplicate"))
+    with pytest.raises(InvalidInput, match="has_duplicate"):
+        run_assessment(spark, str(tmp_path), RUN_DATE)
+    run_assessment(spark, str(tmp_path), RUN_DATE, LEGACY)
+    assert column(Ledger(spark, str(tmp_path)).read(), "actions") == {1: "PICK_ACCOUNT; "}
+
+
 def test_changes_of_schema_count_as_changes(spark):
     before = frame(spark, "ledger", [record(1, ADA, number=7), record(2, BO, notes="x")])
     retyped = before.withColumn("number", F.col("number").cast("string"))

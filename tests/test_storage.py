@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import NoSuchVersion, VersionConflict
 from rollbook.sources import versioned
-from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.scratch import materialize, scratch_scope
 from tests.support import column
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.plans.review import run_export
 from rollbook.sources import versioned
 from rollbook.sources.ledger import Ledger
 from rollbook.sources.tables import read_table
@@ -153,6 +154,16 @@ def test_intake_and_review_streams_never_undo_each_other(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(1, "Bo", "seen"), (2, "Ada", "new")]
 
 
+def test_exported_rows_keep_their_ids_when_their_day_goes_on(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [])
+    # The people are made up. Without the export, Ada would be sorted in ahead of Bo.
+    for signup_id, name in enumerate(["Bo", "Ada"]):
+        drop = deliver(tmp_path, "signups", [signup(signup_id, person(name, "Doe", ""))])
+        start_intake(spark, drop, location, f"{tmp_path}/progress").awaitTermination()
+        run_export(spark, location, f"{tmp_path}/export")
+    assert column(Ledger(spark, location).read(), "first_name") == {1: "Bo", 2: "Ada"}
+
+
 def test_edits_survive_a_stop_just_after_patches_are_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PATCHES", 1)
     location = stored_ledger(spark, tmp_path, [{"row_id": 1}])
