@@ -35,10 +35,13 @@ CHOICES = {
         *("a.b.wg19@notexample.edu", "a.b.wg19@x.y.example.edu", "a.b.wg19@examplexedu"),
     ],
     "label": ["Student", "Student", "Staff", "Faculty/PhD", "Alumni", "student ", "", None],
-    "department": ["Finance", "Finance", "Risk, Policy", "N/A", "", None],
+    "department": ["Finance", "Finance", "Risk, Policy", "N/A", "\0", BOM, "#", '""', "", None],
     "batch_id": ["20251201", "20251201", " ", "", "", None],
     "warnings": ["ALUMNI_EMAIL; ", "KNOWN_NAME(A_B x, 1); KNOWN_EMAIL(_X_, 1); ", "OK", "", None],
-    "processed": [date(2024, 1, 31), date(2025, 11, 17), date(2025, 11, 18), None],
+    "processed": [
+        *[date(2024, 1, 31), date(2025, 11, 17), date(2025, 11, 18), None] * 2,
+        *(date.min, date(1582, 10, 10), date.max),
+    ],
     "grad_year": [
         *("2027", "2027", "-1", "9" * 30, "2027\n", "2027.0", "２０２７"),
         *("ALUM", "ALUM", "alum", "N/A", "N/A", "Unknown", "", None),
@@ -95,6 +98,7 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
     def form() -> dict:
         # Clocks in New York skip an hour in the first of these nights.
         times = [moment(datetime(2025, 3, 9), 30), moment(datetime(2025, 11, 28, 7), 4), None]
+        times = [*times * 4, datetime.min, datetime.max]
         return {**rng.choice(people), **cells("department"), "registered_at": rng.choice(times)}
 
     def ledger_row(row_id: int) -> dict:
@@ -106,12 +110,13 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
     received = [datetime(2025, 11, 20, 23, 59), datetime(2025, 12, 1, 8), datetime(2025, 12, 2)]
     signups = [
         {"signup_id": i, "received_at": rng.choice(received), **cells("file_name"), **form()}
-        for i in rng.sample(range(-50, 500), 260)
+        for i in (*rng.sample(range(-50, 500), 260), 2**63 - 2, 2**63 - 1)
     ]
-    signups.append({**signups[0], "signup_id": -51, "file_name": "a_20251201.csv"})
+    signups.append({**signups[0], "signup_id": -(2**63), "file_name": "a_20251201.csv"})
     ledger = [ledger_row(i) for i in rng.sample(range(-20, 200), 90)]
     reviewed = [{**row, **cells(rng.choice(list(CHOICES)))} for row in ledger[10:]]
-    reviewed += [ledger_row(i) for i in range(300, 500)]
+    reviewed += [ledger_row(i) for i in (*range(300, 500), -(2**63), 2**63 - 1)]
+    reviewed[-1]["number"] = 2**62
     targets = [*(row["row_id"] for row in ledger), *[ledger[0]["row_id"]] * 40, None, None, 999]
     edits = [
         {

@@ -6,7 +6,10 @@ import pkgutil
 import pytest
 
 from rollbook import linkage, plans, reports, streaming
-from tests.support import assert_matches_sql
+from tests import awkward
+from tests.support import assert_matches_sql, signup
+
+MAY_REFUSE = {"assess_ledger", "daily_cycle", "legacy_intake", "legacy_cycle", "review_changes"}
 
 
 def queries_with_sql():
@@ -23,3 +26,13 @@ def queries_with_sql():
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_its_sql(spark, tables, query, sql):
     assert_matches_sql(query(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), [q for q in queries_with_sql() if q.id in MAY_REFUSE])
+def test_a_refused_stage_matches_the_sql_too(spark, tmp_path, query, sql):
+    """The first file has no tag, there are no lookups, and the review only re-sorted the rows."""
+    made = awkward.make_tables(seed=0)
+    signups = [*made["signups"][:99], signup(-99, {}, file_name="untagged.csv")]
+    contents = {"signups": signups, "ledger": made["ledger"], "reviewed": made["ledger"][::-1]}
+    folder = awkward.write_tables(tmp_path, contents)
+    assert_matches_sql(query(spark, folder), folder, sql)

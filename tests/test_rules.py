@@ -6,7 +6,9 @@ from itertools import product
 from rollbook.operators.rows import fill_blanks
 from rollbook.operators.rules import assess, assign_numbers
 from rollbook.policy import LEGACY, Policy
+from rollbook.sources.tables import read_tables
 from tests import brute_force
+from tests.awkward import write_tables
 from tests.support import RUN_DATE, assert_rows, column, frame, person, record, rows_of
 
 ADA = person("Ada", "Byrne", "ab@example.edu")
@@ -49,7 +51,7 @@ def test_worked_examples(spark):
     assert {row["batch_id"] for row in after} == {""}
 
 
-def test_every_combination_of_inputs_and_a_second_assessment(spark):
+def test_every_combination_of_inputs_and_a_second_assessment(spark, tmp_path):
     answers = ["Yes", "No", ""]
     classes = [
         ["b", ""],
@@ -61,9 +63,10 @@ def test_every_combination_of_inputs_and_a_second_assessment(spark):
     ]
     base = brute_force.blanks("ledger") | ADA
     rows = [base | dict(zip(INPUTS, cells), row_id=i) for i, cells in enumerate(product(*classes))]
-    once, expected = assess(ledger_of(spark, rows), RUN_DATE), brute_force.assess(rows, RUN_DATE)
-    assert_rows(once, expected)
-    assert_rows(assess(ledger_of(spark, expected), RUN_DATE), expected)
+    expected = brute_force.assess(rows, RUN_DATE)
+    folder = write_tables(tmp_path, {"reviewed": rows, "ledger": expected})
+    for ledger in read_tables(spark, folder, "reviewed", "ledger"):
+        assert_rows(assess(ledger, RUN_DATE), expected)
 
 
 def test_legacy_rules_read_an_account_count(spark):
