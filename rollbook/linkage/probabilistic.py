@@ -28,8 +28,13 @@ PATTERNS = np.array(list(product([True, False], repeat=len(FIELDS))))
 
 # A mailbox with more names than this is a shared one, and says nothing about who signed up.
 MAX_PERSONAL_NAMES = 5
+# A name with more mailboxes than this belongs to several people.
+MAX_PERSONAL_MAILBOXES = 5
+# One person is taken to have no more ledger rows than this.
+MAX_PERSONAL_RECORDS = 5
 
 _AGREEING = [list(compress(FIELDS, pattern)) for pattern in PATTERNS]
+_IDS = ("signup_id", "row_id")
 _KEY = ("pattern", "key")
 _MAX_ITERATIONS = 2_000
 _TOLERANCE = 1e-8
@@ -88,22 +93,26 @@ def comparable_records(signups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Both tables as one, with a `signup_id` or a `row_id` and a hash of each of `FIELDS`.
 
     Fields are taken in loose form, the mailbox without any `+tag`. A blank field or a shared
-    mailbox is null, and agrees with nothing.
+    mailbox is null, and agrees with nothing. So is a mailbox that only one table has, which spares
+    most records half of their keys. `crowded` marks the bearers of a name that many people have.
     """
     typed = (*PERSON, "department")
-    lines = signups.select("signup_id", *typed).dropDuplicates(["signup_id"])
-    records = materialize(
-        stack(lines, ledger.select("row_id", *typed))
+    hashed = (
+        stack(signups.select("signup_id", *typed), ledger.select("row_id", *typed))
         .withColumn("mailbox", F.substring_index(mailbox_name("email"), "+", 1))
         .withColumns({name: loose_form(name) for name in FIELDS})
         .withColumns({name: F.when(F.col(name) != "", F.xxhash64(name)) for name in FIELDS})
-        .drop("email")
     )
-    names = records.groupBy("mailbox").agg(F.count_distinct(F.xxhash64(*NAME)).alias("names"))
-    shared = names.where(F.col("names") > MAX_PERSONAL_NAMES)
-    marked = lookup_join(records, shared, ["mailbox"], spread_by=["signup_id", "row_id"])
-    personal = F.when(F.isnull("names"), F.col("mailbox"))
-    return materialize(marked.withColumn("mailbox", personal).drop("names"))
+    records = marked = materialize(hashed.select(*_IDS, *FIELDS).distinct())
+
+    uses = records.groupBy("mailbox", *NAME).agg(*_sides())
+    personal = (F.count("*") <= MAX_PERSONAL_NAMES) & F.bool_or("signed_up") & F.bool_or("known")
+    crowded = F.count("*") > MAX_PERSONAL_MAILBOXES
+    for mark, keys, holds in [("personal", ["mailbox"], personal), ("crowded", NAME, crowded)]:
+        chosen = uses.groupBy(*keys).agg(holds.alias(mark)).where(mark)
+        marked = lookup_join(marked, chosen, keys, spread_by=_IDS, like=records)
+    usable = marked.withColumn("mailbox", F.when(F.col("personal"), F.col("mailbox")))
+    return materialize(usable.drop("personal").na.fill(False))
 
 
 def pattern_counts(records: DataFrame) -> np.ndarray:
@@ -111,9 +120,7 @@ def pattern_counts(records: DataFrame) -> np.ndarray:
 
     Records with equal fields count once on each side, so that retries do not outweigh people.
     """
-    profiles = records.groupBy(*FIELDS).agg(
-        (F.count("signup_id") > 0).alias("signed_up"), (F.count("row_id") > 0).alias("known")
-    )
+    profiles = records.groupBy(*FIELDS).agg(*_sides())
     pairs = F.count_if("signed_up").cast("double") * F.count_if("known")
     groups = _keyed(profiles, range(len(PATTERNS))).groupBy(*_KEY).agg(pairs.alias("pairs"))
     # One row per pattern: the pairs that agree on its fields and perhaps on more.
@@ -123,47 +130,58 @@ def pattern_counts(records: DataFrame) -> np.ndarray:
     return np.linalg.solve(covers.astype(float), at_least).clip(min=0)
 
 
+def learn(records: DataFrame) -> MatchModel:
+    """The model for `comparable_records`.
+
+    It is fitted to ordinary names. The namesakes under a crowded one form so many pairs that they
+    would be taken for the matches. They are still scored like everyone else.
+    """
+    return MatchModel.fit(pattern_counts(records.where(~F.col("crowded"))))
+
+
 def best_matches(records: DataFrame, model: MatchModel, min_probability: float = 0.5) -> DataFrame:
     """Each sign-up's most likely ledger row, if that is at least `min_probability` likely.
 
     `agreeing` lists the fields that the two share. `equal_matches` counts the ledger rows that
-    share those fields, and `ledger_row_id` is the latest of them.
+    share those fields, and `ledger_row_id` is the latest of them. If those rows have no mailbox
+    in common and are too many to be one person's, the probability is divided among the namesakes.
     """
     likely = np.flatnonzero((model.probabilities >= min_probability) & PATTERNS.any(axis=1))
+    pattern = F.col("pattern")
+    by_mailbox = F.array_contains(F.lit(_AGREEING)[pattern], "mailbox")
+    namesakes = F.when(~by_mailbox, F.col("equal_matches") / MAX_PERSONAL_RECORDS)
+    probability = F.lit(model.probabilities)[pattern] / F.greatest(namesakes, F.lit(1.0))
     known = (
         _keyed(records.where(F.isnotnull("row_id")), likely)
         .groupBy(*_KEY)
         .agg(F.max("row_id").alias("ledger_row_id"), F.count("*").alias("equal_matches"))
+        .withColumn("match_weight", F.lit(model.weights)[pattern])
+        .withColumn("match_probability", probability)
+        .where(F.col("match_probability") >= min_probability)
     )
     wanted = _keyed(records.where(F.isnotnull("signup_id")), likely)
-    pattern = F.col("pattern")
-    rank = F.lit(model.weights.argsort().argsort())[pattern]
-    best = (F.max_by(c, rank).alias(c) for c in ("pattern", "ledger_row_id", "equal_matches"))
-    return (
-        lookup_join(wanted, known, _KEY, "inner", spread_by="signup_id")
-        .groupBy("signup_id")
-        .agg(*best)
-        .select(
-            "signup_id",
-            "ledger_row_id",
-            F.lit(model.probabilities)[pattern].alias("match_probability"),
-            F.lit(model.weights)[pattern].alias("match_weight"),
-            F.lit(_AGREEING)[pattern].alias("agreeing"),
-            "equal_matches",
-        )
+    offer = ["match_probability", "match_weight", "ledger_row_id", "pattern", "equal_matches"]
+    offers = lookup_join(wanted, known, _KEY, "inner", spread_by="signup_id")
+    best = offers.groupBy("signup_id").agg(F.max(F.struct(*offer)).alias("best"))
+    return best.select(
+        "signup_id",
+        "best.ledger_row_id",
+        "best.match_probability",
+        "best.match_weight",
+        F.lit(_AGREEING)[F.col("best.pattern")].alias("agreeing"),
+        "best.equal_matches",
     )
 
 
 def learn_patron_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `signups` that are probably a person in `ledger`, with the evidence for each."""
     records = comparable_records(*read_tables(spark, data_dir, "signups", "ledger"))
-    return best_matches(records, MatchModel.fit(pattern_counts(records)))
+    return best_matches(records, learn(records))
 
 
 def patron_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `learn_patron_matches` learns: how much agreeing or not on each field counts."""
-    records = comparable_records(*read_tables(spark, data_dir, "signups", "ledger"))
-    model = MatchModel.fit(pattern_counts(records))
+    model = learn(comparable_records(*read_tables(spark, data_dir, "signups", "ledger")))
     columns = {
         "field": FIELDS,
         "same_person": model.same_person,
@@ -174,6 +192,11 @@ def patron_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def _sides() -> list[Column]:
+    """Aggregates that say whether a group of records has a sign-up, and a ledger row."""
+    return [(F.count("signup_id") > 0).alias("signed_up"), (F.count("row_id") > 0).alias("known")]
+
+
 def _keyed(records: DataFrame, patterns: Collection[int]) -> DataFrame:
     """Each record once for every `pattern` whose fields it has, with a `key` of their values."""
 

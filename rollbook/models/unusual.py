@@ -5,7 +5,7 @@ rarely the ledger has it, and a sign-up's score is the bits of surprise beyond w
 its traits. A typical sign-up scores near 0, and every point halves the chance of seeing its like.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.models.traits import form_traits
@@ -21,27 +21,27 @@ RAREST = 50_000
 
 def surprise(signups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each sign-up's `score`, and the `top_trait` and `top_value` that add most to it."""
-    counts = materialize(_trait_values(ledger, "row_id").groupBy("trait", "key").count())
-    seen, total = F.col("count"), F.col("total")
-    entropy = F.log2(F.sum(seen)) - F.sum(seen * F.log2(seen)) / F.sum(seen)
-    floor = total / RAREST
-    per_trait = counts.groupBy("trait").agg(F.sum(seen).alias("total"), entropy.alias("normal"))
-    norms = F.broadcast(materialize(per_trait))
-    # Fewer than RAREST values of a trait can be this common, and each takes two integers.
-    histograms = F.broadcast(counts.join(norms, "trait").where(seen > floor).select("key", "count"))
+    hour = F.coalesce(F.hour("registered_at").cast("string"), F.lit(""))
+    traits = {**form_traits(), "label": F.col("label"), "hour": hour}
+    common, if_rare = _excess_bits(fill_blanks(ledger).withColumns(traits).select(*traits))
 
-    bits = F.log2((total + 1) / (F.coalesce(seen, floor) + 1))
-    top = F.max(F.struct("excess", "trait", "value"))
-    return (
-        _trait_values(signups.dropDuplicates(["signup_id"]), "signup_id")
-        .join(norms, "trait", "left")
-        .join(histograms, "key", "left")
-        .withColumn("excess", F.greatest(bits - F.col("normal"), F.lit(0.0)))
-        .groupBy("signup_id")
-        .agg(F.round(F.sum("excess"), 6).alias("score"), top.alias("top"))
-        .select("signup_id", "score", "top.trait", "top.value")
-        .toDF("signup_id", "score", "top_trait", "top_value")
+    scored = fill_blanks(signups).withColumns(traits).select("signup_id", *traits)
+    for name in traits:
+        # Fewer than RAREST values of each trait are common, and each takes two numbers.
+        bits = F.broadcast(common.toDF(f"{name}_key", f"{name}_bits"))
+        scored = scored.join(bits, F.xxhash64(F.lit(name), name) == F.col(f"{name}_key"), "left")
+    excess = {name: F.coalesce(f"{name}_bits", F.lit(if_rare.get(name, 0.0))) for name in traits}
+    candidates = (
+        F.struct(bits.alias("bits"), F.lit(name).alias("trait"), F.col(name).alias("value"))
+        for name, bits in excess.items()
+    )
+    lines = scored.withColumn("top", F.greatest(*candidates)).select(
+        "signup_id",
+        F.round(sum(excess.values()), 6).alias("score"),
+        F.col("top.trait").alias("top_trait"),
+        F.col("top.value").alias("top_value"),
     )
+    return lines.distinct()
 
 
 def unusual_signup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +58,18 @@ def unusual_signup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return surprise(signups, ledger).join(noticed, "signup_id", "left").na.fill(False)
 
 
-def _trait_values(rows: DataFrame, id_column: str) -> DataFrame:
-    """Each row's id once for every `trait`, with its `value` and a `key` for the two."""
-    hour = F.coalesce(F.hour("registered_at").cast("string"), F.lit(""))
-    traits = {**form_traits(), "label": F.col("label"), "hour": hour}
-    described = fill_blanks(rows).withColumns(traits)
-    values = described.unpivot(id_column, list(traits), "trait", "value")
-    return values.withColumn("key", F.xxhash64("trait", "value"))
+def _excess_bits(described: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The surprise beyond normal of each common value by its hash, and of a rare one by trait."""
+    values = described.unpivot([], None, "trait", "value")
+    counts = materialize(values.groupBy("trait", F.xxhash64("trait", "value").alias("key")).count())
+    seen, total = F.col("count"), F.col("total")
+    entropy = F.log2(F.sum(seen)) - F.sum(seen * F.log2(seen)) / F.sum(seen)
+    norms = counts.groupBy("trait").agg(F.sum(seen).alias("total"), entropy.alias("normal"))
+
+    def excess(count: Column) -> Column:
+        return F.greatest(F.log2((total + 1) / (count + 1)) - F.col("normal"), F.lit(0.0))
+
+    # One row per trait.
+    if_rare = dict(norms.select("trait", excess(total / RAREST)).collect())
+    common = counts.join(F.broadcast(norms), "trait").where(seen > total / RAREST)
+    return materialize(common.select("key", excess(seen).alias("bits"))), if_rare

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import chain
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,18 @@ from rollbook.storage.scratch import materialize
 
 # The most rows that a batch may have for the hashes of its keys to be broadcast.
 MAX_BATCH_ROWS = 1_000_000
-# Narrowing takes an extra pass, which pays only if the history is this many times as long.
+# Sparing the history takes extra steps, which pay only if it is this many times as long.
 MIN_RATIO = 20
 
 
+def dwarfs(history: DataFrame, batch: DataFrame, max_batch_rows: float = inf) -> bool:
+    """Whether `history` is large, and many times as long as a batch of at most `max_batch_rows`."""
+    if is_small(history):
+        return False
+    size = batch.count()
+    return size <= max_batch_rows and history.count() > size * MIN_RATIO
+
+
 def narrow_history(
     history: DataFrame, batch: DataFrame, key_sets: Sequence[Sequence[str]]
 ) -> DataFrame:
@@ -23,10 +32,7 @@ def narrow_history(
     If the batch is counted and found small, one scan filters the history down to those keys.
     Otherwise the history itself is returned, and callers shuffle its distinct keys.
     """
-    if is_small(history):
-        return history
-    size = batch.count()
-    if size > MAX_BATCH_ROWS or history.count() <= size * MIN_RATIO:
+    if not dwarfs(history, batch, MAX_BATCH_ROWS):
         return history
 
     marks = {f"_wanted_{i}": keys for i, keys in enumerate(key_sets)}

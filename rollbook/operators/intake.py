@@ -21,7 +21,7 @@ from rollbook.operators.rows import (
     greatest_or_zero,
     keep_first,
     keep_last,
-    stack,
+    widened,
 )
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, Flag, Policy
@@ -134,11 +134,11 @@ def as_records(flagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT)
 def intake(
     tagged: DataFrame, ledger: DataFrame, run_date: date, policy: Policy = CURRENT
 ) -> DataFrame:
-    """The ledger with the admitted sign-ups appended, widened by any columns that they bring."""
+    """The rows that one intake of the sign-ups appends to the ledger."""
     processed = F.lit(None if policy.legacy else run_date).cast("date")
     history = relevant_history(ledger, tagged, policy)
     flagged = flag(admit(tagged, ledger if policy.legacy else history, policy), history, policy)
-    return stack(ledger, as_records(flagged.withColumn("processed", processed), ledger, policy))
+    return as_records(flagged.withColumn("processed", processed), ledger, policy)
 
 
 def intake_by_day(tagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
@@ -165,7 +165,7 @@ def _admit_whole_rows(tagged: DataFrame, ledger: DataFrame) -> DataFrame:
     # Comparing structs makes null equal to null.
     whole_row = F.struct(*cells).alias("_row")
     firsts = keep_first(tagged.select(whole_row, "signup_id"), ["_row"], "signup_id")
-    unassessed = stack(ledger.where(is_tagged()), tagged.where(F.lit(False))).select(whole_row)
+    unassessed = widened(ledger.where(is_tagged()), tagged).select(whole_row)
     return drop_known(firsts, unassessed, ["_row"]).select("signup_id", "_row.*")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.logs import names_where
-from rollbook.operators.rows import fill_blanks, keep_last, stack
-from rollbook.operators.rules import is_new
+from rollbook.operators.rows import fill_blanks, keep_last, stack, widened
+from rollbook.operators.rules import is_new, is_settled
 from rollbook.operators.skew import lookup_join
 from rollbook.schema import LOOKUP_CELLS, PERSON
 
@@ -79,7 +79,8 @@ def latest_lookups(lookups: DataFrame) -> DataFrame:
 
 def match_new_rows(ledger: DataFrame, findings: DataFrame) -> DataFrame:
     """The ledger's new rows, each joined to its person's finding from `latest_lookups`, if any."""
-    matched = lookup_join(ledger.where(is_new()), findings, PERSON, spread_by="row_id")
+    new_rows = fill_blanks(ledger.where(is_new()))
+    matched = lookup_join(new_rows, findings, PERSON, spread_by="row_id")
     return matched.select(*ledger.columns, FINDING)
 
 
@@ -92,7 +93,7 @@ def lookups_change_anything(matched: DataFrame) -> bool:
 def apply_lookups(ledger: DataFrame, lookups: DataFrame) -> DataFrame:
     """The whole ledger after the lookups. Settled rows pass through without a shuffle."""
     matched = match_new_rows(ledger, latest_lookups(lookups))
-    return ledger.where(~is_new()).unionByName(after_findings(matched))
+    return stack(ledger.where(is_settled()), after_findings(matched))
 
 
 def schema_changes(before: DataFrame, after: DataFrame) -> list[str]:
@@ -112,8 +113,7 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     cells = sorted({*before.columns, *after.columns} - {"row_id"})
 
     def packed(side: DataFrame, other: DataFrame, name: str) -> DataFrame:
-        widened = stack(side, other.where(F.lit(False)))
-        return widened.select("row_id", F.struct(*cells).alias(name))
+        return widened(side, other).select("row_id", F.struct(*cells).alias(name))
 
     old, new = F.col("old"), F.col("new")
     paired = packed(before, after, "old").join(packed(after, before, "new"), "row_id", "full")
@@ -128,13 +128,15 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def has_changed(before: DataFrame, after: DataFrame) -> bool:
     """Whether two states of the ledger differ in schema or content.
 
-    Nearly every review shows in a checksum, which needs no join. Only when the checksums agree
-    are the rows themselves compared, so the answer is exact.
+    Nearly every review shows in a checksum of the ids and the short lookup cells, which reads
+    little and needs no join. Only if the checksums agree are whole rows compared, so the answer is
+    exact.
     """
     if schema_changes(before, after):
         return True
-    row_hash = F.xxhash64(*before.columns).cast("decimal(20,0)")
-    signed = fill_blanks(before).select(row_hash.alias("term")).union(
-        fill_blanks(after).select(-row_hash)
-    )
-    return bool(signed.select(F.sum("term")).first()[0]) or not row_changes(before, after).isEmpty()
+    answers = [cell for cell in LOOKUP_CELLS if cell != "notes" and cell in before.columns]
+    # Rows that both states have cancel out.
+    checksum = F.bit_xor(F.xxhash64("row_id", *answers))
+    if stack(before, after).select(checksum).first()[0]:
+        return True
+    return not row_changes(before, after).isEmpty()

@@ -21,6 +21,11 @@ def stack(*tables: DataFrame) -> DataFrame:
     return fill_blanks(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables))
 
 
+def widened(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """`rows` with the columns and types that they would have if stacked with `like`."""
+    return stack(like.where(F.lit(False)), rows)
+
+
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order: Column | str, *more: Column
 ) -> DataFrame:

@@ -57,6 +57,11 @@ def is_new() -> Column:
     return F.col("batch_id") != ""
 
 
+def is_settled() -> Column:
+    """The opposite of `is_new`, also where blanks are null. Both filters reach a file scan."""
+    return F.isnull("batch_id") | (F.col("batch_id") == "")
+
+
 def is_due(run_date: date) -> Column:
     """Whether the follow-up has fallen due. Text that is not a date never does."""
     return F.coalesce(iso_date("followup_due") <= F.lit(run_date), F.lit(False))
@@ -117,20 +122,29 @@ def raise_followups(ledger: DataFrame, run_date: date, policy: Policy = CURRENT)
     return raised.withColumn("batch_id", F.col("_batch_id")).drop("_batch_id", *WORKING_COLUMNS)
 
 
-def assign_numbers(ledger: DataFrame) -> DataFrame:
-    """Number the unnumbered rows on from the greatest number. Other rows are not shuffled."""
+def assign_numbers(ledger: DataFrame, rest: DataFrame | None = None) -> DataFrame:
+    """Number the unnumbered rows on from the greatest number. Other rows are not shuffled.
+
+    If `ledger` is only a part of one, the numbers in the `rest` count as taken too.
+    """
     number = F.col("number")
+    taken = ledger if rest is None else ledger.select(number).union(rest.select(number))
     order = [F.asc_nulls_last(name) for name in NUMBERING_ORDER]
     counted = with_position(ledger.where(number.isNull()), order, "number")
-    numbered = counted.withColumn("number", greatest_or_zero(ledger, "number") + number)
+    numbered = counted.withColumn("number", greatest_or_zero(taken, "number") + number)
     return ledger.where(number.isNotNull()).unionByName(numbered)
 
 
-def assess(ledger: DataFrame, run_date: date, policy: Policy = CURRENT) -> DataFrame:
-    """The ledger after the rules, with no row new any more and, under current rules, numbered."""
+def assess(
+    ledger: DataFrame, run_date: date, policy: Policy = CURRENT, *, rest: DataFrame | None = None
+) -> DataFrame:
+    """The ledger after the rules, with no row new any more and, under current rules, numbered.
+
+    Records that no rule can change may be left out of `ledger` and given as `rest`.
+    """
     ruled = apply_rules(ledger, run_date, policy).drop(*WORKING_COLUMNS)
     settled = ruled.withColumn("batch_id", F.lit(""))
-    return settled if policy.legacy else assign_numbers(settled)
+    return settled if policy.legacy else assign_numbers(settled, rest)
 
 
 def in_sheet_order(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Days must run in turn, since deleting or relabelling a record lets a later day admit it again. But
 most records are closed: settled, numbered and without a follow-up, so no cycle changes them. Each
-day writes the records that it closes to a part of their own, which all later versions share, and
-only the open ones are written again the next day.
+day writes the records that it closes to a folder of their own, which all later versions share, and
+only the open ones are written again the next day. The sign-ups and lookups are split by day once.
 """
 
 from datetime import date
@@ -20,19 +20,19 @@ from rollbook.operators.review import (
     match_new_rows,
 )
 from rollbook.operators.rows import stack
-from rollbook.operators.rules import assess, is_new
+from rollbook.operators.rules import assess, is_new, is_settled
 from rollbook.plans.cycle import OUTCOME_COLUMNS
 from rollbook.plans.requirements import check_cycle, check_policy_for_days
 from rollbook.policy import CURRENT, Policy
-from rollbook.schema import require_columns
+from rollbook.schema import PERSON, require_columns
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.tables import read_tables
 from rollbook.sources.versioned import Parts, Version
 from rollbook.storage.scratch import materialize, scratch_scope
 
 _OPEN_PART = "open"
-# A working column that is true for rows of closed parts, and null for all others.
-_CLOSED = "_closed"
+_CLOSED_PART = "closed"
+_DAY = "_day"
 
 
 @scratch_scope()
@@ -58,11 +58,10 @@ def run_backfill(
         return []
 
     ledger.quarantine("signups", untagged_signups(tagged), f"backfill from {days[0]}")
-    findings = materialize(latest_lookups(lookups))
-    return [
-        _run_day(tagged.where(received == F.lit(day)), findings, ledger, day, policy)
-        for day in pending
-    ]
+    dated = tagged.where(received.isin(pending)).withColumn(_DAY, received)
+    backlog = materialize(dated, split_by=_DAY)
+    findings = _findings_by_day(backlog, lookups, ledger.read(), pending[0])
+    return [_run_day(_on(day, backlog), _on(day, findings), ledger, day, policy) for day in pending]
 
 
 def backfill_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,24 +76,42 @@ def _run_day(
     tagged: DataFrame, findings: DataFrame, ledger: Ledger, day: date, policy: Policy
 ) -> Version:
     """Intake, review and assessment with a single commit."""
-    closed_parts, before = _with_closed_marked(ledger)
-    matched = materialize(match_new_rows(intake(tagged, before, day, policy), findings))
-    after = stack(before.where(~is_new()), after_findings(matched))
+    closed_parts, open_rows = _closed_and_open(ledger)
+    records = intake(tagged, ledger.rows(), day, policy)
+    matched = materialize(match_new_rows(stack(open_rows.where(is_new()), records), findings))
+    after = stack(open_rows.where(is_settled()), after_findings(matched))
     if lookups_change_anything(matched):
-        after = assess(after, day, policy)
+        after = assess(after, day, policy, rest=ledger.read_parts(closed_parts))
 
-    rewritten = after.where(F.isnull(_CLOSED)).drop(_CLOSED)
     still_open = is_new() | F.isnull("number") | iso_date("followup_due").isNotNull()
-    part = F.when(still_open, _OPEN_PART).otherwise(f"closed-{day}")
-    staged = ledger.stage_split(rewritten, part, "_part")
-    parts = {**closed_parts, **{label: [folder] for label, folder in staged.items()}}
-    return ledger.commit_whole(parts, rewritten.schema, stage=Stage.BACKFILL, run_date=day)
+    part = F.when(still_open, _OPEN_PART).otherwise(_CLOSED_PART)
+    staged = ledger.stage_split(after, part, "_part")
+    added = {label: [*closed_parts.get(label, []), folder] for label, folder in staged.items()}
+    parts = {**closed_parts, **added}
+    return ledger.commit_whole(parts, after.schema, stage=Stage.BACKFILL, run_date=day)
 
 
-def _with_closed_marked(ledger: Ledger) -> tuple[Parts, DataFrame]:
-    """The parts that earlier days have closed, and all of the ledger's rows with `_CLOSED`."""
+def _closed_and_open(ledger: Ledger) -> tuple[Parts, DataFrame]:
+    """The part that earlier days have closed, and the ledger's other rows."""
     if ledger.head.notes.get("stage") != Stage.BACKFILL:
-        return {}, ledger.rows().withColumn(_CLOSED, F.lit(None).cast("boolean"))
+        return {}, ledger.read()
     closed = dict(ledger.head.parts)
     open_rows = ledger.read_parts({_OPEN_PART: closed.pop(_OPEN_PART, [])})
-    return closed, stack(open_rows, ledger.read_parts(closed).withColumn(_CLOSED, F.lit(True)))
+    return closed, open_rows
+
+
+def _findings_by_day(
+    backlog: DataFrame, lookups: DataFrame, ledger: DataFrame, first_day: date
+) -> DataFrame:
+    """The findings about each day's people, so that no day has to shuffle all lookups.
+
+    Records that are new already are reviewed on the first day. Should they stay new, that review
+    changed nothing, and neither would another with the same lookups.
+    """
+    waiting = ledger.where(is_new()).select(*PERSON, F.lit(first_day).alias(_DAY))
+    people = stack(backlog.select(*PERSON, _DAY), waiting).distinct()
+    return materialize(people.join(latest_lookups(lookups), list(PERSON)), split_by=_DAY)
+
+
+def _on(day: date, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_DAY) == F.lit(day)).drop(_DAY)

@@ -40,8 +40,8 @@ def run_intake(
     tagged = tag_signups(signups, policy)
 
     ledger.quarantine("signups", untagged_signups(tagged))
-    after = intake(tagged, before, run_date, policy)
-    return ledger.publish(after, stage=Stage.INTAKE, run_date=run_date)
+    records = intake(tagged, before, run_date, policy)
+    return ledger.append(records, stage=Stage.INTAKE, run_date=run_date)
 
 
 @scratch_scope()
@@ -68,8 +68,8 @@ def run_file_intake(
     ledger.quarantine("files", feed.rejections(parsed))
     if types := columns_to_type(tagged, before):
         ledger.quarantine("cells", _unreadable_cells(tagged, types))
-    after = intake(typed_like(tagged, before), before, run_date, policy)
-    return ledger.publish(after, stage=Stage.INTAKE, run_date=run_date)
+    records = intake(typed_like(tagged, before), before, run_date, policy)
+    return ledger.append(records, stage=Stage.INTAKE, run_date=run_date)
 
 
 def daily_intake(

@@ -19,6 +19,7 @@ from rollbook.operators.rules import (
     apply_rules,
     corrected_label,
     is_new,
+    is_settled,
 )
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, YES, Action, Label, Policy, Profile
 from rollbook.schema import ASSESS_CELLS
@@ -123,12 +124,8 @@ def license_balance(
 
 def missed_actions(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """The actions that settled records would get if they were new, and that their log lacks."""
-    reopened = (
-        fill_blanks(ledger)
-        .where(~is_new())
-        .withColumns(
-            {"batch_id": F.lit("reopened"), "followup_due": F.lit(""), "_log": F.col("actions")}
-        )
+    reopened = fill_blanks(ledger.where(is_settled())).withColumns(
+        {"batch_id": F.lit("reopened"), "followup_due": F.lit(""), "_log": F.col("actions")}
     )
     # With no follow-up pending, the run date has no effect on the codes.
     ruled = apply_rules(reopened, DEFAULT_RUN_DATE, policy)

@@ -1,5 +1,7 @@
 """Distinct counts, heavy hitters, overlaps and quantiles from Spark's built-in sketches."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ _QUANTILE_ACCURACY = 1_000
 # The sketches of a large scan's many tasks are first merged in this many groups, so that no task
 # has to merge them all.
 _MERGE_GROUPS = 256
+# Tags are compared in blocks of this many. A full sketch takes up to 1 MB.
+_TAGS_PER_BLOCK = 32
 
 
 def _merge_group() -> Column:
@@ -85,7 +89,8 @@ def approx_frequent_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_overlaps(signups: DataFrame) -> DataFrame:
     """For every two file tags, about how many identities each has and how many they share.
 
-    The sign-ups are read once, into one sketch per tag. Only those sketches are paired.
+    The sign-ups are read once, into one sketch per tag. Only those sketches are compared, block
+    against block, so a sketch is shuffled once for each block and not for each other tag.
     """
     sketches = (
         tag_signups(signups)
@@ -96,9 +101,11 @@ def tag_overlaps(signups: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
     )
     tags = with_position(materialize(sketches), ["batch_id"], "place")
-    earlier = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    later = tags.where(F.col("place") > 1).withColumn("place", earlier)
-    pairs = tags.toDF("batch_a", "a", "place").join(later.toDF("batch_b", "b", "place"), "place")
+    tags = tags.select("batch_id", "sketch", F.ceil(F.col("place") / _TAGS_PER_BLOCK).alias("own"))
+    own, last = F.col("own"), F.lit(ceil(tags.count() / _TAGS_PER_BLOCK))
+    earlier = tags.select("*", F.explode(F.sequence(own, last))).toDF("batch_a", "a", "i", "j")
+    later = tags.select("*", F.explode(F.sequence(F.lit(1), own))).toDF("batch_b", "b", "j", "i")
+    pairs = earlier.join(later, ["i", "j"]).where(F.col("batch_a") < F.col("batch_b"))
     return pairs.select(
         "batch_a",
         "batch_b",

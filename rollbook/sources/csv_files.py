@@ -49,12 +49,21 @@ class FileList:
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> FileList:
-    """The files at `paths`, in the order given."""
+    """The files at `paths`, in the order given.
+
+    Raises:
+        InvalidInput: There are none, or Spark would not find one of them.
+    """
     if not paths:
         raise InvalidInput("no files were given")
     split = [posixpath.split(path) for path in paths]
-    folders = {folder: Folder(spark, folder or ".").path for folder in dict(split)}
-    locations = [posixpath.join(folders[folder], name) for folder, name in split]
+    folders = {folder: Folder(spark, folder or ".") for folder in dict(split)}
+    for path, (folder, name) in zip(paths, split):
+        if not folders[folder].has_file(name):
+            raise InvalidInput(f"there is no file {path}")
+        if name.startswith(("_", ".")):
+            raise InvalidInput(f"rename {path}: Spark skips names that start with '_' or '.'")
+    locations = [posixpath.join(folders[folder].path, name) for folder, name in split]
     columns = {"file_id": range(1, len(paths) + 1), "file_path": paths, "location": locations}
     return FileList(spark.createDataFrame(pa.table(columns)), list(dict.fromkeys(locations)))
 
@@ -91,21 +100,12 @@ def parse_texts(files: DataFrame) -> DataFrame:
     The task that holds a text only finds its records. They are then dealt out in batches, so that
     one large file does not keep a single task busy with all of its fields.
     """
-    text = F.col("csv_text")
-    headed = files.withColumn("header", csv.fields(csv.first_record(text)))
-    split = headed.select("*", F.posexplode_outer(csv.records(text)).alias("record_no", "record"))
-    dealt = split.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_BATCH))
-    return dealt.withColumns(
-        {
-            "record_no": F.coalesce("record_no", F.lit(0)).cast("bigint"),
-            "fields": csv.fields(F.col("record")),
-            "broken": F.lit(False),
-        }
-    ).drop("csv_text", "record")
+    batch = F.floor(F.col("record_no") / _RECORDS_PER_BATCH)
+    return _with_fields(_raw_records(files).repartition("file_id", batch))
 
 
 def read_files(listed: FileList, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of UTF-8 files of any size."""
+    """The records of UTF-8 files of any size. Those of ordinary files are not shuffled."""
     spark, files = listed.files.sparkSession, listed.files
     found = spark.read.format("binaryFile").load([escape_glob(root) for root in listed.roots])
     location, small = F.col("path").alias("location"), F.col("length") <= whole_file_bytes
@@ -113,7 +113,8 @@ def read_files(listed: FileList, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Da
     texts = found.where(small).select(location, F.col("content").cast("string").alias("csv_text"))
     # Spark's listing leaves out files of no length.
     empty = files.join(found.select(location), "location", "left_anti")
-    records = parse_texts(files.join(texts, "location").unionByName(empty, True))
+    whole = files.join(texts, "location").unionByName(empty, allowMissingColumns=True)
+    records = _with_fields(_raw_records(whole))
 
     large = found.where(~small).select(location, F.col("_metadata.file_path").alias("_file"))
     large_files = files.join(large, "location")
@@ -142,6 +143,22 @@ def header_names(records: DataFrame) -> list[str]:
     return sorted(name for (name,) in found)
 
 
+def _raw_records(files: DataFrame) -> DataFrame:
+    text = F.col("csv_text")
+    headed = files.withColumn("header", csv.fields(csv.first_record(text)))
+    split = F.posexplode_outer(csv.records(text)).alias("record_no", "record")
+    return headed.select("*", split).drop("csv_text")
+
+
+def _with_fields(raw: DataFrame) -> DataFrame:
+    parsed = {
+        "record_no": F.coalesce("record_no", F.lit(0)).cast("bigint"),
+        "fields": csv.fields(F.col("record")),
+        "broken": F.lit(False),
+    }
+    return raw.withColumns(parsed).drop("record")
+
+
 def _parse_in_blocks(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     """The records of large files, which Spark reads as lines in independent blocks.
 

@@ -1,10 +1,12 @@
 """The stored ledger: a versioned table, with side tables for what jobs set aside."""
 
 from enum import StrEnum
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.rows import fill_blanks
+from rollbook.operators.history import dwarfs
+from rollbook.operators.rows import fill_blanks, stack, widened
 from rollbook.sources.tables import table_path
 from rollbook.sources.versioned import Version, VersionedTable
 from rollbook.storage.scratch import scratch_folder
@@ -33,6 +35,20 @@ class Ledger(VersionedTable):
         """The current rows as the operators expect them, with blank text as ''."""
         return fill_blanks(self.read())
 
+    def append(self, records: DataFrame, **notes: object) -> Version:
+        """Commit the whole ledger with `records` added, widened by any columns that they bring.
+
+        A ledger that dwarfs the records is not copied: the new version shares the files of the
+        one before. Otherwise all rows are written anew, which also folds in any patches.
+        """
+        before = self.rows()
+        after = stack(before, records)
+        retyped = not set(before.dtypes) <= set(after.dtypes)
+        if retyped or self.head.patches or not dwarfs(before, records):
+            return self.publish(after, **notes)
+        folders = [*chain(*self.head.parts.values()), self.stage(widened(records, before))]
+        return self.commit_whole({"all": folders}, after.schema, **notes)
+
     def latest(self, *stages: Stage) -> Version | None:
         """The newest version in the head's lineage that one of `stages` wrote."""
         return next((v for v in self.lineage() if v.notes.get("stage") in stages), None)

@@ -106,12 +106,7 @@ class VersionedTable:
         schema = T.StructType.fromJson(version.schema)
         rows = self._scan(schema, list(chain(*version.parts.values())))
         if version.patches:
-            marks = T.StructType().add(_REVISION, T.LongType()).add(_DELETED, T.BooleanType())
-            patches = self._scan(T.StructType([*schema, *marks]), version.patches)
-            upserted = keep_last(patches, version.key, _REVISION).where(~F.col(_DELETED))
-            touched = patches.select(*version.key)
-            rows = rows.join(touched, list(version.key), "left_anti").select(*schema.names)
-            rows = rows.union(upserted.select(*schema.names))
+            rows = self._patched(rows, version)
         return rows if annotated or not version.annotations else rows.drop(*version.annotations)
 
     def read_parts(self, parts: Parts) -> DataFrame:
@@ -144,12 +139,15 @@ class VersionedTable:
 
         Only `rows` are written. Their keys must be unique and not null. Returns them as stored.
         """
-        if len(self.head.patches) >= MAX_PATCHES:
-            self.consolidate()
         if delete:
             marked = rows.withColumnRenamed(delete, _DELETED)
         else:
             marked = rows.withColumn(_DELETED, F.lit(False))
+        if not self.exists:
+            self.publish(marked.where(~F.col(_DELETED)).drop(_DELETED), **notes)
+            return self.read()
+        if len(self.head.patches) >= MAX_PATCHES:
+            self.consolidate()
         folder = self.stage(marked.withColumn(_REVISION, F.lit(self.head.number + 1).cast("long")))
         schema, patches = marked.drop(_DELETED).schema, [*self.head.patches, folder]
         patched = replace(self.head, schema=self._widened(schema), patches=patches, key=key)
@@ -217,6 +215,15 @@ class VersionedTable:
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_manifest(number))))
 
+    def _patched(self, rows: DataFrame, version: Version) -> DataFrame:
+        marks = T.StructType().add(_REVISION, T.LongType()).add(_DELETED, T.BooleanType())
+        patches = latest = self._scan(T.StructType([*rows.schema, *marks]), version.patches)
+        if len(version.patches) > 1:
+            latest = keep_last(patches, version.key, _REVISION)
+        untouched = rows.join(patches.select(*version.key), list(version.key), "left_anti")
+        upserted = latest.where(~F.col(_DELETED))
+        return untouched.select(*rows.columns).union(upserted.select(*rows.columns))
+
     def _widened(self, schema: T.StructType) -> dict:
         stored = T.StructType.fromJson(self.head.schema) if self.exists else T.StructType()
         added = [column for column in schema if column.name not in stored.names]

@@ -26,6 +26,9 @@ class Folder:
         """The path with its special characters percent-encoded."""
         return self._root.toUri().toASCIIString()
 
+    def has_file(self, name: str) -> bool:
+        return self._fs.isFile(self._new_path(f"{self.path}/{name}"))
+
     def count(self, pattern: str) -> int:
         """How many paths below the folder match a glob pattern."""
         return len(self._glob(pattern))

@@ -26,11 +26,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` now and return a scan of the result, in `spark` or else their own session."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, split_by: str | None = None
+) -> DataFrame:
+    """Compute `rows` now and return a scan of the result, in `spark` or else their own session.
+
+    Each of the few values of the column `split_by` gets its own files, which a filter can pick.
+    """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder, mode="append")
+    rows.write.parquet(folder, mode="append", partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 

@@ -1,14 +1,13 @@
 """Unattended intake from the folder into which the vendor drops its raw CSV files."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.ordering import with_position
 from rollbook.plans.intake import run_file_intake
 from rollbook.policy import CURRENT, Policy
-from rollbook.sources.csv_files import FileList
-from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, read_drop_folder, start
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,20 +23,16 @@ def start_file_intake(
 ) -> StreamingQuery:
     """Run `run_file_intake` on new files, in name order, once for each day on which they came.
 
-    The stream only keeps track of which files are new. Files that are picked up together count as
-    one intake, just as if a person had chosen them, so run it once a day to get one intake a day.
+    The stream only keeps track of which files are new, and older ones are never opened again.
+    Files that are picked up together count as one intake, just as if a person had chosen them, so
+    run it once a day to get one intake a day.
     """
 
     def handle(arrived: DataFrame, _: str) -> None:
-        files = with_position(materialize(arrived, spark), ["day", "location"], "file_id")
-        # One row per calendar day.
-        for (day,) in sorted(files.select("day").distinct().collect()):
-            listed = FileList(files.where(F.col("day") == F.lit(day)), [drop_folder])
-            run_file_intake(spark, listed, location, day, policy)
-
-    listing = read_drop_folder(spark, drop_folder, _FILES, pacing, "binaryFile").select(
-        F.col("path").alias("file_path"),
-        F.col("path").alias("location"),
-        F.to_date("modificationTime").alias("day"),
-    )
-    return start(listing, handle, progress, pacing)
+        # One row for each new file, like the listing that Spark keeps for the stream itself.
+        for day, files in groupby(sorted(arrived.collect()), key=lambda file: file.day):
+            run_file_intake(spark, [file.path for file in files], location, day, policy)
+
+    listing = read_drop_folder(spark, drop_folder, _FILES, pacing, "binaryFile")
+    dated = listing.select(F.to_date("modificationTime").alias("day"), "path")
+    return start(dated, handle, progress, pacing)

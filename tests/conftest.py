@@ -31,6 +31,10 @@ def spark() -> Iterator[SparkSession]:
     session = local_session(
         settings={
             "spark.sql.shuffle.partitions": "3",
+            # The tests' jobs are too short to repay the JVM's optimising compiler or a large heap.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
+            ),
             # A zone with daylight saving shows up any local timestamp that is treated as zoned.
             "spark.sql.session.timeZone": "America/New_York",
         }

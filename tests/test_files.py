@@ -105,6 +105,13 @@ def test_file_intake_widens_quarantines_and_can_be_repeated(spark, tmp_path):
     assert {row.text for row in ledger.quarantined("cells").collect()} == {"noon"}
 
 
+def test_files_that_spark_would_not_find_are_refused(spark, tmp_path):
+    (hidden,) = write(tmp_path, {"_20251202.csv": HEADER})
+    for paths in ([], [hidden], [f"{tmp_path}/feed_missing.csv"], [str(tmp_path)]):
+        with pytest.raises(InvalidInput):
+            list_files(spark, paths)
+
+
 def test_legacy_file_intake_takes_the_first_tag_for_all_files(spark, tmp_path):
     location = stored_ledger(spark, tmp_path, [])
     texts = {"f_one.csv": f"{HEADER}\nBo,Chen\n", "other.csv": f"{HEADER},HALL\nBo,Chen,,,East\n"}

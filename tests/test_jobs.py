@@ -78,6 +78,25 @@ def test_a_worked_intake(spark, tmp_path):
     assert not has_changed(ledger.read(), Ledger(spark, location).read())
 
 
+def test_a_small_intake_does_not_copy_a_large_ledger(spark, tmp_path, as_if_large):
+    location = stored_ledger(spark, tmp_path, [record(row_id, ADA) for row_id in range(50)])
+    signups = frame(spark, "signups", [signup(1, BO)]).withColumn("hall", F.lit("East"))
+    run_intake(signups, location, RUN_DATE)
+
+    ledger = Ledger(spark, location)
+    assert set(ledger.read(1).inputFiles()) < set(ledger.read().inputFiles())
+    assert ledger.read().columns == [*ledger.read(1).columns, "hall"]
+    assert column(ledger.rows(), "hall") == {**dict.fromkeys(range(50), ""), 50: "East"}
+
+
+def test_an_appended_row_may_take_the_id_of_a_deleted_one(spark, tmp_path, as_if_large):
+    location = stored_ledger(spark, tmp_path, [record(row_id, ADA) for row_id in range(50)])
+    last = frame(spark, "ledger", [record(49, ADA)]).withColumn("gone", F.lit(True))
+    Ledger(spark, location).upsert(last, ["row_id"], delete="gone")
+    run_intake(frame(spark, "signups", [signup(1, BO)]), location, RUN_DATE)
+    assert column(Ledger(spark, location).read(), "first_name")[49] == "Bo"
+
+
 def test_policy_sets_identity_and_alumni_domain(spark, tmp_path):
     location = stored_ledger(spark, tmp_path, [record(1, ADA)])
     arrivals = [signup(1, ADA | {"label": "Staff"}), signup(2, BO | {"email": "b.c.wg19@uni.test"})]
@@ -147,6 +166,13 @@ def test_changes_of_schema_count_as_changes(spark):
     assert has_changed(before, before.withColumn("z", F.lit("")))
 
 
+@pytest.mark.parametrize("cell", ["grad_year", "notes", "department"])
+def test_a_change_to_any_one_cell_counts(spark, cell):
+    before = frame(spark, "ledger", [record(1, ADA), record(2, BO, **{cell: "x"})])
+    after = frame(spark, "ledger", [record(1, ADA, **{cell: "x"}), record(2, BO)])
+    assert has_changed(before, after)
+
+
 def test_a_stopped_cycle_resumes_at_its_first_unfinished_stage(spark, tmp_path):
     location = stored_ledger(spark, tmp_path, [])
     signups = frame(spark, "signups", [signup(1, ADA), signup(2, BO)])

@@ -93,6 +93,26 @@ def test_the_match_model_recovers_the_rates_behind_its_counts():
     assert model.strangers == pytest.approx(strangers, rel=0.01)
 
 
+def test_a_name_on_a_third_of_all_records_makes_no_match_by_itself(spark, tmp_path):
+    rng, common = random.Random(0), {"first_name": "Pat", "last_name": "Smith"}
+    patrons = [stranger(rng) | (common if i % 3 == 0 else {}) for i in range(30_000)]
+
+    def retyped(who):
+        changed = rng.choice(["first_name", "last_name", "email", "department", "label"])
+        return who | {changed: stranger(rng)[changed]}
+
+    contents = {
+        "ledger": [record(i, patrons[i]) for i in range(20_000)],
+        "signups": [signup(i, retyped(patrons[i])) for i in range(17_000, 30_000)],
+    }
+    matches = probabilistic.learn_patron_matches(spark, write_tables(tmp_path, contents))
+    found = column(matches, "ledger_row_id", by="signup_id")
+    right = sum(signup_id == row_id for signup_id, row_id in found.items())
+    assert right >= 0.98 * len(found)
+    # One in fifteen of those who return has the common name and a new address, and cannot be told.
+    assert right >= 0.9 * 3_000
+
+
 def test_returning_patrons_are_matched_and_strangers_are_not(spark, tmp_path):
     rng, desk = random.Random(0), {"email": "desk@example.edu"}
     patrons = [stranger(rng) | (desk if i % 10 == 0 else {}) for i in range(1_600)]

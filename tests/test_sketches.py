@@ -130,3 +130,8 @@ def test_the_filter_takes_a_few_bytes_per_identity(spark, crowded_tables, tmp_pa
     ledger = read_table(spark, crowded_tables, "ledger")
     store_identity_filter(ledger, str(tmp_path))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 * ledger.count()
+
+
+def test_tags_in_different_blocks_are_compared_once(spark, built_tables, monkeypatch):
+    monkeypatch.setattr(estimates, "_TAGS_PER_BLOCK", 2)
+    check_batch_overlap(spark, str(built_tables / "awkward"))
