@@ -1,17 +1,37 @@
 """Expressions that read dates and numbers out of hand-typed cells. None of them ever fails."""
 
+from enum import StrEnum
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import matches
 
 
+class DateOrder(StrEnum):
+    """How a spreadsheet writes dates: 2025-12-02, 12/2/2025 or 2.12.2025."""
+
+    YMD = "ymd"
+    MDY = "mdy"
+    DMY = "dmy"
+
+
 def iso_date(cell: Column | str) -> Column:
     """The date if the cell is exactly year-month-day, zero-padded or not, else null."""
     shaped = F.regexp_extract(cell, r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", 0)
     return F.when(shaped != "", shaped.try_cast("date"))
 
 
+def year_first(cell: Column, order: DateOrder) -> Column:
+    """The cell with its date, which a time may follow, as year-month-day. Other text stays."""
+    if order == DateOrder.YMD:
+        return cell
+    pattern = r"\A([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4})((?: [0-9:.]+)?)\z"
+    part = {name: F.regexp_extract(cell, pattern, i) for i, name in enumerate([*order, "time"], 1)}
+    day = iso_date(F.concat_ws("-", part["y"], part["m"], part["d"]))
+    return F.coalesce(F.concat(day.cast("string"), part["time"]), cell)
+
+
 def is_integer(cell: Column | str) -> Column:
     """Whether the cell is a bare integer of any length."""
     return matches(cell, "-?[0-9]+")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.models.classifier import score, train
+from rollbook.models.evaluation import gains
 from rollbook.models.traits import Traits, form_traits, warning_traits, with_namesakes
 from rollbook.operators.rows import fill_blanks
 from rollbook.operators.rules import is_new
@@ -55,6 +56,11 @@ def predict_alumni(spark: SparkSession, data_dir: str) -> DataFrame:
     return alumni_scores(ledger, _model_path(spark)).join(actual, "row_id", "left")
 
 
+def alumni_score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many graduates are found by looking up only the top scores of `predict_alumni`."""
+    return gains(predict_alumni(spark, data_dir))
+
+
 def predict_duplicate_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which new records in `ledger` to look up first for a duplicate account."""
     ledger, reviewed = read_tables(spark, data_dir, "ledger", "reviewed")

@@ -22,6 +22,7 @@ from rollbook.operators.rules import (
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, Action, Code, Draft, Policy
 from rollbook.schema import IDENTITY
+from rollbook.sources.ledger import Ledger, Stage
 from rollbook.sources.tables import read_tables
 from rollbook.sources.versioned import VersionedTable
 from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
@@ -30,6 +31,13 @@ from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
 PLACEHOLDERS = (*IDENTITY, "followup_due")
 
 
+def as_reviewed(ledger: Ledger, run_date: date) -> DataFrame:
+    """The rows that the assessment of `run_date` started from, or would start from now."""
+    wanted = {"stage": Stage.ASSESS, "run_date": run_date.isoformat()}
+    assessed = next((version for version in ledger.lineage() if version.notes == wanted), None)
+    return ledger.read(assessed.parent if assessed else None)
+
+
 def worded(code: Column, codes: Iterable[Code], templates: DataFrame) -> Column:
     """The row's values in the `wording` that `templates` has for `code`, or else the bare code."""
     wanted = templates.where(F.col("code").isin(*codes))

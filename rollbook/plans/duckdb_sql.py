@@ -41,6 +41,14 @@ FROM {LEDGER} l
 LEFT JOIN (FROM {EDITS} QUALIFY count(*) OVER (PARTITION BY row_id) = 1) e USING (row_id)
 WHERE e.removed IS NOT TRUE"""
 
+QUARANTINED_EDITS = f"""
+SELECT edit_id, row_id, reviewer, edited_at, CASE
+    WHEN row_id IS NULL THEN 'no_row_id'
+    WHEN row_id NOT IN (SELECT row_id FROM ledger) THEN 'unknown_row'
+    WHEN count(*) OVER (PARTITION BY row_id) > 1 THEN 'conflict' END AS reason
+FROM {EDITS}
+QUALIFY reason IS NOT NULL"""
+
 EXPORT_REVIEW = f"""
 SELECT row_id, row_number() OVER (ORDER BY row_id) AS sheet_position, number, {IDENTITY},
     department, {_INTAKE_CELLS}, {LOOKUP_CELLS}, {ASSESS_CELLS}

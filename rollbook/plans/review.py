@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput, VersionConflict
-from rollbook.functions.cells import is_unreadable
+from rollbook.functions.cells import DateOrder, is_unreadable
 from rollbook.operators.ordering import with_position
 from rollbook.operators.review import apply_edits, apply_lookups, rejected_edits
 from rollbook.operators.rows import greatest_or_zero
@@ -16,7 +16,7 @@ from rollbook.plans.requirements import check_lookups
 from rollbook.schema import ASSESS_CELLS, IDENTITY, INTAKE_CELLS, LOOKUP_CELLS, require_columns
 from rollbook.sources.csv_files import list_files
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_table, read_tables
 from rollbook.sources.versioned import Version
 from rollbook.sources.worksheets import MAX_SHEET_RECORDS, WorksheetExport, read_sheets
 from rollbook.storage.scratch import scratch_folder, scratch_scope
@@ -43,7 +43,9 @@ def run_export(
 
 
 @scratch_scope()
-def run_sheet_review(spark: SparkSession, paths: Sequence[str], location: str) -> Version:
+def run_sheet_review(
+    spark: SparkSession, paths: Sequence[str], location: str, dates: DateOrder = DateOrder.YMD
+) -> Version:
     """Make the worksheets that reviewers saved, all of them, the next version of the ledger.
 
     Rows that they deleted are gone, and rows that they added get a new `row_id`.
@@ -55,7 +57,7 @@ def run_sheet_review(spark: SparkSession, paths: Sequence[str], location: str) -
     ledger = Ledger(spark, location)
     _check_export_is_current(ledger)
     before = ledger.read()
-    sheet = read_sheets(list_files(spark, paths), before.columns)
+    sheet = read_sheets(list_files(spark, paths), before.columns, dates)
     _check_saved_sheet(sheet, before)
 
     typed, row_id = typed_like(sheet, before), F.col("row_id")
@@ -108,6 +110,12 @@ def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select("row_id", "number", "email", "batch_id", *LOOKUP_CELLS, edited)
 
 
+def quarantined_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `review_edits` that a merge into `ledger` sets aside, to be returned to their authors."""
+    rejected = rejected_edits(*read_tables(spark, data_dir, "ledger", "review_edits"))
+    return rejected.select("edit_id", "row_id", "reviewer", "edited_at", "reason")
+
+
 def _check_export_is_current(ledger: Ledger) -> None:
     # Worksheets may be saved and taken in several times.
     last = next((v for v in ledger.lineage() if v.notes.get("by") != _SHEETS), ledger.head)

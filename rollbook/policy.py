@@ -1,7 +1,8 @@
 """The vocabulary of the audit and the settings that an institution may change."""
 
+import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from enum import StrEnum
 
@@ -116,6 +117,14 @@ class Policy:
         if unknown := set(self.wording) - {*Flag, *Action, *Draft}:
             raise ValueError(f"wording given for unknown codes: {sorted(unknown)}")
 
+    @classmethod
+    def from_toml(cls, text: str) -> "Policy":
+        """The policy that a TOML document describes. What it leaves out keeps its default."""
+        settings = tomllib.loads(text)
+        if unknown := settings.keys() - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"unknown policy settings: {sorted(unknown)}")
+        return cls(**settings | {"identity": tuple(settings.get("identity", IDENTITY))})
+
     @property
     def legacy(self) -> bool:
         return self.profile == Profile.LEGACY

@@ -4,7 +4,7 @@ from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import iso_date
@@ -21,8 +21,9 @@ from rollbook.operators.rules import (
     is_new,
     is_settled,
 )
+from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, YES, Action, Label, Policy, Profile
-from rollbook.schema import ASSESS_CELLS
+from rollbook.schema import ASSESS_CELLS, NAME, PERSON
 from rollbook.sources.tables import read_table
 
 
@@ -122,6 +123,52 @@ def license_balance(
     return license_projection(read_table(spark, data_dir, "reviewed"), run_date)
 
 
+def rival_addresses(reviewed: DataFrame, run_date: date, policy: Policy = CURRENT) -> DataFrame:
+    """For each patron who is asked which account to keep, the other addresses under their name.
+
+    `other_addresses` counts them. `other_email` is the one that was registered last, in the record
+    `other_row_id`; both are null if the ledger knows of no other.
+    """
+    rows = fill_blanks(reviewed)
+    picked = where_computed(apply_rules(rows, run_date, policy), F.col(Action.PICK_ACCOUNT.column))
+    has_address = F.col("email") != ""
+    addresses = (
+        rows.where(has_address & (F.concat(*NAME) != ""))
+        .groupBy(*PERSON)
+        .agg(F.max("row_id").alias("row_id"))
+    )
+    # One of a name's last two addresses is not the patron's own. Spark applies this limit in
+    # every task before the shuffle, so a common name does not gather in one place.
+    recency = F.row_number().over(Window.partitionBy(*NAME).orderBy(F.desc("row_id")))
+    last_two = addresses.withColumn("recency", recency).where(F.col("recency") <= 2)
+    address = F.struct("row_id", "email")
+    per_name = (
+        last_two.groupBy(*NAME)
+        .agg(F.max(address).alias("last"), F.min(address).alias("before"))
+        .join(addresses.groupBy(*NAME).count(), list(NAME))
+    )
+
+    def if_other(which: str) -> Column:
+        return F.when(F.col(which)["email"] != F.col("email"), F.col(which))
+
+    other = F.coalesce(if_other("last"), if_other("before"))
+    asked = picked.select("row_id", *PERSON)
+    return lookup_join(asked, per_name, NAME, spread_by="row_id", like=rows).select(
+        "row_id",
+        "email",
+        F.coalesce(F.col("count") - has_address.cast("int"), F.lit(0)).alias("other_addresses"),
+        other["email"].alias("other_email"),
+        other["row_id"].alias("other_row_id"),
+    )
+
+
+def other_accounts(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The second address to name in each WHICH_ACCOUNT draft for `reviewed`."""
+    return rival_addresses(read_table(spark, data_dir, "reviewed"), run_date)
+
+
 def missed_actions(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """The actions that settled records would get if they were new, and that their log lacks."""
     reopened = fill_blanks(ledger.where(is_settled())).withColumns(

@@ -6,6 +6,7 @@ from rollbook.operators.duckdb_sql import (
     ASSESS_CELLS,
     EDITS,
     IDENTITY,
+    LATEST_LOOKUPS,
     LEDGER,
     LOOKUP_CELLS,
     MAILBOX_NAME,
@@ -316,3 +317,32 @@ SELECT *, lead(valid_from) OVER (PARTITION BY row_id, column_name ORDER BY valid
     AS valid_to
 FROM replayed
 WHERE old_value <> new_value"""
+
+OTHER_ACCOUNTS = f"""
+SELECT asked.row_id, asked.email, count(DISTINCT other.email) AS other_addresses,
+    arg_max(other.email, other.row_id) AS other_email, max(other.row_id) AS other_row_id
+FROM (FROM {after_rules(REVIEWED)} WHERE 'PICK_ACCOUNT' IN codes) asked
+LEFT JOIN (FROM {REVIEWED} WHERE email <> '' AND concat({NAME}) <> '') other
+    ON {same("asked", "other", NAME)} AND asked.email <> other.email
+GROUP BY asked.row_id, asked.email"""
+
+UNMATCHED_LOOKUPS = f"""
+WITH waiting AS (
+    SELECT {PERSON} FROM {SIGNUPS} UNION SELECT {PERSON} FROM {LEDGER} WHERE batch_id <> ''),
+owners AS (
+    SELECT email, {each("{0} AS likely_{0}", NAME)} FROM waiting WHERE email <> ''
+    QUALIFY count(*) OVER (PARTITION BY email) = 1)
+SELECT lookup_id, {PERSON}, {each("likely_{0}", NAME)}
+FROM (FROM {LATEST_LOOKUPS} found ANTI JOIN waiting USING ({PERSON}))
+LEFT JOIN owners USING (email)"""
+
+SPREADSHEET_HAZARDS = rf"""
+SELECT row_id, column_name, CASE
+    WHEN left(cell, 1) IN ('=', '+', '-', '@') AND length(cell) > 1
+        AND NOT regexp_full_match(cell, '[+-][0-9]+(\.[0-9]+)?') THEN 'formula'
+    WHEN length(cell) > 32767 THEN 'too_long'
+    WHEN regexp_full_match(cell, '[0-9]+') AND (cell LIKE '0_%' OR length(cell) > 15) THEN 'digits'
+    END AS hazard
+FROM (UNPIVOT {LEDGER} ON COLUMNS(* EXCLUDE (row_id, number, processed, registered_at))
+      INTO NAME column_name VALUE cell)
+WHERE hazard IS NOT NULL"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.cells import is_integer
 from rollbook.functions.logs import names_where
+from rollbook.functions.text import matches
 from rollbook.operators.ordering import with_neighbours, with_position
 from rollbook.operators.review import edits_by_row, row_changes, schema_changes
-from rollbook.operators.rows import fill_blanks
+from rollbook.operators.rows import fill_blanks, stack
 from rollbook.operators.rules import is_due, is_new
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import (
@@ -22,9 +23,10 @@ from rollbook.policy import (
     YES,
     Flag,
 )
-from rollbook.schema import LOOKUP_CELLS
+from rollbook.schema import LOOKUP_CELLS, NAME, PERSON
 from rollbook.sources.tables import read_table, read_tables
 from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.worksheets import MAX_CELL_CHARACTERS
 from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -179,6 +181,54 @@ def review_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_cell_history(ledger, edits, scratch_folder(spark, "history"))
 
 
+def stray_lookups(lookups: DataFrame, signups: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each person who was looked up, but is neither among the sign-ups nor a new record.
+
+    The review passes over such lookups, usually because a name was mistyped. If just one person
+    has the same address, the `likely_` names are theirs.
+    """
+    waiting = stack(signups.select(*PERSON), ledger.where(is_new()).select(*PERSON)).distinct()
+    latest = fill_blanks(lookups).groupBy(*PERSON).agg(F.max("lookup_id").alias("lookup_id"))
+    strays = materialize(latest.join(waiting, list(PERSON), "left_anti"))
+    likely = [f"likely_{name}" for name in NAME]
+    owners = (
+        waiting.where(F.col("email") != "")
+        .groupBy("email")
+        .agg(F.count("*").alias("people"), *(F.max(c).alias(to) for c, to in zip(NAME, likely)))
+        .where(F.col("people") == 1)
+    )
+    suggested = lookup_join(strays, owners, ["email"], spread_by="lookup_id")
+    return suggested.select("lookup_id", *PERSON, *likely)
+
+
+def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `lookups` whose findings would be lost, to be corrected before the daily cycle."""
+    return stray_lookups(*read_tables(spark, data_dir, "lookups", "signups", "ledger"))
+
+
+def unsafe_cells(ledger: DataFrame) -> DataFrame:
+    """The text cells that a spreadsheet would not leave as they are, each with its `hazard`.
+
+    It runs a `formula`, cuts a cell that is `too_long`, and turns `digits` into a number, which
+    loses leading zeros and everything after the fifteenth digit.
+    """
+    text = F.col("text")
+    is_formula = text.rlike(r"(?s)\A[=+@-].") & ~matches(text, r"[+-][0-9]+(\.[0-9]+)?")
+    hazard = (
+        F.when(is_formula, "formula")
+        .when(F.length(text) > MAX_CELL_CHARACTERS, "too_long")
+        .when(matches(text, "0[0-9]+|[0-9]{16,}"), "digits")
+    )
+    columns = [name for name, kind in ledger.dtypes if kind == "string"]
+    cells = ledger.unpivot("row_id", columns, "column_name", "text")
+    return cells.select("row_id", "column_name", hazard.alias("hazard")).dropna()
+
+
+def spreadsheet_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to beware of in an export of `ledger`, whose cells patrons typed and nobody escaped."""
+    return unsafe_cells(read_table(spark, data_dir, "ledger"))
+
+
 def _edited_cells(edits: DataFrame) -> DataFrame:
     """One row for each cell that an edit sets, with its `column_name` and `value`."""
     others = [name for name in edits.columns if name not in LOOKUP_CELLS]

@@ -14,8 +14,12 @@ _RECOMMENDED = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and the cluster's own configuration win over the recommended."""
-    spark = SparkSession.builder.appName("rollbook").config(map=dict(settings or {})).getOrCreate()
+    """Start a session. `settings` and the cluster's own configuration win over the recommended.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
+    given = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName("rollbook").config(map=given).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in _RECOMMENDED.items():
         if not configured.contains(key):
@@ -31,7 +35,6 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

@@ -1,5 +1,6 @@
 """The stored ledger: a versioned table, with side tables for what jobs set aside."""
 
+import logging
 from enum import StrEnum
 from itertools import chain
 
@@ -11,6 +12,8 @@ from rollbook.sources.tables import table_path
 from rollbook.sources.versioned import Version, VersionedTable
 from rollbook.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class Stage(StrEnum):
     """The kinds of job that write ledger versions. Each version notes its own as `stage`."""
@@ -62,7 +65,10 @@ class Ledger(VersionedTable):
 
         A job that stops and is run again replaces what its first attempt set aside.
         """
-        self.side_table(f"quarantine/{kind}").put(label or self.next_label, rows)
+        table = self.side_table(f"quarantine/{kind}")
+        stored = table.put(label or self.next_label, rows)
+        if log.isEnabledFor(logging.INFO) and (count := stored.count()):
+            log.info("Set %d rows aside in %s", count, table.location)
 
     def quarantined(self, kind: str) -> DataFrame:
         """Everything of one kind that has been set aside so far."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
+from rollbook.functions.cells import DateOrder, year_first
 from rollbook.operators.ordering import with_position, with_stored_position
 from rollbook.operators.rows import fill_blanks
 from rollbook.schema import WORKSHEET_HEADERS
@@ -16,6 +17,10 @@ from rollbook.storage.scratch import materialize
 
 # A worksheet holds 1,048,576 rows, and one of them is the header.
 MAX_SHEET_RECORDS = 1_048_575
+MAX_CELL_CHARACTERS = 32_767
+
+# The cells that a spreadsheet takes for dates, and saves in its own format.
+_DATE_CELLS = ("processed", "followup_due", "registered_at")
 
 # Lines end in LF, because with CRLF Spark would also rewrite the line breaks inside cells.
 _DIALECT = {
@@ -56,10 +61,13 @@ class WorksheetExport(VersionedTable):
         return self.spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
 
-def read_sheets(listed: FileList, known_columns: Collection[str]) -> DataFrame:
+def read_sheets(
+    listed: FileList, known_columns: Collection[str], dates: DateOrder = DateOrder.YMD
+) -> DataFrame:
     """Worksheets saved as CSV, as one table of text cells with `sheet_row` counting across them.
 
-    A header is one of `known_columns`, one of `WORKSHEET_HEADERS`, or else an extra column.
+    A header is one of `known_columns`, one of `WORKSHEET_HEADERS`, or else an extra column. Dates
+    that were saved in the order `dates` are turned into year-month-day.
 
     Raises:
         InvalidInput: A file is empty or damaged. Skipping it would silently lose ledger rows.
@@ -78,4 +86,5 @@ def read_sheets(listed: FileList, known_columns: Collection[str]) -> DataFrame:
         F.struct("file_id", "record_no").alias("sheet_row"),
         *(F.concat(*map(field, headers)).alias(column) for column, headers in headers_of.items()),
     )
-    return with_position(cells, ["sheet_row"], "sheet_row")
+    in_iso = {name: year_first(F.col(name), dates) for name in _DATE_CELLS if name in headers_of}
+    return with_position(cells.withColumns(in_iso), ["sheet_row"], "sheet_row")

@@ -101,7 +101,7 @@ def assess(ledger: list[dict], day: date) -> list[dict]:
     rows = [assess_row(row, day) for row in ledger]
     order = ("actions", "last_name", "first_name", "email", "row_id")
     waiting = [row for row in rows if row["number"] is None]
-    waiting.sort(key=lambda row: (row["processed"] or date.max, key(row, order)))
+    waiting.sort(key=lambda row: (row["processed"] is None, row["processed"], key(row, order)))
     greatest = max((row["number"] for row in rows if row["number"] is not None), default=0)
     for number, row in enumerate(waiting, greatest + 1):
         row["number"] = number

@@ -35,6 +35,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
             ),
+            # Some tests lose shuffle output far more often than a cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # A zone with daylight saving shows up any local timestamp that is treated as zoned.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -3,12 +3,16 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.cli import main
 from rollbook.schema import FEED_HEADERS, WORKSHEET_HEADERS
 from rollbook.sources.ledger import Ledger
-from tests.support import column
+from rollbook.sources.versioned import VersionedTable
+from tests.support import arrow_table, column, person, record, signup, stored_ledger
+
+ADA = person("Ada", "Byrne", "ab@example.edu")
 
 
 @pytest.fixture
@@ -20,6 +24,12 @@ def run(spark, capsys):
     return command
 
 
+def table_file(folder: Path, name: str, rows: list[dict]) -> Path:
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return folder / f"{name}.parquet"
+
+
 def test_from_a_hand_kept_worksheet_to_a_follow_up(spark, run, tmp_path):
     ledger, sheet, feed = tmp_path / "ledger", tmp_path / "sheet.csv", tmp_path / "feed_1202.csv"
     sheet.write_text(",".join(WORKSHEET_HEADERS) + "\n41,Ada,Byrne,ab@uni.test,Student\n")
@@ -44,6 +54,53 @@ def test_from_a_hand_kept_worksheet_to_a_follow_up(spark, run, tmp_path):
     assert run("versions", ledger).splitlines()[4] == "version 5: assess 2025-12-02"
 
 
+def test_a_cycle_in_the_librarys_own_words(spark, run, tmp_path):
+    ledger, policy = stored_ledger(spark, tmp_path, []), tmp_path / "policy.toml"
+    policy.write_text('followup_days = 3\n[wording]\nPICK_ACCOUNT = "Ask {first_name}. "\n')
+    templates = [{"code": "WHICH_ACCOUNT", "wording": "Answer by {followup_due}"}]
+    inputs = {
+        "signups": [signup(1, ADA), signup(2, ADA, file_name="untagged.csv")],
+        "lookups": [ADA | {"lookup_id": 1, "has_duplicate": "Yes"}],
+        "message_templates": templates,
+    }
+    signups, lookups, wording = (table_file(tmp_path, name, rows) for name, rows in inputs.items())
+    day = ("--date", "2025-12-02", "--policy", policy)
+
+    run("cycle", ledger, *day, "--signups", signups, "--lookups", lookups)
+    assert "Ask Ada." in run("read", ledger)
+    assert "untagged.csv" in run("read", f"{ledger}/quarantine/signups")
+    assert "[has_duplicate]" in run("diff", ledger, 2, 3)
+    assert run("worklist", ledger, tmp_path / "tasks", *day, "--templates", wording) == "1 tasks"
+    run("outbox", ledger, tmp_path / "outbox", *day, "--templates", wording, "--followup-days", 4)
+    assert "Answer by 2025-12-06" in run("read", tmp_path / "outbox")
+
+    policy.write_text("follow_up_days = 3")
+    with pytest.raises(SystemExit):
+        run("assess", ledger, *day)
+
+
+def test_files_are_checked_and_staged(run, tmp_path):
+    good, bad = tmp_path / "feed_1.csv", tmp_path / "feed_2.csv"
+    good.write_text(",".join(FEED_HEADERS) + "\nAda,Byrne,ab@uni.test,Student\n")
+    bad.write_text("NAME\nAda\n")
+    run("validate", tmp_path / "report", good)
+    assert "feed_2.csv" in run("validate", tmp_path / "report", good, bad, status=1)
+    assert run("stage", tmp_path / "staging", good, bad) == "1 records"
+
+
+def test_streams_catch_up_and_stop(spark, run, tmp_path):
+    ledger, arrival = stored_ledger(spark, tmp_path, [record(1, ADA)]), signup(7, ADA)
+    edit = {"edit_id": 1, "row_id": 1, "edited_at": arrival["received_at"], "notes": "seen"}
+    edits = table_file(tmp_path / "edits", "review_edits", [edit]).parent
+    run("watch", ledger, edits, tmp_path / "edit-progress", "--edits")
+    assert column(Ledger(spark, ledger).read(), "notes") == {1: "seen"}
+
+    drop = table_file(tmp_path / "drop", "signups", [arrival]).parent
+    run("live", tmp_path / "live", drop, tmp_path / "progress", "--kind", "latest")
+    latest = VersionedTable(spark, f"{tmp_path}/live").read()
+    assert column(latest, "signup_id", by="first_name") == {"Ada": 7}
+
+
 def test_a_query_is_written_where_asked(spark, run, built_tables, tmp_path):
     run("query", "reports.ledger.number_gaps", built_tables / "awkward", "--output", tmp_path / "o")
     assert spark.read.parquet(str(tmp_path / "o")).columns == ["gap_start", "gap_end", "missing"]

@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from rollbook.errors import InvalidInput, VersionConflict
+from rollbook.functions.cells import DateOrder
 from rollbook.operators.review import has_changed
 from rollbook.plans.intake import run_file_intake
 from rollbook.plans.review import run_export, run_sheet_review
 from rollbook.policy import LEGACY
+from rollbook.reports.review import unsafe_cells
 from rollbook.sources.csv_files import list_files, read_files
 from rollbook.sources.ledger import Ledger, Stage
-from rollbook.sources.worksheets import WorksheetExport
+from rollbook.sources.worksheets import WorksheetExport, read_sheets
 from tests import awkward
 from tests.brute_force import csv_records
 from tests.support import (
@@ -157,6 +159,31 @@ def test_saved_worksheets_bring_edits_deletions_and_additions(spark, tmp_path):
     assert_rows(Ledger(spark, location).read().select("row_id", "notes"), expected)
 
 
+@pytest.mark.parametrize(
+    ("order", "saved", "read"),
+    [
+        (DateOrder.MDY, ["12/2/2025", "1/31/2026 9:05"], ["2025-12-02", "2026-01-31 9:05"]),
+        (DateOrder.DMY, ["12.2.2025", "1/31/2026"], ["2025-02-12", "1/31/2026"]),
+        (DateOrder.YMD, ["12/2/2025"], ["12/2/2025"]),
+    ],
+)
+def test_dates_in_a_spreadsheets_own_order(spark, tmp_path, order, saved, read):
+    others = ["2025-12-9", "by 1/2/2026", ""]
+    records = [["Followup_DueDate", "Notes"], *([cell, cell] for cell in saved + others)]
+    sheet = read_sheets(list_files(spark, [save(tmp_path / "s.csv", records)]), (), order)
+    rows = sheet.orderBy("sheet_row").select("followup_due", "notes").collect()
+    assert list(map(tuple, rows)) == list(zip(read + others, saved + others))
+
+
+def test_cells_that_a_spreadsheet_would_alter_are_listed(spark):
+    harmless = ["-1", "+2.5", "-", "0", "1" * 15, "a=b", "x" * 32_767, None]
+    hazards = {"=1+1": "formula", "@x": "formula", "-\n": "formula", "x" * 32_768: "too_long"}
+    hazards |= {"007": "digits", "1" * 16: "digits"}
+    rows = [{"row_id": i, "notes": text} for i, text in enumerate([*hazards, *harmless])]
+    found = unsafe_cells(frame(spark, "ledger", rows))
+    assert column(found, "hazard") == dict(enumerate(hazards.values()))
+
+
 def test_worksheets_from_before_an_intake_are_refused(spark, tmp_path):
     location = stored_ledger(spark, tmp_path, [record(1, ADA)])
     (sheet,) = exported_sheets(run_export(spark, location, str(tmp_path / "export")))

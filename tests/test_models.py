@@ -13,7 +13,13 @@ import pytest
 
 from rollbook.linkage import probabilistic
 from rollbook.linkage.probabilistic import FIELDS, PATTERNS, MatchModel
-from rollbook.models.predictions import predict_alumni, predict_duplicate_account, predict_removal
+from rollbook.models.evaluation import gains
+from rollbook.models.predictions import (
+    alumni_score_gains,
+    predict_alumni,
+    predict_duplicate_account,
+    predict_removal,
+)
 from rollbook.models.unusual import unusual_signup_scores
 from rollbook.sources.tables import read_tables
 from tests.awkward import write_tables
@@ -73,6 +79,21 @@ def test_removals_are_learned_from_early_records_only(spark, tmp_path):
     assert column(honest, "score") == pytest.approx(column(blind, "score"))
 
 
+def test_gains_of_worked_scores(spark):
+    scores = [(1.0, True), (0.995, False), (0.5, True), (0.5, None), (0.0, False)]
+    found = gains(spark.createDataFrame(scores, "score double, actual boolean"))
+    assert sorted(map(tuple, found.collect()), reverse=True) == [
+        pytest.approx((0.99, 2, 1, 0.9975, 0.5, 0.5, 0.5)),
+        pytest.approx((0.5, 1, 1, 0.5, 1, 0.75, 1)),
+        pytest.approx((0, 1, 0, 0, 0, 1, 1)),
+    ]
+
+
+def test_a_fifth_of_the_lookups_finds_most_graduates(spark, data_root):
+    bands = rows_of(alumni_score_gains(spark, str(data_root / "sf0.01")))
+    assert max(band["recall"] for band in bands if band["workload"] <= 0.2) > 0.6
+
+
 def test_pattern_counts_equal_a_count_over_all_pairs(spark, built_tables):
     inputs = read_tables(spark, str(built_tables / "awkward"), "signups", "ledger")
     records = probabilistic.comparable_records(*inputs)
