@@ -21,6 +21,7 @@ from rollbook.operators.rows import (
     greatest_or_zero,
     keep_first,
     keep_last,
+    unknown_keys,
     widened,
 )
 from rollbook.operators.skew import lookup_join
@@ -84,8 +85,7 @@ def admitted_identities(signups: DataFrame, ledger: DataFrame) -> DataFrame:
     It takes both tables as stored, and carries no other column through the shuffle.
     """
     tagged = tag_signups(signups).where(is_tagged())
-    latest = tagged.groupBy(*IDENTITY).agg(F.max("signup_id").alias("signup_id"))
-    return with_mailbox(drop_known(latest, fill_blanks(ledger), IDENTITY))
+    return with_mailbox(unknown_keys(tagged, ledger, IDENTITY, "signup_id"))
 
 
 def with_mailbox(signups: DataFrame) -> DataFrame:

@@ -26,21 +26,34 @@ def widened(rows: DataFrame, like: DataFrame) -> DataFrame:
     return stack(like.where(F.lit(False)), rows)
 
 
-def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, *more: Column
-) -> DataFrame:
-    """The row with the greatest `order` for each key, with any `more` aggregates of its group."""
-    return _keep(F.max_by, rows, keys, order, more)
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The row with the greatest `order` for each key."""
+    return _keep(F.max_by, rows, keys, order)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the smallest `order` for each key."""
-    return _keep(F.min_by, rows, keys, order, ())
+    return _keep(F.min_by, rows, keys, order)
 
 
 def drop_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of `rows`, which are unique by `keys`, whose key does not occur in `known`."""
-    return rows.join(known.select(*keys).distinct(), list(keys), "left_anti")
+    """Those of `rows`, which are unique by `keys`, whose key does not occur in `known`.
+
+    This is no anti join, because Spark may move one below the aggregation that made the rows
+    unique. If `known` then proves too large to broadcast, a hot key's rows all go to one task.
+    """
+    marked = known.select(*keys).distinct().withColumn("_known", F.lit(True))
+    return rows.join(marked, list(keys), "left").where(F.isnull("_known")).drop("_known")
+
+
+def unknown_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], latest: str) -> DataFrame:
+    """The keys of `rows` that `known` lacks, each with its greatest `latest`, which is not null.
+
+    One aggregation over both tables does this without a join or a sort.
+    """
+    both = stack(rows.select(*keys, latest), known.select(*keys))
+    if_unknown = F.when(F.bool_and(F.isnotnull(latest)), F.max(latest))
+    return both.groupBy(*keys).agg(if_unknown.alias(latest)).where(F.isnotnull(latest))
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -58,13 +71,8 @@ def greatest_or_zero(rows: DataFrame, column: str) -> Column:
 
 
 def _keep(
-    pick: Callable[..., Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Column | str,
-    more: Sequence[Column],
+    pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Column | str
 ) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
-    kept = rows.groupBy(*keys).agg(pick(rest, order).alias("_kept"), *more)
-    added = kept.columns[len(keys) + 1 :]
-    return kept.select("*", "_kept.*").select(*rows.columns, *added)
+    kept = rows.groupBy(*keys).agg(pick(rest, order).alias("_kept"))
+    return kept.select("*", "_kept.*").select(*rows.columns)

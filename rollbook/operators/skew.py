@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.storage.scratch import materialize
+
 # A key with more rows than this is hot, and is spread over one salt for every so many rows.
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 65_536
@@ -29,13 +31,20 @@ def is_small(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """`rows`, stored first unless Spark can tell that they are few.
+
+    Use it on the side of a join that is usually tiny. Spark then goes by its real size, and does
+    not start to shuffle the other side only to find that it could have broadcast this one.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The estimated row count of each hot key, by `key_hash`.
 
     The estimate only decides where rows are processed. Results are the same whatever it says.
     """
-    if is_small(rows):
-        return {}
     probe = rows.select(key_hash(keys).alias(_HASH)).sample(PROBE_FRACTION, seed=0)
     large = probe.groupBy(_HASH).count().where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
     largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
@@ -63,7 +72,8 @@ def lookup_join(
         like: A table with much the same keys as `rows` that is cheaper to scan. Hot keys are
             looked for at once, in this table or else in `rows`.
     """
-    hot = hot_keys(rows if like is None else like, keys)
+    like = rows if like is None else like
+    hot = {} if is_small(like) or is_small(summary) else hot_keys(like, keys)
     if not hot:
         return rows.join(summary, list(keys), how)
 

@@ -1,13 +1,13 @@
 """Upkeep of the ledger as a whole: typing a worksheet, merging another, collapsing repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import is_blank, iso_date, typed, whole_number
 from rollbook.operators.intake import APPEND_ORDER
 from rollbook.operators.ordering import with_position
 from rollbook.operators.rows import drop_known, fill_blanks, greatest_or_zero, keep_last, stack
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import lookup_join, measured
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import LOOKUP_CELLS
 
@@ -75,23 +75,32 @@ def columns_to_type(rows: DataFrame, ledger: DataFrame) -> dict[str, str]:
     return {name: kind for name, kind in ledger.dtypes if name in text and kind != "string"}
 
 
-def collapse_identities(ledger: DataFrame, marker: str, policy: Policy = CURRENT) -> DataFrame:
-    """Each identity's last row, with a struct `marker` that sums up all of the identity's rows."""
-    summary = F.struct(
-        F.count("*").alias("merged_rows"),
-        F.min("number").alias("first_number"),
-        F.min("processed").alias("first_processed"),
-    )
-    return keep_last(ledger, policy.identity, "row_id", summary.alias(marker))
+def collapse_identities(
+    ledger: DataFrame, marker: str, policy: Policy = CURRENT
+) -> tuple[DataFrame, DataFrame]:
+    """Split the ledger into each identity's last row and the rows that those supersede.
+
+    A last row gets a struct `marker` that sums up all of its identity's rows, and the others their
+    `survivor_row_id`. Only keys are aggregated, and only repeated identities are joined back.
+    """
 
+    def summary(rows: Column, number: Column, processed: Column) -> Column:
+        firsts = number.alias("first_number"), processed.alias("first_processed")
+        return F.struct(rows.alias("merged_rows"), *firsts)
 
-def superseded_rows(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
-    """The rows that `collapse_identities` drops, each with its `survivor_row_id`."""
-    survivors = (
+    repeated = (
         ledger.groupBy(*policy.identity)
-        .agg(F.max("row_id").alias("survivor_row_id"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
+        .agg(
+            F.max("row_id").alias("survivor_row_id"),
+            summary(F.count("*"), F.min("number"), F.min("processed")).alias(marker),
+        )
+        .where(F.col(marker)["merged_rows"] > 1)
+    )
+    marked = lookup_join(ledger, measured(repeated), policy.identity, spread_by="row_id")
+    superseded = F.col("row_id") < F.col("survivor_row_id")
+    alone = summary(F.lit(1), F.col("number"), F.col("processed"))
+    survivors = marked.where(~superseded.eqNullSafe(True))
+    return (
+        survivors.select(*ledger.columns, F.coalesce(marker, alone).alias(marker)),
+        marked.where(superseded).select(*ledger.columns, "survivor_row_id"),
     )
-    repeated = lookup_join(ledger, survivors, policy.identity, "inner", spread_by="row_id")
-    dropped = repeated.where(F.col("row_id") != F.col("survivor_row_id"))
-    return dropped.select(*ledger.columns, "survivor_row_id")

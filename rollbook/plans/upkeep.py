@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
 from rollbook.operators.rules import is_new
-from rollbook.operators.upkeep import collapse_identities, merge_sheet, superseded_rows, type_sheet
+from rollbook.operators.upkeep import collapse_identities, merge_sheet, type_sheet
 from rollbook.policy import CURRENT, YES, Policy
 from rollbook.schema import IDENTITY, LEDGER_COLUMNS, LOOKUP_CELLS, SHEET_CELLS, require_columns
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
@@ -52,8 +52,8 @@ def run_compaction(spark: SparkSession, location: str, policy: Policy = CURRENT)
     ledger = Ledger(spark, location)
     before = ledger.rows()
     require_columns(before, ["row_id", "number", "processed", *policy.identity], "the ledger")
-    ledger.side_table("archive").put(ledger.next_label, superseded_rows(before, policy))
-    survivors = collapse_identities(before, MERGED, policy)
+    survivors, superseded = collapse_identities(before, MERGED, policy)
+    ledger.side_table("archive").put(ledger.next_label, superseded)
     return ledger.publish(survivors, [MERGED], stage=Stage.COMPACT)
 
 

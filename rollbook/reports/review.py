@@ -11,7 +11,7 @@ from rollbook.functions.logs import names_where
 from rollbook.functions.text import matches
 from rollbook.operators.ordering import with_neighbours, with_position
 from rollbook.operators.review import edits_by_row, row_changes, schema_changes
-from rollbook.operators.rows import fill_blanks, stack
+from rollbook.operators.rows import fill_blanks, stack, unknown_keys
 from rollbook.operators.rules import is_due, is_new
 from rollbook.operators.skew import lookup_join
 from rollbook.policy import (
@@ -187,18 +187,13 @@ def stray_lookups(lookups: DataFrame, signups: DataFrame, ledger: DataFrame) ->
     The review passes over such lookups, usually because a name was mistyped. If just one person
     has the same address, the `likely_` names are theirs.
     """
-    waiting = stack(signups.select(*PERSON), ledger.where(is_new()).select(*PERSON)).distinct()
-    latest = fill_blanks(lookups).groupBy(*PERSON).agg(F.max("lookup_id").alias("lookup_id"))
-    strays = materialize(latest.join(waiting, list(PERSON), "left_anti"))
-    likely = [f"likely_{name}" for name in NAME]
-    owners = (
-        waiting.where(F.col("email") != "")
-        .groupBy("email")
-        .agg(F.count("*").alias("people"), *(F.max(c).alias(to) for c, to in zip(NAME, likely)))
-        .where(F.col("people") == 1)
-    )
+    waiting = stack(signups.select(*PERSON), ledger.where(is_new()).select(*PERSON))
+    strays = materialize(unknown_keys(lookups, waiting, PERSON, "lookup_id"))
+    name = F.struct(*(F.col(half).alias(f"likely_{half}") for half in NAME))
+    sole_name = F.when(F.min(name) == F.max(name), F.max(name))
+    owners = waiting.where(F.col("email") != "").groupBy("email").agg(sole_name.alias("owner"))
     suggested = lookup_join(strays, owners, ["email"], spread_by="lookup_id")
-    return suggested.select("lookup_id", *PERSON, *likely)
+    return suggested.select("lookup_id", *PERSON, "owner.*")
 
 
 def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

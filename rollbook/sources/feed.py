@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import base_name
 from rollbook.operators.intake import with_tag
+from rollbook.operators.skew import measured
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import DELIVERY, FEED_HEADERS, LEDGER_COLUMNS
 from rollbook.sources.csv_files import FileList, field, header_names, parse_texts, read_files
@@ -94,7 +95,7 @@ def _with_delivery(files: DataFrame, policy: Policy) -> DataFrame:
         firsts, "file_id", "left_anti"
     )
     tagged = with_tag(files, base_name("file_path"), "file_id", policy)
-    return tagged.join(repeats, "file_id", "left")
+    return tagged.join(measured(repeats), "file_id", "left")
 
 
 def _with_status(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rollbook.operators.intake import admitted_identities
+from rollbook.operators.rows import drop_known
 from rollbook.reports.assessment import (
     label_corrections,
     reassess_history,
@@ -51,4 +52,10 @@ def test_admission_shuffles_only_keys_and_aggregates_them_first(spark, folder, p
     assert f"ReadSchema: struct<{':string,'.join(IDENTITY)}:string>" in text
     found = steps(text)
     before_shuffles = [found[i - 1] for i, step in enumerate(found) if step == "Exchange"]
-    assert before_shuffles == ["HashAggregate", "HashAggregate"]
+    assert before_shuffles == ["HashAggregate"]
+
+
+def test_known_keys_are_dropped_only_after_the_aggregation(spark, folder, plan):
+    signups, ledger = read_tables(spark, folder, "signups", "ledger")
+    found = steps(plan(drop_known(signups.groupBy(*IDENTITY).count(), ledger, IDENTITY)))
+    assert "HashAggregate" not in found[found.index("BroadcastHashJoin") :]
