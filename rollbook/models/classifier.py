@@ -14,7 +14,8 @@ from rollbook.storage.scratch import materialize, scratch_scope
 HASH_BUCKETS = 2**14
 # The precision of a normal prior on each coefficient. Its pull fades as the examples grow.
 PRIOR_PRECISION = 8.0
-MAX_ITERATIONS = 60
+# Each iteration is a Spark job, and further ones lower the loss by only about a thousandth.
+MAX_ITERATIONS = 30
 
 
 @scratch_scope()

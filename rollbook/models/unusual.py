@@ -30,16 +30,13 @@ def surprise(signups: DataFrame, ledger: DataFrame) -> DataFrame:
         # Fewer than RAREST values of each trait are common, and each takes two numbers.
         bits = F.broadcast(common.toDF(f"{name}_key", f"{name}_bits"))
         scored = scored.join(bits, F.xxhash64(F.lit(name), name) == F.col(f"{name}_key"), "left")
-    excess = {name: F.coalesce(f"{name}_bits", F.lit(if_rare.get(name, 0.0))) for name in traits}
-    candidates = (
-        F.struct(bits.alias("bits"), F.lit(name).alias("trait"), F.col(name).alias("value"))
-        for name, bits in excess.items()
-    )
-    lines = scored.withColumn("top", F.greatest(*candidates)).select(
+    excess = [F.coalesce(f"{name}_bits", F.lit(if_rare.get(name, 0.0))) for name in traits]
+    top = F.array_position(F.array(*excess), F.greatest(*excess)) - 1
+    lines = scored.withColumn("top", top).select(
         "signup_id",
-        F.round(sum(excess.values()), 6).alias("score"),
-        F.col("top.trait").alias("top_trait"),
-        F.col("top.value").alias("top_value"),
+        F.round(sum(excess), 6).alias("score"),
+        F.lit(list(traits))[F.col("top")].alias("top_trait"),
+        F.array(*traits)[F.col("top")].alias("top_value"),
     )
     return lines.distinct()
 

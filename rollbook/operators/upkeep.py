@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.cells import is_blank, iso_date, typed, whole_number
+from rollbook.functions.cells import is_blank, is_unreadable, iso_date, typed, whole_number
 from rollbook.operators.intake import APPEND_ORDER
 from rollbook.operators.ordering import with_position
 from rollbook.operators.rows import drop_known, fill_blanks, greatest_or_zero, keep_last, stack
@@ -69,6 +69,14 @@ def typed_like(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.withColumns({name: typed(name, kind) for name, kind in types.items()})
 
 
+def unreadable_cells(rows: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame:
+    """Each `text` that `typed_like` would lose, by row and `column_name`."""
+    types = columns_to_type(rows, ledger)
+    lost = (F.when(is_unreadable(c, kind), F.col(c)).alias(c) for c, kind in types.items())
+    cells = rows.select(id_column, *lost).unpivot(id_column, None, "column_name", "text")
+    return cells.where(F.isnotnull("text"))
+
+
 def columns_to_type(rows: DataFrame, ledger: DataFrame) -> dict[str, str]:
     """The ledger's type for each column that is text in `rows` and something else in the ledger."""
     text = {name for name, kind in rows.dtypes if kind == "string"}

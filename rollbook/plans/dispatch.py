@@ -55,7 +55,9 @@ def tasks(
     needed = dict.fromkeys(["number", *NUMBERING_ORDER, *PLACEHOLDERS])
     records = ruled.select(*needed, action_codes().alias("codes"))
     numbered = records if policy.legacy else assign_numbers(records)
-    return numbered.select("*", F.posexplode("codes").alias("index", "code")).select(
+    # For a plain explode Spark would add a filter, and copy all of the rules into it.
+    listed = numbered.select("*", F.posexplode_outer("codes").alias("index", "code"))
+    return listed.where(F.isnotnull("code")).select(
         "row_id",
         (F.col("index") + 1).alias("task_no"),
         "number",

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import UntaggedFeed
-from rollbook.functions.cells import is_unreadable
 from rollbook.operators.intake import intake, tag_signups, untagged_signups
-from rollbook.operators.upkeep import columns_to_type, typed_like
+from rollbook.operators.upkeep import columns_to_type, typed_like, unreadable_cells
 from rollbook.plans.requirements import check_ledger_for_intake, check_signups
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
 from rollbook.schema import IDENTITY, INTAKE_CELLS, require_columns
 from rollbook.sources import feed
-from rollbook.sources.csv_files import FileList, lay_out, list_files
+from rollbook.sources.archive import lay_out
+from rollbook.sources.csv_files import FileList, list_files
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import Version
@@ -66,8 +66,10 @@ def run_file_intake(
     require_columns(tagged, policy.identity, "the files")
 
     ledger.quarantine("files", feed.rejections(parsed))
-    if types := columns_to_type(tagged, before):
-        ledger.quarantine("cells", _unreadable_cells(tagged, types))
+    if columns_to_type(tagged, before):
+        lost = unreadable_cells(tagged, before, "signup_id")
+        reason = F.lit("unreadable_value").alias("reason")
+        ledger.quarantine("cells", lost.select("signup_id.*", "column_name", "text", reason))
     records = intake(typed_like(tagged, before), before, run_date, policy)
     return ledger.append(records, stage=Stage.INTAKE, run_date=run_date)
 
@@ -101,11 +103,3 @@ def intake_from_files(
     after = Ledger(spark, location).rows()
     campus = F.col("campus") if "campus" in after.columns else F.lit("")
     return after.select("row_id", *IDENTITY, "department", campus.alias("campus"), *INTAKE_CELLS)
-
-
-def _unreadable_cells(tagged: DataFrame, types: dict[str, str]) -> DataFrame:
-    lost = (F.when(is_unreadable(c, kind), F.col(c)).alias(c) for c, kind in types.items())
-    cells = tagged.select("signup_id", *lost).unpivot("signup_id", None, "column_name", "text")
-    return cells.where(F.isnotnull("text")).select(
-        "signup_id.*", "column_name", "text", F.lit("unreadable_value").alias("reason")
-    )

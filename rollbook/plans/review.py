@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput, VersionConflict
-from rollbook.functions.cells import DateOrder, is_unreadable
+from rollbook.functions.cells import DateOrder
 from rollbook.operators.ordering import with_position
 from rollbook.operators.review import apply_edits, apply_lookups, rejected_edits
 from rollbook.operators.rows import greatest_or_zero
-from rollbook.operators.upkeep import columns_to_type, typed_like
+from rollbook.operators.upkeep import typed_like, unreadable_cells
 from rollbook.plans.requirements import check_lookups
 from rollbook.schema import ASSESS_CELLS, IDENTITY, INTAKE_CELLS, LOOKUP_CELLS, require_columns
 from rollbook.sources.csv_files import list_files
@@ -125,9 +125,8 @@ def _check_export_is_current(ledger: Ledger) -> None:
 
 def _check_saved_sheet(sheet: DataFrame, ledger: DataFrame) -> None:
     require_columns(sheet, ledger.columns, "the worksheets")
-    for name, kind in columns_to_type(sheet, ledger).items():
-        if bad := sheet.where(is_unreadable(name, kind)).select("sheet_row", name).first():
-            raise InvalidInput(f"record {bad.sheet_row}: {name} {bad[name]!r} is not a {kind}")
+    if bad := unreadable_cells(sheet, ledger, "sheet_row").orderBy("sheet_row").first():
+        raise InvalidInput(f"record {bad.sheet_row}: {bad.column_name} cannot be {bad.text!r}")
     ids = typed_like(sheet, ledger).where(F.col("row_id").isNotNull()).groupBy("row_id").count()
     if repeated := ids.where(F.col("count") > 1).first():
         raise InvalidInput(f"row_id {repeated.row_id} occurs more than once; clear it on copies")

@@ -52,11 +52,12 @@ def rule_decisions(
 def coming_followups(reviewed: DataFrame, run_date: date, policy: Policy = CURRENT) -> DataFrame:
     """For each day on which follow-ups are due after the assessment, how many are new and old."""
     picked = F.col(Action.PICK_ACCOUNT.column)
+    ruled = apply_rules(fill_blanks(reviewed), run_date, policy)
+    dated = ruled.withColumn("due_date", iso_date("followup_due"))
     days = (
-        apply_rules(fill_blanks(reviewed), run_date, policy)
-        .groupBy(iso_date("followup_due").alias("due_date"))
+        where_computed(dated, F.isnotnull("due_date"))
+        .groupBy("due_date")
         .agg(F.count_if(picked).alias("scheduled_now"), F.count_if(~picked).alias("carried_over"))
-        .where(F.col("due_date").isNotNull())
     )
     # The window holds one row per calendar day.
     so_far = F.sum(F.col("scheduled_now") + F.col("carried_over")).over(Window.orderBy("due_date"))

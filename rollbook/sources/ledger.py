@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.history import dwarfs
 from rollbook.operators.rows import fill_blanks, stack, widened
 from rollbook.sources.tables import table_path
-from rollbook.sources.versioned import Version, VersionedTable
+from rollbook.sources.versioned import WHOLE, Version, VersionedTable
 from rollbook.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ class Ledger(VersionedTable):
         if retyped or self.head.patches or not dwarfs(before, records):
             return self.publish(after, **notes)
         folders = [*chain(*self.head.parts.values()), self.stage(widened(records, before))]
-        return self.commit_whole({"all": folders}, after.schema, **notes)
+        return self.commit_whole({WHOLE: folders}, after.schema, **notes)
 
     def latest(self, *stages: Stage) -> Version | None:
         """The newest version in the head's lineage that one of `stages` wrote."""

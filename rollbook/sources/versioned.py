@@ -6,6 +6,7 @@ that it writes, a stopped job changes nothing, and every earlier version stays r
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
@@ -22,6 +23,10 @@ from rollbook.storage.filesystem import Folder, escape_glob
 
 # Readers apply upserts as they go. After this many, they are folded into the table.
 MAX_PATCHES = 32
+# A stream's log merges its micro-batches into one folder whenever it has this many.
+MAX_LOGGED_BATCHES = 64
+# The label of the rows that can only be replaced as a whole.
+WHOLE = "all"
 
 _DATA = "data/"
 _REVISION = "_revision"
@@ -70,7 +75,7 @@ class VersionedTable:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.path
-        latest = self._folder.count("versions/*.json")
+        latest = self._latest_number()
         self.head = self._load(latest) if latest else Version()
 
     @property
@@ -115,13 +120,13 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame, annotations: Sequence[str] = (), **notes: object) -> Version:
         """Write `rows` as the whole of the next version."""
-        return self.commit_whole({"all": [self.stage(rows)]}, rows.schema, annotations, **notes)
+        return self.commit_whole({WHOLE: [self.stage(rows)]}, rows.schema, annotations, **notes)
 
     def adopt(self, path: str, **notes: object) -> Version:
         """Make existing Parquet data the next version where it lies, without copying it."""
         source = Folder(self.spark, path).path
         schema = self.spark.read.parquet(escape_glob(source)).schema
-        return self.commit_whole({"all": [source]}, schema, **notes)
+        return self.commit_whole({WHOLE: [source]}, schema, **notes)
 
     def put(self, label: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, in place of any that were put under the same label. Returns them as stored.
@@ -132,6 +137,14 @@ class VersionedTable:
         self.commit_parts({**self.head.parts, label: [folder]}, rows.schema)
         return self._scan(rows.schema, [folder])
 
+    def log(self, batch: str, rows: DataFrame) -> DataFrame:
+        """`put` a stream's micro-batch. Earlier ones cannot come again, and may be merged."""
+        done = {label: at for label, at in self.head.parts.items() if label not in (WHOLE, batch)}
+        if len(done) >= MAX_LOGGED_BATCHES:
+            merged = [*self.head.parts.get(WHOLE, []), self.stage(self.read_parts(done))]
+            self.commit_parts({WHOLE: merged}, rows.schema)
+        return self.put(batch, rows)
+
     def upsert(
         self, rows: DataFrame, key: Sequence[str], delete: str | None = None, **notes: object
     ) -> DataFrame:
@@ -160,7 +173,7 @@ class VersionedTable:
 
     def seal(self, **notes: object) -> Version:
         """Commit the head's rows as one part, so that none can be replaced. No rows are copied."""
-        merged = {"all": list(chain(*self.head.parts.values()))}
+        merged = {WHOLE: list(chain(*self.head.parts.values()))}
         return self._commit(replace(self.head, base=self.head.number + 1, parts=merged), notes)
 
     def restore(self, number: int, **notes: object) -> Version:
@@ -212,6 +225,17 @@ class VersionedTable:
         self.head = version
         return version
 
+    def _latest_number(self) -> int:
+        """Found by bisection, since a stream leaves far too many versions to list each time."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has_file(_manifest(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
+
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_manifest(number))))
 

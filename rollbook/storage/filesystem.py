@@ -29,13 +29,10 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._fs.isFile(self._new_path(f"{self.path}/{name}"))
 
-    def count(self, pattern: str) -> int:
-        """How many paths below the folder match a glob pattern."""
-        return len(self._glob(pattern))
-
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern, relative to the folder."""
-        found = (status.getPath().toString() for status in self._glob(pattern))
+        matches = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
+        found = (status.getPath().toString() for status in matches or [])
         return sorted(path.removeprefix(f"{self.path}/") for path in found)
 
     def read_text(self, name: str) -> str:
@@ -61,9 +58,6 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or []
-
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder below `parent` that is removed when the application ends."""

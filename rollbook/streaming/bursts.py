@@ -38,7 +38,7 @@ def start_retry_bursts(
     def handle(signups: DataFrame, batch: str) -> None:
         history = VersionedTable(spark, f"{location}/signups")
         bursts = VersionedTable(spark, location)
-        arrived = history.put(batch, signups)
+        arrived = history.log(batch, signups)
         changes = burst_changes(arrived, history.read(), bursts.read() if bursts.exists else None)
         bursts.upsert(changes, _BURST, delete="absorbed")
 

@@ -44,7 +44,7 @@ def take_in(signups: DataFrame, batch: str, ledger: Ledger, policy: Policy = CUR
     if ledger.head.patches:
         ledger.consolidate()
     arrivals = ledger.side_table(f"arrivals/since-version-{ledger.head.base}")
-    arrived = arrivals.put(batch, tag_signups(signups))
+    arrived = arrivals.log(batch, tag_signups(signups))
     first_day = arrived.select(F.to_date(F.min("received_at"))).first()[0]
     previous = ledger.latest(Stage.STREAM_INTAKE)
     if first_day is None or (previous and previous.notes["batch"] == batch):

@@ -49,8 +49,8 @@ def merge_edits(edits: DataFrame, batch: str, ledger: Ledger) -> None:
 
     Edits that name no row of the ledger as it stands are quarantined as `edits`.
     """
-    log = ledger.side_table(EDIT_LOG)
-    arrived = log.put(batch, edits.withColumn("batch", F.lit(batch))).drop("batch")
+    history = ledger.side_table(EDIT_LOG)
+    arrived = history.log(batch, edits.withColumn("batch", F.lit(batch))).drop("batch")
     previous = ledger.latest(Stage.REVIEW)
     if previous and previous.notes.get("batch") == batch:
         return
@@ -62,7 +62,7 @@ def merge_edits(edits: DataFrame, batch: str, ledger: Ledger) -> None:
     reason = F.when(F.isnull("row_id"), "no_row_id").otherwise("unknown_row")
     ledger.quarantine("edits", strays.withColumn("reason", reason), batch)
 
-    merged = with_finding_applied(rows.join(_winning_edits(log.read(), found, batch), "row_id"))
+    merged = with_finding_applied(rows.join(_winning_edits(history.read(), found, batch), "row_id"))
     changes = merged.select(*rows.columns, is_removed().alias("_removed"))
     ledger.upsert(changes, ["row_id"], delete="_removed", stage=Stage.REVIEW, batch=batch)
 

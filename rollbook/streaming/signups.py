@@ -101,7 +101,7 @@ def start_known_screen(
 
     def handle(signups: DataFrame, batch: str) -> None:
         screened = screen(materialize(signups, spark), fill_blanks(ledger), policy)
-        VersionedTable(spark, location).put(batch, screened)
+        VersionedTable(spark, location).log(batch, screened)
 
     arrivals = signup_stream(spark, drop_folder, pacing, *IDENTITY)
     return start(arrivals, handle, progress, pacing)

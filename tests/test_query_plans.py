@@ -4,16 +4,26 @@ import re
 
 import pytest
 
+from rollbook.models.unusual import unusual_signup_scores
 from rollbook.operators.intake import admitted_identities
 from rollbook.operators.rows import drop_known
+from rollbook.plans.dispatch import tasks
 from rollbook.reports.assessment import (
+    assess_policy_comparison,
+    followup_calendar,
     label_corrections,
+    license_balance,
+    other_accounts,
     reassess_history,
     relabel_until_stable,
     rule_decisions,
 )
 from rollbook.schema import IDENTITY
 from rollbook.sources.tables import read_tables
+from tests.support import RUN_DATE, settings
+
+# The JVM only interprets a method that is longer than this, which is many times slower.
+MAX_COMPILED_BYTES = 8_000
 
 
 @pytest.fixture
@@ -59,3 +69,27 @@ def test_known_keys_are_dropped_only_after_the_aggregation(spark, folder, plan):
     signups, ledger = read_tables(spark, folder, "signups", "ledger")
     found = steps(plan(drop_known(signups.groupBy(*IDENTITY).count(), ledger, IDENTITY)))
     assert "HashAggregate" not in found[found.index("BroadcastHashJoin") :]
+
+
+def worklist_tasks(spark, folder):
+    return tasks(*read_tables(spark, folder, "reviewed", "message_templates"), RUN_DATE)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        assess_policy_comparison,
+        followup_calendar,
+        label_corrections,
+        license_balance,
+        other_accounts,
+        reassess_history,
+        unusual_signup_scores,
+        worklist_tasks,
+    ],
+)
+def test_generated_code_is_short_enough_to_compile(spark, folder, capsys, query):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, folder).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) <= MAX_COMPILED_BYTES for size in sizes)

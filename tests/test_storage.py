@@ -8,10 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook.errors import NoSuchVersion, VersionConflict
+from rollbook.models.predictions import predict_alumni
+from rollbook.plans.dispatch import action_worklist
+from rollbook.plans.intake import intake_from_files
 from rollbook.sources import versioned
 from rollbook.sources.versioned import VersionedTable
 from rollbook.storage.scratch import materialize, scratch_scope
-from tests.support import column
+from rollbook.streaming.signups import stream_signup_volume
+from tests.support import assert_rows, column, rows_of, settings
 
 
 @pytest.fixture
@@ -73,6 +77,20 @@ def test_put_replaces_only_its_own_label_and_widens(spark, location):
     assert column(table.read(), "value", by="id") == {2: None, 7: "new"}
 
 
+def test_a_log_merges_old_batches_and_still_replaces_its_last(spark, location, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LOGGED_BATCHES", 3)
+    for batch in (0, 1, 2, 2, 3, 3, 4, 5, 6, 6):
+        VersionedTable(spark, location).log(f"batch {batch}", valued(spark, (batch, batch + 1), ""))
+    table = VersionedTable(spark, location)
+    assert ids(table.read()) == list(range(7))
+    assert len(table.folders) == 3
+
+
+def test_the_latest_version_is_found_whatever_its_number(spark, location):
+    for number in range(1, 20):
+        assert VersionedTable(spark, location).seal().number == number
+
+
 def test_upserts_survive_consolidation(spark, location, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
     table = VersionedTable(spark, location)
@@ -110,3 +128,25 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark):
     assert ids(outer) == [0]
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder_of(outer).is_relative_to(shared.removeprefix("file:"))
+
+
+@pytest.fixture(scope="module")
+def cluster_folder(spark, tmp_path_factory):
+    """A folder that only Hadoop can reach, as a stand-in for a cluster's own storage."""
+    behind = tmp_path_factory.mktemp("shared").as_uri()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", behind)
+    return "viewfs://cluster/shared"
+
+
+@pytest.mark.parametrize(
+    "query", [intake_from_files, action_worklist, stream_signup_volume, predict_alumni]
+)
+def test_jobs_work_in_the_folder_that_the_cluster_names(spark, built_tables, cluster_folder, query):
+    tables = str(built_tables / "awkward")
+    expected = rows_of(query(spark, tables).drop("score"))
+    on_cluster = spark.newSession()
+    with settings(on_cluster, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        on_cluster.conf.set("spark.checkpoint.dir", cluster_folder)
+    found = query(on_cluster, tables)
+    assert any(file.startswith(cluster_folder) for file in found.inputFiles())
+    assert_rows(found.drop("score"), expected)
