@@ -78,6 +78,9 @@ def build_parser() -> ArgumentParser:
     read = add("read", commands.read, _table, _output)
     read.add_argument("--version", type=int, help="by default the current one")
 
+    unused = add("unused", commands.unused, _table)
+    unused.add_argument("--keep", type=int, required=True, help="how many versions stay readable")
+
     query = add("query", commands.query, _output)
     query.add_argument("query", type=_query, help="such as reports.ledger.number_gaps")
     query.add_argument("data_dir", help="folder with the tables as <name>.parquet")

@@ -164,6 +164,12 @@ def read(spark: SparkSession, args: Namespace) -> None:
     _deliver(VersionedTable(spark, args.table).read(args.version), args)
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List a table's folders that only its older versions need. Nothing is deleted."""
+    for folder in VersionedTable(spark, args.table).unused_folders(args.keep):
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a folder of tables."""
     _deliver(args.query(spark, args.data_dir), args)

@@ -37,16 +37,19 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return sliced.withColumn(name, start + F.col(_INDEX)).drop(_SLICE, _INDEX)
 
 
-def with_stored_position(scan: DataFrame, index_in_file: Column, name: str) -> DataFrame:
-    """Add the column `name`, which counts the rows of a file scan from 1 as they are stored.
+def with_stored_position(
+    scan: DataFrame, index_in_file: Column, name: str, file: str = "_metadata.file_name"
+) -> DataFrame:
+    """Add the column `name`, which counts the rows of files from 1 as they are stored.
 
-    Files are taken in name order, and `index_in_file` counts the rows of each from 0.
+    Files are taken in the order of the column `file`, and `index_in_file` counts the rows of each
+    from 0. Nothing is sorted.
     """
-    indexed = scan.withColumns({_FILE: F.col("_metadata.file_name"), _INDEX: index_in_file})
+    indexed = scan.withColumns({_FILE: F.col(file).cast("string"), _INDEX: index_in_file})
     # One row per file, like the listing that Spark keeps for the scan itself.
     sizes = dict(indexed.groupBy(_FILE).count().collect())
     files = sorted(sizes, key=_natural_order)
-    starts = list(accumulate((sizes[file] for file in files), initial=1))[:-1]
+    starts = list(accumulate(map(sizes.get, files), initial=1))[:-1]
     table = pa.table({_FILE: pa.array(files, pa.string()), _START: pa.array(starts, pa.int64())})
     placed = indexed.join(scan.sparkSession.createDataFrame(table), _FILE)
     return placed.withColumn(name, F.col(_START) + F.col(_INDEX)).drop(_FILE, _START, _INDEX)

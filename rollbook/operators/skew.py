@@ -73,7 +73,7 @@ def lookup_join(
             looked for at once, in this table or else in `rows`.
     """
     like = rows if like is None else like
-    hot = {} if is_small(like) or is_small(summary) else hot_keys(like, keys)
+    hot = {} if is_small(like) else hot_keys(like, keys)
     if not hot:
         return rows.join(summary, list(keys), how)
 

@@ -66,7 +66,7 @@ class Ledger(VersionedTable):
         A job that stops and is run again replaces what its first attempt set aside.
         """
         table = self.side_table(f"quarantine/{kind}")
-        stored = table.put(label or self.next_label, rows)
+        stored = table.log(label or self.next_label, rows)
         if log.isEnabledFor(logging.INFO) and (count := stored.count()):
             log.info("Set %d rows aside in %s", count, table.location)
 

@@ -23,7 +23,7 @@ from rollbook.storage.filesystem import Folder, escape_glob
 
 # Readers apply upserts as they go. After this many, they are folded into the table.
 MAX_PATCHES = 32
-# A stream's log merges its micro-batches into one folder whenever it has this many.
+# A log merges its batches into one folder whenever it has this many.
 MAX_LOGGED_BATCHES = 64
 # The label of the rows that can only be replaced as a whole.
 WHOLE = "all"
@@ -105,6 +105,20 @@ class VersionedTable:
             yield version
             number = version.parent
 
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The table's own folders that neither its last `keep` versions nor a running job need.
+
+        Versions share folders, so these are the only ones that are safe to delete.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        kept = map(self.version, range(1, self.head.number + 1)[-keep:])
+        named = (folder for v in kept for folder in chain(*v.parts.values(), v.patches))
+        # A part may be one of several subfolders that were staged together.
+        used = {"/".join(folder.split("/")[:2]) for folder in named}
+        older = (found for found in self._folder.find(f"{_DATA}*") if found < self._next_prefix())
+        return [self._path(folder) for folder in older if folder not in used]
+
     def read(self, number: int | None = None, *, annotated: bool = False) -> DataFrame:
         """The rows of a version, by default of the head."""
         version = self.version(self.head.number if number is None else number)
@@ -138,7 +152,7 @@ class VersionedTable:
         return self._scan(rows.schema, [folder])
 
     def log(self, batch: str, rows: DataFrame) -> DataFrame:
-        """`put` a stream's micro-batch. Earlier ones cannot come again, and may be merged."""
+        """Like `put`, where only the last batch can come again, so earlier ones may be merged."""
         done = {label: at for label, at in self.head.parts.items() if label not in (WHOLE, batch)}
         if len(done) >= MAX_LOGGED_BATCHES:
             merged = [*self.head.parts.get(WHOLE, []), self.stage(self.read_parts(done))]
@@ -267,7 +281,10 @@ class VersionedTable:
         return rows.write.format("parquet")
 
     def _new_folder(self) -> str:
-        return f"{_DATA}{self.head.number + 1:08d}-{uuid4().hex[:12]}"
+        return f"{self._next_prefix()}-{uuid4().hex[:12]}"
+
+    def _next_prefix(self) -> str:
+        return f"{_DATA}{self.head.number + 1:08d}"
 
     def _path(self, folder: str) -> str:
         """Own folders are recorded relative to the table, so it can be moved; adopted ones not."""

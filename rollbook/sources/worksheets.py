@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
 from rollbook.functions.cells import DateOrder, year_first
-from rollbook.operators.ordering import with_position, with_stored_position
+from rollbook.operators.ordering import with_stored_position
 from rollbook.operators.rows import fill_blanks
 from rollbook.schema import WORKSHEET_HEADERS
 from rollbook.sources.csv_files import FileList, field, header_names, read_files
@@ -72,19 +72,20 @@ def read_sheets(
     Raises:
         InvalidInput: A file is empty or damaged. Skipping it would silently lose ledger rows.
     """
-    records = materialize(read_files(listed))
     damaged = F.isnull("header") | (F.size("fields") > F.size("header"))
-    if bad := records.where(damaged).select("file_path", "record_no").first():
+    records = materialize(read_files(listed).withColumn("damaged", damaged))
+    if bad := records.where("damaged").select("file_path", "record_no").first():
         raise InvalidInput(f"{bad.file_path} cannot be read at record {bad.record_no}")
 
     headers_of: dict[str, list[str]] = {}
     for header in header_names(records):
         column = header if header in known_columns else WORKSHEET_HEADERS.get(header)
         headers_of.setdefault(column or column_for(header), []).append(header)
+    body = records.where(F.col("record_no") > 0)
     # Files may spell a column's header differently. Each has one spelling, and '' for the others.
-    cells = records.where(F.col("record_no") > 0).select(
-        F.struct("file_id", "record_no").alias("sheet_row"),
+    cells = with_stored_position(body, F.col("record_no") - 1, "sheet_row", "file_id").select(
+        "sheet_row",
         *(F.concat(*map(field, headers)).alias(column) for column, headers in headers_of.items()),
     )
     in_iso = {name: year_first(F.col(name), dates) for name in _DATE_CELLS if name in headers_of}
-    return with_position(cells.withColumns(in_iso), ["sheet_row"], "sheet_row")
+    return materialize(cells.withColumns(in_iso))

@@ -51,6 +51,7 @@ def test_from_a_hand_kept_worksheet_to_a_follow_up(spark, run, tmp_path):
     actions = column(Ledger(spark, str(ledger)).read(), "actions", by="number")
     assert actions == {41: "", 42: "PICK_ACCOUNT; SEND_FOLLOWUP; "}
     assert run("restore", ledger, 1) == "version 7: restore"
+    assert len(run("unused", ledger, "--keep", 2).splitlines()) == 3
     assert run("versions", ledger).splitlines()[4] == "version 5: assess 2025-12-02"
 
 

@@ -103,6 +103,18 @@ def test_upserts_survive_consolidation(spark, location, monkeypatch):
     assert column(table.read(), "value", by="id") == {0: "a", 2: "c", 3: "d", 4: "b"}
 
 
+def test_folders_that_are_shared_or_being_written_are_not_unused(spark, location):
+    table, rows = VersionedTable(spark, location), valued(spark, (0, 2), "a")
+    table.publish(rows)
+    replaced = table.folders
+    staged = table.stage_split(rows, F.col("id"), "half")
+    table.commit_whole({"first": [staged["0"]]}, rows.schema)
+    table.upsert(rows, ["id"])
+    table.stage(rows)
+    assert table.unused_folders(keep=1) == replaced
+    assert table.unused_folders(keep=3) == table.unused_folders(keep=9) == []
+
+
 def test_annotations_are_hidden_unless_asked_for(spark, location):
     table = VersionedTable(spark, location)
     table.publish(valued(spark, (0, 1), "why"), annotations=["value"])
