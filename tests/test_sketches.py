@@ -20,7 +20,7 @@ def check_distinct_patrons(spark, tables):
     months, so_far = defaultdict(list), set()
     for row in load(tables, "ledger"):
         if row["processed"] and row["email_local"]:
-            months[f"{row['processed']:%Y-%m}"].append(row["email_local"])
+            months[row["processed"].isoformat()[:7]].append(row["email_local"])
     found = rows_of(estimates.approx_distinct_patrons(spark, tables).orderBy("intake_month"))
     assert [row["intake_month"] for row in found] == sorted(months)
     for row in found:
