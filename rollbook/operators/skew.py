@@ -15,6 +15,8 @@ MAX_SALTS = 65_536
 # A key that is not among this many largest holds too small a share of the rows to matter.
 MAX_HOT_KEYS = 4_096
 PROBE_FRACTION = 0.01
+# How many rows of an average shuffle partition are looked at to find the keys that outweigh one.
+PROBE_ROWS = 100
 
 _HASH = "_key_hash"
 _SALT = "_salt"
@@ -51,6 +53,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {hashed: int(count / PROBE_FRACTION) for hashed, count in largest}
 
 
+def heavy_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that would overfill a shuffle partition, with the `salts` to spread each over.
+
+    There is at most one row for each shuffle partition. Like `hot_keys`, this is an estimate.
+    """
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, PROBE_ROWS * partitions / max(stored.count(), 1))
+    salts = F.ceil(F.count("*") / PROBE_ROWS).alias("salts")
+    counted = stored.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts)
+    return counted.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(partitions)
+
+
 def lookup_join(
     rows: DataFrame,
     summary: DataFrame,

@@ -7,15 +7,20 @@ columns that they need.
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import RollbookError
+from rollbook.session import preferring
 from rollbook.storage.filesystem import TemporaryFolder, escape_glob
 
+# Once a result is stored, nothing reads the shuffle files that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -35,7 +40,8 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder, mode="append", partitionBy=split_by)
+    with preferring(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder, mode="append", partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
@@ -55,6 +61,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def stores_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store the rows that it returns, and free all its other scratch folders."""
+
+    @wraps(build)
+    def stored(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _made_in_scope.get([])
+        with scratch_scope():
+            result = materialize(build(*args, **kwargs))
+            outer.append(_made_in_scope.get().pop())
+        return result
+
+    return stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
