@@ -34,10 +34,12 @@ def lengths(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy().astype(np.int64)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about `CHUNK_SIZE` of a column."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about `limit` bytes or items of a column."""
     for batch in batches:
-        yield from (batch[rows] for rows in cuts(lengths(batch[column]), CHUNK_SIZE))
+        yield from (batch[rows] for rows in cuts(lengths(batch[column]), limit))
 
 
 def chunked_udf(
@@ -104,6 +106,11 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
 
 
+def low_bytes(counts: np.ndarray) -> np.ndarray:
+    """Masks that keep so many of `eight_bytes`."""
+    return _LOW_BYTES[counts.clip(0, 8)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
@@ -114,12 +121,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 def slice_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes between each pair of positions."""
     view, sizes = eight_bytes(data), ends - starts
-    hashes = mix(view[starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    hashes = mix(view[starts] & low_bytes(sizes)) + sizes.astype(np.uint64)
     if len(long := np.flatnonzero(sizes > 8)):
         more = (sizes[long] - 1) // 8
         skipped = 8 * ranges(np.ones_like(more), more)
         at = np.repeat(starts[long], more) + skipped
-        lanes = view[at] & _LOW_BYTES[np.minimum(np.repeat(ends[long], more) - at, 8)]
+        lanes = view[at] & low_bytes(np.repeat(ends[long], more) - at)
         placed = mix(lanes + mix(skipped.astype(np.uint64)))
         hashes[long] += np.add.reduceat(placed, offsets_of(more)[:-1])
     return hashes

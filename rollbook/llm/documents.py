@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 KEY = ("doc_id", "checksum")
+KEY_SCHEMA = "doc_id bigint, checksum bigint"
 
 
 def document_key() -> list[Column]:

@@ -71,14 +71,18 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS) -> None:
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _stretches(ranges: DataFrame, shards: int) -> DataFrame:
-    """Which rows of each range go to which shard, and the slot that the first of them takes."""
+def earlier_totals(rows: DataFrame, partition: str, size: str) -> tuple[Column, int]:
+    """For each row, the total `size` of all lower-numbered partitions; and that of all rows."""
     # One row for each shuffle partition.
-    totals = dict(ranges.groupBy("range").sum("size").collect())
+    totals = dict(rows.groupBy(partition).sum(size).collect())
     sizes = (totals.get(number, 0) for number in range(max(totals, default=0) + 1))
     *before, total = accumulate(sizes, initial=0)
-    earlier_ranges = F.expr(f"array({', '.join(f'{size}L' for size in before)})")[F.col("range")]
+    return F.expr(f"array({', '.join(f'{start}L' for start in before)})")[F.col(partition)], total
+
 
+def _stretches(ranges: DataFrame, shards: int) -> DataFrame:
+    """Which rows of each range go to which shard, and the slot that the first of them takes."""
+    earlier_ranges, total = earlier_totals(ranges, "range", "size")
     so_far = Window.partitionBy("range").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
     end = earlier_ranges + F.sum("size").over(so_far)
     twice_middle = (2 * end - F.col("size")).cast("decimal(20)")
