@@ -1,7 +1,6 @@
 """Column expressions for the words, lines and spans of a text."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +28,11 @@ def or_empty(text: Column | str) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
+    # Each run is all ASCII, or has no A-Z. This is many times quicker than `translate`.
+    runs = F.regexp_extract_all(text, F.lit(r"[\x00-\x7F]+|[^A-Z]+"), 0)
+    lowered = F.transform(runs, lambda run: F.when(F.ascii(run) < 128, F.lower(run)).otherwise(run))
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )
+    return F.when(is_ascii, F.lower(text)).otherwise(F.array_join(lowered, ""))
 
 
 def words_of(text: Column | str) -> Column:
