@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +11,8 @@ from rollbook.session import local_session
 from tests import awkward
 from tests.support import settings
 
+SECONDS_BETWEEN_LOSSES = 0.3
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -48,6 +51,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -82,3 +87,29 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         },
     ):
         yield
+
+
+@pytest.fixture
+def failed_tasks(spark):
+    """Lose all shuffle output again and again. Gives a count of the tasks that this has failed."""
+    context = spark.sparkContext._jsc.sc()
+    env, done = context.env(), threading.Event()
+
+    def failures() -> int:
+        return context.statusStore().executorSummary(env.executorId()).failedTasks()
+
+    def keep_losing():
+        seen, pause = failures(), SECONDS_BETWEEN_LOSSES
+        while not done.wait(pause):
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            # Each loss that hits makes the next one rarer, so that even a slow job gets through.
+            if failures() > seen:
+                seen, pause = failures(), pause * 1.5
+
+    before, thread = failures(), threading.Thread(target=keep_losing)
+    thread.start()
+    # With more tasks than cores, a stage is often partly done when its input goes.
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        yield lambda: failures() - before
+    done.set()
+    thread.join()
