@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.cli import commands
 from rollbook.functions.cells import DateOrder
 from rollbook.plans.cycle import CYCLE
+from rollbook.plans.review import Missing
 from rollbook.policy import CURRENT, Policy, Profile
 from rollbook.sources.ledger import Stage
 
@@ -37,27 +38,35 @@ def build_parser() -> ArgumentParser:
     add("validate", commands.validate, _table, _files)
     add("stage", commands.stage, _table, _files)
 
-    intake = add("intake", commands.intake, _ledger, _run_date, _rules)
-    source = intake.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", nargs="+", help="the vendor's CSV files, in order")
-    source.add_argument("--signups", help="Parquet table of sign-ups")
-
-    export = add("export", commands.export, _ledger)
-    export.add_argument("target", help="folder that holds the exports")
+    add("intake", commands.intake, _ledger, _arrivals, _run_date, _rules)
+    add("export", commands.export, _ledger, _target)
 
     review = add("review", commands.review, _ledger, _date_order)
     source = review.add_mutually_exclusive_group(required=True)
     source.add_argument("--sheets", nargs="+", help="all exported worksheets, as saved")
     source.add_argument("--edits", help="Parquet table of row-level edits")
+    source.add_argument("--saves", help="Parquet table of saved worksheets, which may be damaged")
+    review.add_argument("--seen", type=int, help="the version that the edits were made against")
+    review.add_argument(
+        "--missing",
+        type=Missing,
+        choices=list(Missing),
+        default=Missing.REFUSE,
+        help="what to do with the rows of an exported worksheet that is not among the sheets",
+    )
 
     add("assess", commands.assess, _ledger, _run_date, _rules)
+    add("sheet", commands.sheet, _ledger, _target, _run_date, _rules)
+    preview = add("preview", commands.preview, _ledger, _run_date, _rules, _output)
+    preview.add_argument("proposed", type=_policy, help="TOML file of the settings to try")
     add("followups", commands.followups, _ledger, _run_date, _rules)
     add("worklist", commands.worklist, _ledger, _table, _templates, _run_date, _rules)
     add("outbox", commands.outbox, _ledger, _table, _templates, _run_date, _rules)
 
-    cycle = add("cycle", commands.cycle, _ledger, _backlog, _run_date, _rules)
+    cycle = add("cycle", commands.cycle, _ledger, _arrivals, _lookups, _run_date, _rules)
     cycle.add_argument("--only", type=Stage, choices=CYCLE, help="run just this stage")
-    add("backfill", commands.backfill, _ledger, _backlog, _rules)
+    backfill = add("backfill", commands.backfill, _ledger, _lookups, _rules)
+    backfill.add_argument("--signups", required=True, help="Parquet table of sign-ups")
 
     source = add("watch", commands.watch, _ledger, _stream, _rules).add_mutually_exclusive_group()
     source.add_argument("--csv", action="store_true", help="the vendor's raw files arrive instead")
@@ -125,8 +134,17 @@ def _rules(parser: ArgumentParser) -> None:
     parser.add_argument("--identity", nargs="+", metavar="COLUMN")
 
 
-def _backlog(parser: ArgumentParser) -> None:
-    parser.add_argument("--signups", required=True, help="Parquet table of sign-ups")
+def _target(parser: ArgumentParser) -> None:
+    parser.add_argument("target", help="folder that holds the exports")
+
+
+def _arrivals(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", nargs="+", help="the vendor's CSV files, in order")
+    source.add_argument("--signups", help="Parquet table of sign-ups")
+
+
+def _lookups(parser: ArgumentParser) -> None:
     parser.add_argument("--lookups", required=True, help="Parquet table of lookups")
 
 

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
 from rollbook.operators.review import row_changes
-from rollbook.plans.assess import run_assessment, run_followups
+from rollbook.plans.assess import run_assessed_export, run_assessment, run_followups
 from rollbook.plans.backfill import run_backfill
-from rollbook.plans.cycle import run_cycle
+from rollbook.plans.cycle import run_cycle, run_file_cycle
 from rollbook.plans.dispatch import as_reviewed, run_outbox, run_worklist
 from rollbook.plans.intake import run_file_intake, run_intake
-from rollbook.plans.review import run_edit_review, run_export, run_sheet_review
+from rollbook.plans.review import (
+    run_edit_review,
+    run_export,
+    run_sheet_merge,
+    run_sheet_review,
+    run_stale_edit_review,
+)
 from rollbook.plans.staging import run_staging, run_validation
 from rollbook.plans.upkeep import run_compaction, run_import, run_merge, run_restore
 from rollbook.policy import Policy
+from rollbook.reports.assessment import policy_differences
 from rollbook.schema import SHEET_CELLS
 from rollbook.sources import feed
 from rollbook.sources.csv_files import list_files
@@ -77,10 +84,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def review(spark: SparkSession, args: Namespace) -> None:
     """Take in the reviewers' findings."""
-    if args.edits:
+    if args.sheets:
+        _report(run_sheet_review(spark, args.sheets, args.ledger, args.dates, args.missing))
+    elif args.saves:
+        _report(run_sheet_merge(spark.read.parquet(args.saves), args.ledger, args.dates))
+    elif args.seen is None:
         _report(run_edit_review(spark.read.parquet(args.edits), args.ledger))
     else:
-        _report(run_sheet_review(spark, args.sheets, args.ledger, args.dates))
+        _report(run_stale_edit_review(spark.read.parquet(args.edits), args.seen, args.ledger))
 
 
 def assess(spark: SparkSession, args: Namespace) -> None:
@@ -88,6 +99,18 @@ def assess(spark: SparkSession, args: Namespace) -> None:
     _report(run_assessment(spark, args.ledger, args.date, _policy(args)))
 
 
+def sheet(spark: SparkSession, args: Namespace) -> None:
+    """Write a day's assessed ledger as worksheets for administrators, and print their folder."""
+    reviewed = as_reviewed(Ledger(spark, args.ledger), args.date)
+    print(run_assessed_export(reviewed, args.target, args.date, _policy(args)))
+
+
+def preview(spark: SparkSession, args: Namespace) -> None:
+    """List the records that other settings would treat differently."""
+    reviewed = as_reviewed(Ledger(spark, args.ledger), args.date)
+    _deliver(policy_differences(reviewed, args.date, args.proposed, _policy(args)), args)
+
+
 def followups(spark: SparkSession, args: Namespace) -> None:
     """Raise the follow-ups that are due."""
     _report(run_followups(spark, args.ledger, args.date, _policy(args)))
@@ -107,8 +130,11 @@ def outbox(spark: SparkSession, args: Namespace) -> None:
 
 def cycle(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a whole day."""
-    signups, lookups = spark.read.parquet(args.signups), spark.read.parquet(args.lookups)
-    _report(*run_cycle(signups, lookups, args.ledger, args.date, _policy(args), args.only))
+    day = spark.read.parquet(args.lookups), args.ledger, args.date, _policy(args), args.only
+    if args.signups:
+        _report(*run_cycle(spark.read.parquet(args.signups), *day))
+    else:
+        _report(*run_file_cycle(args.files, *day))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:

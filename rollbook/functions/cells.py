@@ -42,14 +42,22 @@ def is_blank(cell: Column | str) -> Column:
     return F.isnull(cell) | matches(cell, r"\s*")
 
 
-def typed(cell: str, kind: str) -> Column:
-    """The cell as a value of the Spark type `kind`, or null if it is blank or does not fit."""
-    return F.when(F.col(cell) != "", F.col(cell).try_cast(kind))
+def typed(cell: Column, kind: str) -> Column:
+    """The cell as a value of the Spark type `kind`, or null if it is blank or does not fit.
+
+    A cast alone would refuse `7.0` as an integer, and take a serial day such as `45993` for a year.
+    """
+    if kind == "date":
+        return iso_date(cell)
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        return whole_number(cell).try_cast(kind)
+    shape = r"\A\s*[0-9]{4}-[0-9]{1,2}-[0-9]" if kind.startswith("timestamp") else r"(?s)."
+    return F.when(cell.rlike(shape), cell.try_cast(kind))
 
 
 def is_unreadable(cell: str, kind: str) -> Column:
     """Whether the cell holds text that `typed` would lose."""
-    return typed(cell, kind).isNull() & ~is_blank(cell)
+    return typed(F.col(cell), kind).isNull() & ~is_blank(cell)
 
 
 def whole_number(cell: Column | str) -> Column:

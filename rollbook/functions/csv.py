@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A quote opens a quoted stretch only at the start of a field; elsewhere it is ordinary text.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A quote opens a quoted stretch only at the start of a field, and only if another closes it.
+# Any other quote is ordinary text.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -38,6 +40,18 @@ def fields(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column, begins_inside: bool) -> Column:
+    """Whether a quoted stretch is open at a line's end, provided that a later line closes it."""
+    resumed = F.concat(F.lit('"'), line) if begins_inside else line
+    still_open = resumed.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+    return F.when(line.contains('"'), still_open).otherwise(begins_inside)
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a line would close a quoted stretch that was open at its start."""
+    return ~line.rlike(rf"\A{_QUOTED_TEXT}\z")
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inside).otherwise(field)

@@ -5,15 +5,14 @@ Text is compared exactly throughout: nothing is trimmed or folded unless a funct
 
 import re
 import string
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A graduate's address up to the institution's domain: two names, then a programme letter and a
-# class year, as in ada.byrne.wg19@biz.example.edu.
-_ALUMNI_ADDRESS = r"[A-Za-z]+\.[A-Za-z]+\.w[A-Za-z][0-9]{2}@[A-Za-z]*\.*"
+from rollbook.policy import Policy
+
 # The end of a graduate's mailbox name, however the rest of the address is spelled.
 CLASS_SUFFIX = r"\.[wW][A-Za-z]([0-9]{2})@"
 
@@ -28,16 +27,20 @@ def strip_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(string.whitespace))
 
 
-def loose_form(text: Column | str) -> Column:
-    """The text in composed Unicode form and lower case, without surrounding ASCII white space.
+def with_loose_forms(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Set each of `columns` to the loose form of the text column that it is mapped to.
 
-    Spark cannot normalise Unicode, so text beyond ASCII goes through Python. Other text, which is
-    nearly all, stays in the JVM.
+    That is the text in composed Unicode form and lower case, without surrounding ASCII white space.
+    Spark cannot normalise Unicode, so the few rows with text beyond ASCII go through Python.
     """
-    stripped = strip_space(text)
-    beyond_ascii = F.when(F.octet_length(stripped) != F.length(stripped), stripped)
-    in_python = F.pandas_udf(_compose_and_lower, "string")
-    return F.coalesce(in_python(beyond_ascii), F.lower(stripped))
+    together = F.concat_ws("", *columns.values())
+    is_ascii = F.octet_length(together) == F.length(together)
+    in_jvm, in_python = (
+        {name: lower(strip_space(text)) for name, text in columns.items()}
+        for lower in (F.lower, F.pandas_udf(_compose_and_lower, "string"))
+    )
+    others = rows.where(~is_ascii).withColumns(in_python)
+    return rows.where(is_ascii).withColumns(in_jvm).union(others)
 
 
 def base_name(path: Column | str) -> Column:
@@ -62,9 +65,9 @@ def mail_domain(email: Column | str) -> Column:
     return F.when(F.contains(email, F.lit("@")), lowered).otherwise("")
 
 
-def is_alumni_address(email: Column | str, domain: str) -> Column:
-    """Whether an address has the form that the institution at `domain` gives its graduates."""
-    return matches(email, _ALUMNI_ADDRESS + re.escape(domain))
+def is_alumni_address(email: Column | str, policy: Policy) -> Column:
+    """Whether an address has the form that the institution gives its graduates."""
+    return matches(email, policy.alumni_address)
 
 
 def render(template: str, columns: Collection[str]) -> Column:

@@ -16,9 +16,10 @@ from rollbook.operators.skew import lookup_join
 from rollbook.policy import GRADUATED, YES
 from rollbook.schema import MAILBOX, NAME
 from rollbook.sources.tables import read_table
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, stores_result
 
 
+@stores_result
 def clusters(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each record's cluster, named by its smallest `row_id`, with its size and licensed rows."""
     rows = _with_nodes(ledger, (F.col("has_licenses") == YES).cast("bigint").alias("licensed"))
@@ -43,6 +44,7 @@ def patron_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters(read_table(spark, data_dir, "reviewed"))
 
 
+@stores_result
 def graduate_distances(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For each other record that links lead to from a graduate's, how many and from which."""
     graduate = (F.col("grad_year") == GRADUATED).alias("graduate")

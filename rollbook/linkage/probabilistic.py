@@ -1,215 +1,230 @@
-"""Probabilistic record linkage between sign-ups and the ledger (Fellegi and Sunter, 1969).
+"""Probabilistic record linkage between sign-ups and the ledger, learned without labels.
 
-A pair of records has an agreement pattern: the set of `FIELDS` on which the two are equal. Pairs of
-one person and pairs of strangers show different patterns, and expectation maximisation separates
-the two kinds without labels. All it needs is how many pairs have each pattern, and that follows
-from group sizes, so every pair counts although none is ever formed.
+This is a hit-miss model (Copas and Hilton, 1990). A sign-up is either a newcomer's or a returning
+patron's. A returning patron repeats each field of their record with some chance, and every other
+field is drawn as the ledger's values are. So agreeing on a value counts for as much as the value is
+rare: a desk address or a common name says almost nothing, without any cut-off.
+
+All that the model needs of a sign-up is how many ledger records share each subset of its fields.
+That follows from group sizes, so every pair counts although none is ever formed.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import compress, product
+from math import prod
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import loose_form, mailbox_name
+from rollbook.functions.text import mailbox_name, with_loose_forms
 from rollbook.operators.rows import stack
 from rollbook.operators.skew import lookup_join
 from rollbook.schema import NAME, PERSON
 from rollbook.sources.tables import read_tables
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, scratch_scope, stores_result
 
 FIELDS = (*NAME, "mailbox", "department")
-# One row per agreement pattern and one column per field, in the order of Spark's grouping ids.
-PATTERNS = np.array(list(product([True, False], repeat=len(FIELDS))))
-
-# A mailbox with more names than this is a shared one, and says nothing about who signed up.
-MAX_PERSONAL_NAMES = 5
-# A name with more mailboxes than this belongs to several people.
-MAX_PERSONAL_MAILBOXES = 5
-# One person is taken to have no more ledger rows than this.
-MAX_PERSONAL_RECORDS = 5
+# Every subset of the fields, beginning with the empty one.
+PATTERNS = [list(compress(FIELDS, bits)) for bits in product([0, 1], repeat=len(FIELDS))]
 
-_AGREEING = [list(compress(FIELDS, pattern)) for pattern in PATTERNS]
-_IDS = ("signup_id", "row_id")
-_KEY = ("pattern", "key")
-_MAX_ITERATIONS = 2_000
-_TOLERANCE = 1e-8
+_PROFILE = "profile"
+_MAX_ITERATIONS = 50
+_TOLERANCE = 2e-3
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """How often each of `FIELDS` agrees for one person and for strangers.
-
-    Attributes:
-        prior: The share of all pairs that are one person.
-    """
-
-    prior: float
-    same_person: np.ndarray
-    strangers: np.ndarray
-
-    @classmethod
-    def fit(cls, pairs: np.ndarray) -> "MatchModel":
-        """Learn from the number of pairs with each of `PATTERNS`."""
-        # To begin with, take the pairs that agree on most fields to be the matches.
-        belief = (PATTERNS.mean(axis=1) > 0.5).astype(float)
-        for _ in range(_MAX_ITERATIONS):
-            matches, others = pairs * belief, pairs * (1 - belief)
-            model = cls(
-                prior=_share(matches.sum(), pairs.sum()),
-                same_person=_share(matches @ PATTERNS, matches.sum()),
-                strangers=_share(others @ PATTERNS, others.sum()),
-            )
-            belief, before = model.probabilities, belief
-            if np.abs(belief - before).max() < _TOLERANCE:
-                break
-        return model
-
-    @property
-    def agreement_bits(self) -> np.ndarray:
-        return np.log2(self.same_person / self.strangers)
-
-    @property
-    def disagreement_bits(self) -> np.ndarray:
-        return np.log2((1 - self.same_person) / (1 - self.strangers))
-
-    @property
-    def weights(self) -> np.ndarray:
-        """The bits of evidence for a match that each of `PATTERNS` gives."""
-        return np.where(PATTERNS, self.agreement_bits, self.disagreement_bits).sum(axis=1)
-
-    @property
-    def probabilities(self) -> np.ndarray:
-        """The chance that a pair with each of `PATTERNS` is one person."""
-        odds = self.prior / (1 - self.prior) * np.exp2(self.weights)
-        return odds / (1 + odds)
-
-
-def comparable_records(signups: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Both tables as one, with a `signup_id` or a `row_id` and a hash of each of `FIELDS`.
+    """The share of sign-ups by `returning` patrons, and how often they `repeat` each field."""
 
-    Fields are taken in loose form, the mailbox without any `+tag`. A blank field or a shared
-    mailbox is null, and agrees with nothing. So is a mailbox that only one table has, which spares
-    most records half of their keys. `crowded` marks the bearers of a name that many people have.
-    """
-    typed = (*PERSON, "department")
-    hashed = (
-        stack(signups.select("signup_id", *typed), ledger.select("row_id", *typed))
-        .withColumn("mailbox", F.substring_index(mailbox_name("email"), "+", 1))
-        .withColumns({name: loose_form(name) for name in FIELDS})
-        .withColumns({name: F.when(F.col(name) != "", F.xxhash64(name)) for name in FIELDS})
-    )
-    records = marked = materialize(hashed.select(*_IDS, *FIELDS).distinct())
+    returning: float
+    repeat: dict[str, float]
 
-    uses = records.groupBy("mailbox", *NAME).agg(*_sides())
-    personal = (F.count("*") <= MAX_PERSONAL_NAMES) & F.bool_or("signed_up") & F.bool_or("known")
-    crowded = F.count("*") > MAX_PERSONAL_MAILBOXES
-    for mark, keys, holds in [("personal", ["mailbox"], personal), ("crowded", NAME, crowded)]:
-        chosen = uses.groupBy(*keys).agg(holds.alias(mark)).where(mark)
-        marked = lookup_join(marked, chosen, keys, spread_by=_IDS, like=records)
-    usable = marked.withColumn("mailbox", F.when(F.col("personal"), F.col("mailbox")))
-    return materialize(usable.drop("personal").na.fill(False))
+    def odds(self) -> list[Column]:
+        """For each of `PATTERNS`, the odds that a patron returned and repeated just its fields."""
+        prior = self.returning / (1 - self.returning)
 
+        def chance(name: str, repeated: bool) -> Column | float:
+            rate = self.repeat[name]
+            return rate if repeated else F.when(F.isnotnull(name), 1 - rate).otherwise(1.0)
 
-def pattern_counts(records: DataFrame) -> np.ndarray:
-    """How many pairs of a sign-up and a ledger row have each of `PATTERNS`.
+        return [
+            F.col("lifts")[i] * prior * prod(chance(name, name in pattern) for name in FIELDS)
+            for i, pattern in enumerate(PATTERNS)
+        ]
 
-    Records with equal fields count once on each side, so that retries do not outweigh people.
-    """
-    profiles = records.groupBy(*FIELDS).agg(*_sides())
-    pairs = F.count_if("signed_up").cast("double") * F.count_if("known")
-    groups = _keyed(profiles, range(len(PATTERNS))).groupBy(*_KEY).agg(pairs.alias("pairs"))
-    # One row per pattern: the pairs that agree on its fields and perhaps on more.
-    totals = dict(groups.groupBy("pattern").sum("pairs").collect())
-    at_least = np.array([totals.get(i, 0.0) for i in range(len(PATTERNS))])
-    covers = (PATTERNS[:, None, :] <= PATTERNS[None, :, :]).all(axis=2)
-    return np.linalg.solve(covers.astype(float), at_least).clip(min=0)
+    def bits(self, name: str, agrees: bool) -> Column:
+        """The evidence that a field gives for a ledger row. A blank field gives none."""
+        hit = F.try_divide(F.lit(self.repeat[name]), _chance(name)) if agrees else F.lit(0.0)
+        return F.when(F.isnotnull(name), F.log2(hit + 1 - self.repeat[name]))
 
 
-def learn(records: DataFrame) -> MatchModel:
-    """The model for `comparable_records`.
+def comparable_records(signups: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Both tables as one, with a `signup_id` or a `row_id`, and hashes of `FIELDS` and of them all.
 
-    It is fitted to ordinary names. The namesakes under a crowded one form so many pairs that they
-    would be taken for the matches. They are still scored like everyone else.
+    Fields are taken in loose form, the mailbox without any `+tag`. A blank field is null, and
+    agrees with nothing.
     """
-    return MatchModel.fit(pattern_counts(records.where(~F.col("crowded"))))
+    typed = (*PERSON, "department")
+    both = stack(signups.select("signup_id", *typed), ledger.select("row_id", *typed))
+    both = both.withColumn("mailbox", F.substring_index(mailbox_name("email"), "+", 1))
+    hashes = (F.when(F.col(name) != "", F.xxhash64(name)).alias(name) for name in FIELDS)
+    loose = with_loose_forms(both, {name: name for name in FIELDS})
+    profile = F.xxhash64(*FIELDS).alias(_PROFILE)
+    return materialize(loose.select("signup_id", "row_id", profile, *hashes).distinct())
 
 
-def best_matches(records: DataFrame, model: MatchModel, min_probability: float = 0.5) -> DataFrame:
-    """Each sign-up's most likely ledger row, if that is at least `min_probability` likely.
+def evidence(records: DataFrame) -> DataFrame:
+    """What the ledger holds for each distinct `profile` of a sign-up, as arrays over `PATTERNS`.
 
-    `agreeing` lists the fields that the two share. `equal_matches` counts the ledger rows that
-    share those fields, and `ledger_row_id` is the latest of them. If those rows have no mailbox
-    in common and are too many to be one person's, the probability is divided among the namesakes.
+    `shares` is the part of the ledger's distinct profiles that has the pattern's values, and
+    `lifts` how many times what independent fields would give. `rows` counts the ledger rows that
+    have them, and `latest` is the last of those. Retries thus do not outweigh people. `chances`
+    has, for each of `FIELDS`, how likely a stranger is to have the profile's value.
     """
-    likely = np.flatnonzero((model.probabilities >= min_probability) & PATTERNS.any(axis=1))
-    pattern = F.col("pattern")
-    by_mailbox = F.array_contains(F.lit(_AGREEING)[pattern], "mailbox")
-    namesakes = F.when(~by_mailbox, F.col("equal_matches") / MAX_PERSONAL_RECORDS)
-    probability = F.lit(model.probabilities)[pattern] / F.greatest(namesakes, F.lit(1.0))
-    known = (
-        _keyed(records.where(F.isnotnull("row_id")), likely)
-        .groupBy(*_KEY)
-        .agg(F.max("row_id").alias("ledger_row_id"), F.count("*").alias("equal_matches"))
-        .withColumn("match_weight", F.lit(model.weights)[pattern])
-        .withColumn("match_probability", probability)
-        .where(F.col("match_probability") >= min_probability)
+    known = records.where(F.isnotnull("row_id")).groupBy(_PROFILE, *FIELDS)
+    known = materialize(known.agg(F.count("*").alias("rows"), F.max("row_id").alias("latest")))
+    total = max(known.count(), 1)
+    shares = (F.count("*") / total).alias("shares")
+    groups = (
+        _keyed(known)
+        .groupBy("pattern", "key")
+        .agg(shares, F.sum("rows").alias("rows"), F.max("latest").alias("latest"))
     )
-    wanted = _keyed(records.where(F.isnotnull("signup_id")), likely)
-    offer = ["match_probability", "match_weight", "ledger_row_id", "pattern", "equal_matches"]
-    offers = lookup_join(wanted, known, _KEY, "inner", spread_by="signup_id")
-    best = offers.groupBy("signup_id").agg(F.max(F.struct(*offer)).alias("best"))
-    return best.select(
-        "signup_id",
-        "best.ledger_row_id",
-        "best.match_probability",
-        "best.match_weight",
-        F.lit(_AGREEING)[F.col("best.pattern")].alias("agreeing"),
-        "best.equal_matches",
+    wanted = records.where(F.isnotnull("signup_id")).select(_PROFILE, *FIELDS).distinct()
+    met = lookup_join(_keyed(materialize(wanted)), groups, ["pattern", "key"], spread_by=_PROFILE)
+
+    def by_pattern(name: str) -> Column:
+        cells = (F.max(F.when(F.col("pattern") == i, F.col(name))) for i in range(len(PATTERNS)))
+        return F.array(*cells).alias(name)
+
+    def lift(i: int) -> Column:
+        by_chance = prod(map(_chance, PATTERNS[i]), start=F.lit(1.0))
+        return F.coalesce(F.col("shares")[i] / by_chance, F.lit(0.0))
+
+    gathered = met.groupBy(_PROFILE, *FIELDS).agg(*map(by_pattern, ("shares", "rows", "latest")))
+    discounts = _discounts(known)
+    chances = (F.col("shares")[PATTERNS.index([f])] - discounts.get(f, 0) / total for f in FIELDS)
+    lifts = F.array(*map(lift, range(len(PATTERNS))))
+    return materialize(gathered.withColumn("chances", F.array(*chances)).withColumn("lifts", lifts))
+
+
+def learn(profiles: DataFrame) -> MatchModel:
+    """Fit the model to all of the `evidence` by expectation maximisation, one scan a step."""
+    rates = np.array([0.1, *[0.8] * len(FIELDS)])
+    odds = [F.col(f"odds_{i}") for i in range(len(PATTERNS))]
+    returned = sum(odds) / (1 + sum(odds))
+    tallies = [F.sum(returned), F.count("*")]
+    for name in FIELDS:
+        repeated = sum(odds[i] for i, pattern in enumerate(PATTERNS) if name in pattern)
+        tallies += [F.sum(repeated / (1 + sum(odds))), F.sum(F.when(F.isnotnull(name), returned))]
+
+    for _ in range(_MAX_ITERATIONS):
+        expected = {f"odds_{i}": column for i, column in enumerate(_model(rates).odds())}
+        totals = profiles.withColumns(expected).select(*tallies).first()
+        parts, wholes = np.array([total or 0.0 for total in totals]).reshape(-1, 2).T
+        # Half an observation on either side keeps each rate off 0 and 1.
+        rates, before = (parts + 0.5) / (wholes + 1), rates
+        if np.abs(rates - before).max() < _TOLERANCE:
+            break
+    return _model(rates)
+
+
+def best_matches(profiles: DataFrame, model: MatchModel, min_probability: float = 0.5) -> DataFrame:
+    """The profiles that are at least `min_probability` likely to be a returning patron's.
+
+    `agreeing` lists the fields that the best-fitting ledger rows share with the profile, and
+    `match_weight` their bits of evidence. `equal_matches` counts those rows, and `ledger_row_id` is
+    the latest of them.
+    """
+
+    def offer(i: int, pattern: list[str]) -> Column:
+        weight = sum(F.coalesce(model.bits(name, name in pattern), F.lit(0.0)) for name in FIELDS)
+        latest = F.col("latest")[i].alias("row_id")
+        described = F.struct(weight.alias("weight"), latest, F.lit(i).alias("i"))
+        return F.when(latest.isNotNull(), described)
+
+    offers = [offer(i, pattern) for i, pattern in enumerate(PATTERNS) if pattern]
+    judged = profiles.withColumns({"odds": sum(model.odds()), "best": F.greatest(*offers)})
+    matches = judged.select(
+        _PROFILE,
+        F.col("best.row_id").alias("ledger_row_id"),
+        (F.col("odds") / (1 + F.col("odds"))).alias("match_probability"),
+        F.col("best.weight").alias("match_weight"),
+        F.lit(PATTERNS[1:])[F.col("best.i") - 1].alias("agreeing"),
+        F.col("rows")[F.col("best.i")].alias("equal_matches"),
     )
+    return materialize(matches).where(F.col("match_probability") >= min_probability).dropna()
 
 
+@stores_result
 def learn_patron_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `signups` that are probably a person in `ledger`, with the evidence for each."""
     records = comparable_records(*read_tables(spark, data_dir, "signups", "ledger"))
-    return best_matches(records, learn(records))
+    profiles = evidence(records)
+    signups = records.where(F.isnotnull("signup_id")).select(_PROFILE, "signup_id")
+    matches = best_matches(profiles, learn(profiles))
+    return lookup_join(signups, matches, [_PROFILE], "inner", spread_by="signup_id").drop(_PROFILE)
 
 
+@scratch_scope()
 def patron_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `learn_patron_matches` learns: how much agreeing or not on each field counts."""
-    model = learn(comparable_records(*read_tables(spark, data_dir, "signups", "ledger")))
+    """What `learn_patron_matches` learns: how much agreeing or not on each field counts.
+
+    `strangers` is how often a field agrees by chance, and `agreement_bits` the mean over the values
+    that sign-ups share with the ledger.
+    """
+    profiles = evidence(comparable_records(*read_tables(spark, data_dir, "signups", "ledger")))
+    model = learn(profiles)
+
+    def means(values) -> Column:
+        return F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in values))
+
+    chances = (F.when(F.isnotnull(name), F.coalesce(_chance(name), F.lit(0.0))) for name in FIELDS)
+    evident = (model.bits(name, agrees=True) for name in FIELDS)
+    strangers, bits = map(np.array, profiles.select(means(chances), means(evident)).first())
+    misses = 1 - np.array(list(model.repeat.values()))
     columns = {
         "field": FIELDS,
-        "same_person": model.same_person,
-        "strangers": model.strangers,
-        "agreement_bits": model.agreement_bits,
-        "disagreement_bits": model.disagreement_bits,
+        "same_person": 1 - misses * (1 - strangers),
+        "strangers": strangers,
+        "agreement_bits": bits,
+        "disagreement_bits": np.log2(misses),
     }
     return spark.createDataFrame(pa.table(columns))
 
 
-def _sides() -> list[Column]:
-    """Aggregates that say whether a group of records has a sign-up, and a ledger row."""
-    return [(F.count("signup_id") > 0).alias("signed_up"), (F.count("row_id") > 0).alias("known")]
+def _model(rates: np.ndarray) -> MatchModel:
+    returning, *repeat = rates.tolist()
+    return MatchModel(returning, dict(zip(FIELDS, repeat)))
+
 
+def _discounts(known: DataFrame) -> dict[str, float]:
+    """By how much a value's count in the ledger overstates its chance to come up again by itself.
 
-def _keyed(records: DataFrame, patterns: Collection[int]) -> DataFrame:
+    This is absolute discounting (Ney, Essen and Kneser, 1994). It is near 1 for a field whose
+    values are mostly unique, so that sharing even one such value is strong evidence.
+    """
+    cells = known.select(*FIELDS).unpivot([], None, "field", "value").dropna()
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    per_field = cells.groupBy("field", "value").count().groupBy("field")
+    return dict(per_field.agg(once / (once + 2 * twice + 1)).collect())
+
+
+def _chance(name: str) -> Column:
+    """How likely a stranger is to have a profile's value, or null if no ledger row has it."""
+    return F.col("chances")[FIELDS.index(name)]
+
+
+def _keyed(records: DataFrame) -> DataFrame:
     """Each record once for every `pattern` whose fields it has, with a `key` of their values."""
 
-    def key(pattern: int) -> Column:
-        usable = F.lit(pattern in patterns)
-        for name in _AGREEING[pattern]:
+    def key(pattern: list[str]) -> Column:
+        usable = F.lit(True)
+        for name in pattern:
             usable &= F.isnotnull(name)
-        return F.when(usable, F.xxhash64(F.lit(pattern), *_AGREEING[pattern]))
+        return F.when(usable, F.xxhash64(F.lit(0), *pattern))
 
-    keys = F.posexplode(F.array(*map(key, range(len(PATTERNS))))).alias(*_KEY)
+    keys = F.posexplode(F.array(*map(key, PATTERNS))).alias("pattern", "key")
     return records.select("*", keys).where(F.isnotnull("key"))
-
-
-def _share(part: np.ndarray | float, whole: float) -> np.ndarray | float:
-    """A proportion that is kept off 0 and 1 by half an observation on either side."""
-    return (part + 0.5) / (whole + 1)

@@ -19,11 +19,13 @@ MAX_ITERATIONS = 30
 
 
 @scratch_scope()
-def train(examples: DataFrame, traits: Sequence[str], model_path: str) -> None:
+def train(
+    examples: DataFrame, traits: Sequence[str], model_path: str, iterations: int = MAX_ITERATIONS
+) -> None:
     """Learn the boolean column `target` from the `traits` columns, and save the model.
 
     Examples with equal traits become one weighted row, so iterations run over the combinations
-    that occur and not over the records.
+    that occur and not over the records. The fit stops at convergence, or after `iterations`.
     """
     target = F.col("target").cast("double").alias("target")
     weighted = examples.groupBy(*traits, target).agg(F.count("*").cast("double").alias("weight"))
@@ -40,7 +42,7 @@ def train(examples: DataFrame, traits: Sequence[str], model_path: str) -> None:
         weightCol="weight",
         regParam=PRIOR_PRECISION / total,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        maxIter=iterations,
         tol=1e-4,
     )
     Pipeline(stages=[hasher, regression]).fit(training).save(model_path)

@@ -11,34 +11,35 @@ from pyspark.sql import functions as F
 from rollbook.models.traits import form_traits
 from rollbook.operators.intake import admitted_identities, flag
 from rollbook.operators.rows import fill_blanks
+from rollbook.operators.skew import lookup_join
 from rollbook.policy import Flag
 from rollbook.sources.tables import read_tables
-from rollbook.storage.scratch import materialize
-
-# A histogram's resolution: values that fewer than 1 in this many records have are equally rare.
-RAREST = 50_000
+from rollbook.storage.scratch import materialize, stores_result
 
 
+@stores_result
 def surprise(signups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each sign-up's `score`, and the `top_trait` and `top_value` that add most to it."""
     hour = F.coalesce(F.hour("registered_at").cast("string"), F.lit(""))
     traits = {**form_traits(), "label": F.col("label"), "hour": hour}
-    common, if_rare = _excess_bits(fill_blanks(ledger).withColumns(traits).select(*traits))
 
-    scored = fill_blanks(signups).withColumns(traits).select("signup_id", *traits)
-    for name in traits:
-        # Fewer than RAREST values of each trait are common, and each takes two numbers.
-        bits = F.broadcast(common.toDF(f"{name}_key", f"{name}_bits"))
-        scored = scored.join(bits, F.xxhash64(F.lit(name), name) == F.col(f"{name}_key"), "left")
-    excess = [F.coalesce(f"{name}_bits", F.lit(if_rare.get(name, 0.0))) for name in traits]
-    top = F.array_position(F.array(*excess), F.greatest(*excess)) - 1
-    lines = scored.withColumn("top", top).select(
-        "signup_id",
-        F.round(sum(excess), 6).alias("score"),
-        F.lit(list(traits))[F.col("top")].alias("top_trait"),
-        F.array(*traits)[F.col("top")].alias("top_value"),
+    def values(rows: DataFrame, *kept: str) -> DataFrame:
+        each = F.posexplode(F.array(*traits)).alias("trait", "value")
+        described = fill_blanks(rows).withColumns(traits).select(*kept, each)
+        return described.withColumn("key", F.xxhash64("trait", "value"))
+
+    counts = materialize(values(ledger).groupBy("trait", "key").count())
+    wanted = values(signups, "signup_id")
+    seen = lookup_join(wanted, counts, ["trait", "key"], spread_by="signup_id")
+    scored = seen.withColumn("bits", _excess_bits(counts, len(traits)))
+    # Copies of a line have equal traits, and each trait counts once.
+    bits = (F.max(F.when(F.col("trait") == i, F.col("bits"))) for i in range(len(traits)))
+    top = F.min(F.struct(-F.col("bits"), "trait", "value"))
+    return scored.groupBy("signup_id").agg(
+        F.round(sum(bits), 6).alias("score"),
+        F.lit(list(traits))[top["trait"]].alias("top_trait"),
+        top["value"].alias("top_value"),
     )
-    return lines.distinct()
 
 
 def unusual_signup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +56,11 @@ def unusual_signup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return surprise(signups, ledger).join(noticed, "signup_id", "left").na.fill(False)
 
 
-def _excess_bits(described: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """The surprise beyond normal of each common value by its hash, and of a rare one by trait."""
-    values = described.unpivot([], None, "trait", "value")
-    counts = materialize(values.groupBy("trait", F.xxhash64("trait", "value").alias("key")).count())
-    seen, total = F.col("count"), F.col("total")
+def _excess_bits(counts: DataFrame, traits: int) -> Column:
+    """The surprise beyond normal at a value of a `trait` that the ledger has `count` times."""
+    seen = F.col("count")
     entropy = F.log2(F.sum(seen)) - F.sum(seen * F.log2(seen)) / F.sum(seen)
-    norms = counts.groupBy("trait").agg(F.sum(seen).alias("total"), entropy.alias("normal"))
-
-    def excess(count: Column) -> Column:
-        return F.greatest(F.log2((total + 1) / (count + 1)) - F.col("normal"), F.lit(0.0))
-
     # One row per trait.
-    if_rare = dict(norms.select("trait", excess(total / RAREST)).collect())
-    common = counts.join(F.broadcast(norms), "trait").where(seen > total / RAREST)
-    return materialize(common.select("key", excess(seen).alias("bits"))), if_rare
+    unseen = dict(counts.groupBy("trait").agg(F.log2(F.sum(seen) + 1) - entropy).collect())
+    if_unseen = F.lit([unseen.get(trait, 0.0) for trait in range(traits)])[F.col("trait")]
+    return F.greatest(if_unseen - F.log2(F.coalesce(seen, F.lit(0)) + 1), F.lit(0.0))

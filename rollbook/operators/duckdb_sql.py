@@ -113,15 +113,17 @@ def after_lookups(ledger: str) -> str:
     WHERE k.removed IS NOT TRUE)"""
 
 
-def corrected(label: str) -> str:
+def corrected(label: str, lenient: bool = False) -> str:
     year = "regexp_full_match(grad_year, '-?[0-9]+')"
+    words = ("[Ss]taff", "[Ff]aculty", r"PhD|Ph\.D\.") if lenient else ("Staff", "Faculty", "PhD")
+    staff, faculty, phd = (f"regexp_matches(notes, '{word}')" for word in words)
+    academic = "'Researcher'" if lenient else "'Faculty/PhD'"
     return f"""CASE
         WHEN grad_year = 'ALUM' AND {label} <> 'Alumni' THEN 'Alumni'
-        WHEN grad_year = 'N/A' AND contains(notes, 'Staff') AND {label} <> 'Staff' THEN 'Staff'
-        WHEN ({year} OR grad_year = 'N/A') AND regexp_matches(notes, 'PhD|Faculty')
-            AND {label} <> 'Faculty/PhD' THEN 'Faculty/PhD'
-        WHEN ({year} OR grad_year = 'Unknown') AND NOT contains(notes, 'PhD')
-            AND {label} <> 'Student' THEN 'Student'
+        WHEN grad_year = 'N/A' AND {staff} AND {label} <> 'Staff' THEN 'Staff'
+        WHEN ({year} OR grad_year = 'N/A') AND ({phd} OR {faculty}) AND {label} <> {academic}
+            THEN {academic}
+        WHEN ({year} OR grad_year = 'Unknown') AND NOT {phd} AND {label} <> 'Student' THEN 'Student'
         ELSE {label} END"""
 
 
@@ -141,7 +143,7 @@ _LEGACY_ACCOUNT_CODES = f"""CASE
         || if(has_licenses = 'No', ['ASSIGN_LICENSES'], []) END"""
 
 
-def after_rules(ledger: str, legacy: bool = False) -> str:
+def after_rules(ledger: str, legacy: bool = False, lenient: bool = False) -> str:
     """A ledger after the rules, with `reached`, `old_label`, `codes`, `draft_code` and `logged`."""
     return f"""(
     WITH reach AS (
@@ -149,11 +151,13 @@ def after_rules(ledger: str, legacy: bool = False) -> str:
             coalesce({iso_date("followup_due")} <= {RUN_DATE}, false) AS due,
             batch_id <> '' AND (due OR followup_due = '') AS reached
         FROM {ledger}),
-    relabelled AS (SELECT * REPLACE (if(reached, {corrected("label")}, label) AS label) FROM reach),
+    relabelled AS (
+        SELECT * REPLACE (if(reached, {corrected("label", lenient)}, label) AS label) FROM reach),
     coded AS (
         SELECT *,
             if(due, ['SEND_FOLLOWUP'], [])
-            || if(label <> old_label, ['CHANGE_TO_' || upper(split_part(label, '/', 1))], [])
+            || if(label <> old_label, ['CHANGE_TO_'
+                || if(label IN ('Faculty/PhD', 'Researcher'), 'FACULTY', upper(label))], [])
             || CASE WHEN NOT reached THEN []
                 WHEN label = 'Alumni' THEN if(has_licenses = 'Yes', ['UNASSIGN_LICENSES'], [])
                 ELSE {_LEGACY_ACCOUNT_CODES if legacy else _ACCOUNT_CODES} END AS codes

@@ -1,8 +1,8 @@
 """Comparing a small batch with a long history without shuffling the history."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
-from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,12 @@ MAX_BATCH_ROWS = 1_000_000
 MIN_RATIO = 20
 
 
-def dwarfs(history: DataFrame, batch: DataFrame, max_batch_rows: float = inf) -> bool:
-    """Whether `history` is large, and many times as long as a batch of at most `max_batch_rows`."""
+def _dwarfs(history: DataFrame, batch: DataFrame) -> bool:
+    """Whether `history` is large, and many times as long as a batch that can be broadcast."""
     if is_small(history):
         return False
     size = batch.count()
-    return size <= max_batch_rows and history.count() > size * MIN_RATIO
+    return size <= MAX_BATCH_ROWS and history.count() > size * MIN_RATIO
 
 
 def narrow_history(
@@ -32,7 +32,7 @@ def narrow_history(
     If the batch is counted and found small, one scan filters the history down to those keys.
     Otherwise the history itself is returned, and callers shuffle its distinct keys.
     """
-    if not dwarfs(history, batch, MAX_BATCH_ROWS):
+    if not _dwarfs(history, batch):
         return history
 
     marks = {f"_wanted_{i}": keys for i, keys in enumerate(key_sets)}
@@ -46,3 +46,14 @@ def narrow_history(
         return F.when(F.coalesce(*hits).isNotNull(), F.col(name)).alias(name)
 
     return materialize(history.select(*map(if_wanted, dict.fromkeys(chain(*key_sets)))).distinct())
+
+
+def shared_keys(
+    history: DataFrame, batch: DataFrame, key_sets: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Like `narrow_history` for a batch of any size, at the cost of shuffling the distinct keys."""
+    shared = (
+        history.select(*keys).distinct().join(batch.select(*keys).distinct(), list(keys))
+        for keys in key_sets
+    )
+    return materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), shared))

@@ -117,7 +117,7 @@ def flag(
         matched = _matched_keys(comparable(stored, keys), ledger, keys, day)
         matched = matched.withColumnsRenamed({"repeated": repeated.column, "known": known.column})
         flagged = lookup_join(flagged, matched, [*keys, *day], spread_by="signup_id", like=stored)
-    alumni = is_alumni_address("email", policy.alumni_domain)
+    alumni = is_alumni_address("email", policy)
     flagged = flagged.withColumn(Flag.ALUMNI_EMAIL.column, alumni)
     return flagged.na.fill(False, [code.column for code in Flag])
 

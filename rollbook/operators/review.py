@@ -14,6 +14,8 @@ from rollbook.operators.skew import lookup_join
 from rollbook.schema import LOOKUP_CELLS, PERSON
 
 FINDING = "_finding"
+OUTCOME = "_outcome"
+CONFLICTS = "_conflicts"
 
 
 def finding() -> Column:
@@ -71,6 +73,36 @@ def rejected_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     return judged.select(*edits.columns, verdict.alias("reason")).where(F.isnotnull("reason"))
 
 
+def with_stale_edits(current: DataFrame, seen: DataFrame, edits: DataFrame) -> DataFrame:
+    """Join each current row to what may be applied of its edit, which was made against `seen`.
+
+    A cell that has changed since keeps its newer value, and a row with any such cell is not
+    removed. `CONFLICTS` lists what was overruled in this way. `OUTCOME` is `untouched`, `applied`,
+    `conflict`, or `person_changed` if the row is now someone else's and its edit is ignored.
+    """
+    sole = edits_by_row(edits).where(~F.col("contested")).select("row_id", FINDING)
+    made_on = seen.select("row_id", F.struct(*PERSON, *LOOKUP_CELLS).alias("_seen"))
+    then, edit = F.col("_seen"), F.col(FINDING)
+    same_person = F.least(*(then[name] == F.col(name) for name in PERSON))
+    as_seen = {cell: then[cell] == F.col(cell) for cell in LOOKUP_CELLS}
+    removable = F.least(*as_seen.values())
+
+    overruled = {"removed": is_removed() & ~removable}
+    overruled |= {c: ~is_removed() & ~same & (edit[c] != F.col(c)) for c, same in as_seen.items()}
+    conflicts = names_where({name: same_person & holds for name, holds in overruled.items()})
+    outcome = (
+        F.when(edit.isNull(), "untouched")
+        .when(~same_person, "person_changed")
+        .when(F.size(conflicts) > 0, "conflict")
+        .otherwise("applied")
+    )
+    cells = (F.when(~is_removed() & same, edit[cell]).alias(cell) for cell, same in as_seen.items())
+    applicable = F.when(same_person, F.struct((is_removed() & removable).alias("removed"), *cells))
+    joined = current.join(sole.join(made_on, "row_id"), "row_id", "left")
+    verdicts = {OUTCOME: outcome, CONFLICTS: conflicts, FINDING: applicable}
+    return joined.withColumns(verdicts).select(*current.columns, *verdicts)
+
+
 def latest_lookups(lookups: DataFrame) -> DataFrame:
     """Each person's latest finding."""
     findings = fill_blanks(lookups).select(*PERSON, "lookup_id", finding())

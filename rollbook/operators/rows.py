@@ -70,6 +70,13 @@ def greatest_or_zero(rows: DataFrame, column: str) -> Column:
     return rows.select(F.coalesce(F.max(column), F.lit(0))).scalar()
 
 
+def checksum() -> Column:
+    """An aggregate that is equal for the same rows in any order, and hardly ever for others."""
+    # Hashing the columns themselves would skip nulls, and so miss a value that changes columns.
+    total = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))
+    return F.hex(F.xxhash64(total)).alias("checksum")
+
+
 def _keep(
     pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Column | str
 ) -> DataFrame:

@@ -5,6 +5,8 @@ Only numbering moves rows. The operators expect blank text as '' (see `fill_blan
 """
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from rollbook.policy import (
     YES,
     Action,
     Draft,
+    Keyword,
     Label,
     Policy,
 )
@@ -67,20 +70,25 @@ def is_due(run_date: date) -> Column:
     return F.coalesce(iso_date("followup_due") <= F.lit(run_date), F.lit(False))
 
 
-def corrected_label(label: Column) -> Column:
+def corrected_label(label: Column, policy: Policy = CURRENT) -> Column:
     """The first label that fits the lookups and differs from `label`, or else `label`.
 
     Since it has to differ, a label that fits can give way to a later one that also fits.
     """
-    year, notes = F.col("grad_year"), F.col("notes")
-    has_year, no_year, phd = is_integer(year), year == YEAR_NOT_APPLICABLE, notes.contains("PhD")
+
+    def noted(keyword: Keyword) -> Column:
+        return reduce(or_, map(F.col("notes").contains, policy.spellings(keyword)), F.lit(False))
+
+    year = F.col("grad_year")
+    has_year, no_year = is_integer(year), year == YEAR_NOT_APPLICABLE
     fits = {
         Label.ALUMNI: year == GRADUATED,
-        Label.STAFF: no_year & notes.contains("Staff"),
-        Label.FACULTY: (has_year | no_year) & (phd | notes.contains("Faculty")),
-        Label.STUDENT: (has_year | (year == YEAR_UNKNOWN)) & ~phd,
+        Label.STAFF: no_year & noted(Keyword.STAFF),
+        Label.FACULTY: (has_year | no_year) & (noted(Keyword.PHD) | noted(Keyword.FACULTY)),
+        Label.STUDENT: (has_year | (year == YEAR_UNKNOWN)) & ~noted(Keyword.PHD),
     }
-    return F.coalesce(*(F.when(fit & (label != to), to) for to, fit in fits.items()), label)
+    choices = zip(map(policy.label, fits), fits.values())
+    return F.coalesce(*(F.when(fit & (label != to), to) for to, fit in choices), label)
 
 
 def apply_rules(ledger: DataFrame, run_date: date, policy: Policy = CURRENT) -> DataFrame:
@@ -95,14 +103,14 @@ def apply_rules(ledger: DataFrame, run_date: date, policy: Policy = CURRENT) ->
     relabelled = (
         ledger.withColumns({Action.SEND_FOLLOWUP.column: is_due(run_date), OLD_LABEL: label})
         .withColumn(ELIGIBLE, is_new() & (due | (followup == "")))
-        .withColumn("label", F.when(eligible, corrected_label(label)).otherwise(label))
+        .withColumn("label", F.when(eligible, corrected_label(label, policy)).otherwise(label))
     )
 
-    changed, graduate = label != old_label, label == Label.ALUMNI
+    changed, graduate = label != old_label, label == policy.label(Label.ALUMNI)
     entitled = eligible & ~graduate
     account_rules = _legacy_account_rules() if policy.legacy else _account_rules()
     conditions = {
-        **{code: changed & (label == to) for to, code in _RELABELLINGS.items()},
+        **{code: changed & (label == policy.label(to)) for to, code in _RELABELLINGS.items()},
         Action.UNASSIGN_LICENSES: eligible & graduate & (F.col("has_licenses") == YES),
         **{code: entitled & condition for code, condition in account_rules.items()},
     }

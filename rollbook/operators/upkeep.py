@@ -66,7 +66,7 @@ def merge_sheet(
 def typed_like(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give columns that arrive as text the ledger's type. Text that does not fit becomes null."""
     types = columns_to_type(rows, ledger)
-    return rows.withColumns({name: typed(name, kind) for name, kind in types.items()})
+    return rows.withColumns({name: typed(F.col(name), kind) for name, kind in types.items()})
 
 
 def unreadable_cells(rows: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame:

@@ -11,14 +11,16 @@ from rollbook.errors import ReviewUnchanged
 from rollbook.functions.cells import iso_date
 from rollbook.operators.ordering import with_stored_position
 from rollbook.operators.review import has_changed
+from rollbook.operators.rows import fill_blanks
 from rollbook.operators.rules import assess, in_sheet_order, is_due, raise_followups
 from rollbook.plans.requirements import check_ledger_for_assessment
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
-from rollbook.schema import ASSESS_CELLS
+from rollbook.schema import ASSESS_CELLS, IDENTITY, INTAKE_CELLS, LOOKUP_CELLS
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.tables import table_path
+from rollbook.sources.tables import read_table, table_path
 from rollbook.sources.versioned import Version
-from rollbook.storage.scratch import scratch_scope
+from rollbook.sources.worksheets import MAX_SHEET_RECORDS, WorksheetExport, sheet_headers
+from rollbook.storage.scratch import scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +57,7 @@ def run_assessment(
         raise ReviewUnchanged("no review changed the ledger since its last intake or assessment")
 
     after = in_sheet_order(assess(before, run_date, policy), policy)
-    return ledger.publish(after, stage=Stage.ASSESS, run_date=run_date)
+    return ledger.publish_settled(after, stage=Stage.ASSESS, run_date=run_date)
 
 
 def run_followups(
@@ -70,6 +72,38 @@ def run_followups(
     return ledger.publish(after, [FELL_DUE], stage=Stage.FOLLOWUPS, run_date=run_date)
 
 
+@scratch_scope()
+def run_assessed_export(
+    reviewed: DataFrame,
+    target: str,
+    run_date: date,
+    policy: Policy = CURRENT,
+    records_per_file: int = MAX_SHEET_RECORDS,
+) -> str:
+    """Assess a reviewed ledger and make it the current export under `target`. Returns its folder.
+
+    The files have the headers that administrators know from their own worksheet. Their records
+    ascend by number or, under the legacy rules, by action text.
+    """
+    check_ledger_for_assessment(reviewed, policy)
+    sheet = in_sheet_order(assess(fill_blanks(reviewed), run_date, policy), policy)
+    export = WorksheetExport(reviewed.sparkSession, target, records_per_file)
+    export.publish(sheet.toDF(*sheet_headers(sheet.columns).values()), run_date=run_date)
+    return export.folders[0]
+
+
+def export_assessed_sheet(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """What the worksheet of the assessed `reviewed` holds when it is read back by its headers."""
+    reviewed, target = read_table(spark, data_dir, "reviewed"), scratch_folder(spark, "sheet")
+    run_assessed_export(reviewed, target, run_date)
+    extras = ("department", "registered_at")
+    cells = ("number", *IDENTITY, *extras, *INTAKE_CELLS, *LOOKUP_CELLS, *ASSESS_CELLS)
+    named = (F.col(header).alias(cell) for cell, header in sheet_headers(cells).items())
+    return WorksheetExport(spark, target).read_in_order().select("row_id", "sheet_position", *named)
+
+
 def assess_ledger(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

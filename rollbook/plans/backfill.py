@@ -8,30 +8,30 @@ only the open ones are written again the next day. The sign-ups and lookups are
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.errors import InvalidInput
 from rollbook.functions.cells import iso_date
-from rollbook.operators.intake import intake, tag_signups, untagged_signups
+from rollbook.operators.history import shared_keys
+from rollbook.operators.intake import intake, tag_signups, untagged_signups, with_mailbox
 from rollbook.operators.review import (
     after_findings,
     latest_lookups,
     lookups_change_anything,
     match_new_rows,
 )
-from rollbook.operators.rows import stack
+from rollbook.operators.rows import checksum, stack, widened
 from rollbook.operators.rules import assess, is_new, is_settled
 from rollbook.plans.cycle import OUTCOME_COLUMNS
-from rollbook.plans.requirements import check_cycle, check_policy_for_days
+from rollbook.plans.requirements import check_cycle, check_policy_for_days, check_signups
 from rollbook.policy import CURRENT, Policy
-from rollbook.schema import PERSON, require_columns
+from rollbook.schema import DELIVERY, MAILBOX, NAME, PERSON, require_columns
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.tables import read_tables
-from rollbook.sources.versioned import Parts, Version
+from rollbook.sources.versioned import WHOLE, Version
 from rollbook.storage.scratch import materialize, scratch_scope
 
-_OPEN_PART = "open"
-_CLOSED_PART = "closed"
 _DAY = "_day"
 
 
@@ -43,25 +43,29 @@ def run_backfill(
 
     Days that already have their version are skipped, so a stopped backfill can simply be repeated.
     Sign-ups from files without a tag are quarantined as `signups`.
+
+    Raises:
+        InvalidInput: A finished day now has other sign-ups. Later days have built on it, so take
+            the late ones in with `run_cycle`.
     """
     ledger = Ledger(signups.sparkSession, location)
     check_policy_for_days(policy)
-    check_cycle(signups, lookups, ledger.read(), policy)
+    check_signups(signups, policy)
+    check_cycle(lookups, ledger.read(), policy)
     require_columns(signups, ["received_at"], "sign-ups")
 
     tagged, received = tag_signups(signups, policy), F.to_date("received_at")
     # One row per calendar day.
-    days = sorted(day for (day,) in signups.select(received).distinct().collect())
-    done = {v.notes["run_date"] for v in ledger.lineage() if v.notes.get("stage") == Stage.BACKFILL}
-    pending = [day for day in days if day.isoformat() not in done]
-    if not pending:
+    deliveries = dict(signups.groupBy(received).agg(checksum()).collect())
+    if not (pending := _pending_days(deliveries, ledger)):
         return []
 
-    ledger.quarantine("signups", untagged_signups(tagged), f"backfill from {days[0]}")
+    ledger.quarantine("signups", untagged_signups(tagged), f"backfill from {min(deliveries)}")
     dated = tagged.where(received.isin(pending)).withColumn(_DAY, received)
     backlog = materialize(dated, split_by=_DAY)
     findings = _findings_by_day(backlog, lookups, ledger.read(), pending[0])
-    return [_run_day(_on(day, backlog), _on(day, findings), ledger, day, policy) for day in pending]
+    run = _Days(ledger, backlog.drop(_DAY), policy).run
+    return [run(day, _on(day, backlog), _on(day, findings), deliveries[day]) for day in pending]
 
 
 def backfill_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,33 +75,55 @@ def backfill_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ledger(spark, location).rows().select(*OUTCOME_COLUMNS)
 
 
-@scratch_scope()
-def _run_day(
-    tagged: DataFrame, findings: DataFrame, ledger: Ledger, day: date, policy: Policy
-) -> Version:
-    """Intake, review and assessment with a single commit."""
-    closed_parts, open_rows = _closed_and_open(ledger)
-    records = intake(tagged, ledger.rows(), day, policy)
-    matched = materialize(match_new_rows(stack(open_rows.where(is_new()), records), findings))
-    after = stack(open_rows.where(is_settled()), after_findings(matched))
-    if lookups_change_anything(matched):
-        after = assess(after, day, policy, rest=ledger.read_parts(closed_parts))
-
-    still_open = is_new() | F.isnull("number") | iso_date("followup_due").isNotNull()
-    part = F.when(still_open, _OPEN_PART).otherwise(_CLOSED_PART)
-    staged = ledger.stage_split(after, part, "_part")
-    added = {label: [*closed_parts.get(label, []), folder] for label, folder in staged.items()}
-    parts = {**closed_parts, **added}
-    return ledger.commit_whole(parts, after.schema, stage=Stage.BACKFILL, run_date=day)
-
-
-def _closed_and_open(ledger: Ledger) -> tuple[Parts, DataFrame]:
-    """The part that earlier days have closed, and the ledger's other rows."""
-    if ledger.head.notes.get("stage") != Stage.BACKFILL:
-        return {}, ledger.read()
-    closed = dict(ledger.head.parts)
-    open_rows = ledger.read_parts({_OPEN_PART: closed.pop(_OPEN_PART, [])})
-    return closed, open_rows
+def _pending_days(deliveries: dict[date, str], ledger: Ledger) -> list[date]:
+    notes = (v.notes for v in ledger.lineage() if v.notes.get("stage") == Stage.BACKFILL)
+    done = {date.fromisoformat(note["run_date"]): note.get("delivery") for note in notes}
+    if late := sorted(str(day) for day in done if deliveries.get(day, done[day]) != done[day]):
+        raise InvalidInput(f"these days were finished with other sign-ups: {', '.join(late)}")
+    return sorted(deliveries.keys() - done.keys())
+
+
+class _Days:
+    """The state that one day of a backfill hands to the next.
+
+    The records that are closed to begin with are set aside once. The days see only a stand-in for
+    them, with those of their keys that the backlog has, and their greatest `row_id` and `number`.
+    """
+
+    def __init__(self, ledger: Ledger, backlog: DataFrame, policy: Policy):
+        self.ledger, self.policy = ledger, policy
+        rows = widened(ledger.rows(), backlog.drop(*DELIVERY))
+        self.set_aside = ledger.stage(rows.where(~_is_open()))
+        self.closed_since: list[str] = []
+        self.open_rows = rows.where(_is_open())
+        closed = ledger.read_staged([self.set_aside], rows.schema)
+        greatest = closed.select(*(F.max(name).alias(name) for name in ("row_id", "number")))
+        keys = shared_keys(closed, with_mailbox(backlog), [policy.identity, NAME, MAILBOX])
+        self.stand_in = keys.unionByName(materialize(greatest), allowMissingColumns=True)
+
+    @scratch_scope()
+    def run(self, day: date, tagged: DataFrame, findings: DataFrame, delivery: str) -> Version:
+        """Intake, review and assessment with a single commit."""
+        ledger, open_rows = self.ledger, self.open_rows
+        closed = ledger.read_staged(self.closed_since, open_rows.schema)
+        closed = closed.unionByName(self.stand_in, allowMissingColumns=True)
+        records = intake(tagged, open_rows.unionByName(closed), day, self.policy)
+        matched = materialize(match_new_rows(stack(open_rows.where(is_new()), records), findings))
+        after = stack(open_rows.where(is_settled()), after_findings(matched))
+        if lookups_change_anything(matched):
+            after = assess(after, day, self.policy, rest=closed)
+
+        staged = ledger.stage_split(after, _is_open(), "_open")
+        still_open, now_closed = ([staged[v]] if v in staged else [] for v in ("true", "false"))
+        self.closed_since += now_closed
+        self.open_rows = ledger.read_staged(still_open, after.schema)
+        parts = {WHOLE: [self.set_aside, *self.closed_since, *still_open]}
+        notes = {"stage": Stage.BACKFILL, "run_date": day, "delivery": delivery}
+        return ledger.commit_whole(parts, after.schema, **notes)
+
+
+def _is_open() -> Column:
+    return is_new() | F.isnull("number") | iso_date("followup_due").isNotNull()
 
 
 def _findings_by_day(

@@ -1,20 +1,27 @@
 """A whole day of work on the stored ledger: intake, review by lookups, then assessment."""
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import ReviewUnchanged, UntaggedFeed
+from rollbook.operators.review import latest_lookups, lookups_change_anything, match_new_rows
+from rollbook.operators.rows import checksum
 from rollbook.plans.assess import run_assessment, with_sheet_position
-from rollbook.plans.intake import run_intake
-from rollbook.plans.requirements import check_cycle
+from rollbook.plans.intake import run_feed_intake, run_intake, with_campus
+from rollbook.plans.requirements import check_cycle, check_signups
 from rollbook.plans.review import run_lookup_review
 from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LEGACY, Policy
 from rollbook.schema import ASSESS_CELLS, IDENTITY
+from rollbook.sources.archive import lay_out
+from rollbook.sources.csv_files import FileList, list_files
+from rollbook.sources.feed import read_feed
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.tables import read_tables
 from rollbook.sources.versioned import Version
+from rollbook.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,24 +49,69 @@ def run_cycle(
 ) -> list[Version]:
     """Run the day's unfinished stages, or `only` one, and return the versions that they wrote.
 
-    Each stage's version notes its run date, so after a stop the same call picks up where the work
-    ended. A stage that refuses to run is logged and skipped, unless it was asked for by name.
+    Each stage's version notes its run date, and the intake a checksum of its input. So after a stop
+    the same call picks up where the work ended, while other sign-ups for the same date get a cycle
+    of their own. A stage that refuses to run is logged and skipped, unless asked for by name.
     """
-    spark = signups.sparkSession
+    check_signups(signups, policy)
+    return _run_stages(run_intake, signups, lookups, location, run_date, policy, only)
+
+
+@scratch_scope()
+def run_file_cycle(
+    files: Sequence[str] | FileList,
+    lookups: DataFrame,
+    location: str,
+    run_date: date,
+    policy: Policy = CURRENT,
+    only: Stage | None = None,
+) -> list[Version]:
+    """`run_cycle` for an ordered list of CSV paths, which are taken in as by `run_file_intake`."""
+    listed = files if isinstance(files, FileList) else list_files(lookups.sparkSession, files)
+    parsed = materialize(read_feed(listed, policy))
+    return _run_stages(run_feed_intake, parsed, lookups, location, run_date, policy, only)
+
+
+def unfinished_stages(ledger: Ledger, run_date: date, delivery: str) -> tuple[Stage, ...]:
+    """The stages that have yet to run on `run_date` for the input with the checksum `delivery`."""
+    finished = 0
+    for notes in (version.notes for version in ledger.lineage()):
+        if notes.get("stage") in CYCLE and notes.get("run_date") == run_date.isoformat():
+            finished = max(finished, CYCLE.index(notes["stage"]) + 1)
+            if notes.get("delivery") == delivery:
+                return CYCLE[finished:]
+    return CYCLE
+
+
+def _run_stages(
+    take_in: Callable[..., Version],
+    arrivals: DataFrame,
+    lookups: DataFrame,
+    location: str,
+    run_date: date,
+    policy: Policy,
+    only: Stage | None,
+) -> list[Version]:
+    if only is not None and only not in CYCLE:
+        raise ValueError(f"{only} is not a stage of the daily cycle")
+    ledger = Ledger(arrivals.sparkSession, location)
+    check_cycle(lookups, ledger.read(), policy)
+    (delivery,) = arrivals.select(checksum()).first()
     stages = {
-        Stage.INTAKE: lambda: run_intake(signups, location, run_date, policy),
+        Stage.INTAKE: lambda: take_in(arrivals, location, run_date, policy, delivery=delivery),
         Stage.REVIEW: lambda: run_lookup_review(lookups, location, run_date),
-        Stage.ASSESS: lambda: run_assessment(spark, location, run_date, policy),
+        Stage.ASSESS: lambda: run_assessment(ledger.spark, location, run_date, policy),
     }
-    if only is not None and only not in stages:
-        raise ValueError(f"{only} is not a stage of the daily cycle")
-    ledger = Ledger(spark, location)
-    check_cycle(signups, lookups, ledger.read(), policy)
-
     if only:
         return [stages[only]()]
+
+    unfinished = unfinished_stages(ledger, run_date, delivery)
+    # More lookups may have come since the review, above all if it found nothing to assess.
+    if unfinished == CYCLE[2:]:
+        if lookups_change_anything(match_new_rows(ledger.read(), latest_lookups(lookups))):
+            unfinished = CYCLE[1:]
     written = []
-    for stage in unfinished_stages(ledger, run_date):
+    for stage in unfinished:
         try:
             written.append(stages[stage]())
         except (UntaggedFeed, ReviewUnchanged) as refusal:
@@ -67,15 +119,6 @@ def run_cycle(
     return written
 
 
-def unfinished_stages(ledger: Ledger, run_date: date) -> tuple[Stage, ...]:
-    """The stages that follow the last one that was finished for `run_date`."""
-    for version in ledger.lineage():
-        stage = version.notes.get("stage")
-        if stage in CYCLE and version.notes.get("run_date") == run_date.isoformat():
-            return CYCLE[CYCLE.index(stage) + 1 :]
-    return CYCLE
-
-
 def daily_cycle(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The ledger after all `signups` are taken in, reviewed by `lookups` and assessed."""
     location = trial_ledger(spark, data_dir)
@@ -83,6 +126,17 @@ def daily_cycle(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
     return Ledger(spark, location).read().select(*OUTCOME_COLUMNS)
 
 
+def cycle_from_files(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The ledger after `feed_files` are unpacked, taken in, reviewed by `lookups` and assessed."""
+    location = trial_ledger(spark, data_dir)
+    archive, lookups = read_tables(spark, data_dir, "feed_files", "lookups")
+    run_file_cycle(lay_out(archive), lookups, location, run_date)
+    cells = ("department", "campus", "batch_id", "warnings", "processed", *ASSESS_CELLS)
+    return with_campus(Ledger(spark, location).rows()).select("row_id", "number", *IDENTITY, *cells)
+
+
 def legacy_cycle(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from rollbook.operators.duckdb_sql import (
     IDENTITY,
     LEDGER,
     LOOKUP_CELLS,
+    PERSON,
     REVIEWED,
     RUN_DATE,
     SHEET,
@@ -18,6 +19,7 @@ from rollbook.operators.duckdb_sql import (
     differ,
     each,
     iso_date,
+    same,
 )
 
 _INTAKE_CELLS = "batch_id, warnings, processed, email_local"
@@ -138,3 +140,30 @@ SELECT row_id, email AS recipient, draft_code,
 FROM {after_rules(REVIEWED)}
 LEFT JOIN message_templates ON code = draft_code
 WHERE draft_code IS NOT NULL"""
+
+EXPORT_ASSESSED_SHEET = f"""
+SELECT row_id, row_number() OVER (ORDER BY number, row_id) AS sheet_position, number, {IDENTITY},
+    department, registered_at, {_INTAKE_CELLS}, {LOOKUP_CELLS}, {ASSESS_CELLS}
+FROM {after_assessment(REVIEWED)}"""
+
+_OVERTAKEN = each("if(r.{0} <> l.{0} AND r.{0} <> e.{0}, ['{0}'], [])", LOOKUP_CELLS, " || ")
+_MERGED = "if(same AND NOT gone AND r.{0} = l.{0}, coalesce(e.{0}, r.{0}), r.{0}) AS {0}"
+
+MERGE_STALE_EDITS = f"""
+WITH judged AS (
+    SELECT row_id, r.number, r.email, e.edit_id, e.removed IS TRUE AS gone,
+        e.edit_id IS NOT NULL AND {same("l", "r", PERSON)} AS same,
+        CASE WHEN same IS NOT TRUE THEN []
+            WHEN gone THEN if({same("l", "r", LOOKUP_CELLS)}, [], ['removed'])
+            ELSE {_OVERTAKEN} END AS conflicts,
+        {each(_MERGED, LOOKUP_CELLS)}
+    FROM {REVIEWED} r
+    LEFT JOIN {LEDGER} l USING (row_id)
+    LEFT JOIN (FROM {EDITS} SEMI JOIN ledger USING (row_id)
+               QUALIFY count(*) OVER (PARTITION BY row_id) = 1) e USING (row_id))
+SELECT row_id, number, email, {LOOKUP_CELLS},
+    CASE WHEN edit_id IS NULL THEN 'untouched' WHEN NOT same THEN 'person_changed'
+        WHEN conflicts <> [] THEN 'conflict' ELSE 'applied' END AS outcome,
+    conflicts
+FROM judged
+WHERE NOT (gone AND outcome = 'applied')"""

@@ -26,12 +26,13 @@ log = logging.getLogger(__name__)
 
 @scratch_scope()
 def run_intake(
-    signups: DataFrame, location: str, run_date: date, policy: Policy = CURRENT
+    signups: DataFrame, location: str, run_date: date, policy: Policy = CURRENT, **notes: object
 ) -> Version:
     """Write a new version of the ledger at `location` with the admitted sign-ups appended.
 
     The policy gives the alumni domain and the rules' profile. Sign-ups from files without a tag
     are quarantined as `signups`. Running the job again adds nothing, as everyone is known by then.
+    The version records any `notes`.
     """
     ledger = Ledger(signups.sparkSession, location)
     before = ledger.rows()
@@ -41,7 +42,7 @@ def run_intake(
 
     ledger.quarantine("signups", untagged_signups(tagged))
     records = intake(tagged, before, run_date, policy)
-    return ledger.append(records, stage=Stage.INTAKE, run_date=run_date)
+    return ledger.append(records, stage=Stage.INTAKE, run_date=run_date, **notes)
 
 
 @scratch_scope()
@@ -57,21 +58,43 @@ def run_file_intake(
     Unusable files and overlong records are quarantined as `files`. Text that does not fit a typed
     ledger column becomes null there and is kept in the quarantine as `cells`.
     """
-    ledger = Ledger(spark, location)
-    before = ledger.rows()
-    check_ledger_for_intake(before, policy)
     listed = files if isinstance(files, FileList) else list_files(spark, files)
-    parsed = materialize(feed.read_feed(listed, policy))
-    tagged = feed.tagged_signups(parsed)
-    require_columns(tagged, policy.identity, "the files")
+    return run_feed_intake(materialize(feed.read_feed(listed, policy)), location, run_date, policy)
 
-    ledger.quarantine("files", feed.rejections(parsed))
+
+@scratch_scope()
+def run_feed_intake(
+    parsed: DataFrame, location: str, run_date: date, policy: Policy = CURRENT, **notes: object
+) -> Version:
+    """`run_file_intake` for files that are parsed and stored already."""
+    ledger = Ledger(parsed.sparkSession, location)
+    check_ledger_for_intake(ledger.read(), policy)
+    records = intake(usable_signups(parsed, ledger, policy), ledger.rows(), run_date, policy)
+    return ledger.append(records, stage=Stage.INTAKE, run_date=run_date, **notes)
+
+
+def usable_signups(
+    parsed: DataFrame,
+    ledger: Ledger,
+    policy: Policy,
+    order: Sequence[str] = feed.FILE_ORDER,
+    label: str | None = None,
+) -> DataFrame:
+    """A parsed feed's sign-ups in the ledger's types. What cannot be used is quarantined."""
+    tagged, before = feed.tagged_signups(parsed, order), ledger.read()
+    require_columns(tagged, policy.identity, "the files")
+    ledger.quarantine("files", feed.rejections(parsed), label)
     if columns_to_type(tagged, before):
-        lost = unreadable_cells(tagged, before, "signup_id")
-        reason = F.lit("unreadable_value").alias("reason")
-        ledger.quarantine("cells", lost.select("signup_id.*", "column_name", "text", reason))
-    records = intake(typed_like(tagged, before), before, run_date, policy)
-    return ledger.append(records, stage=Stage.INTAKE, run_date=run_date)
+        lost = unreadable_cells(tagged, before, "signup_id").select(
+            *(f"signup_id.{name}" for name in feed.FILE_ORDER), "column_name", "text"
+        )
+        ledger.quarantine("cells", lost.withColumn("reason", F.lit("unreadable_value")), label)
+    return typed_like(tagged, before)
+
+
+def with_campus(ledger: DataFrame) -> DataFrame:
+    """The ledger with the column that some files bring, blank if none has so far."""
+    return ledger if "campus" in ledger.columns else ledger.withColumn("campus", F.lit(""))
 
 
 def daily_intake(
@@ -100,6 +123,5 @@ def intake_from_files(
     """The ledger after the archived `feed_files` are unpacked into a folder and taken in."""
     location = trial_ledger(spark, data_dir)
     run_file_intake(spark, lay_out(read_table(spark, data_dir, "feed_files")), location, run_date)
-    after = Ledger(spark, location).rows()
-    campus = F.col("campus") if "campus" in after.columns else F.lit("")
-    return after.select("row_id", *IDENTITY, "department", campus.alias("campus"), *INTAKE_CELLS)
+    after = with_campus(Ledger(spark, location).rows())
+    return after.select("row_id", *IDENTITY, "department", "campus", *INTAKE_CELLS)

@@ -21,6 +21,11 @@ def check_lookups(lookups: DataFrame, ledger: DataFrame) -> None:
     require_columns(ledger, ["row_id", "batch_id", *PERSON, *LOOKUP_CELLS], "the ledger")
 
 
+def check_edits(edits: DataFrame, ledger: DataFrame) -> None:
+    require_columns(edits, ["edit_id", "row_id", "removed", *LOOKUP_CELLS], "edits")
+    require_columns(ledger, ["row_id", *LOOKUP_CELLS], "the ledger")
+
+
 def check_ledger_for_assessment(ledger: DataFrame, policy: Policy) -> None:
     unused = {"warnings", "email_local"}
     if policy.legacy:
@@ -28,8 +33,7 @@ def check_ledger_for_assessment(ledger: DataFrame, policy: Policy) -> None:
     require_columns(ledger, (name for name in LEDGER_COLUMNS if name not in unused), "the ledger")
 
 
-def check_cycle(signups: DataFrame, lookups: DataFrame, ledger: DataFrame, policy: Policy) -> None:
-    check_signups(signups, policy)
+def check_cycle(lookups: DataFrame, ledger: DataFrame, policy: Policy) -> None:
     check_ledger_for_intake(ledger, policy)
     check_lookups(lookups, ledger)
     check_ledger_for_assessment(ledger, policy)

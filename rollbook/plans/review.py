@@ -2,29 +2,57 @@
 
 from collections.abc import Sequence
 from datetime import date
+from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput, VersionConflict
 from rollbook.functions.cells import DateOrder
+from rollbook.operators import saved_sheets
 from rollbook.operators.ordering import with_position
-from rollbook.operators.review import apply_edits, apply_lookups, rejected_edits
-from rollbook.operators.rows import greatest_or_zero
+from rollbook.operators.review import (
+    CONFLICTS,
+    OUTCOME,
+    after_findings,
+    apply_edits,
+    apply_lookups,
+    rejected_edits,
+    with_stale_edits,
+)
+from rollbook.operators.rows import drop_known, fill_blanks, greatest_or_zero, stack
 from rollbook.operators.upkeep import typed_like, unreadable_cells
-from rollbook.plans.requirements import check_lookups
-from rollbook.schema import ASSESS_CELLS, IDENTITY, INTAKE_CELLS, LOOKUP_CELLS, require_columns
-from rollbook.sources.csv_files import list_files
+from rollbook.plans.requirements import check_edits, check_lookups
+from rollbook.schema import (
+    ASSESS_CELLS,
+    IDENTITY,
+    INTAKE_CELLS,
+    LOOKUP_CELLS,
+    PERSON,
+    require_columns,
+)
+from rollbook.sources.csv_files import list_files, parse_texts
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.tables import read_table, read_tables
+from rollbook.sources.tables import read_table, read_tables, table_path
 from rollbook.sources.versioned import Version
 from rollbook.sources.worksheets import MAX_SHEET_RECORDS, WorksheetExport, read_sheets
-from rollbook.storage.scratch import scratch_folder, scratch_scope
+from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # Annotation of a version written from edits: whether an accepted edit named the row.
 EDITED = "_edited"
 
 _SHEETS = "worksheets"
+# The ledger's side table of which rows the latest export put into which file.
+_HANDED_OUT = "handed_out"
+
+
+class Missing(StrEnum):
+    """What to do if no row of an exported file comes back."""
+
+    REFUSE = "refuse"
+    KEEP = "keep"
+    DELETE = "delete"
 
 
 def run_export(
@@ -33,25 +61,31 @@ def run_export(
     """Write the ledger, by `row_id`, as the current export under `target`. Returns its folder.
 
     The ledger gets a version with the same rows that marks the hand-over. From there on a stream
-    no longer renumbers them, and `run_sheet_review` can tell if the worksheets are out of date.
+    no longer renumbers them, and `run_sheet_review` can tell if worksheets are stale or missing.
     """
     ledger = Ledger(spark, location)
     export = WorksheetExport(spark, target, records_per_file)
     export.publish(ledger.read().orderBy("row_id"), ledger_version=ledger.head.number)
+    ledger.side_table(_HANDED_OUT).publish(export.sheet_of_rows())
     ledger.seal(stage=Stage.EXPORT)
     return export.folders[0]
 
 
 @scratch_scope()
 def run_sheet_review(
-    spark: SparkSession, paths: Sequence[str], location: str, dates: DateOrder = DateOrder.YMD
+    spark: SparkSession,
+    paths: Sequence[str],
+    location: str,
+    dates: DateOrder = DateOrder.YMD,
+    missing: Missing = Missing.REFUSE,
 ) -> Version:
-    """Make the worksheets that reviewers saved, all of them, the next version of the ledger.
+    """Make the worksheets that reviewers saved the next version of the ledger.
 
-    Rows that they deleted are gone, and rows that they added get a new `row_id`.
+    Rows that they deleted are gone, and rows that they added get a new `row_id`. A file of which no
+    row came back was more likely forgotten than emptied, so `missing` must say what to do with it.
 
     Raises:
-        InvalidInput: A column is missing, a typed cell unreadable or a `row_id` repeated.
+        InvalidInput: A file or column is missing, a typed cell unreadable or a `row_id` repeated.
         VersionConflict: The ledger changed after the export, and the worksheets would undo that.
     """
     ledger = Ledger(spark, location)
@@ -64,6 +98,11 @@ def run_sheet_review(
     last_id = F.greatest(greatest_or_zero(before, "row_id"), greatest_or_zero(typed, "row_id"))
     added = with_position(typed.where(row_id.isNull()), ["sheet_row"], "row_id")
     after = typed.where(row_id.isNotNull()).union(added.withColumn("row_id", last_id + row_id))
+    absent = _rows_of_missing_sheets(ledger.side_table(_HANDED_OUT).read(), typed)
+    if missing == Missing.KEEP:
+        after = stack(after, before.join(absent, "row_id", "left_semi"))
+    elif missing == Missing.REFUSE and (row := absent.first()):
+        raise InvalidInput(f"no row of {row.sheet} came back; say whether to keep or delete them")
     extras = [name for name in sheet.columns if name not in (*before.columns, "sheet_row")]
     return ledger.publish(after.select(*before.columns, *extras), stage=Stage.REVIEW, by=_SHEETS)
 
@@ -73,23 +112,71 @@ def run_edit_review(edits: DataFrame, location: str) -> Version:
     """Write a new version of the ledger with row-level edits applied.
 
     Edits that name no ledger row, or compete with another for theirs, are quarantined as `edits`.
+
+    Raises:
+        VersionConflict: The intake stream has days open, whose rows it may have renumbered since
+            reviewers saw them. Name the version that they saw to `run_stale_edit_review`.
     """
     ledger = Ledger(edits.sparkSession, location)
     before = ledger.rows()
-    require_columns(edits, ["edit_id", "row_id", "removed", *LOOKUP_CELLS], "edits")
-    require_columns(before, ["row_id", *LOOKUP_CELLS], "the ledger")
+    check_edits(edits, before)
+    if (streamed := ledger.latest(Stage.STREAM_INTAKE)) and streamed.number > ledger.head.base:
+        raise VersionConflict("row ids may have moved; name the version that the edits are for")
 
     ledger.quarantine("edits", rejected_edits(before, edits))
     return ledger.publish(apply_edits(before, edits, EDITED), [EDITED], stage=Stage.REVIEW)
 
 
+@scratch_scope()
+def run_stale_edit_review(edits: DataFrame, seen: int, location: str) -> Version:
+    """Like `run_edit_review`, for edits that were made against the ledger's version `seen`.
+
+    They neither hit a row that has become another person's nor overwrite newer findings. Every
+    edit that is not wholly applied is quarantined as `edits`.
+
+    Raises:
+        NoSuchVersion: That version is not stored.
+    """
+    ledger = Ledger(edits.sparkSession, location)
+    then, now = fill_blanks(ledger.read(seen)), ledger.rows()
+    for rows in (then, now):
+        check_edits(edits, rows)
+        require_columns(rows, PERSON, "the ledger")
+
+    judged = materialize(with_stale_edits(now, then, edits))
+    rejected = materialize(rejected_edits(then, edits))
+    accepted = drop_known(edits.dropDuplicates(["edit_id"]), rejected, ["edit_id"])
+    outcome = F.coalesce(OUTCOME, F.lit("row_gone"))
+    reason = F.when(outcome == "conflict", "overtaken").otherwise(outcome).alias("reason")
+    fates = accepted.join(judged.select("row_id", OUTCOME), "row_id", "left")
+    held_up = fates.where(outcome != "applied").select(*edits.columns, reason)
+    ledger.quarantine("edits", rejected.union(held_up))
+    return ledger.publish(after_findings(judged), [OUTCOME, CONFLICTS], stage=Stage.REVIEW)
+
+
+@scratch_scope()
+def run_sheet_merge(saves: DataFrame, location: str, dates: DateOrder = DateOrder.MDY) -> Version:
+    """Merge whichever worksheets have come back, undoing what the spreadsheet did to them.
+
+    Unlike `run_sheet_review` this refuses nothing: what cannot be trusted leaves the ledger as it
+    is, and is quarantined as `sheets`. See `rollbook.operators.saved_sheets` for the rules.
+    """
+    ledger = Ledger(saves.sparkSession, location)
+    require_columns(saves, [*saved_sheets.SAVE, "csv_text"], "the saved sheets")
+    require_columns(ledger.read(), ["row_id", *PERSON], "the ledger")
+    records = materialize(parse_texts(saves.withColumn("file_id", F.col("save_id"))))
+    merged, rejected = saved_sheets.merge(records, ledger.rows(), dates)
+    ledger.quarantine("sheets", rejected)
+    return ledger.publish(merged, [OUTCOME, saved_sheets.CHANGED], stage=Stage.REVIEW)
+
+
 @scratch_scope()
 def run_lookup_review(lookups: DataFrame, location: str, run_date: date) -> Version:
     """Write a new version of the ledger with each new row's latest lookup applied."""
     ledger = Ledger(lookups.sparkSession, location)
-    before = ledger.read()
-    check_lookups(lookups, before)
-    return ledger.publish(apply_lookups(before, lookups), stage=Stage.REVIEW, run_date=run_date)
+    check_lookups(lookups, ledger.read())
+    review = partial(apply_lookups, lookups=lookups)
+    return ledger.revise_new(review, stage=Stage.REVIEW, run_date=run_date)
 
 
 def export_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +197,24 @@ def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select("row_id", "number", "email", "batch_id", *LOOKUP_CELLS, edited)
 
 
+def merge_stale_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup cells of `reviewed` after `review_edits`, which were made against `ledger`."""
+    ledger = Ledger(spark, trial_ledger(spark, data_dir))
+    seen = ledger.adopt(table_path(data_dir, "reviewed"), stage=Stage.REVIEW).parent
+    run_stale_edit_review(read_table(spark, data_dir, "review_edits"), seen, ledger.location)
+    after = Ledger(spark, ledger.location).read(annotated=True)
+    verdicts = F.col(OUTCOME).alias("outcome"), F.col(CONFLICTS).alias("conflicts")
+    return after.select("row_id", "number", "email", *LOOKUP_CELLS, *verdicts)
+
+
+def merge_saved_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after `review_sheets` are merged in, with what happened to each row."""
+    location = trial_ledger(spark, data_dir)
+    run_sheet_merge(read_table(spark, data_dir, "review_sheets"), location)
+    after = Ledger(spark, location).read(annotated=True)
+    return after.withColumnsRenamed({OUTCOME: "outcome", saved_sheets.CHANGED: "changed_columns"})
+
+
 def quarantined_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `review_edits` that a merge into `ledger` sets aside, to be returned to their authors."""
     rejected = rejected_edits(*read_tables(spark, data_dir, "ledger", "review_edits"))
@@ -123,6 +228,12 @@ def _check_export_is_current(ledger: Ledger) -> None:
         raise VersionConflict(f"version {last.number} of the ledger has not been exported")
 
 
+def _rows_of_missing_sheets(handed_out: DataFrame, returned: DataFrame) -> DataFrame:
+    came_back = handed_out.join(returned, "row_id", "left_semi").select("sheet").distinct()
+    # A sheet has at most MAX_SHEET_RECORDS rows, so none is a hot key.
+    return handed_out.join(came_back, "sheet", "left_anti")
+
+
 def _check_saved_sheet(sheet: DataFrame, ledger: DataFrame) -> None:
     require_columns(sheet, ledger.columns, "the worksheets")
     if bad := unreadable_cells(sheet, ledger, "sheet_row").orderBy("sheet_row").first():

@@ -1,7 +1,8 @@
 """The vocabulary of the audit and the settings that an institution may change."""
 
+import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import date
 from enum import StrEnum
@@ -18,6 +19,10 @@ GRADUATED = "ALUM"
 YEAR_NOT_APPLICABLE = "N/A"
 YEAR_UNKNOWN = "Unknown"
 
+# A graduate's address up to the institution's domain: two names, then a programme letter and a
+# class year, as in ada.byrne.wg19@biz.example.edu.
+_ALUMNI_ADDRESS = r"[A-Za-z]+\.[A-Za-z]+\.w[A-Za-z][0-9]{2}@[A-Za-z]*\.*"
+
 
 class Label(StrEnum):
     """Patron categories, in the order in which the label correction tries them."""
@@ -28,6 +33,14 @@ class Label(StrEnum):
     STUDENT = "Student"
 
 
+class Keyword(StrEnum):
+    """What the label correction looks for in a record's notes."""
+
+    STAFF = "Staff"
+    FACULTY = "Faculty"
+    PHD = "PhD"
+
+
 class Code(StrEnum):
     """Something that a job logs about a record."""
 
@@ -98,6 +111,10 @@ class Policy:
         profile: Which generation of the rules applies.
         identity: Text columns whose equality makes two sign-ups one record, under current rules.
         alumni_domain: Mail domain in which graduate-style addresses are flagged.
+        alumni_pattern: Java regular expression for a graduate's whole address, in place of the
+            usual style at `alumni_domain`.
+        labels: The text that the rules compare with and set in place of a `Label`.
+        note_keywords: The texts, any of which in a record's notes counts as a `Keyword`.
         followup_days: Days that a patron has to say which of several accounts to keep.
         wording: Text to log in place of a code's default, with `{column}` placeholders. Reports
             that read the logs look for the codes, so keep each code in its text.
@@ -108,6 +125,9 @@ class Policy:
     alumni_domain: str = "example.edu"
     followup_days: int = 7
     wording: Mapping[str, str] = field(default_factory=dict)
+    alumni_pattern: str | None = None
+    labels: Mapping[str, str] = field(default_factory=dict)
+    note_keywords: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.profile not in list(Profile):
@@ -116,6 +136,12 @@ class Policy:
             raise ValueError("the identity needs at least one column")
         if unknown := set(self.wording) - {*Flag, *Action, *Draft}:
             raise ValueError(f"wording given for unknown codes: {sorted(unknown)}")
+        if unknown := (set(self.labels) - set(Label)) | (set(self.note_keywords) - set(Keyword)):
+            raise ValueError(f"unknown labels or keywords: {sorted(unknown)}")
+        if len(set(map(self.label, Label))) < len(Label):
+            raise ValueError("each label needs a text of its own")
+        if any(isinstance(texts, str) or not all(texts) for texts in self.note_keywords.values()):
+            raise ValueError("each keyword needs a list of texts that are not empty")
 
     @classmethod
     def from_toml(cls, text: str) -> "Policy":
@@ -129,6 +155,17 @@ class Policy:
     def legacy(self) -> bool:
         return self.profile == Profile.LEGACY
 
+    @property
+    def alumni_address(self) -> str:
+        """The pattern that a graduate's whole address matches."""
+        return self.alumni_pattern or _ALUMNI_ADDRESS + re.escape(self.alumni_domain)
+
+    def label(self, label: Label) -> str:
+        return self.labels.get(label, label.value)
+
+    def spellings(self, keyword: Keyword) -> Sequence[str]:
+        return self.note_keywords.get(keyword, [keyword.value])
+
     def template(self, code: Code) -> str:
         """The text that is written to the ledger for `code`."""
         if code in self.wording:
@@ -143,3 +180,15 @@ class Policy:
 
 CURRENT = Policy()
 LEGACY = Policy(profile=Profile.LEGACY)
+# Allows for hyphenated names, deeper subdomains and the ways in which reviewers write their notes.
+LENIENT = Policy(
+    alumni_pattern=(
+        r"[A-Za-z-]+\.[A-Za-z-]+\.[wW][A-Za-z][0-9]{2}@([A-Za-z]+\.(?!edu\z))*+example\.edu"
+    ),
+    labels={Label.FACULTY: "Researcher"},
+    note_keywords={
+        Keyword.STAFF: ("Staff", "staff"),
+        Keyword.FACULTY: ("Faculty", "faculty"),
+        Keyword.PHD: ("PhD", "Ph.D."),
+    },
+)

@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.cells import iso_date
 from rollbook.functions.logs import logged_codes
+from rollbook.functions.text import is_alumni_address
 from rollbook.operators.rows import fill_blanks, where_computed
 from rollbook.operators.rules import (
     DRAFT,
@@ -22,7 +23,7 @@ from rollbook.operators.rules import (
     is_settled,
 )
 from rollbook.operators.skew import lookup_join
-from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, YES, Action, Label, Policy, Profile
+from rollbook.policy import CURRENT, DEFAULT_RUN_DATE, LENIENT, YES, Action, Label, Policy, Profile
 from rollbook.schema import ASSESS_CELLS, NAME, PERSON
 from rollbook.sources.tables import read_table
 
@@ -214,6 +215,34 @@ def assess_policy_comparison(
     return profile_differences(read_table(spark, data_dir, "reviewed"), run_date)
 
 
+def policy_differences(
+    reviewed: DataFrame, run_date: date, proposed: Policy, current: Policy = CURRENT
+) -> DataFrame:
+    """The records whose graduate warning, label or new actions depend on which policy applies."""
+    changing = ("label", *ASSESS_CELLS)
+    rows = fill_blanks(reviewed).withColumn("_stored", F.struct(*changing))
+    policies = {"current": current, "proposed": proposed}
+    for side, policy in policies.items():
+        warned = is_alumni_address("email", policy).alias("alumni_email")
+        verdict = F.struct(warned, "label", F.col(NEW_ACTIONS).alias("actions"))
+        reset = {cell: F.col("_stored")[cell] for cell in changing}
+        rows = apply_rules(rows, run_date, policy).withColumns({f"_{side}": verdict, **reset})
+    pairs = product(("alumni_email", "label", "actions"), policies)
+    return where_computed(rows, F.col("_current") != F.col("_proposed")).select(
+        "row_id", *(F.col(f"_{side}")[name].alias(f"{side}_{name}") for name, side in pairs)
+    )
+
+
+def policy_change_preview(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    proposed: Policy = LENIENT,
+) -> DataFrame:
+    """What adopting another address pattern, labels and keywords would change for `reviewed`."""
+    return policy_differences(read_table(spark, data_dir, "reviewed"), run_date, proposed)
+
+
 def label_paths(ledger: DataFrame) -> DataFrame:
     """The labels that each wrongly labelled record goes through if it is corrected over and over.
 

@@ -336,13 +336,52 @@ SELECT lookup_id, {PERSON}, {each("likely_{0}", NAME)}
 FROM (FROM {LATEST_LOOKUPS} found ANTI JOIN waiting USING ({PERSON}))
 LEFT JOIN owners USING (email)"""
 
+_IS_NUMBER = r"regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+
 SPREADSHEET_HAZARDS = rf"""
 SELECT row_id, column_name, CASE
-    WHEN left(cell, 1) IN ('=', '+', '-', '@') AND length(cell) > 1
-        AND NOT regexp_full_match(cell, '[+-][0-9]+(\.[0-9]+)?') THEN 'formula'
+    WHEN left(cell, 1) IN ('=', '+', '-', '@') AND length(cell) > 1 AND NOT {_IS_NUMBER}
+        THEN 'formula'
     WHEN length(cell) > 32767 THEN 'too_long'
-    WHEN regexp_full_match(cell, '[0-9]+') AND (cell LIKE '0_%' OR length(cell) > 15) THEN 'digits'
+    WHEN {_IS_NUMBER} AND (regexp_matches(cell, '[ +eE]|^-?(0[0-9]|\.)|\.(.*0)?$|^-0$')
+        OR length(regexp_replace(cell, '[-.]', '', 'g')) > 15) THEN 'digits'
     END AS hazard
 FROM (UNPIVOT {LEDGER} ON COLUMNS(* EXCLUDE (row_id, number, processed, registered_at))
       INTO NAME column_name VALUE cell)
 WHERE hazard IS NOT NULL"""
+
+CONFLICTING_VALUES = f"""
+WITH cells AS (
+    UNPIVOT (FROM {EDITS} WHERE row_id IS NOT NULL) ON {LOOKUP_CELLS}
+    INTO NAME column_name VALUE value)
+SELECT row_id, column_name, value, count(*) OVER alike AS edit_count, edited_at, edit_id, reviewer,
+    row_number() OVER (cell ORDER BY edited_at DESC, edit_id DESC) = 1 AS is_latest
+FROM cells
+WINDOW cell AS (PARTITION BY row_id, column_name),
+    alike AS (PARTITION BY row_id, column_name, value)
+QUALIFY count(DISTINCT value) OVER cell > 1
+    AND row_number() OVER (alike ORDER BY edited_at DESC, edit_id DESC) = 1"""
+
+RESENT_BATCHES = f"""
+WITH carried AS (
+    SELECT DISTINCT {IDENTITY}, batch_id,
+        first_value(batch_id) OVER (PARTITION BY {IDENTITY} ORDER BY signup_id) AS first_batch_id
+    FROM {SIGNUPS} WHERE batch_id <> '')
+SELECT batch_id, first_batch_id, count(*) AS repeated,
+    (sum(count(*)) OVER (PARTITION BY batch_id))::BIGINT AS identities
+FROM carried GROUP BY batch_id, first_batch_id
+QUALIFY batch_id <> first_batch_id"""
+
+POLICY_CHANGE_PREVIEW = rf"""
+WITH today AS (
+    SELECT row_id, {ALUMNI_ADDRESS} AS warned, label, logged FROM {after_rules(REVIEWED)}),
+lenient AS (
+    SELECT row_id, regexp_full_match(email,
+        '[A-Za-z-]+\.[A-Za-z-]+\.[wW][A-Za-z][0-9]{{2}}@([A-Za-z]+\.)*example\.edu') AS warned,
+        label, logged
+    FROM {after_rules(REVIEWED, lenient=True)})
+SELECT row_id, t.warned AS current_alumni_email, l.warned AS proposed_alumni_email,
+    t.label AS current_label, l.label AS proposed_label,
+    t.logged AS current_actions, l.logged AS proposed_actions
+FROM today t JOIN lenient l USING (row_id)
+WHERE t <> l"""

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import csv
 from rollbook.functions.cells import iso_date
+from rollbook.operators.intake import is_tagged, tag_signups
 from rollbook.operators.rows import keep_first
+from rollbook.operators.skew import lookup_join
 from rollbook.policy import DEFAULT_RUN_DATE
+from rollbook.schema import IDENTITY
 from rollbook.sources.tables import read_table
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, stores_result
 
 DEFAULT_PERIOD_START = date(2025, 11, 20)
 
@@ -77,3 +80,24 @@ def feed_delivery_gaps(
 ) -> DataFrame:
     """Which daily files behind `signups` came, came late or are missing."""
     return deliveries(read_table(spark, data_dir, "signups"), first_day, run_date)
+
+
+@stores_result
+def repeats_between_batches(signups: DataFrame) -> DataFrame:
+    """For each file tag, how many of its identities came first under each other tag.
+
+    An identity links a tag only to the one that first carried it. So there are never more rows than
+    sign-ups, even if someone is in every file, and none for tags that share nobody.
+    """
+    tagged = tag_signups(signups).where(is_tagged())
+    carried = materialize(tagged.groupBy(*IDENTITY, "batch_id").agg(F.min("signup_id").alias("at")))
+    origins = carried.groupBy(*IDENTITY).agg(F.min_by("batch_id", "at").alias("first_batch_id"))
+    traced = lookup_join(carried, origins, IDENTITY, "inner", spread_by="at")
+    pairs = traced.groupBy("batch_id", "first_batch_id").agg(F.count("*").alias("repeated"))
+    sizes = carried.groupBy("batch_id").agg(F.count("*").alias("identities"))
+    return pairs.where("batch_id != first_batch_id").join(sizes, "batch_id")
+
+
+def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files behind `signups` repeat an earlier one, and how much of them does."""
+    return repeats_between_batches(read_table(spark, data_dir, "signups"))

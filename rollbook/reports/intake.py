@@ -20,7 +20,7 @@ from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, YES, Flag, Policy
 from rollbook.schema import IDENTITY, MAILBOX, NAME, PERSON
 from rollbook.sources.tables import read_tables
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, stores_result
 
 # The identity keys that an institution might choose between.
 CANDIDATE_KEYS = {"identity": IDENTITY, "name_email": PERSON, "name": NAME, "email": ("email",)}
@@ -71,6 +71,7 @@ def signup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(*read_tables(spark, data_dir, "signups", "ledger"))
 
 
+@stores_result
 def reconciliation(signups: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """For each file tag, the sign-ups read, dropped and admitted, and the warnings raised."""
     ledger = fill_blanks(ledger)
@@ -143,6 +144,7 @@ def known_match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_evidence(*read_tables(spark, data_dir, "signups", "ledger"))
 
 
+@stores_result
 def repeated_members(signups: DataFrame, ledger: DataFrame) -> DataFrame:
     """The admitted sign-ups that share a name or a mailbox, numbered within each group."""
 

@@ -82,7 +82,7 @@ def unflagged_graduate_addresses(ledger: DataFrame, policy: Policy = CURRENT) ->
         "row_id",
         "email",
         F.regexp_extract("email", CLASS_SUFFIX, 1).alias("class_year"),
-        is_alumni_address("email", policy.alumni_domain).alias("fits_pattern"),
+        is_alumni_address("email", policy).alias("fits_pattern"),
         (F.col("grad_year") == GRADUATED).alias("confirmed"),
     )
 

@@ -27,7 +27,7 @@ from rollbook.schema import LOOKUP_CELLS, NAME, PERSON
 from rollbook.sources.tables import read_table, read_tables
 from rollbook.sources.versioned import VersionedTable
 from rollbook.sources.worksheets import MAX_CELL_CHARACTERS
-from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope
+from rollbook.storage.scratch import materialize, scratch_folder, scratch_scope, stores_result
 
 log = logging.getLogger(__name__)
 
@@ -141,6 +141,33 @@ def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreements(read_table(spark, data_dir, "review_edits"))
 
 
+@stores_result
+def rival_values(edits: DataFrame) -> DataFrame:
+    """The `disagreements` with one row for each value, however many a cell was set to.
+
+    A value has its number of edits and its latest edit, and `is_latest` marks the cell's last word.
+    """
+    cells = _edited_cells(edits.where(F.isnotnull("row_id")).dropDuplicates(["edit_id"]))
+    latest = F.max(F.struct(*_EDIT_ORDER, "reviewer")).alias("latest")
+    values = materialize(cells.groupBy(*_CELL, "value").agg(F.count("*").alias("edits"), latest))
+    last_word = F.when(F.count("*") > 1, F.max("latest")).alias("last")
+    contested = values.groupBy(*_CELL).agg(last_word).where(F.isnotnull("last"))
+    rivals = lookup_join(values, contested, _CELL, "inner", spread_by="value")
+    return rivals.select(
+        *_CELL,
+        "value",
+        F.col("edits").alias("edit_count"),
+        "latest.*",
+        (F.col("latest.edit_id") == F.col("last.edit_id")).alias("is_latest"),
+    )
+
+
+def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value that `review_edits` propose for a disputed cell, and who last stood up for it."""
+    return rival_values(read_table(spark, data_dir, "review_edits"))
+
+
+@stores_result
 def cell_changes(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """Each edit that changed a lookup cell, with the value before and how long the new one held."""
     stored = fill_blanks(ledger).select("row_id", F.struct(*LOOKUP_CELLS).alias("stored"))
@@ -181,6 +208,7 @@ def review_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_cell_history(ledger, edits, scratch_folder(spark, "history"))
 
 
+@stores_result
 def stray_lookups(lookups: DataFrame, signups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each person who was looked up, but is neither among the sign-ups nor a new record.
 
@@ -204,15 +232,16 @@ def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsafe_cells(ledger: DataFrame) -> DataFrame:
     """The text cells that a spreadsheet would not leave as they are, each with its `hazard`.
 
-    It runs a `formula`, cuts a cell that is `too_long`, and turns `digits` into a number, which
-    loses leading zeros and everything after the fifteenth digit.
+    It runs a `formula`, cuts a cell that is `too_long`, and turns `digits` into a number. That is
+    saved without padding, a plus sign, an exponent or idle zeros, and with at most fifteen digits.
     """
     text = F.col("text")
-    is_formula = text.rlike(r"(?s)\A[=+@-].") & ~matches(text, r"[+-][0-9]+(\.[0-9]+)?")
+    is_number = matches(text, r" *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *")
+    is_plain = matches(text, r"(?!-0\z|([-.]?[0-9]){16})-?(0|[1-9][0-9]*)(\.[0-9]*[1-9])?")
     hazard = (
-        F.when(is_formula, "formula")
+        F.when(text.rlike(r"(?s)\A[=+@-].") & ~is_number, "formula")
         .when(F.length(text) > MAX_CELL_CHARACTERS, "too_long")
-        .when(matches(text, "0[0-9]+|[0-9]{16,}"), "digits")
+        .when(is_number & ~is_plain, "digits")
     )
     columns = [name for name, kind in ledger.dtypes if kind == "string"]
     cells = ledger.unpivot("row_id", columns, "column_name", "text")

@@ -18,6 +18,8 @@ LOOKUP_CELLS = ("grad_year", "notes", "in_backend", "has_duplicate", "has_licens
 INTAKE_CELLS = ("batch_id", "warnings", "processed", "email_local")
 # Cells that assessment sets.
 ASSESS_CELLS = ("followup_due", "email_text", "actions")
+# Cells that a spreadsheet takes for dates, and saves in its own format.
+DATE_CELLS = ("processed", "followup_due", "registered_at")
 # Columns that describe how a sign-up arrived. They do not enter the ledger.
 DELIVERY = ("signup_id", "file_name", "received_at")
 

@@ -5,27 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Stream state never expires, so it is kept on disk rather than on the executors' heaps.
-_RECOMMENDED = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and the cluster's own configuration win over the recommended.
-
-    Spark's web page stays off unless `settings` turn it on.
-    """
+    """Start a session. Spark's web page stays off unless `settings` turn it on."""
     given = {"spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName("rollbook").config(map=given).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in _RECOMMENDED.items():
-        if not configured.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.builder.appName("rollbook").config(map=given).getOrCreate()
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -13,7 +13,7 @@ from rollbook.operators.rows import fill_blanks
 from rollbook.operators.rules import is_new
 from rollbook.schema import IDENTITY
 from rollbook.sources.tables import read_table, read_tables
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, stores_result
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -86,6 +86,7 @@ def approx_frequent_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_mailboxes(read_table(spark, data_dir, "signups"))
 
 
+@stores_result
 def tag_overlaps(signups: DataFrame) -> DataFrame:
     """For every two file tags, about how many identities each has and how many they share.
 

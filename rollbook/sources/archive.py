@@ -1,54 +1,34 @@
-"""Unpacking files that are archived as a table of `file_id`, `file_path` and `csv_text`."""
+"""Unpacking files that are archived as a table with a `file_id` and their `csv_text`."""
 
-from collections.abc import Iterator
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.sources.csv_files import FileList
-from rollbook.storage.filesystem import Folder, escape_glob
+from rollbook.sources.csv_files import FileList, files_below
 from rollbook.storage.scratch import materialize, scratch_folder
 
+# Spark names a file after its task, and then counts the files of that task.
+_WRITTEN_NAME = r"/part-([0-9]+)-[^/]*c([0-9]+)\.txt\z"
+_FILES_PER_TASK = 10_000
+
 
-def lay_out(archive: DataFrame) -> FileList:
-    """Have the executors write the files into a new scratch folder.
+def lay_out(archive: DataFrame, folder: str | None = None) -> FileList:
+    """Have Spark write the files side by side into a folder, by default a new scratch one.
 
-    Each file is named by its id, so no path from the table is trusted.
+    The list has the archive's other columns. Spark chooses the names, so no path from the table is
+    trusted, and it ends each file with a line break.
     """
-    target = Folder(archive.sparkSession, scratch_folder(archive.sparkSession, "files"))
-    write = _write_to_mount if target.uri.startswith("file:") else _write_through_spark
-    return FileList(materialize(write(archive, target)), [target.path])
-
-
-def _write_through_spark(archive: DataFrame, target: Folder) -> DataFrame:
-    """Works on any storage, but makes a folder for each file and ends it with a line break."""
-    texts = archive.select("file_id", "csv_text")
-    texts.write.mode("append").partitionBy("file_id").text(target.path, lineSep="\r\n")
-    listing = archive.sparkSession.read.format("binaryFile").load(escape_glob(target.path))
-    file_id = F.regexp_extract("path", r"file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint")
-    written = listing.select(file_id.alias("file_id"), F.col("path").alias("location"))
-    return archive.select("file_id", "file_path").join(written, "file_id")
-
-
-def _write_to_mount(archive: DataFrame, target: Folder) -> DataFrame:
-    """Plain files in a folder that all machines have mounted, which is several times as fast."""
-    uri = target.uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
-                # A second attempt at the task must never meet half a file.
-                draft = f"{root}/.{uuid4().hex}"
-                with storage.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer() or b"")
-                storage.move(draft, f"{root}/{file_id}.csv")
-            yield batch.drop_columns("csv_text")
-
-    texts = archive.select("file_id", "file_path", "csv_text")
-    location = F.concat(F.lit(f"{target.path}/"), "file_id", F.lit(".csv"))
-    written = texts.mapInArrow(write, "file_id bigint, file_path string")
-    return written.withColumn("location", location)
+    spark = archive.sparkSession
+    folder = folder or scratch_folder(spark, "files")
+    tasks = spark.sparkContext.defaultParallelism + archive.count() // _FILES_PER_TASK
+    dealt = archive.withColumn("_task", F.pmod(F.hash("file_id"), F.lit(tasks)))
+
+    earlier = files_below(spark, [folder]).select("path")
+    texts = dealt.repartitionById(tasks, "_task").sortWithinPartitions("file_id").select("csv_text")
+    texts.write.mode("append").option("maxRecordsPerFile", 1).text(folder, lineSep="\n")
+    written = files_below(spark, [folder]).join(earlier, "path", "left_anti")
+    numbers = (F.regexp_extract("path", _WRITTEN_NAME, group).cast("int") for group in (1, 2))
+    places = written.select("path", *numbers).toDF("location", "_task", "_turn")
+
+    turn = F.row_number().over(Window.partitionBy("_task").orderBy("file_id")) - 1
+    listed = dealt.drop("csv_text").withColumn("_turn", turn).join(places, ["_task", "_turn"])
+    return FileList(materialize(listed.drop("_task", "_turn")), [folder])

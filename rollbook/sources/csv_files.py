@@ -5,9 +5,9 @@ The readers here return one row for each record, with the columns that describe
     header      the file's header fields, null if the file has no record
     record_no   0 for the header, then from 1
     fields      the record's fields, however many it has
-    broken      whether the file's quotes make no sense
 
-A file that is empty or broken gives its row 0 alone, so every file is accounted for.
+An empty file gives its row 0 alone, so every file is accounted for. A file's size decides only how
+many tasks read it, never which records it has.
 """
 
 import posixpath
@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
@@ -30,6 +31,8 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 MAX_COLUMNS = 16_384
 
 _RECORDS_PER_BATCH = 4_096
+# Whether some text ends inside quotes, if it begins outside them and if it begins inside.
+_CASES = ("from_outside", "from_inside")
 
 
 @dataclass(frozen=True)
@@ -40,10 +43,12 @@ class FileList:
         files: One row for each file: `file_id` orders them, `file_path` is the path as it was
             given, and `location` the full path at which it lies.
         roots: Files or folders that between them hold every location.
+        since_millis: If the roots also hold older files, when the oldest one to read was modified.
     """
 
     files: DataFrame
     roots: Sequence[str]
+    since_millis: int | None = None
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> FileList:
@@ -56,14 +61,27 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> FileList:
         raise InvalidInput("no files were given")
     split = [posixpath.split(path) for path in paths]
     folders = {folder: Folder(spark, folder or ".") for folder in dict(split)}
-    for path, (folder, name) in zip(paths, split):
-        if not folders[folder].has_file(name):
-            raise InvalidInput(f"there is no file {path}")
+    for path, (_, name) in zip(paths, split):
         if name.startswith(("_", ".")):
             raise InvalidInput(f"rename {path}: Spark skips names that start with '_' or '.'")
     locations = [posixpath.join(folders[folder].path, name) for folder, name in split]
     columns = {"file_id": range(1, len(paths) + 1), "file_path": paths, "location": locations}
-    return FileList(spark.createDataFrame(pa.table(columns)), list(dict.fromkeys(locations)))
+    listed = FileList(spark.createDataFrame(pa.table(columns)), list(dict.fromkeys(locations)))
+    try:
+        found = files_below(spark, listed.roots).select(F.col("path").alias("location"))
+    except AnalysisException as error:
+        raise InvalidInput(error.getMessage()) from error
+    # Spark's listing leaves out only folders and files of no length.
+    for file in listed.files.join(found, "location", "left_anti").toLocalIterator():
+        folder, name = posixpath.split(file.file_path)
+        if not folders[folder].has_file(name):
+            raise InvalidInput(f"{file.file_path} is not a file")
+    return listed
+
+
+def files_below(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """Spark's listing of files or folders: `path`, `modificationTime`, `length` and `content`."""
+    return spark.read.format("binaryFile").load([escape_glob(root) for root in roots])
 
 
 def parse_texts(files: DataFrame) -> DataFrame:
@@ -79,7 +97,10 @@ def parse_texts(files: DataFrame) -> DataFrame:
 def read_files(listed: FileList, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of UTF-8 files of any size. Those of ordinary files are not shuffled."""
     spark, files = listed.files.sparkSession, listed.files
-    found = spark.read.format("binaryFile").load([escape_glob(root) for root in listed.roots])
+    found = files_below(spark, listed.roots)
+    if listed.since_millis:
+        since = F.timestamp_millis(F.lit(listed.since_millis))
+        found = found.where(F.col("modificationTime") >= since)
     location, small = F.col("path").alias("location"), F.col("length") <= whole_file_bytes
 
     texts = found.where(small).select(location, F.col("content").cast("string").alias("csv_text"))
@@ -126,7 +147,6 @@ def _with_fields(raw: DataFrame) -> DataFrame:
     parsed = {
         "record_no": F.coalesce("record_no", F.lit(0)).cast("bigint"),
         "fields": csv.fields(F.col("record")),
-        "broken": F.lit(False),
     }
     return raw.withColumns(parsed).drop("record")
 
@@ -134,21 +154,20 @@ def _with_fields(raw: DataFrame) -> DataFrame:
 def _parse_in_blocks(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     """The records of large files, which Spark reads as lines in independent blocks.
 
-    A line break ends a record only after an even number of quotes, and a block cannot know how
-    many came before it. So each block counts its records for both cases, and a pass over the
-    blocks' totals says which case holds and where its record numbers start.
+    A line break ends a record only outside quotes, and a block cannot know whether it opens inside
+    any. So each block counts its records for both cases, and a pass over the blocks' totals says
+    which case holds and where its record numbers start.
     """
     lines = materialize(_counted_lines(files.sparkSession, paths))
-    blocks = _block_offsets(lines)
-
-    inside = F.col("odd_before") != F.col("opens_inside")
-    started = F.when(F.col("opens_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    opens_inside, tail_inside = F.col("opens_inside"), F.col("tail_inside")
+    inside = F.when(F.col("is_tail"), tail_inside).otherwise(_leaves_inside("before", opens_inside))
+    goes_on = F.when(F.col("is_last"), tail_inside).otherwise(_leaves_inside("after", opens_inside))
     pieces = (
-        lines.join(blocks.where(~F.col("broken")), ["_file", "block"])
+        lines.join(_block_offsets(lines), ["_file", "block"])
         .where(inside | ~F.col("empty"))
-        .withColumn("record_no", F.col("records_before") + started - 1)
+        .withColumn("record_no", F.col("records_before") + _records_begun() - 1)
     )
-    whole = ~inside & ~F.col("odd")
+    whole = ~inside & ~goes_on
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "record")))
     joined = (
         pieces.where(~whole)
@@ -160,9 +179,8 @@ def _parse_in_blocks(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     records = raw.select("_file", "record_no", fields.alias("fields"))
 
     is_header = F.col("record_no") == 0
-    headed = files.join(blocks.select("_file", "broken").distinct(), "_file").join(
-        records.where(is_header).select("_file", F.col("fields").alias("header")), "_file", "left"
-    )
+    header = records.where(is_header).select("_file", F.col("fields").alias("header"))
+    headed = files.join(header, "_file", "left")
     headers = headed.withColumns({"record_no": F.lit(0), "fields": F.col("header")})
     body = lookup_join(
         records.where(~is_header), headed, ["_file"], "inner", spread_by="record_no", like=lines
@@ -171,52 +189,79 @@ def _parse_in_blocks(files: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 
 def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line, with the records begun in its block if that opens inside or outside quotes."""
+    """Each line, with the records begun in its block if that opens inside or outside quotes.
+
+    The lines after the last one that can close quotes are the block's tail. They are counted apart,
+    because a quote that is open there is ordinary text unless a later block closes it.
+    """
+    text = F.col("value")
     lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("record"),
-        F.col("value").isin("", "\r").alias("empty"),
-        _is_odd(F.regexp_count("value", F.lit('"'))).alias("odd"),
+        text.alias("record"),
+        text.isin("", "\r").alias("empty"),
+        csv.closes_quotes(text).alias("closes"),
+        csv.ends_inside_quotes(text, begins_inside=False).alias("from_outside"),
+        csv.ends_inside_quotes(text, begins_inside=True).alias("from_inside"),
     )
-    so_far = Window.partitionBy("_file", "block").orderBy("line")
-    odd_before, filled = F.col("odd_before"), ~F.col("empty")
-    return lines.withColumn(
-        "odd_before", _is_odd(F.count_if("odd").over(so_far)) != F.col("odd")
-    ).withColumns(
-        {
-            "if_outside": F.count_if(filled & ~odd_before).over(so_far),
-            "if_inside": F.count_if(filled & odd_before).over(so_far),
-        }
+    block = Window.partitionBy("_file", "block")
+    so_far, line = block.orderBy("line"), F.col("line")
+    last_closing = F.max(F.when(F.col("closes"), line).otherwise(-1)).over(block)
+    placed = _with_effects(lines, so_far).withColumns(
+        {"is_tail": line > last_closing, "is_last": line >= last_closing}
+    )
+    tail = F.col("is_tail")
+    begins = {
+        "if_outside": ~tail & ~F.col("before.from_outside"),
+        "if_inside": ~tail & ~F.col("before.from_inside"),
+        "in_tail": tail,
+    }
+    return placed.withColumns(
+        {name: F.count_if(holds & ~F.col("empty")).over(so_far) for name, holds in begins.items()}
     )
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
-    """For each block, whether it opens inside quotes and how many records came before it.
-
-    A file is broken if a quote stays open to its end or for whole blocks. Leaving such files out
-    keeps any record, whose lines meet in one task, within three blocks.
-    """
+    """For each block, whether it and its tail open inside quotes, and the records before it."""
     totals = lines.groupBy("_file", "block").agg(
-        _is_odd(F.count_if("odd")).alias("odd"),
-        F.max("if_outside").alias("if_outside"),
-        F.max("if_inside").alias("if_inside"),
+        *(F.max_by(f"after.{case}", "line").alias(case) for case in _CASES),
+        *(F.max(name).alias(name) for name in ("closes", "if_outside", "if_inside", "in_tail")),
     )
     file = Window.partitionBy("_file")
     so_far = file.orderBy("block")
-    opens_inside = _is_odd(F.count_if("odd").over(so_far)) != F.col("odd")
-    started = F.when(F.col("opens_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    all_quoted = F.col("opens_inside") & (started == 0)
-    broken = _is_odd(F.count_if("odd").over(file)) | (F.count_if(all_quoted).over(file) > 1)
-    return totals.withColumn("opens_inside", opens_inside).select(
-        "_file",
-        "block",
-        "opens_inside",
-        (F.sum(started).over(so_far) - started).alias("records_before"),
-        broken.alias("broken"),
+    closed_later = F.count_if("closes").over(file) > F.count_if("closes").over(so_far)
+    states = {
+        "opens_inside": F.col("before.from_outside"),
+        "tail_inside": F.col("after.from_outside") & closed_later,
+    }
+    earlier = (F.sum(_records_begun()).over(so_far) - _records_begun()).alias("records_before")
+    blocks = _with_effects(totals, so_far).withColumns(states)
+    return blocks.select("_file", "block", *states, earlier)
+
+
+def _with_effects(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Chain the `_CASES` of lines or blocks: `before` for all earlier ones, `after` with this one.
+
+    Each either leaves the state as it is, flips it, or sets it whatever it was.
+    """
+    outside, inside = map(F.col, _CASES)
+    flipped = F.col("flipped")
+    last_set = F.last(F.when(outside == inside, outside != flipped), True).over(so_far)
+    ends = (F.coalesce(last_set, F.lit(start)) != flipped for start in (False, True))
+    unchanged = F.struct(F.lit(False).alias(_CASES[0]), F.lit(True).alias(_CASES[1]))
+    return (
+        rows.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumn("after", F.struct(*(end.alias(case) for end, case in zip(ends, _CASES))))
+        .withColumn("before", F.coalesce(F.lag("after").over(so_far), unchanged))
     )
 
 
-def _is_odd(count: Column) -> Column:
-    return count.bitwiseAND(1) == 1
+def _leaves_inside(effect: str, opens_inside: Column) -> Column:
+    from_outside, from_inside = (F.col(effect)[case] for case in _CASES)
+    return F.when(opens_inside, from_inside).otherwise(from_outside)
+
+
+def _records_begun() -> Column:
+    before_tail = F.when(F.col("opens_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    return before_tail + F.when(F.col("tail_inside"), 0).otherwise(F.col("in_tail"))

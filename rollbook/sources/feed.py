@@ -5,6 +5,8 @@ A parsed feed has the rows of `csv_files`, with each file's `batch_id` and `stat
 
 import hashlib
 import re
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +19,19 @@ from rollbook.schema import DELIVERY, FEED_HEADERS, LEDGER_COLUMNS
 from rollbook.sources.csv_files import FileList, field, header_names, parse_texts, read_files
 
 OK = "ok"
+FILE_ORDER = ("file_id", "record_no")
 
 
 def parse_feed(feed_files: DataFrame) -> DataFrame:
     """Parse files that are kept as a table of `file_id`, `file_path` and `csv_text`."""
-    return _with_status(parse_texts(_with_delivery(feed_files, CURRENT)))
+    files = feed_files.select("file_id", "file_path", "csv_text")
+    return _with_status(parse_texts(_with_delivery(files, CURRENT)))
 
 
 def read_feed(listed: FileList, policy: Policy = CURRENT) -> DataFrame:
-    """Parse files that lie in storage."""
+    """Parse files that lie in storage. A boolean column `repeat` may say which came before."""
     files = _with_delivery(listed.files, policy)
-    return _with_status(read_files(FileList(files, listed.roots)))
+    return _with_status(read_files(replace(listed, files=files)))
 
 
 def missing_headers() -> Column:
@@ -53,11 +57,11 @@ def staged_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def tagged_signups(feed: DataFrame) -> DataFrame:
+def tagged_signups(feed: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """The usable records as sign-ups for intake, with a text column for every header."""
     headers = {*FEED_HEADERS, *header_names(feed.where(F.col("status") == OK))}
     return feed.where(_is_usable()).select(
-        F.struct("file_id", "record_no").alias("signup_id"),
+        F.struct(*order).alias("signup_id"),
         "batch_id",
         *(field(header).alias(column_for(header)) for header in sorted(headers)),
     )
@@ -90,11 +94,13 @@ def column_for(header: str) -> str:
 
 def _with_delivery(files: DataFrame, policy: Policy) -> DataFrame:
     """Add each file's tag, and whether its path had been given before."""
+    tagged = with_tag(files, base_name("file_path"), "file_id", policy)
+    if "repeat" in files.columns:
+        return tagged
     firsts = files.groupBy("file_path").agg(F.min("file_id").alias("file_id"))
     repeats = files.select("file_id", F.lit(True).alias("repeat")).join(
         firsts, "file_id", "left_anti"
     )
-    tagged = with_tag(files, base_name("file_path"), "file_id", policy)
     return tagged.join(measured(repeats), "file_id", "left")
 
 
@@ -102,12 +108,11 @@ def _with_status(records: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("repeat"), "repeat")
         .when(F.col("batch_id") == "", "untagged")
-        .when(F.col("broken"), "broken_quoting")
         .when(F.isnull("header"), "empty")
         .when(F.size(missing_headers()) > 0, "missing_columns")
         .otherwise(OK)
     )
-    return records.withColumn("status", status).drop("repeat", "broken")
+    return records.withColumn("status", status).drop("repeat")
 
 
 def _is_usable() -> Column:

@@ -1,12 +1,13 @@
 """The stored ledger: a versioned table, with side tables for what jobs set aside."""
 
 import logging
+from collections.abc import Callable
 from enum import StrEnum
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
-from rollbook.operators.history import dwarfs
 from rollbook.operators.rows import fill_blanks, stack, widened
 from rollbook.sources.tables import table_path
 from rollbook.sources.versioned import WHOLE, Version, VersionedTable
@@ -14,6 +15,9 @@ from rollbook.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The label of the part that an assessment wrote.
+_SETTLED = "settled"
+
 
 class Stage(StrEnum):
     """The kinds of job that write ledger versions. Each version notes its own as `stage`."""
@@ -41,16 +45,35 @@ class Ledger(VersionedTable):
     def append(self, records: DataFrame, **notes: object) -> Version:
         """Commit the whole ledger with `records` added, widened by any columns that they bring.
 
-        A ledger that dwarfs the records is not copied: the new version shares the files of the
-        one before. Otherwise all rows are written anew, which also folds in any patches.
+        Every text cell of the new version is stored with blanks as ''. Files of the version before
+        that already hold exactly such rows are shared with it, and otherwise all is written anew.
         """
         before = self.rows()
         after = stack(before, records)
-        retyped = not set(before.dtypes) <= set(after.dtypes)
-        if retyped or self.head.patches or not dwarfs(before, records):
+        stored = StructType.fromJson(self.head.schema)
+        may_hold_null = any(cell.nullable and cell.dataType == StringType() for cell in stored)
+        if may_hold_null or self.head.patches or after.dtypes != before.dtypes:
             return self.publish(after, **notes)
-        folders = [*chain(*self.head.parts.values()), self.stage(widened(records, before))]
-        return self.commit_whole({WHOLE: folders}, after.schema, **notes)
+        settled, others = self._settled_and_other_folders()
+        parts = {_SETTLED: settled, WHOLE: [*others, self.stage(widened(records, before))]}
+        return self.commit_whole(parts, after.schema, **notes)
+
+    def publish_settled(self, rows: DataFrame, **notes: object) -> Version:
+        """Like `publish`, for rows of which none is new. Later intakes and reviews share them."""
+        filled = fill_blanks(rows)
+        return self.commit_whole({_SETTLED: [self.stage(filled)]}, filled.schema, **notes)
+
+    def revise_new(self, revise: Callable[[DataFrame], DataFrame], **notes: object) -> Version:
+        """Commit the ledger after a change that leaves settled rows and the columns as they are.
+
+        Rows that were published as settled are neither read nor copied.
+        """
+        if self.head.patches or self.head.annotations:
+            return self.publish(revise(self.read()), **notes)
+        settled, others = self._settled_and_other_folders()
+        revised = revise(self.read_parts({WHOLE: others}))
+        parts = {_SETTLED: settled, WHOLE: [self.stage(revised)]}
+        return self.commit_whole(parts, revised.schema, **notes)
 
     def latest(self, *stages: Stage) -> Version | None:
         """The newest version in the head's lineage that one of `stages` wrote."""
@@ -79,6 +102,10 @@ class Ledger(VersionedTable):
         """The label for side-table rows that belong to the version about to be written."""
         return f"version {self.head.number + 1}"
 
+    def _settled_and_other_folders(self) -> tuple[list[str], list[str]]:
+        parts = dict(self.head.parts)
+        return list(parts.pop(_SETTLED, [])), list(chain(*parts.values()))
+
 
 def trial_ledger(spark: SparkSession, data_dir: str, table: str = "ledger") -> str:
     """The location of a new scratch ledger that starts from an input table, left untouched."""

@@ -21,12 +21,17 @@ from rollbook.errors import NoSuchVersion, VersionConflict
 from rollbook.operators.rows import keep_last
 from rollbook.storage.filesystem import Folder, escape_glob
 
-# Readers apply upserts as they go. After this many, they are folded into the table.
+# Readers apply upserts as they go. After this many, they are folded into one.
 MAX_PATCHES = 32
+# Patches are written into the table itself once they have this share of its rows.
+MAX_PATCH_SHARE = 0.25
 # A log merges its batches into one folder whenever it has this many.
 MAX_LOGGED_BATCHES = 64
 # The label of the rows that can only be replaced as a whole.
 WHOLE = "all"
+# A table that has this column is stored in its order, so that readers can skip most of it.
+BUCKET = "_bucket"
+BUCKETS = 4_096
 
 _DATA = "data/"
 _REVISION = "_revision"
@@ -35,6 +40,11 @@ _DELETED = "_deleted"
 Parts = Mapping[str, Sequence[str]]
 
 
+def with_bucket(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add the `BUCKET` of each row's keys."""
+    return rows.withColumn(BUCKET, F.pmod(F.hash(*keys), F.lit(BUCKETS)))
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table held at one time.
@@ -132,6 +142,16 @@ class VersionedTable:
         """The rows of some of the head's parts, without its patches."""
         return self._scan(T.StructType.fromJson(self.head.schema), list(chain(*parts.values())))
 
+    def read_buckets(self, touched: DataFrame) -> DataFrame:
+        """The head's rows in the buckets that `touched` has. The filter reaches the files."""
+        # At most BUCKETS rows.
+        buckets = [bucket for (bucket,) in touched.select(BUCKET).distinct().collect()]
+        return self.read().where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+    def read_staged(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        """The rows of folders that need not have been committed."""
+        return self._scan(schema, folders)
+
     def publish(self, rows: DataFrame, annotations: Sequence[str] = (), **notes: object) -> Version:
         """Write `rows` as the whole of the next version."""
         return self.commit_whole({WHOLE: [self.stage(rows)]}, rows.schema, annotations, **notes)
@@ -155,7 +175,7 @@ class VersionedTable:
         """Like `put`, where only the last batch can come again, so earlier ones may be merged."""
         done = {label: at for label, at in self.head.parts.items() if label not in (WHOLE, batch)}
         if len(done) >= MAX_LOGGED_BATCHES:
-            merged = [*self.head.parts.get(WHOLE, []), self.stage(self.read_parts(done))]
+            merged = [*self.head.parts.get(WHOLE, []), self.stage(_gathered(self.read_parts(done)))]
             self.commit_parts({WHOLE: merged}, rows.schema)
         return self.put(batch, rows)
 
@@ -174,7 +194,7 @@ class VersionedTable:
             self.publish(marked.where(~F.col(_DELETED)).drop(_DELETED), **notes)
             return self.read()
         if len(self.head.patches) >= MAX_PATCHES:
-            self.consolidate()
+            self._fold_patches()
         folder = self.stage(marked.withColumn(_REVISION, F.lit(self.head.number + 1).cast("long")))
         schema, patches = marked.drop(_DELETED).schema, [*self.head.patches, folder]
         patched = replace(self.head, schema=self._widened(schema), patches=patches, key=key)
@@ -183,7 +203,7 @@ class VersionedTable:
 
     def consolidate(self) -> Version:
         """Rewrite the head's parts and patches as one whole version with the same rows."""
-        return self.publish(self.read(), stage="consolidate")
+        return self.publish(_gathered(self.read()), stage="consolidate")
 
     def seal(self, **notes: object) -> Version:
         """Commit the head's rows as one part, so that none can be replaced. No rows are copied."""
@@ -197,7 +217,8 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which readers do not see until a commit names it."""
         folder = self._new_folder()
-        self._writer(rows).save(self._path(folder))
+        ordered = rows.sortWithinPartitions(BUCKET) if BUCKET in rows.columns else rows
+        self._writer(ordered).save(self._path(folder))
         return folder
 
     def stage_split(self, rows: DataFrame, by: Column, name: str) -> dict[str, str]:
@@ -253,11 +274,24 @@ class VersionedTable:
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_manifest(number))))
 
-    def _patched(self, rows: DataFrame, version: Version) -> DataFrame:
+    def _fold_patches(self) -> None:
+        patches, latest = self._patches(self.head)
+        if patches.count() >= MAX_PATCH_SHARE * self.read_parts(self.head.parts).count():
+            self.consolidate()
+        else:
+            folded = replace(self.head, patches=[self.stage(_gathered(latest))])
+            self._commit(folded, {"stage": "consolidate"})
+
+    def _patches(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        """All upserted rows, and the latest for each key."""
         marks = T.StructType().add(_REVISION, T.LongType()).add(_DELETED, T.BooleanType())
-        patches = latest = self._scan(T.StructType([*rows.schema, *marks]), version.patches)
-        if len(version.patches) > 1:
-            latest = keep_last(patches, version.key, _REVISION)
+        schema = T.StructType([*T.StructType.fromJson(version.schema), *marks])
+        patches = self._scan(schema, version.patches)
+        several = len(version.patches) > 1
+        return patches, keep_last(patches, version.key, _REVISION) if several else patches
+
+    def _patched(self, rows: DataFrame, version: Version) -> DataFrame:
+        patches, latest = self._patches(version)
         untouched = rows.join(patches.select(*version.key), list(version.key), "left_anti")
         upserted = latest.where(~F.col(_DELETED))
         return untouched.select(*rows.columns).union(upserted.select(*rows.columns))
@@ -265,7 +299,8 @@ class VersionedTable:
     def _widened(self, schema: T.StructType) -> dict:
         stored = T.StructType.fromJson(self.head.schema) if self.exists else T.StructType()
         added = [column for column in schema if column.name not in stored.names]
-        return T.StructType([*stored, *added]).jsonValue()
+        # A file that lacks a column reads as null there.
+        return T.StructType([*stored, *added]).toNullable().jsonValue()
 
     def _scan(self, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -291,5 +326,12 @@ class VersionedTable:
         return f"{self.location}/{folder}" if folder.startswith(_DATA) else folder
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """The rows with each range of buckets, if they have any, in files of its own."""
+    if BUCKET not in rows.columns:
+        return rows
+    return rows.repartitionByRange(BUCKET, F.hash(*rows.columns))
+
+
 def _manifest(number: int) -> str:
     return f"versions/{number:08d}.json"

@@ -9,7 +9,7 @@ from rollbook.errors import InvalidInput
 from rollbook.functions.cells import DateOrder, year_first
 from rollbook.operators.ordering import with_stored_position
 from rollbook.operators.rows import fill_blanks
-from rollbook.schema import WORKSHEET_HEADERS
+from rollbook.schema import DATE_CELLS, WORKSHEET_HEADERS
 from rollbook.sources.csv_files import FileList, field, header_names, read_files
 from rollbook.sources.feed import column_for
 from rollbook.sources.versioned import VersionedTable
@@ -19,9 +19,6 @@ from rollbook.storage.scratch import materialize
 MAX_SHEET_RECORDS = 1_048_575
 MAX_CELL_CHARACTERS = 32_767
 
-# The cells that a spreadsheet takes for dates, and saves in its own format.
-_DATE_CELLS = ("processed", "followup_due", "registered_at")
-
 # Lines end in LF, because with CRLF Spark would also rewrite the line breaks inside cells.
 _DIALECT = {
     "header": True,
@@ -52,6 +49,10 @@ class WorksheetExport(VersionedTable):
         index = F.row_number().over(as_read) - 1
         return fill_blanks(with_stored_position(self.read(), index, "sheet_position"))
 
+    def sheet_of_rows(self) -> DataFrame:
+        """Each exported `row_id`, with the name of the `sheet` that it is in."""
+        return self.read().select("row_id", F.col("_metadata.file_name").alias("sheet"))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(
             **_DIALECT, emptyValue="", maxRecordsPerFile=self._records_per_file
@@ -61,6 +62,12 @@ class WorksheetExport(VersionedTable):
         return self.spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
 
+def sheet_headers(columns: Collection[str]) -> dict[str, str]:
+    """The header under which a hand-kept worksheet has each of the ledger's columns."""
+    own = {"row_id": "row_id"} | {column: header for header, column in WORKSHEET_HEADERS.items()}
+    return {column: own.get(column, column.upper().replace("_", " ")) for column in columns}
+
+
 def read_sheets(
     listed: FileList, known_columns: Collection[str], dates: DateOrder = DateOrder.YMD
 ) -> DataFrame:
@@ -87,5 +94,5 @@ def read_sheets(
         "sheet_row",
         *(F.concat(*map(field, headers)).alias(column) for column, headers in headers_of.items()),
     )
-    in_iso = {name: year_first(F.col(name), dates) for name in _DATE_CELLS if name in headers_of}
+    in_iso = {name: year_first(F.col(name), dates) for name in DATE_CELLS if name in headers_of}
     return materialize(cells.withColumns(in_iso))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.functions.clock import period_number
 from rollbook.operators.skew import lookup_join
 from rollbook.schema import IDENTITY, NAME
-from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.versioned import BUCKET, VersionedTable, with_bucket
 from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, replay, signup_stream, start
 
@@ -38,16 +38,15 @@ def start_retry_bursts(
     def handle(signups: DataFrame, batch: str) -> None:
         history = VersionedTable(spark, f"{location}/signups")
         bursts = VersionedTable(spark, location)
-        arrived = history.log(batch, signups)
-        changes = burst_changes(arrived, history.read(), bursts.read() if bursts.exists else None)
-        bursts.upsert(changes, _BURST, delete="absorbed")
+        changes = burst_changes(history.log(batch, _with_day_bucket(signups)), history, bursts)
+        bursts.upsert(with_bucket(changes, "email"), [BUCKET, *_BURST], delete="absorbed")
 
     return start(timed, handle, progress, pacing)
 
 
 def read_bursts(spark: SparkSession, location: str) -> DataFrame:
     """The bursts of two or more. Lone sign-ups are stored too, as late ones may join them."""
-    return VersionedTable(spark, location).read().where(F.col("signup_count") > 1)
+    return VersionedTable(spark, location).read().where(F.col("signup_count") > 1).drop(BUCKET)
 
 
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,24 +54,27 @@ def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bursts(spark, replay(spark, data_dir, ["signups"], start_retry_bursts))
 
 
-def burst_changes(arrived: DataFrame, history: DataFrame, stored: DataFrame | None) -> DataFrame:
+def burst_changes(arrived: DataFrame, history: VersionedTable, bursts: VersionedTable) -> DataFrame:
     """The bursts that `arrived` starts, extends or joins, counted over all sign-ups in `history`.
 
-    A stored burst that has become part of an earlier one is returned with `absorbed` true.
+    A stored burst that has become part of an earlier one is returned with `absorbed` true. Only the
+    bursts of the arrived addresses are read, and only the history of those bursts' days.
     """
     spans = arrived.groupBy("email", "slot").agg(
         F.min("registered_at").alias("since"), F.max("registered_at").alias("until")
     )
     spans = spans.select("email", "since", "until", F.lit(True).alias("fresh"))
-    if stored is not None:
+    if bursts.exists:
+        stored = bursts.read_buckets(with_bucket(arrived, "email"))
         touched = stored.join(arrived.select("email").distinct(), "email", "left_semi")
         spans = spans.union(touched.select(*_BURST, "burst_end", F.lit(False)))
     merged = materialize(_merge_spans(spans))
 
     slots = F.explode(F.sequence(_slot("burst_start"), _slot("burst_end")))
     changed = merged.select(*_BURST, "burst_end").distinct().withColumn("slot", slots)
+    on_those_days = history.read_buckets(_with_day_bucket(changed))
     counted = (
-        lookup_join(history, changed, ["email", "slot"], "inner", spread_by="signup_id")
+        lookup_join(on_those_days, changed, ["email", "slot"], "inner", spread_by="signup_id")
         .groupBy(*_BURST, "burst_end")
         .agg(
             F.count("*").alias("signup_count"),
@@ -99,5 +101,9 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _with_day_bucket(rows: DataFrame) -> DataFrame:
+    return with_bucket(rows, F.floor(F.col("slot") / (timedelta(days=1) // MAX_GAP)))
+
+
 def _slot(moment: str) -> Column:
     return period_number(F.col(moment), int(MAX_GAP.total_seconds()))

@@ -1,14 +1,29 @@
 """Unattended intake from the folder into which the vendor drops its raw CSV files."""
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.plans.intake import run_file_intake
+from rollbook.errors import InvalidInput
+from rollbook.operators.ordering import with_position
+from rollbook.operators.rows import greatest_or_zero
+from rollbook.plans.intake import usable_signups, with_campus
+from rollbook.plans.requirements import check_ledger_for_intake, check_policy_for_days
 from rollbook.policy import CURRENT, Policy
-from rollbook.streaming.runner import CATCH_UP, Pacing, read_drop_folder, start
+from rollbook.schema import IDENTITY, INTAKE_CELLS
+from rollbook.sources.archive import lay_out
+from rollbook.sources.csv_files import FileList
+from rollbook.sources.feed import FILE_ORDER, read_feed
+from rollbook.sources.ledger import Ledger, trial_ledger
+from rollbook.sources.tables import read_tables
+from rollbook.sources.versioned import VersionedTable
+from rollbook.storage.filesystem import escape_glob
+from rollbook.storage.scratch import materialize, scratch_folder
+from rollbook.streaming.intake import take_in
+from rollbook.streaming.runner import CATCH_UP, Pacing, halves_of, read_drop_folder, start
+
+# What a transfer log says about the file at a location: under which path it was sent, and when.
+RECEIPTS = "location string, file_id bigint, file_path string, arrived_at timestamp_ntz"
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -20,19 +35,71 @@ def start_file_intake(
     progress: str,
     policy: Policy = CURRENT,
     pacing: Pacing = CATCH_UP,
+    receipts: str | None = None,
 ) -> StreamingQuery:
-    """Run `run_file_intake` on new files, in name order, once for each day on which they came.
+    """Take raw files in as they land: one intake for each day, however its files are batched.
+
+    Files count in their order of arrival, and a path that came before is a repeat. Extra columns
+    and unusable input are treated as by `run_file_intake`.
 
-    The stream only keeps track of which files are new, and older ones are never opened again.
-    Files that are picked up together count as one intake, just as if a person had chosen them, so
-    run it once a day to get one intake a day.
+    Args:
+        receipts: A Parquet folder of `RECEIPTS`, if the transfer keeps a log. Otherwise a file has
+            its own path, and arrived when it was last modified.
     """
+    check_policy_for_days(policy)
+    check_ledger_for_intake(Ledger(spark, location).read(), policy)
+
+    def handle(listing: DataFrame, batch: str) -> None:
+        ledger, landed = Ledger(spark, location), materialize(listing, spark)
+        register = ledger.side_table("landed_files")
+        files = _by_receipt(landed, receipts) if receipts else _by_listing(landed, register, batch)
+        since = landed.select(F.unix_millis(F.min("modified"))).first()[0]
+        listed = FileList(_with_repeats(files, register, batch), [drop_folder], since)
+        parsed = materialize(read_feed(listed, policy))
+        signups = usable_signups(parsed, ledger, policy, ("arrived_at", *FILE_ORDER), batch)
+        dated = signups.withColumn("received_at", F.col("signup_id.arrived_at"))
+        take_in(dated, batch, ledger, policy, source="files")
+
+    arrivals = read_drop_folder(spark, drop_folder, _FILES, pacing, "binaryFile")
+    listing = arrivals.select("path", "modificationTime").toDF("location", "modified")
+    return start(listing, handle, progress, pacing)
+
+
+def file_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after `feed_files` have landed as `feed_arrivals` say, with a restart halfway."""
+    archive, arrivals = read_tables(spark, data_dir, "feed_files", "feed_arrivals")
+    texts = archive.select("file_id", "file_path", "csv_text")
+    drop, progress, log = (scratch_folder(spark, name) for name in ("drop", "progress", "receipts"))
+    location = trial_ledger(spark, data_dir)
+    for half in halves_of(arrivals.select("file_id", "arrived_at"), "arrived_at"):
+        lay_out(texts.join(half, "file_id"), drop).files.write.parquet(log, mode="append")
+        start_file_intake(spark, drop, location, progress, receipts=log).awaitTermination()
+    after = with_campus(Ledger(spark, location).rows())
+    return after.select("row_id", *IDENTITY, "department", "campus", *INTAKE_CELLS)
+
+
+def _by_receipt(landed: DataFrame, receipts: str) -> DataFrame:
+    log = landed.sparkSession.read.schema(RECEIPTS).parquet(escape_glob(receipts))
+    if stray := landed.join(log, "location", "left_anti").first():
+        raise InvalidInput(f"{stray.location} has no receipt yet")
+    return landed.join(log, "location")
+
+
+def _by_listing(landed: DataFrame, register: VersionedTable, batch: str) -> DataFrame:
+    files = with_position(landed, ["modified", "location"], "file_id")
+    if register.exists:
+        last_id = greatest_or_zero(register.read().where(F.col("batch") != batch), "file_id")
+        files = files.withColumn("file_id", last_id + F.col("file_id"))
+    arrived_at = F.col("modified").cast("timestamp_ntz")
+    return files.withColumns({"file_path": F.col("location"), "arrived_at": arrived_at})
 
-    def handle(arrived: DataFrame, _: str) -> None:
-        # One row for each new file, like the listing that Spark keeps for the stream itself.
-        for day, files in groupby(sorted(arrived.collect()), key=lambda file: file.day):
-            run_file_intake(spark, [file.path for file in files], location, day, policy)
 
-    listing = read_drop_folder(spark, drop_folder, _FILES, pacing, "binaryFile")
-    dated = listing.select(F.to_date("modificationTime").alias("day"), "path")
-    return start(dated, handle, progress, pacing)
+def _with_repeats(files: DataFrame, register: VersionedTable, batch: str) -> DataFrame:
+    """Enter the files in the register of all that have landed, and mark each `repeat`."""
+    entries = files.select("location", "file_id", "file_path", "arrived_at")
+    entered = register.log(batch, entries.withColumn("batch", F.lit(batch)))
+    order = F.struct(F.col("batch") == batch, "arrived_at", "file_id")
+    alike = register.read().join(entered.select("file_path"), "file_path", "left_semi")
+    firsts = alike.groupBy("file_path").agg(F.min_by("file_id", order).alias("first_id"))
+    repeat = (F.col("file_id") != F.col("first_id")).alias("repeat")
+    return materialize(entered.join(firsts, "file_path").select(*entries.columns, repeat))

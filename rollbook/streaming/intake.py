@@ -6,16 +6,20 @@ days from there on are taken in again. Each day's records are a part of the ledg
 neither that nor an ordinary batch rewrites older rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rollbook.operators.intake import intake_by_day, tag_signups, untagged_signups
 from rollbook.operators.rows import fill_blanks
 from rollbook.plans.requirements import check_ledger_for_intake, check_policy_for_days
 from rollbook.policy import CURRENT, Policy
-from rollbook.schema import IDENTITY, INTAKE_CELLS
+from rollbook.schema import IDENTITY, INTAKE_CELLS, SIGNUPS
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
+from rollbook.sources.tables import read_table
 from rollbook.streaming.runner import CATCH_UP, Pacing, replay, signup_stream, start
 
 _DAY = "day "
@@ -28,42 +32,57 @@ def start_intake(
     progress: str,
     policy: Policy = CURRENT,
     pacing: Pacing = CATCH_UP,
+    schema: StructType = SIGNUPS,
 ) -> StreamingQuery:
-    """Take arriving sign-ups into the ledger at `location`, dated by the day they were received."""
+    """Take arriving sign-ups into the ledger at `location`, dated by the day they were received.
+
+    `schema` declares the columns of the files. The ledger is widened by any extra ones.
+    """
     check_policy_for_days(policy)
     check_ledger_for_intake(Ledger(spark, location).read(), policy)
 
     def handle(signups: DataFrame, batch: str) -> None:
-        take_in(signups, batch, Ledger(spark, location), policy)
+        take_in(tag_signups(signups), batch, Ledger(spark, location), policy)
+
+    return start(signup_stream(spark, drop_folder, pacing, schema=schema), handle, progress, pacing)
 
-    return start(signup_stream(spark, drop_folder, pacing), handle, progress, pacing)
 
+def take_in(
+    tagged: DataFrame, batch: str, ledger: Ledger, policy: Policy, source: str = "sign-ups"
+) -> None:
+    """Add one micro-batch to the ledger in a single commit. A second call adds nothing.
 
-def take_in(signups: DataFrame, batch: str, ledger: Ledger, policy: Policy = CURRENT) -> None:
-    """Add one micro-batch to the ledger in a single commit. A second call adds nothing."""
+    Sign-ups from another kind of `source` cannot be ordered among the open days', and close those.
+    """
+    previous = ledger.latest(Stage.STREAM_INTAKE)
     if ledger.head.patches:
         ledger.consolidate()
+    if previous and previous.number > ledger.head.base and previous.notes.get("source") != source:
+        ledger.seal(stage="consolidate")
     arrivals = ledger.side_table(f"arrivals/since-version-{ledger.head.base}")
-    arrived = arrivals.log(batch, tag_signups(signups))
+    arrived = arrivals.log(batch, tagged)
     first_day = arrived.select(F.to_date(F.min("received_at"))).first()[0]
-    previous = ledger.latest(Stage.STREAM_INTAKE)
     if first_day is None or (previous and previous.notes["batch"] == batch):
         return
-    ledger.quarantine("signups", untagged_signups(arrived), batch)
+    if not (untagged := untagged_signups(arrived)).isEmpty():
+        ledger.quarantine("signups", untagged, batch)
 
     kept = {
         label: folders
         for label, folders in ledger.head.parts.items()
         if not label.startswith(_DAY) or label < f"{_DAY}{first_day}"
     }
-    pending = arrivals.read().where(F.to_date("received_at") >= F.lit(first_day))
+    since = F.lit(first_day).cast(arrived.schema["received_at"].dataType)
+    pending = fill_blanks(arrivals.read().where(F.col("received_at") >= since))
     records = intake_by_day(pending, fill_blanks(ledger.read_parts(kept)), policy)
     staged = ledger.stage_split(records, F.col("processed"), "_day")
     days = {_DAY + day: [folder] for day, folder in staged.items()}
-    ledger.commit_parts(kept | days, records.schema, stage=Stage.STREAM_INTAKE, batch=batch)
+    notes = {"stage": Stage.STREAM_INTAKE, "source": source, "batch": batch}
+    ledger.commit_parts(kept | days, records.schema, **notes)
 
 
 def intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after `signups` have arrived as a stream."""
-    location = replay(spark, data_dir, ["signups"], start_intake, trial_ledger(spark, data_dir))
+    job = partial(start_intake, schema=read_table(spark, data_dir, "signups").schema)
+    location = replay(spark, data_dir, ["signups"], job, trial_ledger(spark, data_dir))
     return Ledger(spark, location).rows().select("row_id", *IDENTITY, *INTAKE_CELLS)

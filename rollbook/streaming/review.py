@@ -23,7 +23,7 @@ from rollbook.schema import (
     require_columns,
 )
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
-from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.versioned import BUCKET, VersionedTable, with_bucket
 from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, once_each, read_drop_folder, replay, start
 
@@ -47,22 +47,30 @@ def start_review_merge(
 def merge_edits(edits: DataFrame, batch: str, ledger: Ledger) -> None:
     """Apply a micro-batch's removals, and each of its cells for which no later edit is known.
 
-    Edits that name no row of the ledger as it stands are quarantined as `edits`.
+    Edits that name neither a row of the ledger nor one that an edit has removed are quarantined as
+    `edits`. Only the parts of the ledger and of the edit log that the batch touches are read.
     """
     history = ledger.side_table(EDIT_LOG)
-    arrived = history.log(batch, edits.withColumn("batch", F.lit(batch))).drop("batch")
+    arrived = history.log(batch, with_bucket(edits, "row_id").withColumn("batch", F.lit(batch)))
     previous = ledger.latest(Stage.REVIEW)
     if previous and previous.notes.get("batch") == batch:
         return
 
     named = arrived.select("row_id").distinct()
-    rows = materialize(ledger.rows().join(named, "row_id", "left_semi"))
+    nearby = F.col("row_id").between(*arrived.select(F.min("row_id"), F.max("row_id")).first())
+    rows = materialize(ledger.rows().where(nearby).join(named, "row_id", "left_semi"))
     found = rows.select("row_id")
-    strays = lookup_join(arrived, found, ["row_id"], "left_anti", spread_by="edit_id")
+
+    removals = ledger.side_table("removed_rows")
+    removed = arrived.where("removed").select("row_id", BUCKET).distinct()
+    removals.log(batch, removed.join(found, "row_id"))
+    known = found.union(removals.read_buckets(arrived).select("row_id")).distinct()
+    strays = lookup_join(arrived, known, ["row_id"], "left_anti", spread_by="edit_id")
     reason = F.when(F.isnull("row_id"), "no_row_id").otherwise("unknown_row")
-    ledger.quarantine("edits", strays.withColumn("reason", reason), batch)
+    ledger.quarantine("edits", strays.select(*edits.columns, reason.alias("reason")), batch)
 
-    merged = with_finding_applied(rows.join(_winning_edits(history.read(), found, batch), "row_id"))
+    winning = _winning_edits(history.read_buckets(arrived), found, batch)
+    merged = with_finding_applied(rows.join(winning, "row_id"))
     changes = merged.select(*rows.columns, is_removed().alias("_removed"))
     ledger.upsert(changes, ["row_id"], delete="_removed", stage=Stage.REVIEW, batch=batch)
 
@@ -105,8 +113,8 @@ def start_lookup_assess(
 
     def handle(changed: DataFrame, _: str) -> None:
         inputs = VersionedTable(spark, f"{location}/inputs")
-        people = inputs.upsert(changed, key).select(*PERSON).distinct()
-        standing = inputs.read()
+        touched = inputs.upsert(with_bucket(changed, *PERSON), [BUCKET, *key])
+        people, standing = touched.select(*PERSON).distinct(), inputs.read_buckets(touched)
         found = standing.where(is_lookup).join(people, list(PERSON), "left_semi")
         identities = standing.where(~is_lookup).select(*IDENTITY, "signup_id")
         pairs = lookup_join(

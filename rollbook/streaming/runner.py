@@ -1,10 +1,8 @@
 """Reading a drop folder as a stream, handling its micro-batches, and replaying an archive."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +10,22 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.rows import fill_blanks
 from rollbook.schema import SIGNUPS
+from rollbook.session import preferring
 from rollbook.sources.tables import read_table
 from rollbook.storage.filesystem import escape_glob
 from rollbook.storage.scratch import scratch_folder, scratch_scope
 
+# Stream state never expires, so it is kept on disk rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Over how many tasks the copies of one row are spread.
+_COPY_SALTS = 256
+
 # The column that gives the order in which each archived table's rows arrived.
 _ARRIVAL_ORDER = {"signups": "received_at", "lookups": "lookup_id", "review_edits": "edit_id"}
 
@@ -51,26 +61,23 @@ def read_drop_folder(
 
 
 def once_each(stream: DataFrame, id_column: str) -> DataFrame:
-    """The stream without copies of a row, however far apart they come.
+    """A stream of files without copies of a row, however far apart they come.
 
     Spark's stateful deduplication shuffles every row, so a line that was loaded millions of times
-    would all go to one task. Each task therefore first drops the copies within its own batches.
+    would all go to one task. It is therefore first done within groups of file blocks.
     """
+    block = F.hash("_metadata.file_path", "_metadata.file_block_start")
+    thinned = stream.select("*", F.pmod(block, F.lit(_COPY_SALTS)).alias("_salt"))
+    return thinned.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
 
-
-def signup_stream(spark: SparkSession, folder: str, pacing: Pacing, *columns: str) -> DataFrame:
+def signup_stream(
+    spark: SparkSession, folder: str, pacing: Pacing, *columns: str, schema: StructType = SIGNUPS
+) -> DataFrame:
     """Each arriving sign-up once, with blanks filled: its id and `columns`, or else all of it."""
-    arrivals = read_drop_folder(spark, folder, SIGNUPS, pacing)
     if columns:
-        arrivals = arrivals.select("signup_id", *columns)
-    return fill_blanks(once_each(arrivals, "signup_id"))
+        schema = StructType([schema[name] for name in ("signup_id", *columns)])
+    return fill_blanks(once_each(read_drop_folder(spark, folder, schema, pacing), "signup_id"))
 
 
 def start(
@@ -89,7 +96,8 @@ def start(
 
     trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    with preferring(stream.sparkSession, _STATE_ON_DISK):
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
 def replay(
@@ -107,7 +115,7 @@ def replay(
     location = location or scratch_folder(spark, "live")
     progress = scratch_folder(spark, "progress")
     folders = [scratch_folder(spark, "drop") for _ in tables]
-    halves = [_halves(read_table(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in tables]
+    halves = [halves_of(read_table(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in tables]
     for deliveries in zip(*halves):
         for rows, folder in zip(deliveries, folders):
             rows.write.parquet(folder, mode="append")
@@ -115,7 +123,8 @@ def replay(
     return location
 
 
-def _halves(rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+def halves_of(rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """The earlier and the later rows, by the column `order`."""
     middle = rows.select(F.percentile_approx(order, 0.5, 100).cast("string")).first()[0]
     later = F.col(order) > F.lit(middle).cast(rows.schema[order].dataType)
     return rows.where(~later.eqNullSafe(True)), rows.where(later)

@@ -15,7 +15,7 @@ from rollbook.operators.skew import lookup_join
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import IDENTITY, MAILBOX, NAME
 from rollbook.sources.tables import read_table
-from rollbook.sources.versioned import VersionedTable
+from rollbook.sources.versioned import BUCKET, VersionedTable, with_bucket
 from rollbook.storage.scratch import materialize
 from rollbook.streaming.runner import CATCH_UP, Pacing, replay, signup_stream, start
 
@@ -84,7 +84,7 @@ def screen(signups: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> D
     for name, keys in _SCREENS.items():
         known = comparable(history, keys).select(*keys).distinct().withColumn(name, F.lit(True))
         screened = lookup_join(screened, known, keys, spread_by="signup_id", like=rows)
-    alumni = is_alumni_address("email", policy.alumni_domain).alias("alumni_email")
+    alumni = is_alumni_address("email", policy).alias("alumni_email")
     return screened.select("signup_id", "email_local", *_SCREENS, alumni).na.fill(False)
 
 
@@ -149,9 +149,10 @@ def start_repeat_alerts(
 
     def handle(changed: DataFrame, _: str) -> None:
         identities = VersionedTable(spark, f"{location}/identities")
-        touched = identities.upsert(changed, MAILBOX + IDENTITY).select(*MAILBOX).distinct()
-        affected = lookup_join(identities.read(), touched, MAILBOX, "left_semi", spread_by=IDENTITY)
-        alerts = repeat_alerts(materialize(affected.drop(*IDENTITY)))
+        touched = identities.upsert(with_bucket(changed, *MAILBOX), [BUCKET, *MAILBOX, *IDENTITY])
+        nearby, mailboxes = identities.read_buckets(touched), touched.select(*MAILBOX).distinct()
+        affected = lookup_join(nearby, mailboxes, MAILBOX, "left_semi", spread_by=IDENTITY)
+        alerts = repeat_alerts(materialize(affected.drop(*IDENTITY, BUCKET)))
         VersionedTable(spark, location).upsert(alerts, MAILBOX)
 
     return start(per_identity, handle, progress, pacing)

@@ -136,7 +136,7 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         }
         for i in range(2, 80)
     ]
-    return {
+    tables = {
         "signups": signups + rng.choices(signups, k=30) + signups[:1] * 20,
         "ledger": ledger,
         "reviewed": reviewed,
@@ -149,6 +149,11 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         "ledger_sheet": [*sheet, {"sheet_row": 99}],
         "message_templates": [{"code": code, "wording": text} for code, text in TEMPLATES.items()],
     }
+    landing = [file["file_id"] for file in tables["feed_files"][3:]] + [999]
+    arrivals = [{"file_id": file_id, "arrived_at": rng.choice(received)} for file_id in landing]
+    for arrival in arrivals[::2]:
+        arrival["arrived_at"] += timedelta(microseconds=rng.randrange(3))
+    return tables | {"feed_arrivals": arrivals}
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

@@ -118,9 +118,15 @@ def csv_records(text: str | None) -> list[list[str]]:
     return [fields for fields in csv.reader(lines) if fields]
 
 
-def feed_files(folder: str) -> list[dict]:
-    """Each archived file with its `header`, `rows`, `missing_columns` and `status`."""
+def feed_files(folder: str, arrivals: dict | None = None) -> list[dict]:
+    """Each archived file with its `header`, `rows`, `missing_columns` and `status`.
+
+    With `arrivals`, the files that have a time there, in that order.
+    """
     files, paths = sorted(load(folder, "feed_files"), key=lambda file: file["file_id"]), set()
+    if arrivals is not None:
+        files = [file for file in files if file["file_id"] in arrivals]
+        files.sort(key=lambda file: arrivals[file["file_id"]])
     for file in files:
         header, *rows = csv_records(file["csv_text"]) or [None]
         missing = [name for name in FEED_HEADERS if name not in (header or [])]
@@ -138,9 +144,9 @@ def feed_files(folder: str) -> list[dict]:
     return files
 
 
-def feed_records(folder: str) -> list[dict]:
+def feed_records(folder: str, arrivals: dict | None = None) -> list[dict]:
     records = []
-    for file in (file for file in feed_files(folder) if file["status"] == "ok"):
+    for file in (file for file in feed_files(folder, arrivals) if file["status"] == "ok"):
         for record_no, fields in enumerate(file["rows"], 1):
             if len(fields) <= len(file["header"]):
                 cells = dict(zip(file["header"], fields))

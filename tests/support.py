@@ -30,6 +30,11 @@ SCHEMAS = {
     "review_edits": to_arrow_schema(schema.REVIEW_EDITS),
     "lookups": to_arrow_schema(schema.LOOKUPS),
     "feed_files": pa.schema({"file_id": "int64", "file_path": "string", "csv_text": "string"}),
+    "feed_arrivals": pa.schema({"file_id": "int64", "arrived_at": pa.timestamp("us")}),
+    "review_sheets": pa.schema(
+        dict.fromkeys(["save_id", "first_row_id", "last_row_id"], "int64")
+        | dict.fromkeys(["sheet_name", "csv_text"], "string")
+    ),
     "ledger_sheet": pa.schema([("sheet_row", pa.int64()), *_SHEET_CELLS]),
     "message_templates": pa.schema({"code": "string", "wording": "string"}),
 }
@@ -112,14 +117,17 @@ def assert_matches_sql(table: DataFrame, folder: str, sql: str) -> None:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class Stopped(Exception):

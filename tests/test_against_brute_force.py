@@ -5,25 +5,34 @@ import string
 import unicodedata
 from collections import defaultdict
 
-from rollbook.linkage.chains import alumni_link_distance
+from rollbook.linkage.chains import alumni_link_distance, clusters, graduate_distances
+from rollbook.linkage.duckdb_sql import PATRON_CLUSTERS
 from rollbook.linkage.spelling import loose_known_matches, similar_name_matches
 from rollbook.plans.backfill import backfill_cycles
+from rollbook.plans.cycle import cycle_from_files
 from rollbook.plans.intake import intake_from_files
 from rollbook.plans.staging import read_signup_files, validate_signup_files
 from rollbook.reports.feed import feed_header_drift
 from rollbook.schema import IDENTITY, NAME
+from rollbook.sources.tables import read_table
+from rollbook.streaming.files import file_intake_stream
 from rollbook.streaming.intake import intake_stream
 from tests import brute_force
 from tests.awkward import write_tables
 from tests.brute_force import key, load_filled
-from tests.support import RUN_DATE, assert_rows
+from tests.result_columns import checked
+from tests.support import RUN_DATE, assert_matches_sql, assert_rows
+
+
+def assert_query(query, spark, tables, expected):
+    assert_rows(checked(query, spark, tables), expected)
 
 
 def test_intake_stream(spark, tables):
     ledger = load_filled(tables, "ledger")
     for day, signups in brute_force.by_day(load_filled(tables, "signups")):
         ledger = brute_force.intake(signups, ledger, day)
-    assert_rows(intake_stream(spark, tables), ledger)
+    assert_query(intake_stream, spark, tables, ledger)
 
 
 def test_backfill_cycles(spark, tables):
@@ -33,7 +42,7 @@ def test_backfill_cycles(spark, tables):
         ledger = brute_force.review(taken_in, lookups)
         if ledger != taken_in:
             ledger = brute_force.assess(ledger, day)
-    assert_rows(backfill_cycles(spark, tables), ledger)
+    assert_query(backfill_cycles, spark, tables, ledger)
 
 
 def test_read_signup_files(spark, tables):
@@ -41,7 +50,7 @@ def test_read_signup_files(spark, tables):
     for row in records:
         row["batch_id"] = brute_force.tag(row["file_name"])
         row["extras"] = sorted(f"{name}={value}" for name, value in row["cells"].items() if value)
-    assert_rows(read_signup_files(spark, tables), records)
+    assert_query(read_signup_files, spark, tables, records)
 
 
 def test_validate_signup_files(spark, tables):
@@ -51,16 +60,35 @@ def test_validate_signup_files(spark, tables):
         file["records"] = len(surplus)
         file["short_records"] = sum(n < 0 for n in surplus)
         file["long_records"] = sum(n > 0 for n in surplus)
-    assert_rows(validate_signup_files(spark, tables), files)
+    assert_query(validate_signup_files, spark, tables, files)
 
 
-def test_intake_from_files(spark, tables):
-    signups = brute_force.feed_records(tables)
-    for row in signups:
-        row["signup_id"] = (row["file_id"], row["record_no"])
+def file_signups_and_ledger(tables, arrivals=None):
+    signups = brute_force.feed_records(tables, arrivals)
+    for signup_id, row in enumerate(signups):
+        row.update(signup_id=signup_id, received_at=arrivals and arrivals[row["file_id"]])
         row.update({name.lower(): row["cells"].get(name, "") for name in ("DEPARTMENT", "CAMPUS")})
-    ledger = [row | {"campus": ""} for row in load_filled(tables, "ledger")]
-    assert_rows(intake_from_files(spark, tables), brute_force.intake(signups, ledger, RUN_DATE))
+    return signups, [row | {"campus": ""} for row in load_filled(tables, "ledger")]
+
+
+def test_intake_from_files(spark, tables):
+    expected = brute_force.intake(*file_signups_and_ledger(tables), RUN_DATE)
+    assert_query(intake_from_files, spark, tables, expected)
+
+
+def test_cycle_from_files(spark, tables):
+    taken_in = brute_force.intake(*file_signups_and_ledger(tables), RUN_DATE)
+    reviewed = brute_force.review(taken_in, load_filled(tables, "lookups"))
+    expected = reviewed if reviewed == taken_in else brute_force.assess(reviewed, RUN_DATE)
+    assert_query(cycle_from_files, spark, tables, expected)
+
+
+def test_file_intake_stream(spark, tables):
+    arrivals = {row["file_id"]: row["arrived_at"] for row in load_filled(tables, "feed_arrivals")}
+    signups, ledger = file_signups_and_ledger(tables, arrivals)
+    for day, rows in brute_force.by_day(signups):
+        ledger = brute_force.intake(rows, ledger, day)
+    assert_query(file_intake_stream, spark, tables, ledger)
 
 
 def test_feed_header_drift(spark, tables):
@@ -80,7 +108,7 @@ def test_feed_header_drift(spark, tables):
         }
         for header, ids in layouts.items()
     ]
-    assert_rows(feed_header_drift(spark, tables), expected)
+    assert_query(feed_header_drift, spark, tables, expected)
 
 
 def test_loose_known_matches(spark, tables):
@@ -101,7 +129,7 @@ def test_loose_known_matches(spark, tables):
         for row in brute_force.admitted(load_filled(tables, "signups"), ledger)
         if (matches := alike[loose(row)])
     ]
-    assert_rows(loose_known_matches(spark, tables), expected)
+    assert_query(loose_known_matches, spark, tables, expected)
 
 
 def check_similar_names(spark, tables):
@@ -122,7 +150,7 @@ def check_similar_names(spark, tables):
         if all(name) and (ids := [row_id for other in near for row_id in row_ids[other]]):
             counts = {"near_names": len(near), "near_rows": len(ids), "ledger_row_id": max(ids)}
             expected.append(dict(zip(NAME, name)) | counts)
-    assert_rows(similar_name_matches(spark, tables), expected)
+    assert_query(similar_name_matches, spark, tables, expected)
 
 
 def test_similar_name_matches(spark, tables):
@@ -147,7 +175,7 @@ def test_a_slip_is_found_at_every_place_in_long_names(spark, tmp_path):
     check_similar_names(spark, write_tables(tmp_path / "b", {"signups": wrong, "ledger": right}))
 
 
-def test_alumni_link_distance(spark, tables):
+def distances_from_graduates(tables):
     def links(row):
         return [link for link in (key(row, NAME), (row["email_local"],)) if any(link)]
 
@@ -168,4 +196,15 @@ def test_alumni_link_distance(spark, tables):
             if (found := [sources[link] for link in links(row) if link in sources])
         ]
         expected += frontier
-    assert_rows(alumni_link_distance(spark, tables), expected)
+    return expected
+
+
+def test_alumni_link_distance(spark, tables):
+    assert_query(alumni_link_distance, spark, tables, distances_from_graduates(tables))
+
+
+def test_graph_queries_agree_when_no_task_may_finish_the_graph(spark, built_tables):
+    tables = str(built_tables / "awkward")
+    reviewed = read_table(spark, tables, "reviewed")
+    assert_rows(graduate_distances(reviewed, task_edges=4), distances_from_graduates(tables))
+    assert_matches_sql(clusters(reviewed, task_edges=4), tables, PATRON_CLUSTERS)

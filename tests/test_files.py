@@ -10,9 +10,11 @@ import pytest
 from rollbook.errors import InvalidInput, VersionConflict
 from rollbook.functions.cells import DateOrder
 from rollbook.operators.review import has_changed
+from rollbook.plans.assess import run_assessed_export
+from rollbook.plans.cycle import run_file_cycle
 from rollbook.plans.intake import run_file_intake
-from rollbook.plans.review import run_export, run_sheet_review
-from rollbook.policy import LEGACY
+from rollbook.plans.review import Missing, run_export, run_sheet_review
+from rollbook.policy import CURRENT, LEGACY
 from rollbook.reports.review import unsafe_cells
 from rollbook.sources.csv_files import list_files, read_files
 from rollbook.sources.ledger import Ledger, Stage
@@ -63,16 +65,28 @@ def test_large_files_are_split_between_tasks_even_inside_quotes(spark, tmp_path)
         "small.csv": "p,q\n1\n",
         "nothing.csv": "",
         "blank.csv": "\n" * 500,
-        "broken.csv": 'a,b\nO"Neil,c\n' + "d,e\n" * 300,
+        "stray.csv": 'a,b\nO"Neil,c\n' + "d,e\n" * 300 + '24" lab\nf\n27" lab\n',
+        "long cell.csv": 'a,b\n"' + "line\n" * 400 + '",c\nd,e',
     }
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
         found = rows_of(read_files(list_files(spark, write(tmp_path, texts)), whole_file_bytes=100))
 
-    for file_id, (name, text) in enumerate(texts.items(), 1):
+    for file_id, text in enumerate(texts.values(), 1):
         rows = sorted((r for r in found if r["file_id"] == file_id), key=lambda r: r["record_no"])
-        expected = (csv_records(text) if name != "broken.csv" else []) or [None]
+        expected = csv_records(text) or [None]
         assert [(r["record_no"], r["fields"]) for r in rows] == list(enumerate(expected))
-        assert all((r["header"], r["broken"]) == (expected[0], name == "broken.csv") for r in rows)
+        assert all(r["header"] == expected[0] for r in rows)
+
+
+def test_any_text_gives_the_same_records_whole_or_in_blocks(spark, tmp_path):
+    rng, pieces = random.Random(1), ['"', '"', ",", "\n", "\n", "\r\n", "\r", "a", "a\n" * 30]
+    texts = {f"{i}.csv": "".join(rng.choices(pieces, k=rng.randrange(1, 40))) for i in range(60)}
+    texts["never closed.csv"] = 'a,b\n"open,c\n' + 'd,""\n' * 60
+    listed = list_files(spark, write(tmp_path, texts))
+    whole = rows_of(read_files(listed))
+    assert sum(row["file_id"] == len(texts) for row in whole) == 62
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        assert_rows(read_files(listed, whole_file_bytes=0), whole)
 
 
 def test_file_intake_widens_quarantines_and_can_be_repeated(spark, tmp_path):
@@ -176,9 +190,9 @@ def test_dates_in_a_spreadsheets_own_order(spark, tmp_path, order, saved, read):
 
 
 def test_cells_that_a_spreadsheet_would_alter_are_listed(spark):
-    harmless = ["-1", "+2.5", "-", "0", "1" * 15, "a=b", "x" * 32_767, None]
+    harmless = ["-1", "-2.5", "0.5", "1e", "-", "0", "1" * 15, "a=b", "x" * 32_767, None]
     hazards = {"=1+1": "formula", "@x": "formula", "-\n": "formula", "x" * 32_768: "too_long"}
-    hazards |= {"007": "digits", "1" * 16: "digits"}
+    hazards |= dict.fromkeys(["007", "1" * 16, "2027.0", "1E5", "+2.5", " 2", ".5", "-0"], "digits")
     rows = [{"row_id": i, "notes": text} for i, text in enumerate([*hazards, *harmless])]
     found = unsafe_cells(frame(spark, "ledger", rows))
     assert column(found, "hazard") == dict(enumerate(hazards.values()))
@@ -191,3 +205,37 @@ def test_worksheets_from_before_an_intake_are_refused(spark, tmp_path):
     ledger.publish(frame(spark, "ledger", [record(1, ADA), record(2, ADA)]), stage=Stage.INTAKE)
     with pytest.raises(VersionConflict):
         run_sheet_review(spark, [save(tmp_path / "stale.csv", sheet)], location)
+
+
+def test_a_forgotten_worksheet_deletes_nothing_unless_that_is_confirmed(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [record(row_id, ADA) for row_id in range(6)])
+    first, _, third = exported_sheets(run_export(spark, location, str(tmp_path / "export"), 2))
+    saved = [save(tmp_path / "1.csv", first), save(tmp_path / "3.csv", third[:-1])]
+    with pytest.raises(InvalidInput, match="came back"):
+        run_sheet_review(spark, saved, location)
+    for missing, left in {Missing.KEEP: {0, 1, 2, 3, 4}, Missing.DELETE: {0, 1, 4}}.items():
+        run_sheet_review(spark, saved, location, missing=missing)
+        assert set(column(Ledger(spark, location).read(), "notes")) == left
+
+
+def test_the_assessed_worksheet_has_its_own_headers_and_order(spark, tmp_path):
+    rows = [record(1, ADA, number=9, actions="b"), record(2, ADA, actions="a")]
+    reviewed = frame(spark, "reviewed", [*rows, record(3, ADA, number=4, actions="c")])
+    for policy, order in [(CURRENT, ["3", "1", "2"]), (LEGACY, ["2", "1", "3"])]:
+        folder = run_assessed_export(reviewed, str(tmp_path), RUN_DATE, policy, records_per_file=2)
+        sheets = exported_sheets(folder)
+        assert [fields[0] for sheet in sheets for fields in sheet[1:]] == order
+        assert {tuple(sheet[0][:3]) for sheet in sheets} == {("row_id", "Number", "FIRST NAME")}
+
+    files = list_files(spark, sorted(map(str, Path(folder.removeprefix("file:")).glob("*.csv"))))
+    assert set(read_sheets(files, ["row_id"]).columns) == {*reviewed.columns, "sheet_row"}
+
+
+def test_a_late_file_for_a_finished_day_gets_a_cycle_of_its_own(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [])
+    texts = {"f_1.csv": f"{HEADER}\nAda,Byrne,ab@example.edu", "f_2.csv": f"{HEADER}\nBo"}
+    early, late = write(tmp_path / "drop", texts)
+    lookups = frame(spark, "lookups", [ADA | {"lookup_id": 1, "notes": "seen"}])
+    runs = [run_file_cycle([path], lookups, location, RUN_DATE) for path in (early, early, late)]
+    assert list(map(len, runs)) == [3, 0, 2]
+    assert column(Ledger(spark, location).read(), "batch_id") == {1: "", 2: "2"}

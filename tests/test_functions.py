@@ -20,7 +20,6 @@ CASES = {
     text.mail_domain: {"a@b@ X.Éd\t": "x.Éd", "nomail": "", "a@": ""},
     text.file_tag: {"f_1202.csv": "1202", "a_b_c.d.csv": "b_c.d", "f_.csv": "", "a.b_c": ""},
     text.base_name: {"my_dir/f_1.csv": "f_1.csv", "f.csv": "f.csv"},
-    text.loose_form: {"\tAB c\x0b": "ab c", "E\N{COMBINING ACUTE ACCENT}": "\xe9", "ΟΣ": "ος"},
     cells.iso_date: {
         "2025-12-02": date(2025, 12, 2),
         "2025-1-2": date(2025, 1, 2),
@@ -45,10 +44,29 @@ def test_expression(spark, expression):
     assert evaluate(spark, expression, CASES[expression]) == CASES[expression]
 
 
+def test_loose_forms(spark):
+    forms = {"\tAB c\x0b": "ab c", "E\N{COMBINING ACUTE ACCENT}": "\xe9", "ΟΣ": "ος", None: None}
+    rows = spark.createDataFrame(pa.table({"value": list(forms)}))
+    assert dict(text.with_loose_forms(rows, {"loose": "value"}).collect()) == forms
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("date", {"45993": None, "2025": None, "2025-12-2": date(2025, 12, 2)}),
+        ("timestamp_ntz", {"45993": None, "2025-12-2 9:05": datetime(2025, 12, 2, 9, 5)}),
+        ("bigint", {"7.0": 7, " 007": 7, "7.5": None, "": None}),
+    ],
+)
+def test_cells_are_typed_as_on_import(spark, kind, values):
+    assert evaluate(spark, lambda cell: cells.typed(cell, kind), values) == values
+
+
 def test_alumni_addresses(spark):
     flagged = ["a.b.wg19@u.test", "a.b.wG19@biz.u.test", "a.b.wg19@notu.test"]
     missed = ["a.b.Wg19@u.test", "a.b-c.wg19@u.test", "a.b.wg19@x.y.u.test", "a.b.wg19@u-test"]
-    found = evaluate(spark, lambda email: text.is_alumni_address(email, "u.test"), flagged + missed)
+    policy = Policy(alumni_domain="u.test")
+    found = evaluate(spark, lambda email: text.is_alumni_address(email, policy), flagged + missed)
     assert found == dict.fromkeys(flagged, True) | dict.fromkeys(missed, False)
 
 

@@ -5,16 +5,16 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.errors import InvalidInput, ReviewUnchanged, UntaggedFeed
+from rollbook.errors import InvalidInput, NoSuchVersion, ReviewUnchanged, UntaggedFeed
 from rollbook.operators.review import has_changed, row_changes
 from rollbook.plans.assess import FELL_DUE, assessment_may_start, run_assessment, run_followups
 from rollbook.plans.backfill import run_backfill
 from rollbook.plans.cycle import run_cycle
 from rollbook.plans.dispatch import run_outbox, run_worklist
 from rollbook.plans.intake import run_intake
-from rollbook.plans.review import run_edit_review
+from rollbook.plans.review import run_edit_review, run_stale_edit_review
 from rollbook.plans.upkeep import run_compaction, run_import, run_merge, run_restore
-from rollbook.policy import LEGACY, Policy
+from rollbook.policy import LEGACY, LENIENT, Policy
 from rollbook.sources.ledger import Ledger, Stage
 from rollbook.sources.versioned import VersionedTable
 from tests.support import (
@@ -78,15 +78,23 @@ def test_a_worked_intake(spark, tmp_path):
     assert not has_changed(ledger.read(), Ledger(spark, location).read())
 
 
-def test_a_small_intake_does_not_copy_a_large_ledger(spark, tmp_path, as_if_large):
-    location = stored_ledger(spark, tmp_path, [record(row_id, ADA) for row_id in range(50)])
-    signups = frame(spark, "signups", [signup(1, BO)]).withColumn("hall", F.lit("East"))
-    run_intake(signups, location, RUN_DATE)
+@pytest.mark.parametrize("size", [10, 50])
+def test_intake_fills_blanks_at_any_size_and_shares_only_its_own_files(
+    spark, tmp_path, as_if_large, size
+):
+    adopted, location = str(tmp_path / "given"), str(tmp_path / "ledger")
+    frame(spark, "ledger", [record(row_id, ADA) for row_id in range(size)]).write.parquet(adopted)
+    Ledger(spark, location).adopt(adopted)
+    for who in (BO, BO | {"label": "Student"}):
+        signups = frame(spark, "signups", [signup(1, who)]).withColumn("hall", F.lit("East"))
+        run_intake(signups, location, RUN_DATE)
 
     ledger = Ledger(spark, location)
-    assert set(ledger.read(1).inputFiles()) < set(ledger.read().inputFiles())
-    assert ledger.read().columns == [*ledger.read(1).columns, "hall"]
-    assert column(ledger.rows(), "hall") == {**dict.fromkeys(range(50), ""), 50: "East"}
+    given, first, second = (set(ledger.read(number).inputFiles()) for number in (1, 2, 3))
+    assert first < second and not given & second
+    assert set(column(ledger.read(), "notes").values()) == {""}
+    halls = dict.fromkeys(range(size), "") | {size: "East", size + 1: "East"}
+    assert column(ledger.read(), "hall") == halls
 
 
 def test_an_appended_row_may_take_the_id_of_a_deleted_one(spark, tmp_path, as_if_large):
@@ -271,3 +279,59 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path, job):
     assert column(table.read(), "run_date") == {2: date(2025, 12, 2), 3: date(2025, 12, 1)}
     if job is run_worklist:
         assert all(folder.endswith("=CREATE_ACCOUNT") for folder in table.folders)
+
+
+def test_late_sign_ups_and_lookups_for_a_finished_day_are_taken_in(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [])
+    findings = [who | NO_ACCOUNT | {"lookup_id": i} for i, who in enumerate([ADA, BO])]
+
+    def stages_run(people, found):
+        signups = frame(spark, "signups", [signup(i, who) for i, who in enumerate(people)])
+        written = run_cycle(signups, frame(spark, "lookups", found), location, RUN_DATE)
+        return [version.notes["stage"] for version in written]
+
+    assert stages_run([ADA], findings[:1]) == ["intake", "review", "assess"]
+    assert stages_run([ADA, BO], findings[:1]) == ["intake", "review"]
+    assert stages_run([ADA, BO], findings) == ["review", "assess"]
+    assert stages_run([ADA, BO], findings) == stages_run([ADA], findings) == []
+    ledger = Ledger(spark, location)
+    assert column(ledger.read(), "number", "first_name") == {"Ada": 1, "Bo": 2}
+    # Neither the second intake nor its reviews copied what the first assessment had settled.
+    assert set(ledger.read(4).inputFiles()) < set(ledger.read(7).inputFiles())
+
+
+def test_a_backfill_refuses_late_sign_ups_for_a_finished_day(spark, tmp_path):
+    location, lookups = stored_ledger(spark, tmp_path, []), frame(spark, "lookups", [])
+    signups = frame(spark, "signups", [signup(1, ADA), signup(2, BO)])
+    runs = [run_backfill(signups.where("signup_id = 1"), lookups, location) for _ in range(2)]
+    assert list(map(len, runs)) == [1, 0]
+    with pytest.raises(InvalidInput, match="2025-12-02"):
+        run_backfill(signups, lookups, location)
+
+
+def test_a_whole_cycle_follows_an_institutions_own_pattern_labels_and_keywords(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [])
+    who = ADA | {"email": "a-b.c.WG19@x.y.example.edu"}
+    lookups = frame(spark, "lookups", [who | {"lookup_id": 1, "grad_year": "1", "notes": "Ph.D."}])
+    run_cycle(frame(spark, "signups", [signup(1, who)]), lookups, location, RUN_DATE, LENIENT)
+    row = Ledger(spark, location).read().select("warnings", "label", "actions").first()
+    assert tuple(row) == ("ALUMNI_EMAIL; ", "Researcher", "CHANGE_TO_FACULTY; ")
+
+
+def test_stale_edits_that_are_not_wholly_applied_are_quarantined(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [record(row_id, ADA) for row_id in range(1, 6)])
+    now = [record(1, ADA), record(2, BO), record(3, ADA, notes="newer"), record(5, ADA)]
+    Ledger(spark, location).publish(frame(spark, "ledger", now))
+    made = [{"edit_id": i, "row_id": i, "notes": "old", "removed": i == 5} for i in range(1, 7)]
+    edits, before = frame(spark, "review_edits", made), files_under(tmp_path)
+    with pytest.raises(NoSuchVersion):
+        run_stale_edit_review(edits, 3, location)
+    assert files_under(tmp_path) == before
+
+    run_stale_edit_review(edits, 1, location)
+    ledger = Ledger(spark, location)
+    assert column(ledger.read(), "notes") == {1: "old", 2: "", 3: "newer"}
+    reasons = {2: "person_changed", 3: "overtaken", 4: "row_gone", 6: "unknown_row"}
+    assert column(ledger.quarantined("edits"), "reason") == reasons
+    run_stale_edit_review(edits, 1, location)
+    assert not has_changed(ledger.read(), Ledger(spark, location).read())

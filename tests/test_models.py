@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from rollbook.linkage import probabilistic
-from rollbook.linkage.probabilistic import FIELDS, PATTERNS, MatchModel
+from rollbook.linkage.probabilistic import FIELDS, PATTERNS
 from rollbook.models.evaluation import gains
 from rollbook.models.predictions import (
     alumni_score_gains,
@@ -21,8 +21,10 @@ from rollbook.models.predictions import (
     predict_removal,
 )
 from rollbook.models.unusual import unusual_signup_scores
+from rollbook.schema import PERSON
 from rollbook.sources.tables import read_tables
 from tests.awkward import write_tables
+from tests.result_columns import checked
 from tests.support import column, load, person, record, rows_of, signup
 
 # The least area under the ROC curve, and the most that the mean score may be off.
@@ -58,7 +60,7 @@ def test_every_new_record_gets_a_probability(spark, tables, predict):
     new = [row for row in load(tables, "ledger") if row["batch_id"]]
     if predict is predict_removal:
         new = [row for row in new if (row["processed"] or date.max) >= date(2025, 11, 18)]
-    scores = column(predict(spark, tables), "score")
+    scores = column(checked(predict, spark, tables), "score")
     assert scores.keys() == {row["row_id"] for row in new}
     assert all(0 <= score <= 1 for score in scores.values())
 
@@ -90,28 +92,38 @@ def test_gains_of_worked_scores(spark):
 
 
 def test_a_fifth_of_the_lookups_finds_most_graduates(spark, data_root):
-    bands = rows_of(alumni_score_gains(spark, str(data_root / "sf0.01")))
+    bands = rows_of(checked(alumni_score_gains, spark, str(data_root / "sf0.01")))
     assert max(band["recall"] for band in bands if band["workload"] <= 0.2) > 0.6
 
 
-def test_pattern_counts_equal_a_count_over_all_pairs(spark, built_tables):
+def test_the_evidence_equals_a_count_over_all_pairs(spark, built_tables):
     inputs = read_tables(spark, str(built_tables / "awkward"), "signups", "ledger")
     records = probabilistic.comparable_records(*inputs)
-    signed_up, known = (
-        {tuple(row[name] for name in FIELDS) for row in rows_of(records) if row[side] is not None}
-        for side in ("signup_id", "row_id")
-    )
-    seen = [[a is not None and a == b for a, b in zip(s, k)] for s in signed_up for k in known]
-    expected = [seen.count(pattern) for pattern in PATTERNS.tolist()]
-    assert probabilistic.pattern_counts(records) == pytest.approx(expected)
+    known = [row for row in rows_of(records) if row["row_id"] is not None]
+    for profile in rows_of(probabilistic.evidence(records)):
+        agreeing = [{n for n in FIELDS if row[n] == profile[n] is not None} for row in known]
+        counts = [sum(set(pattern) <= shared for shared in agreeing) for pattern in PATTERNS]
+        assert [count or 0 for count in profile["rows"]] == counts
+
 
+def test_the_match_model_recovers_the_rates_behind_its_records(spark, tmp_path):
+    rng, rates = random.Random(0), dict(zip([*PERSON, "department"], [0.9, 0.95, 0.7, 0.8]))
 
-def test_the_match_model_recovers_the_rates_behind_its_counts():
-    same_person, strangers = np.array([0.9, 0.95, 0.7, 0.8]), np.array([0.01, 1e-4, 1e-5, 0.1])
-    shares = [np.where(PATTERNS, p, 1 - p).prod(axis=1) for p in (same_person, strangers)]
-    model = MatchModel.fit(1e5 * shares[0] + 1e10 * shares[1])
-    assert model.same_person == pytest.approx(same_person, abs=0.01)
-    assert model.strangers == pytest.approx(strangers, rel=0.01)
+    def drawn():
+        return {name: f"{rng.randrange(10**6)}@x" for name in rates}
+
+    def retyped(who):
+        return drawn() | {name: who[name] for name, rate in rates.items() if rng.random() < rate}
+
+    patrons = [drawn() for _ in range(5_000)]
+    signups = [*map(retyped, patrons), *(drawn() for _ in range(15_000))]
+    contents = {
+        "ledger": [record(i, who) for i, who in enumerate(patrons)],
+        "signups": [signup(i, who) for i, who in enumerate(signups)],
+    }
+    weights = checked(probabilistic.patron_match_weights, spark, write_tables(tmp_path, contents))
+    found = list(column(weights, "same_person", by="field").values())
+    assert found == pytest.approx(list(rates.values()), abs=0.02)
 
 
 def test_a_name_on_a_third_of_all_records_makes_no_match_by_itself(spark, tmp_path):
@@ -155,14 +167,40 @@ def test_returning_patrons_are_matched_and_strangers_are_not(spark, tmp_path):
     assert right >= 0.95 * 400
 
 
+def test_a_patron_with_twelve_ledger_rows_is_matched(spark, tmp_path):
+    rng = random.Random(0)
+    regular, *others = (stranger(rng) for _ in range(900))
+    rows = [regular | {"email": f"alias{i}@example.edu"} for i in range(13)]
+    moved = [who | {"email": stranger(rng)["email"]} for who in others[:50]]
+    contents = {
+        "ledger": [record(i, who) for i, who in enumerate([*rows[1:], *others[:600]])],
+        "signups": [signup(i, who) for i, who in enumerate([rows[0], *moved, *others[400:]])],
+    }
+    matches = probabilistic.learn_patron_matches(spark, write_tables(tmp_path, contents))
+    match = matches.where("signup_id = 0").first()
+    assert (match.ledger_row_id, match.equal_matches) == (11, 12)
+
+
+def test_a_value_seen_once_in_a_long_ledger_is_less_unusual_than_a_new_one(spark, tmp_path):
+    usual = stranger(random.Random(0))
+    once, never = (usual | {"label": label} for label in ("Visitor", "Wizard"))
+    contents = {
+        "ledger": [record(i, who) for i, who in enumerate([once, *[usual] * 60_000])],
+        "signups": [signup(i, who) for i, who in enumerate([usual, once, never])],
+    }
+    scores = unusual_signup_scores(spark, write_tables(tmp_path, contents))
+    found = column(scores, "score", by="signup_id")
+    assert found[0] < found[1] == pytest.approx(found[2] - 1)
+
+
 def test_matching_and_scoring_cope_with_any_tables(spark, tables):
     ids = {row["signup_id"] for row in load(tables, "signups")}
-    matches = probabilistic.learn_patron_matches(spark, tables)
+    matches = checked(probabilistic.learn_patron_matches, spark, tables)
     probabilities = column(matches, "match_probability", by="signup_id")
     assert probabilities.keys() <= ids and all(0.5 <= p <= 1 for p in probabilities.values())
     weights = column(probabilistic.patron_match_weights(spark, tables), "agreement_bits", "field")
     assert tuple(weights) == FIELDS and np.isfinite(list(weights.values())).all()
-    scores = column(unusual_signup_scores(spark, tables), "score", by="signup_id")
+    scores = column(checked(unusual_signup_scores, spark, tables), "score", by="signup_id")
     assert scores.keys() == ids and all(score >= 0 for score in scores.values())
 
 

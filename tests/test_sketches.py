@@ -13,6 +13,7 @@ from rollbook.sketches.membership import approx_known_filter, store_identity_fil
 from rollbook.sources.tables import read_table
 from tests.awkward import write_tables
 from tests.brute_force import key, load_filled, mailbox, tag
+from tests.result_columns import checked
 from tests.support import column, load, person, record, rows_of, signup
 
 
@@ -21,7 +22,8 @@ def check_distinct_patrons(spark, tables):
     for row in load(tables, "ledger"):
         if row["processed"] and row["email_local"]:
             months[row["processed"].isoformat()[:7]].append(row["email_local"])
-    found = rows_of(estimates.approx_distinct_patrons(spark, tables).orderBy("intake_month"))
+    estimated = checked(estimates.approx_distinct_patrons, spark, tables)
+    found = rows_of(estimated.orderBy("intake_month"))
     assert [row["intake_month"] for row in found] == sorted(months)
     for row in found:
         names = months[row["intake_month"]]
@@ -34,7 +36,8 @@ def check_distinct_patrons(spark, tables):
 def check_frequent_mailboxes(spark, tables):
     lines = {row["signup_id"]: mailbox(row["email"]) for row in load_filled(tables, "signups")}
     counts = Counter(filter(None, lines.values()))
-    total, found = counts.total(), rows_of(estimates.approx_frequent_mailboxes(spark, tables))
+    total = counts.total()
+    found = rows_of(checked(estimates.approx_frequent_mailboxes, spark, tables))
     listed = [row["email_local"] for row in found]
     assert all(listed.count(name) == 1 for name, n in counts.items() if n >= total / 1000)
     for row in found:
@@ -48,7 +51,7 @@ def check_batch_overlap(spark, tables):
     for row in load_filled(tables, "signups"):
         identities[tag(row["file_name"])].add(key(row, IDENTITY))
     identities.pop("", None)
-    found = rows_of(estimates.approx_batch_overlap(spark, tables))
+    found = rows_of(checked(estimates.approx_batch_overlap, spark, tables))
     pairs = sorted((row["batch_a"], row["batch_b"]) for row in found)
     assert pairs == list(combinations(sorted(identities), 2))
     for row in found:
@@ -66,7 +69,7 @@ def check_review_turnaround(spark, tables):
         looked, registered = first_look.get(row["row_id"]), row["registered_at"]
         if row["batch_id"] and looked and registered and looked >= registered:
             waits[row["label"]].append((looked - registered) // timedelta(seconds=1))
-    found = rows_of(estimates.approx_review_turnaround(spark, tables))
+    found = rows_of(checked(estimates.approx_review_turnaround, spark, tables))
     assert sorted(row["label"] for row in found) == sorted(waits)
     for row in found:
         exact = sorted(waits[row["label"]])
@@ -81,7 +84,7 @@ def check_review_turnaround(spark, tables):
 def check_known_filter(spark, tables):
     known = {key(row, IDENTITY) for row in load_filled(tables, "ledger")}
     identities = {row["signup_id"]: key(row, IDENTITY) for row in load_filled(tables, "signups")}
-    answers = column(approx_known_filter(spark, tables), "maybe_known", by="signup_id")
+    answers = column(checked(approx_known_filter, spark, tables), "maybe_known", by="signup_id")
     assert answers.keys() == identities.keys()
     passed = {identities[i] for i, answer in answers.items() if answer is True}
     stopped = {identities[i] for i, answer in answers.items() if answer is False}

@@ -13,7 +13,7 @@ from rollbook.plans.dispatch import action_worklist
 from rollbook.plans.intake import intake_from_files
 from rollbook.sources import versioned
 from rollbook.sources.versioned import VersionedTable
-from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.storage.scratch import materialize, scratch_scope, stores_result
 from rollbook.streaming.signups import stream_signup_volume
 from tests.support import assert_rows, column, rows_of, settings
 
@@ -103,6 +103,41 @@ def test_upserts_survive_consolidation(spark, location, monkeypatch):
     assert column(table.read(), "value", by="id") == {0: "a", 2: "c", 3: "d", 4: "b"}
 
 
+def test_small_patches_are_folded_together_and_leave_the_table_alone(spark, location, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PATCHES", 2)
+    table = VersionedTable(spark, location)
+    parts = table.publish(valued(spark, (0, 100), "a")).parts
+    table.upsert(valued(spark, (0, 2), "b").withColumn("gone", F.lit(True)), ["id"], "gone")
+    for value in "cde":
+        table.upsert(valued(spark, (1, 3), value), ["id"])
+    assert table.head.parts == parts and len(table.head.patches) == 2
+    assert column(table.read().where("id < 4"), "value", by="id") == {1: "e", 2: "e", 3: "a"}
+
+
+def test_a_small_batch_reads_only_a_small_part_of_a_bucketed_table(spark, location):
+    table = VersionedTable(spark, location)
+    with settings(spark, {"parquet.block.size": "4096"}):
+        table.log("old", versioned.with_bucket(spark.range(50_000, numPartitions=1), "id"))
+    wanted = versioned.with_bucket(spark.range(15), "id")
+    nearby = table.read_buckets(wanted)
+    assert set(range(15)) <= {row.id for row in nearby.collect()}
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
+
+
+def test_a_function_that_stores_its_result_keeps_no_other_table(spark):
+    files = []
+
+    @stores_result
+    def doubled():
+        step = materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return step.union(step)
+
+    assert doubled().count() == 6
+    assert not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
 def test_folders_that_are_shared_or_being_written_are_not_unused(spark, location):
     table, rows = VersionedTable(spark, location), valued(spark, (0, 2), "a")
     table.publish(rows)

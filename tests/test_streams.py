@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
@@ -10,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollbook.plans.review import run_export
+from rollbook.errors import VersionConflict
+from rollbook.plans.review import run_edit_review, run_export
 from rollbook.sources import versioned
 from rollbook.sources.ledger import Ledger
 from rollbook.sources.tables import read_table
@@ -120,8 +122,7 @@ def test_review_merge(spark, source, tmp_path):
     quarantined = column(ledger.quarantined("edits"), "row_id", by="edit_id")
     original = {row["row_id"] for row in load(source, "ledger")}
     strays = {e["edit_id"] for e in load(source, "review_edits") if e["row_id"] not in original}
-    assert strays and strays <= quarantined.keys()
-    assert not set(quarantined.values()) & set(column(ledger.read(), "notes"))
+    assert strays and strays == quarantined.keys()
 
 
 def test_intake(spark, source, tmp_path):
@@ -193,4 +194,41 @@ def test_raw_files_are_taken_in_once_on_the_day_they_came(spark, tmp_path):
     ledger = Ledger(spark, location)
     warnings = column(ledger.read(), "warnings", by="processed")
     assert warnings == {date(2025, 12, 1): "", date(2025, 12, 2): "KNOWN_NAME(Bo Chen, 2 (1)); "}
-    assert ledger.head.number == 3
+    assert ledger.head.number == 2
+
+
+def test_files_of_one_day_are_one_intake_across_a_stop(spark, tmp_path):
+    location, drop = stored_ledger(spark, tmp_path, []), tmp_path / "drop"
+    drop.mkdir()
+    start = partial(start_file_intake, spark, str(drop), location, f"{tmp_path}/progress")
+    for hour, extra in [(12, "HALL"), (13, "CAMPUS")]:
+        # The patron is made up.
+        file = drop / f"feed_{hour}.csv"
+        file.write_text(f"LABEL,FIRST NAME,LAST NAME,COMPANY EMAIL,{extra}\n{hour},Bo,Chen,,East")
+        os.utime(file, (0, datetime(2025, 12, 2, hour, tzinfo=UTC).timestamp()))
+        with stopping("landed_files", just_after=True), pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+        start().awaitTermination()
+
+    rows = Ledger(spark, location).rows().select("hall", "campus", "warnings").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("", "East", "REPEATED_NAME(Bo Chen, 13); "),
+        ("East", "", "REPEATED_NAME(Bo Chen, 12); "),
+    ]
+
+
+def test_intake_keeps_declared_columns_and_state_on_disk_without_python(spark, tmp_path, capsys):
+    location, drop = stored_ledger(spark, tmp_path, []), f"{tmp_path}/drop"
+    # The patron is made up.
+    signups = frame(spark, "signups", [signup(1, person("Bo", "Doe", ""))])
+    signups = signups.selectExpr("*", "'East' AS campus")
+    signups.write.parquet(drop)
+    query = start_intake(spark, drop, location, f"{tmp_path}/progress", schema=signups.schema)
+    query.awaitTermination()
+
+    assert column(Ledger(spark, location).read(), "campus") == {1: "East"}
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    query.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+    with pytest.raises(VersionConflict):
+        run_edit_review(frame(spark, "review_edits", [edit(1, 1, notes="whose?")]), location)
