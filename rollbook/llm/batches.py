@@ -42,6 +42,24 @@ def chunks(
         yield from (batch[rows] for rows in cuts(lengths(batch[column]), limit))
 
 
+def group_starts(*keys: pa.Array | np.ndarray) -> np.ndarray:
+    """The positions at which any of some integer columns changes, the first included."""
+    changes = [np.diff(np.asarray(key)) != 0 for key in keys]
+    return np.flatnonzero(np.append(len(keys[0]) > 0, np.any(changes, axis=0)))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, with each batch's last group held back until it is complete."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last = group_starts(*rows.select(keys).columns)[-1]
+        held = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from held
+
+
 def chunked_udf(
     compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = CHUNK_SIZE
 ) -> Callable[[Column | str], Column]:

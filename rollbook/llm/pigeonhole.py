@@ -70,7 +70,7 @@ def hamming_links(
 
 
 def cheapest_parts(count: int, distance: int) -> int:
-    """The best number of partitions for evenly spread fingerprints. More of them want wider ones."""
+    """The best number of partitions for evenly spread fingerprints. It falls as they grow."""
 
     def cost(parts: int) -> float:
         width = BITS // parts

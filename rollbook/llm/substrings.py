@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import batches
@@ -38,6 +39,8 @@ from rollbook.sources.tables import read_table
 from rollbook.storage.scratch import materialize, stores_result
 
 MIN_WORDS = 50
+# The most runs that an anchor may have for one task to compare them all.
+TASK_RUNS = 100_000
 
 
 @stores_result
@@ -48,10 +51,10 @@ def repeated_spans(
     if min_words < similarity.shingle_words:
         raise ValueError("a paragraph must be at least one shingle long")
     texts = docs.select(*document_key(), "text")
-    suspects = with_findings(texts, _collisions(texts, min_words, similarity), "found")
-    suspects = materialize(suspects.where("found IS NOT NULL").select(*KEY, "text", "found.keys"))
+    texts = texts.withColumn("holder", F.xxhash64(*KEY))
+    suspects = materialize(texts.join(_collisions(texts, min_words, similarity), "holder"))
     paragraphs = _later_paragraphs(suspects, min_words, similarity)
-    spans = F.collect_set(F.struct("start", "end"))
+    spans = F.collect_list(F.struct("start", "end"))
     cut = paragraphs.union(_later_runs(suspects, min_words))
     return cut.groupBy(*KEY).agg(merge_spans(spans).alias("spans"))
 
@@ -104,21 +107,30 @@ class _Chunk:
 
 @stores_result
 def _collisions(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
-    """For each document, the `keys` of its bands and anchors that another document has too."""
+    """For each `holder`, the `keys` of its bands and anchors that another has too.
+
+    Each chunk sends a key once to meet those of other chunks. Keys that collide within the chunk
+    are `settled` already, and travel by their holder, so that a frequent one is spread out.
+    """
 
     def sign(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (_Chunk(rows, min_words) for rows in batches.chunks(found)):
             first, size = chunk.paragraphs()
             bands = similarity.band_keys(chunk.hashes, first, size).view(np.int64)
-            yield chunk.located(np.repeat(first, bands.shape[1]), key=bands.ravel())
-            first, anchors = chunk.runs()
-            new = np.diff(anchors, prepend=0) | np.diff(chunk.words.rows[first], prepend=-1) != 0
-            yield chunk.located(first[new], key=anchors[new])
-
-    keys = materialize(texts.mapInArrow(sign, f"{KEY_SCHEMA}, key bigint"))
-    shared = materialize(_first_holders(keys, ["key"]).select("key"))
-    colliding = lookup_join(keys, shared, ["key"], "left_semi", spread_by=KEY)
-    return colliding.groupBy(*KEY).agg(F.collect_set("key").alias("keys"))
+            runs, anchors = chunk.runs()
+            new = batches.group_starts(anchors, chunk.words.rows[runs])
+            rows = chunk.words.rows[np.append(np.repeat(first, bands.shape[1]), runs[new])]
+            keys = np.append(bands, anchors[new])
+            _, once, kind, counts = np.unique_all(keys)
+            for chosen, settled in [(once, False), (np.flatnonzero(counts[kind] > 1), True)]:
+                columns = {"holder": chunk.rows["holder"].take(rows[chosen]), "key": keys[chosen]}
+                yield pa.record_batch(columns | {"settled": np.full(len(chosen), settled)})
+
+    keys = texts.select("holder", "text").mapInArrow(sign, "holder long, key long, settled boolean")
+    salted = keys.withColumn("salt", F.when(F.col("settled"), F.col("holder"))).drop("settled")
+    met = salted.withColumn("met", F.count("*").over(Window.partitionBy("key", "salt")) > 1)
+    colliding = met.where("met OR salt IS NOT NULL")
+    return colliding.groupBy("holder").agg(F.collect_set("key").alias("keys"))
 
 
 @stores_result
@@ -150,31 +162,56 @@ def _later_paragraphs(suspects: DataFrame, min_words: int, similarity: Similarit
 
 @stores_result
 def _later_runs(suspects: DataFrame, min_words: int) -> DataFrame:
+    """The runs of colliding anchors that an earlier document has.
+
+    Neighbouring runs with one anchor travel as one row, and a task compares all runs of an anchor.
+    Those of an anchor that has too many are aggregated one by one instead.
+    """
+
     def extract(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (_Chunk(rows, min_words) for rows in batches.chunks(found)):
             first, anchors = chunk.runs()
             collides = chunk.colliding(anchors)
-            first = first[collides]
-            yield chunk.located(
-                first,
-                **chunk.words.span(first, first + min_words - 1),
-                anchor=anchors[collides],
-                run=batches.window_hashes(chunk.hashes, min_words)[first].view(np.int64),
-            )
-
-    schema = f"{KEY_SCHEMA}, start int, end int, anchor bigint, run bigint"
-    return _in_later_documents(materialize(suspects.mapInArrow(extract, schema)), ["anchor", "run"])
-
-
-def _first_holders(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that several documents hold, each with the smallest id as `owner`."""
-    several = (F.min("doc_id") < F.max("doc_id")) | F.bool_or(F.isnull("doc_id"))
-    owners = rows.groupBy(*keys).agg(F.when(several, F.min("doc_id")).alias("owner"))
-    return owners.where(F.isnotnull("owner"))
+            first, anchors = first[collides], anchors[collides]
+            hashes = batches.window_hashes(chunk.hashes, min_words)[first].view(np.int64)
+            runs = {"run": hashes, **chunk.words.span(first, first + min_words - 1)}
+            heads = batches.group_starts(anchors, first - np.arange(len(first)))
+            offsets = np.append(heads, len(first))
+            lists = {name: batches.list_array(offsets, values) for name, values in runs.items()}
+            yield chunk.located(first[heads], anchor=anchors[heads], **lists)
+
+    schema = f"{KEY_SCHEMA}, anchor bigint, run array<bigint>, start array<int>, end array<int>"
+    rows = materialize(suspects.mapInArrow(extract, schema).withColumn("size", F.size("run")))
+    sizes = rows.groupBy("anchor").agg((F.sum("size") > TASK_RUNS).alias("crowded"))
+    marked = lookup_join(rows, materialize(sizes.where("crowded")), ["anchor"], spread_by=KEY)
+
+    one_by_one = F.inline(F.arrays_zip("run", "start", "end"))
+    crowded = materialize(marked.where("crowded").select(*KEY, "anchor", one_by_one))
+    others = marked.where("crowded IS NULL").repartition("anchor").sortWithinPartitions("anchor")
+    compared = others.mapInArrow(_compare_runs, f"{KEY_SCHEMA}, start int, end int")
+    return compared.union(_in_later_documents(crowded, ["anchor", "run"]))
+
+
+def _compare_runs(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches.whole_groups(found, "anchor"):
+        row = np.repeat(np.arange(len(rows)), batches.lengths(rows["run"]))
+        ranks = pc.rank(rows["doc_id"], tiebreaker="dense").to_numpy()[row]
+        distinct, run = np.unique_inverse(rows["run"].flatten().to_numpy())
+        owners = np.full(len(distinct), len(rows), ranks.dtype)
+        np.minimum.at(owners, run, ranks)
+
+        later = np.flatnonzero(ranks > owners[run])
+        heads = batches.group_starts(row[later], later - np.arange(len(later)))
+        first, last = later[heads], later[np.roll(heads, -1) - 1]
+        starts, ends = rows["start"].flatten().take(first), rows["end"].flatten().take(last)
+        key = {name: rows[name].take(row[first]) for name in KEY}
+        yield pa.record_batch(key | {"start": starts, "end": ends})
 
 
 def _in_later_documents(places: DataFrame, keys: list[str]) -> DataFrame:
-    owners = materialize(_first_holders(places, keys))
+    """The spans of those stored places whose keys a document with a smaller id has too."""
+    several = (F.min("doc_id") < F.max("doc_id")) | F.bool_or(F.isnull("doc_id"))
+    owners = places.groupBy(*keys).agg(F.when(several, F.min("doc_id")).alias("owner")).dropna()
     owned = lookup_join(places, owners, keys, "inner", spread_by=KEY)
     return owned.where("NOT doc_id <=> owner").select(*KEY, "start", "end")
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import group_starts, whole_groups
 from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize
 
@@ -23,7 +24,7 @@ class Tiles:
 
     def __init__(self, rows: pa.RecordBatch):
         self.rows = rows
-        self.starts = _tile_starts(rows)
+        self.starts = group_starts(rows["bucket"], rows["tile"])
         self.ends = np.append(self.starts[1:], len(rows))
         probes = np.add.reduceat(np.asarray(rows["probe"]), self.starts, dtype=np.int64)
         self.middles = self.ends - probes
@@ -57,7 +58,7 @@ def link_in_tiles(
     )
 
     def spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
+        for rows in whole_groups(batches, "bucket", "tile"):
             nodes = rows["node"].to_numpy()
             for left, right in compare(Tiles(rows)):
                 yield pa.record_batch(list(spanning_forest(nodes[left], nodes[right])), ["a", "b"])
@@ -81,20 +82,3 @@ def spanning_forest(a: np.ndarray, b: np.ndarray) -> Links:
         ends = roots[ends]
     moved = nodes[roots] != nodes
     return nodes[roots[moved]], nodes[moved]
-
-
-def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
-    changes = np.diff(rows["bucket"].to_numpy()) | np.diff(rows["tile"].to_numpy())
-    return np.append(0, np.flatnonzero(changes) + 1)
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, with each batch's last tile held back until it is complete."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        last = _tile_starts(rows)[-1]
-        held = [rows[last:]]
-        if last:
-            yield rows[:last]
-    yield from held
