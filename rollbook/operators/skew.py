@@ -49,7 +49,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     probe = rows.select(key_hash(keys).alias(_HASH)).sample(PROBE_FRACTION, seed=0)
     large = probe.groupBy(_HASH).count().where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
-    largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    one_wave = large.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    largest = one_wave.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return {hashed: int(count / PROBE_FRACTION) for hashed, count in largest}
 
 
@@ -87,7 +88,7 @@ def lookup_join(
             looked for at once, in this table or else in `rows`.
     """
     like = rows if like is None else like
-    hot = {} if is_small(like) else hot_keys(like, keys)
+    hot = {} if is_small(like) or is_small(summary) else hot_keys(like, keys)
     if not hot:
         return rows.join(summary, list(keys), how)
 
