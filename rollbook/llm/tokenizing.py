@@ -7,6 +7,7 @@ remembers the ids. The result is what the library gives for the whole text.
 
 import json
 import os
+import re
 from pathlib import Path
 from string import ascii_letters
 
@@ -28,6 +29,10 @@ _CACHED_IDS = 8
 # The library needs some hundred bytes for each byte that it is given at once.
 _CALL_BYTES = 2**13
 
+# No step that stops at word ends splits such a word, or treats its letters other than one by one.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
 _MARKS = ".,;:!?"
 _IS_MARK, _IS_LETTER, _IS_BREAK = (
     bytes(chr(byte) in members for byte in range(256)) for members in (_MARKS, ascii_letters, " \n")
@@ -65,6 +70,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _stops_at_word_ends(json.loads(definition))
+        self._for_model = {ord(c): self._as_the_model_sees(c) for c in f" {_LATIN_LETTERS}"}
         id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._keys = np.zeros((slots, _KEY_LANES), np.uint64)
         self._ids = np.zeros((slots, _CACHED_IDS), id_type)
@@ -103,13 +109,27 @@ class Encoder:
         self._keys[slots], self._counts[slots], self._ids[slots] = keys, counts, padded
 
     def _library_ids(self, pieces: pa.Array) -> pa.ListArray:
-        ids, counts = [], np.zeros(len(pieces), np.int64)
-        for some in batches.cuts(batches.lengths(pieces), _CALL_BYTES):
-            words = [piece.decode(errors="replace") for piece in pieces[some].to_pylist()]
+        """A plain word goes straight to the model, which takes a third of the time of all steps."""
+        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
+        tokenize, others = self._tokenizer.model.tokenize, []
+        ids: list[list[int]] = [[] for _ in texts]
+        for number, text in enumerate(texts):
+            if self._by_pieces and _PLAIN_WORD.fullmatch(text):
+                ids[number] = [token.id for token in tokenize(text.translate(self._for_model))]
+            else:
+                others.append(number)
+
+        for some in batches.cuts(batches.lengths(pieces)[others], _CALL_BYTES):
+            words = [texts[number] for number in others[some]]
             encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            counts[some] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return batches.list_array(batches.offsets_of(counts), np.array(ids, np.int32))
+            for word, token in zip(encoded.word_ids, encoded.ids):
+                ids[others[some.start + word]].append(token)
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
@@ -128,7 +148,8 @@ def _stops_at_word_ends(definition: dict) -> bool:
 
     def is_plain(token: dict) -> bool:
         looks_around = token["single_word"] or token["lstrip"] or token["rstrip"]
-        return not looks_around and set(token["content"]).isdisjoint(f"{_MARKS} \n")
+        has_edge = not set(token["content"]).isdisjoint(f"{_MARKS} \n")
+        return not (looks_around or has_edge or token["content"].isalpha())
 
     one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     harmless = [{"type": "NFC"}, {"type": "Lowercase"}, one_space]
