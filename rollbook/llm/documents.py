@@ -29,12 +29,15 @@ def free_name(rows: DataFrame) -> str:
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add each document's row of `findings`, which is unique by `KEY`, as the struct `name`.
 
-    The struct is null for a document without a finding.
+    The struct is null for a document without a finding. Findings grow with the corpus and compress
+    too well for their stored size to say much, so they are never broadcast. They are hashed for
+    each partition, and its texts stream past them unsorted.
     """
     found = F.col(name)
     same_id = F.col("doc_id").eqNullSafe(found["doc_id"])
     same_text = F.xxhash64("text") == found["checksum"]
-    return docs.join(findings.select(F.struct("*").alias(name)), same_id & same_text, "left")
+    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    return docs.join(packed, same_id & same_text, "left")
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
