@@ -52,7 +52,8 @@ def repeated_spans(
         raise ValueError("a paragraph must be at least one shingle long")
     texts = docs.select(*document_key(), "text")
     texts = texts.withColumn("holder", F.xxhash64(*KEY))
-    suspects = materialize(texts.join(_collisions(texts, min_words, similarity), "holder"))
+    collisions = _collisions(texts, min_words, similarity)
+    suspects = materialize(texts.join(collisions.hint("shuffle_hash"), "holder"))
     paragraphs = _later_paragraphs(suspects, min_words, similarity)
     spans = F.collect_list(F.struct("start", "end"))
     cut = paragraphs.union(_later_runs(suspects, min_words))
