@@ -37,6 +37,8 @@ _COMPARISONS = (
     (NAME, Flag.REPEATED_NAME, Flag.KNOWN_NAME),
     (MAILBOX, Flag.REPEATED_EMAIL, Flag.KNOWN_EMAIL),
 )
+_BY_NAME = "by_name"
+_PLACE = "_place"
 
 
 def is_tagged() -> Column:
@@ -102,33 +104,9 @@ def comparable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(F.col("email_local") != "") if "email_local" in keys else rows
 
 
-def flag(
-    admitted: DataFrame, ledger: DataFrame, policy: Policy = CURRENT, *, by_day: bool = False
-) -> DataFrame:
-    """Add `email_local` and, for each `Flag`, its boolean column. No row is added or dropped.
-
-    With `by_day`, each `processed` date is an intake of its own: sign-ups repeat each other within
-    a day, and those of earlier days count as known.
-    """
-    stored = materialize(with_mailbox(admitted))
-    day = ["processed"] if by_day else []
-    flagged = stored
-    for keys, repeated, known in _COMPARISONS:
-        matched = _matched_keys(comparable(stored, keys), ledger, keys, day)
-        matched = matched.withColumnsRenamed({"repeated": repeated.column, "known": known.column})
-        flagged = lookup_join(flagged, matched, [*keys, *day], spread_by="signup_id", like=stored)
-    alumni = is_alumni_address("email", policy)
-    flagged = flagged.withColumn(Flag.ALUMNI_EMAIL.column, alumni)
-    return flagged.na.fill(False, [code.column for code in Flag])
-
-
-def as_records(flagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
-    """Turn flagged, dated sign-ups into ledger rows whose `row_id` counts on from the ledger's."""
-    logged = flagged.withColumn("warnings", log_entries(Flag, policy, flagged.columns))
-    cells = logged.drop("number", *(code.column for code in Flag))
-    placed = with_position(cells, ["processed", *APPEND_ORDER, "signup_id"], "row_id")
-    row_id = greatest_or_zero(ledger, "row_id") + F.col("row_id")
-    return placed.withColumn("row_id", row_id).drop("signup_id")
+def flag(admitted: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
+    """Add `email_local` and, for each `Flag`, its boolean column. No row is added or dropped."""
+    return _flag_stored(materialize(with_mailbox(admitted)), ledger, policy)
 
 
 def intake(
@@ -137,8 +115,8 @@ def intake(
     """The rows that one intake of the sign-ups appends to the ledger."""
     processed = F.lit(None if policy.legacy else run_date).cast("date")
     history = relevant_history(ledger, tagged, policy)
-    flagged = flag(admit(tagged, ledger if policy.legacy else history, policy), history, policy)
-    return as_records(flagged.withColumn("processed", processed), ledger, policy)
+    admitted = admit(tagged, ledger if policy.legacy else history, policy)
+    return _as_records(admitted.withColumn("processed", processed), history, ledger, policy)
 
 
 def intake_by_day(tagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
@@ -151,7 +129,43 @@ def intake_by_day(tagged: DataFrame, ledger: DataFrame, policy: Policy = CURRENT
     precedence = F.struct(-F.unix_date("processed"), "signup_id")
     history = relevant_history(ledger, tagged, policy)
     admitted = drop_known(keep_last(dated, policy.identity, precedence), history, policy.identity)
-    return as_records(flag(admitted, history, policy, by_day=True), ledger, policy)
+    return _as_records(admitted, history, ledger, policy, day=["processed"])
+
+
+def _as_records(
+    dated: DataFrame, history: DataFrame, ledger: DataFrame, policy: Policy, day: Sequence[str] = ()
+) -> DataFrame:
+    """Turn admitted sign-ups into ledger rows, with warnings and a `row_id` after the ledger's.
+
+    They are ranked first, so that the one copy that ranking stores serves the comparisons too.
+    """
+    placed = with_position(with_mailbox(dated), ["processed", *APPEND_ORDER, "signup_id"], _PLACE)
+    flagged = _flag_stored(placed, history, policy, day)
+    stamps = {
+        "warnings": log_entries(Flag, policy, flagged.columns),
+        "row_id": greatest_or_zero(ledger, "row_id") + F.col(_PLACE),
+    }
+    working = ("signup_id", _PLACE, *(code.column for code in Flag))
+    return flagged.withColumns(stamps).drop("number", *working)
+
+
+def _flag_stored(
+    stored: DataFrame, ledger: DataFrame, policy: Policy, day: Sequence[str] = ()
+) -> DataFrame:
+    """`flag` for rows that have their mailbox and are cheap to read again.
+
+    With a column as `day`, each of its dates is an intake of its own: sign-ups repeat each other
+    within a day, and those of earlier days count as known.
+    """
+    matches = materialize(_matched_keys(stored, ledger, day), split_by=_BY_NAME)
+    flagged = stored
+    for keys, repeated, known in _COMPARISONS:
+        verdicts = F.col("repeated").alias(repeated.column), F.col("known").alias(known.column)
+        own = comparable(matches.where(F.col(_BY_NAME) == (keys == NAME)), keys)
+        matched = own.select(*keys, *day, *verdicts)
+        flagged = lookup_join(flagged, matched, [*keys, *day], spread_by="signup_id", like=stored)
+    flagged = flagged.withColumn(Flag.ALUMNI_EMAIL.column, is_alumni_address("email", policy))
+    return flagged.na.fill(False, [code.column for code in Flag])
 
 
 def _candidates(tagged: DataFrame) -> DataFrame:
@@ -169,15 +183,21 @@ def _admit_whole_rows(tagged: DataFrame, ledger: DataFrame) -> DataFrame:
     return drop_known(firsts, unassessed, ["_row"]).select("signup_id", "_row.*")
 
 
-def _matched_keys(
-    admitted: DataFrame, ledger: DataFrame, keys: Sequence[str], day: Sequence[str]
-) -> DataFrame:
-    """The keys that are `repeated` among the admitted sign-ups, `known` from before, or both."""
+def _matched_keys(admitted: DataFrame, ledger: DataFrame, day: Sequence[str]) -> DataFrame:
+    """The names and mailboxes that are `repeated` among the admitted sign-ups, `known`, or both.
+
+    One scan of each table finds both kinds, and `_BY_NAME` tells them apart.
+    """
+    keys = [*NAME, *MAILBOX]
     new = admitted.select(*keys, *day, F.lit(True).alias("new"))
     counts = (
         new.unionByName(ledger.select(*keys), allowMissingColumns=True)
-        .groupBy(*keys, *day)
-        .agg(F.count("new").alias("signups"), F.bool_or(F.isnull("new")).alias("known"))
+        .groupingSets([[*NAME, *day], [*MAILBOX, *day]], *keys, *day)
+        .agg(
+            F.count("new").alias("signups"),
+            F.bool_or(F.isnull("new")).alias("known"),
+            (F.grouping("email_local") == 1).alias(_BY_NAME),
+        )
     )
     if day:
         # The window holds one undated row for the ledger, then one for each day the key came on.
@@ -185,4 +205,4 @@ def _matched_keys(
         counts = counts.withColumn("known", F.row_number().over(in_time) > 1)
     signups = F.col("signups")
     matched = counts.where((signups > 1) | ((signups == 1) & F.col("known")))
-    return matched.select(*keys, *day, (signups > 1).alias("repeated"), "known")
+    return matched.select(*keys, *day, (signups > 1).alias("repeated"), "known", _BY_NAME)
