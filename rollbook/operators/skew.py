@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from rollbook.storage.scratch import materialize
 
-# A key with more rows than this is hot, and is spread over one salt for every so many rows.
+# A key is hot if it has more rows than this, or than an average shuffle partition if that is less.
+# It is spread over one salt for every so many rows.
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 65_536
 # A key that is not among this many largest holds too small a share of the rows to matter.
 MAX_HOT_KEYS = 4_096
 PROBE_FRACTION = 0.01
+# A key that the probe meets less often than this may owe that to chance.
+MIN_SIGHTINGS = 5
 # How many rows of an average shuffle partition are looked at to find the keys that outweigh one.
 PROBE_ROWS = 100
 
@@ -47,11 +50,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     The estimate only decides where rows are processed. Results are the same whatever it says.
     """
-    probe = rows.select(key_hash(keys).alias(_HASH)).sample(PROBE_FRACTION, seed=0)
-    large = probe.groupBy(_HASH).count().where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
-    one_wave = large.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    largest = one_wave.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {hashed: int(count / PROBE_FRACTION) for hashed, count in largest}
+    return _probe(rows, keys)[0]
 
 
 def heavy_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,7 +58,7 @@ def heavy_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There is at most one row for each shuffle partition. Like `hot_keys`, this is an estimate.
     """
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(stored)
     fraction = min(1.0, PROBE_ROWS * partitions / max(stored.count(), 1))
     salts = F.ceil(F.count("*") / PROBE_ROWS).alias("salts")
     counted = stored.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts)
@@ -88,11 +87,11 @@ def lookup_join(
             looked for at once, in this table or else in `rows`.
     """
     like = rows if like is None else like
-    hot = {} if is_small(like) or is_small(summary) else hot_keys(like, keys)
+    hot, per_salt = ({}, 0) if is_small(like) or is_small(summary) else _probe(like, keys)
     if not hot:
         return rows.join(summary, list(keys), how)
 
-    salts = [min(ceil(count / ROWS_PER_SALT), MAX_SALTS) for count in hot.values()]
+    salts = [min(ceil(count / per_salt), MAX_SALTS) for count in hot.values()]
     # At most MAX_HOT_KEYS rows of two integers.
     plan = F.broadcast(rows.sparkSession.createDataFrame(pa.table({_HASH: [*hot], _SALTS: salts})))
     salt_count = F.coalesce(_SALTS, F.lit(1))
@@ -105,3 +104,18 @@ def lookup_join(
     spread = salted(rows, F.pmod(row_hash, salt_count))
     repeated = salted(summary, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _probe(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], float]:
+    """The `hot_keys`, and the number of rows beyond which a key of this table is one."""
+    probe = rows.select(key_hash(keys).alias(_HASH)).sample(PROBE_FRACTION, seed=0)
+    large = probe.rollup(_HASH).count().where(F.col("count") >= MIN_SIGHTINGS)
+    one_wave = large.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    largest = one_wave.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    counts = {hashed: int(count / PROBE_FRACTION) for hashed, count in largest}
+    limit = min(ROWS_PER_SALT, counts.pop(None, 0) / shuffle_partitions(rows))
+    return {hashed: count for hashed, count in counts.items() if count > limit}, limit

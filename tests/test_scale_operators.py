@@ -51,6 +51,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         assert largest_share(with_neighbours(rows, ["key"], ["id"]).where("place > 0")) < 0.15
 
 
+def test_a_key_of_few_rows_is_hot_if_it_outweighs_a_partition(spark):
+    rows = skewed(spark, 12_000)
+    no_shortcuts = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, no_shortcuts):
+        summary = rows.groupBy("key").count()
+        assert largest_share(lookup_join(rows, summary, ["key"], "inner", spread_by="id")) < 0.2
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert not hot_keys(rows, ["key"])
+
+
 def test_a_long_history_shrinks_to_the_keys_of_a_small_batch(spark, as_if_large, monkeypatch):
     rows = skewed(spark, 9_000)
     batch, key_sets = rows.where("id IN (3, 4)"), [["key"], ["id"]]
