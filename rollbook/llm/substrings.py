@@ -34,7 +34,7 @@ from rollbook.llm.documents import (
     with_text,
 )
 from rollbook.llm.minhash import Similarity, cluster_paragraphs
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import lookup_join, shuffle_partitions
 from rollbook.sources.tables import read_table
 from rollbook.storage.scratch import materialize, stores_result
 
@@ -166,7 +166,8 @@ def _later_runs(suspects: DataFrame, min_words: int) -> DataFrame:
     """The runs of colliding anchors that an earlier document has.
 
     Neighbouring runs with one anchor travel as one row, and a task compares all runs of an anchor.
-    Those of an anchor that has too many are aggregated one by one instead.
+    Those of an anchor that has too many, or that would outweigh an average shuffle partition, are
+    aggregated one by one instead.
     """
 
     def extract(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +184,8 @@ def _later_runs(suspects: DataFrame, min_words: int) -> DataFrame:
 
     schema = f"{KEY_SCHEMA}, anchor bigint, run array<bigint>, start array<int>, end array<int>"
     rows = materialize(suspects.mapInArrow(extract, schema).withColumn("size", F.size("run")))
-    sizes = rows.groupBy("anchor").agg((F.sum("size") > TASK_RUNS).alias("crowded"))
+    outweighs = F.count("*") > rows.count() / shuffle_partitions(rows)
+    sizes = rows.groupBy("anchor").agg((outweighs | (F.sum("size") > TASK_RUNS)).alias("crowded"))
     marked = lookup_join(rows, materialize(sizes.where("crowded")), ["anchor"], spread_by=KEY)
 
     one_by_one = F.inline(F.arrays_zip("run", "start", "end"))
