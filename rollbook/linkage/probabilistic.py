@@ -152,8 +152,9 @@ def best_matches(profiles: DataFrame, model: MatchModel, min_probability: float
         F.col("best.row_id").alias("ledger_row_id"),
         (F.col("odds") / (1 + F.col("odds"))).alias("match_probability"),
         F.col("best.weight").alias("match_weight"),
-        F.lit(PATTERNS[1:])[F.col("best.i") - 1].alias("agreeing"),
-        F.col("rows")[F.col("best.i")].alias("equal_matches"),
+        # A profile that shares no field with the ledger has no best offer.
+        F.get(F.lit(PATTERNS[1:]), F.col("best.i") - 1).alias("agreeing"),
+        F.get("rows", F.col("best.i")).alias("equal_matches"),
     )
     return materialize(matches).where(F.col("match_probability") >= min_probability).dropna()
 
