@@ -67,7 +67,8 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 
 def greatest_or_zero(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column, or 0 if it has none, for use in any other table's rows."""
-    return rows.select(F.coalesce(F.max(column), F.lit(0))).scalar()
+    # The filter lets the scan skip files in which the column is all null.
+    return rows.where(F.isnotnull(column)).select(F.coalesce(F.max(column), F.lit(0))).scalar()
 
 
 def checksum() -> Column:

@@ -37,7 +37,7 @@ def assessment_may_start(ledger: Ledger) -> bool:
     reviews = [version for version in recent if version.notes.get("stage") == Stage.REVIEW]
     if not reviews:
         return False
-    return has_changed(ledger.read(reviews[-1].parent), ledger.read(reviews[0].number))
+    return has_changed(*ledger.read_unshared(reviews[-1].parent, reviews[0].number))
 
 
 @scratch_scope()

@@ -142,6 +142,19 @@ class VersionedTable:
         """The rows of some of the head's parts, without its patches."""
         return self._scan(T.StructType.fromJson(self.head.schema), list(chain(*parts.values())))
 
+    def read_unshared(self, one: int, other: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of two versions, without the folders that give both of them the same rows."""
+        versions = first, second = self.version(one), self.version(other)
+        if first.patches or second.patches:
+            return self.read(one), self.read(other)
+        shared = set(chain(*first.parts.values())) & set(chain(*second.parts.values()))
+
+        def own_rows(version: Version) -> DataFrame:
+            own = [folder for folder in chain(*version.parts.values()) if folder not in shared]
+            return self._scan(T.StructType.fromJson(version.schema), own).drop(*version.annotations)
+
+        return tuple(map(own_rows, versions))
+
     def read_buckets(self, touched: DataFrame) -> DataFrame:
         """The head's rows in the buckets that `touched` has. The filter reaches the files."""
         # At most BUCKETS rows.

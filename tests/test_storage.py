@@ -31,6 +31,21 @@ def valued(spark, keys, value):
     return spark.range(*keys, numPartitions=1).withColumn("value", F.lit(value))
 
 
+def test_comparing_versions_skips_the_folders_that_they_share(spark, location):
+    table = VersionedTable(spark, location)
+    table.put("old", valued(spark, (0, 3), "a"))
+    table.put("new", valued(spark, (3, 5), "a"))
+    table.put("new", valued(spark, (4, 6), "b"))
+    assert [ids(rows) for rows in table.read_unshared(2, 3)] == [[3, 4], [4, 5]]
+    assert [ids(rows) for rows in table.read_unshared(3, 3)] == [[], []]
+
+    # A patch can change a row of any folder.
+    patched = valued(spark, (0, 1), "c")
+    table.upsert(patched, ["id"])
+    before, after = table.read_unshared(3, 4)
+    assert after.exceptAll(before).collect() == patched.collect()
+
+
 def test_a_failed_write_is_invisible_and_takes_no_number(spark, location):
     table = VersionedTable(spark, location)
     table.publish(spark.range(2))
