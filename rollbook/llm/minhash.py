@@ -27,6 +27,7 @@ class Similarity:
 
     Attributes:
         threshold: The least Jaccard similarity of their sets of `shingle_words` consecutive words.
+            A paragraph with fewer words is one shingle.
         recall: The least chance that a pair just at the threshold shares a band.
         max_bands: The most rows that a paragraph may put into the band join.
     """
@@ -47,10 +48,15 @@ class Similarity:
     def band_keys(self, word_hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
         """One row of band hashes for each paragraph, given as its first word and its word count."""
         bands, rows = self.banding()
-        counts = size - self.shingle_words + 1
-        windows = batches.window_hashes(word_hashes, self.shingle_words)
-        shingles = batches.mix(windows[batches.ranges(first, counts)]).astype(np.uint32)
+        counts = self._shingle_counts(size)
         starts = batches.offsets_of(counts)[:-1]
+        padded = np.pad(word_hashes, (0, self.shingle_words - 1))
+        windows = batches.window_hashes(padded, self.shingle_words)[batches.ranges(first, counts)]
+        for width in range(1, self.shingle_words):
+            short = size == width
+            words = word_hashes[batches.ranges(first[short], size[short])]
+            windows[starts[short]] = batches.window_hashes(words, width)[::width]
+        shingles = batches.mix(windows).astype(np.uint32)
         multipliers = batches.mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | 1
         keys = np.tile(np.arange(bands, dtype=np.uint64) << 32, (len(first), 1))
         for i, multiplier in enumerate(multipliers.astype(np.uint32)):
@@ -58,14 +64,26 @@ class Similarity:
             keys[:, i // rows] = batches.mix(keys[:, i // rows] + least)
         return keys
 
+    def needed_bands(self, size: np.ndarray) -> np.ndarray:
+        """Which of their `band_keys` paragraphs of these word counts need to meet their copies.
+
+        A very small set is similar only to an equal one, which the first band always finds.
+        """
+        counts = self._shingle_counts(size)
+        may_differ = self.reached(counts, 2 * counts + 1)
+        return may_differ[:, None] | (np.arange(self.banding()[0]) == 0)
+
     def shingles(self, paragraph: bytes) -> set[tuple[bytes, ...]]:
         words = paragraph.lower().split()
-        return set(zip(*(words[i:] for i in range(self.shingle_words))))
+        return set(zip(*(words[i:] for i in range(self.shingle_words)))) or {tuple(words)}
 
     def reached(self, shared, total):
         """Whether sets that have `total` members between them, `shared` twice, are similar."""
         return shared / (total - shared) >= self.threshold
 
+    def _shingle_counts(self, size: np.ndarray) -> np.ndarray:
+        return np.maximum(size - self.shingle_words + 1, 1)
+
 
 @stores_result
 def cluster_paragraphs(

@@ -1,8 +1,10 @@
 """Substring deduplication: cut the long stretches of text that an earlier document also has.
 
-Paragraphs, which are lines of at least `min_words` words, are banded by MinHash. Those that collide
-are verified by exact Jaccard similarity and clustered, and a cluster stays only in the document
-with the smallest `doc_id`.
+Paragraphs, which are all lines that have a word, are banded by MinHash. Those that collide are
+verified by exact Jaccard similarity and clustered. A cluster belongs to the document with the
+smallest `doc_id`, and counts as copied in all others. So do edited paragraphs beside copied
+ones, if the stretch as a whole is similar to its source. Adjacent copied paragraphs are cut where
+they reach `min_words` words or make up the whole text, so a lone line of boilerplate stays.
 
 A passage that was pasted into the middle of a paragraph, or across several, leaves the paragraphs
 dissimilar. So every run of `min_words` words gets one more band, its least hash of a long shingle,
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import batches
@@ -34,6 +36,7 @@ from rollbook.llm.documents import (
     with_text,
 )
 from rollbook.llm.minhash import Similarity, cluster_paragraphs
+from rollbook.llm.passages import PLACE, copied_passages
 from rollbook.operators.skew import lookup_join, shuffle_partitions
 from rollbook.sources.tables import read_table
 from rollbook.storage.scratch import materialize, stores_result
@@ -49,14 +52,15 @@ def repeated_spans(
 ) -> DataFrame:
     """For each document that loses text: `doc_id`, `checksum` and the merged `spans` to cut."""
     if min_words < similarity.shingle_words:
-        raise ValueError("a paragraph must be at least one shingle long")
+        raise ValueError("a passage must be at least one shingle long")
     texts = docs.select(*document_key(), "text")
     texts = texts.withColumn("holder", F.xxhash64(*KEY))
     collisions = _collisions(texts, min_words, similarity)
     suspects = materialize(texts.join(collisions.hint("shuffle_hash"), "holder"))
     paragraphs = _later_paragraphs(suspects, min_words, similarity)
+    passages = copied_passages(paragraphs, suspects, min_words, similarity)
     spans = F.collect_list(F.struct("start", "end"))
-    cut = paragraphs.union(_later_runs(suspects, min_words))
+    cut = passages.union(_later_runs(suspects, min_words))
     return cut.groupBy(*KEY).agg(merge_spans(spans).alias("spans"))
 
 
@@ -82,7 +86,17 @@ class _Chunk:
         line_feeds = np.flatnonzero(np.frombuffer(self.words.data, np.uint8) == ord("\n"))
         edges = np.append(0, np.searchsorted(self.words.starts, line_feeds))
         sizes = np.diff(edges)
-        return edges[:-1][sizes >= self.min_words], sizes[sizes >= self.min_words]
+        return edges[:-1][sizes > 0], sizes[sizes > 0]
+
+    def neighbours(self, chosen: np.ndarray) -> dict[str, pa.Array]:
+        """Hashes of the first and last word of the paragraphs `before` and `after` some others."""
+        first, size = self.paragraphs()
+        ends = self.hashes[np.stack([first, first + size - 1], axis=1)].astype(np.int32)
+        rows, found = np.append(self.words.rows[first], -1), {}
+        for name, beside in [("before", chosen - 1), ("after", chosen + 1)]:
+            own = rows[beside] == rows[chosen]
+            found[name] = batches.list_array(batches.offsets_of(2 * own), ends[beside[own]].ravel())
+        return found
 
     def runs(self) -> tuple[np.ndarray, np.ndarray]:
         """Each run's first word and anchor."""
@@ -100,7 +114,7 @@ class _Chunk:
             found[positions] = True
         return found.reshape(keys.shape)
 
-    def located(self, first: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    def located(self, first: np.ndarray, /, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         """Rows that begin with the key of the document that holds each of these words."""
         key = {name: self.rows[name].take(self.words.rows[first]) for name in KEY}
         return pa.record_batch(key | columns)
@@ -118,10 +132,11 @@ def _collisions(texts: DataFrame, min_words: int, similarity: Similarity) -> Dat
         for chunk in (_Chunk(rows, min_words) for rows in batches.chunks(found)):
             first, size = chunk.paragraphs()
             bands = similarity.band_keys(chunk.hashes, first, size).view(np.int64)
+            needed = similarity.needed_bands(size)
             runs, anchors = chunk.runs()
             new = batches.group_starts(anchors, chunk.words.rows[runs])
-            rows = chunk.words.rows[np.append(np.repeat(first, bands.shape[1]), runs[new])]
-            keys = np.append(bands, anchors[new])
+            rows = chunk.words.rows[np.append(np.repeat(first, needed.sum(axis=1)), runs[new])]
+            keys = np.append(bands[needed], anchors[new])
             _, once, kind, counts = np.unique_all(keys)
             for chosen, settled in [(once, False), (np.flatnonzero(counts[kind] > 1), True)]:
                 columns = {"holder": chunk.rows["holder"].take(rows[chosen]), "key": keys[chosen]}
@@ -136,29 +151,51 @@ def _collisions(texts: DataFrame, min_words: int, similarity: Similarity) -> Dat
 
 @stores_result
 def _later_paragraphs(suspects: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
+    """The places of paragraphs whose cluster an earlier document has, and where it first stands."""
+
     def extract(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (_Chunk(rows, min_words) for rows in batches.chunks(found)):
             words, (first, size) = chunk.words, chunk.paragraphs()
             bands = similarity.band_keys(chunk.hashes, first, size).view(np.int64)
-            collides = chunk.colliding(bands)
+            collides = chunk.colliding(bands) & similarity.needed_bands(size)
             counts = collides.sum(axis=1)
             first, last = first[counts > 0], (first + size - 1)[counts > 0]
             texts = [words.data[a:b] for a, b in zip(words.starts[first], words.ends[last])]
+            rows = words.rows[first]
             yield chunk.located(
                 first,
+                holder=chunk.rows["holder"].take(rows),
+                first=first - words.first[rows],
+                stop=last + 1 - words.first[rows],
+                words=np.diff(words.first)[rows],
                 **words.span(first, last),
+                **chunk.neighbours(np.flatnonzero(counts)),
                 text=pa.array(texts, pa.binary()),
                 buckets=batches.list_array(batches.offsets_of(counts[counts > 0]), bands[collides]),
             )
 
-    schema = f"{KEY_SCHEMA}, start int, end int, text binary, buckets array<bigint>"
+    schema = (
+        f"{KEY_SCHEMA}, holder bigint, first bigint, stop bigint, words bigint, start int, "
+        "end int, before array<int>, after array<int>, text binary, buckets array<bigint>"
+    )
     found = materialize(suspects.mapInArrow(extract, schema).withColumn("node", F.xxhash64("text")))
     distinct = found.groupBy("node", "text", "buckets").agg(F.count("*").alias("copies"))
     components = cluster_paragraphs(materialize(distinct), similarity)
-    places = found.select(*KEY, "start", "end", "node")
+    places = found.select(*PLACE, "holder", "before", "after", "node")
     clustered = lookup_join(places, components, ["node"], spread_by=KEY)
     clustered = clustered.withColumn("component", F.coalesce("component", "node"))
-    return _in_later_documents(materialize(clustered), ["component"])
+    place = F.struct("doc_id", "first", "stop", "holder", "before", "after")
+    earliest = F.min(F.when(F.isnotnull("doc_id"), place))
+    later = _in_later_documents(materialize(clustered), ["component"], earliest.alias("earliest"))
+    return later.select(
+        *PLACE,
+        "holder",
+        F.col("earliest.holder").alias("source"),
+        F.col("earliest.first").alias("source_first"),
+        F.col("earliest.stop").alias("source_stop"),
+        F.arrays_overlap("before", "earliest.before").alias("alike_before"),
+        F.arrays_overlap("after", "earliest.after").alias("alike_after"),
+    )
 
 
 @stores_result
@@ -192,7 +229,7 @@ def _later_runs(suspects: DataFrame, min_words: int) -> DataFrame:
     crowded = materialize(marked.where("crowded").select(*KEY, "anchor", one_by_one))
     others = marked.where("crowded IS NULL").repartition("anchor").sortWithinPartitions("anchor")
     compared = others.mapInArrow(_compare_runs, f"{KEY_SCHEMA}, start int, end int")
-    return compared.union(_in_later_documents(crowded, ["anchor", "run"]))
+    return compared.unionByName(_in_later_documents(crowded, ["anchor", "run"]))
 
 
 def _compare_runs(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,12 +248,13 @@ def _compare_runs(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(key | {"start": starts, "end": ends})
 
 
-def _in_later_documents(places: DataFrame, keys: list[str]) -> DataFrame:
-    """The spans of those stored places whose keys a document with a smaller id has too."""
+def _in_later_documents(places: DataFrame, keys: list[str], *summaries: Column) -> DataFrame:
+    """The stored places whose keys a smaller id has too, with `summaries` in place of the keys."""
     several = (F.min("doc_id") < F.max("doc_id")) | F.bool_or(F.isnull("doc_id"))
-    owners = places.groupBy(*keys).agg(F.when(several, F.min("doc_id")).alias("owner")).dropna()
+    owner = F.when(several, F.min("doc_id")).alias("owner")
+    owners = places.groupBy(*keys).agg(owner, *summaries).where(F.isnotnull("owner"))
     owned = lookup_join(places, owners, keys, "inner", spread_by=KEY)
-    return owned.where("NOT doc_id <=> owner").select(*KEY, "start", "end")
+    return owned.where("NOT doc_id <=> owner").drop(*keys, "owner")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import accumulate, count, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 @cache
 def shingles(words: tuple[str, ...]) -> set:
-    return {words[at : at + 5] for at in range(len(words) - 4)}
+    return {words[at : at + 5] for at in range(len(words) - 4)} or {words}
 
 
 def similar(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
@@ -31,31 +32,108 @@ def similar(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
     return not one.isdisjoint(other) and 5 * len(one & other) >= 4 * len(one | other)
 
 
+def is_edit(one, other) -> bool:
+    return 2 * (Counter(one) & Counter(other)).total() > max(len(one), len(other))
+
+
+def edited_words(own, theirs, own_lines, their_lines, shared) -> set[int]:
+    """The words of `own` in similar stretches, given pairs of word ranges that match."""
+
+    def outermost(pair, step):
+        i, j = own_lines.index(pair[0]) + step, their_lines.index(pair[1]) + step
+        if 0 <= i < len(own_lines) and 0 <= j < len(their_lines):
+            here, there = own_lines[i], their_lines[j]
+            one, other = own[here.start : here.stop], theirs[there.start : there.stop]
+            alike = one[0] == other[0] or one[-1] == other[-1]
+            if alike and is_edit(one, other) and here not in dict(shared):
+                return outermost((here, there), step)
+        return pair
+
+    chains = [[shared[:1]]]
+    for (a, b), (y, z) in pairwise(shared):
+        if (a.stop, b.stop) != (y.start, z.start):
+            if not is_edit(own[a.stop : y.start], theirs[b.stop : z.start]):
+                chains.append([])
+            chains[-1].append([])
+        chains[-1][-1].append((y, z))
+    found = set()
+    for blocks in chains:
+        head, tail = blocks[0][0], blocks[-1][-1]
+        wholes = product([head, outermost(head, -1)], [tail, outermost(tail, 1)])
+        for (a, b), (y, z) in [*wholes, *((one[0], other[-1]) for one, other in pairwise(blocks))]:
+            if similar(own[a.start : y.stop], theirs[b.start : z.stop]):
+                found.update(range(a.start, y.stop))
+    return found
+
+
 def brute_force(docs) -> list[list[tuple[int, int]]]:
     """The spans to cut from each document, from all pairs of paragraphs and all runs of words."""
+    found = [list(WORD.finditer(corpus.lower(text))) for _, text in docs]
+    words = [tuple(m[0] for m in some) for some in found]
     paragraphs, runs = [], []
-    for row, (_, text) in enumerate(docs):
-        text = corpus.lower(text)
-        found = list(WORD.finditer(text))
-        lines = [list(WORD.finditer(text, *line.span())) for line in re.finditer("[^\n]+", text)]
-        for stretches, places in [
-            ([found[at : at + 50] for at in range(len(found))], runs),
-            (lines, paragraphs),
-        ]:
-            for some in (some for some in stretches if len(some) >= 50):
-                places.append((tuple(m[0] for m in some), row, some[0].start(), some[-1].end()))
-
-    cluster = corpus.components((words for words, *_ in paragraphs), similar)
-    places = runs + [(cluster[words], *rest) for words, *rest in paragraphs]
-    holders, cut = defaultdict(set), [set() for _ in docs]
-    for key, row, *_ in places:
-        holders[key].add(docs[row][0])
-    for key, row, start, end in places:
-        if docs[row][0] != min(holders[key] - {None}, default=None):
-            cut[row].update(range(start, end))
+    for row, own in enumerate(words):
+        sizes = (len(corpus.words(line)) for line in (docs[row][1] or "").split("\n"))
+        lines = pairwise(accumulate(sizes, initial=0))
+        paragraphs += [(own[a:b], row, range(a, b)) for a, b in lines if a < b]
+        runs += [(own[at : at + 50], row, range(at, at + 50)) for at in range(len(own) - 49)]
+
+    def later(places):
+        firsts, with_id = {}, (place for place in places if docs[place[1]][0] is not None)
+        for key, *place in sorted(with_id, key=lambda p: (docs[p[1]][0], p[2].start, p[2].stop)):
+            firsts.setdefault(key, place)
+        for key, row, numbers in places:
+            if key in firsts and docs[row][0] != docs[firsts[key][0]][0]:
+                yield row, numbers, *firsts[key]
+
+    cluster = corpus.components((line for line, *_ in paragraphs), similar)
+    copied, shared = defaultdict(set), defaultdict(list)
+    for row, here, source, there in later([(cluster[line], *rest) for line, *rest in paragraphs]):
+        copied[row].update(here)
+        shared[row, source].append((here, there))
+    for (row, source), ranges in shared.items():
+        lines = ([numbers for _, at, numbers in paragraphs if at == one] for one in (row, source))
+        copied[row] |= edited_words(words[row], words[source], *lines, ranges)
+
+    passages = [(row, range(*span)) for row in copied for span in corpus.spans_of(copied[row])]
+    cut = [set() for _ in docs]
+    for row, numbers, *_ in [*passages, *later(runs)]:
+        if len(numbers) >= 50 or len(numbers) == len(words[row]):
+            cut[row].update(range(found[row][numbers[0]].start(), found[row][numbers[-1]].end()))
     return list(map(corpus.spans_of, cut))
 
 
+def test_passages_of_short_paragraphs_are_cut_and_lone_lines_stay(spark, as_if_large):
+    # All texts are made up for the test, and the copies are damaged on purpose.
+    rng = random.Random(3)
+
+    def lines(*sizes):
+        return "\n".join(prose(rng, size) for size in sizes)
+
+    def edited(text, *numbers):
+        at = count()
+        return WORD.sub(lambda word: "x" if next(at) in numbers else word[0], text)
+
+    even, uneven, verse = lines(30, 30, 30), lines(25, 48, 2, 21), lines(*[3] * 40)
+    note, enough, too_few, edges = lines(2, 12), lines(25, 25), lines(25, 24), lines(10, 45, 3, 4)
+    head, foot, left, right, *new = map(lines, [9, 9, 200, 200, *[20] * 7])
+    originals = [even, uneven, verse, note, enough, too_few, f"{lines(8)}\n{edges}\n{lines(8)}"]
+    originals += [f"{head}\n{lines(20)}\n{foot}", f"{left}\n{lines(20)}\n{right}"]
+    copies = {
+        f"{new[0]}\n{edited(even, 29, 59)}": f"{new[0]}\n",
+        edited(uneven, 25, 47): "",
+        f"{edited(verse, 40, 80)}\n{new[1]}": f"\n{new[1]}",
+        note: "",
+        f"{new[6]}\n {edited(edges, 0, 29)} ": f"{new[6]}\n  ",
+        edited(edges, 29, 61): "",
+        f"{new[2]}\n{edited(enough, 24)}": f"{new[2]}\n",
+        f"{left}\n{new[3]}\n{right}": f"\n{new[3]}\n",
+    }
+    clean = [f"{new[4]}\n{too_few}", f"{head}\n{new[5]}\n{foot}"]
+    docs = list(enumerate([*originals, *copies, *clean]))
+    expected = list(enumerate([*originals, *copies.values(), *clean]))
+    assert_rewrites(spark, cut_repeated_passages, docs * 2, expected * 2)
+
+
 def test_cuts_equal_brute_force_for_rare_and_crowded_anchors(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(substrings, "TASK_RUNS", 100)
     rng = random.Random(0)
