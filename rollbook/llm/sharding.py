@@ -99,12 +99,11 @@ def _stretches(ranges: DataFrame, shards: int) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards that are balanced by bytes, with its text's CRC-32."""
-    measured = read_table(spark, data_dir, "documents").select(
-        "doc_id", text_size().alias("size"), F.crc32(or_empty("text")).alias("text_crc32")
-    )
-    placed = assign_shards(materialize(measured), size=F.col("size"), order=measured.columns)
+    placed = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return placed.select(
-        *measured.columns,
+        "doc_id",
+        text_size().alias("size"),
+        F.crc32(or_empty("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

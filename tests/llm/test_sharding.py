@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import sharding
 from rollbook.llm.sharding import SHARD_PLACES_SQL, assign_shards, document_shards, write_shards
 from tests.llm import corpus
 from tests.llm.corpus import assert_result, frame, prose
@@ -49,6 +50,16 @@ def test_places_do_not_depend_on_the_ranges(spark, tmp_path, as_if_large, docs):
         assert_equals_sql(spark, corpus.write_tables(tmp_path, docs))
 
 
+def test_sizes_and_checksums_describe_the_texts_as_sharded(spark, tmp_path, monkeypatch):
+    # The text and the damage done to it are made up for the test.
+    def damaging(*args, **kwargs):
+        return assign_shards(*args, **kwargs).withColumn("text", F.substring("text", 1, 5))
+
+    monkeypatch.setattr(sharding, "assign_shards", damaging)
+    (row,) = document_shards(spark, corpus.write_tables(tmp_path, [(1, "whole text")])).collect()
+    assert (row.size, row.text_crc32) == (5 + sharding.RECORD_BYTES, zlib.crc32(b"whole"))
+
+
 def test_odd_rows_get_gapless_slots_in_balanced_shards(spark, as_if_large):
     docs = corpus.with_odd_rows(planted())
     extras = [F.lit("kept").alias(name) for name in (*corpus.CLASHING, "range", "shard")]
