@@ -130,6 +130,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the `tasks` that are run and the bytes that they have `shuffled` within the block."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> Counter:
+        context.listenerBus().waitUntilEmpty()
+        # The totals are stored only now and then while a job runs, but always when it ends.
+        totals = context.statusStore().executorSummary(context.env().executorId())
+        return Counter(tasks=totals.totalTasks(), shuffled=totals.totalShuffleWrite())
+
+    work, before = Counter(), so_far()
+    yield work
+    work.update(so_far() - before)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
