@@ -10,17 +10,19 @@ That follows from group sizes, so every pair counts although none is ever formed
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import compress, product
 from math import prod
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import mailbox_name, with_loose_forms
 from rollbook.operators.rows import stack
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import heavy_keys, lookup_join
 from rollbook.schema import NAME, PERSON
 from rollbook.sources.tables import read_tables
 from rollbook.storage.scratch import materialize, scratch_scope, stores_result
@@ -30,6 +32,11 @@ FIELDS = (*NAME, "mailbox", "department")
 PATTERNS = [list(compress(FIELDS, bits)) for bits in product([0, 1], repeat=len(FIELDS))]
 
 _PROFILE = "profile"
+_OUTLINE = "outline"
+# The fields with many values, by which the profiles are brought together in turn.
+_BLOCKING = ("last_name", "mailbox", "first_name")
+# What is added up over the ledger's profiles that have a pattern's values.
+_TALLIES = {"profiles": F.sum, "rows": F.sum, "latest": F.max}
 _MAX_ITERATIONS = 50
 _TOLERANCE = 2e-3
 
@@ -82,28 +89,42 @@ def evidence(records: DataFrame) -> DataFrame:
     `lifts` how many times what independent fields would give. `rows` counts the ledger rows that
     have them, and `latest` is the last of those. Retries thus do not outweigh people. `chances`
     has, for each of `FIELDS`, how likely a stranger is to have the profile's value.
+
+    A profile is shuffled once for each blocking field, not once for each pattern. Patterns with
+    nothing but a department and values too common for one task are tallied by their outlines.
     """
-    known = records.where(F.isnotnull("row_id")).groupBy(_PROFILE, *FIELDS)
-    known = materialize(known.agg(F.count("*").alias("rows"), F.max("row_id").alias("latest")))
+    rows = F.nullif(F.count("row_id"), F.lit(0)).alias("rows")
+    wanted = F.bool_or(F.isnotnull("signup_id")).alias("wanted")
+    both = records.groupBy(_PROFILE, *FIELDS).agg(rows, F.max("row_id").alias("latest"), wanted)
+    both = materialize(both).withColumn("profiles", F.when(F.isnotnull("rows"), 1))
+    known = both.where(F.isnotnull("rows"))
     total = max(known.count(), 1)
-    shares = (F.count("*") / total).alias("shares")
-    groups = (
-        _keyed(known)
-        .groupBy("pattern", "key")
-        .agg(shares, F.sum("rows").alias("rows"), F.max("latest").alias("latest"))
+    # For each field, at most one value per shuffle partition.
+    common = {f: [key[f] for key in heavy_keys(both, [f]).dropna().collect()] for f in _BLOCKING}
+    met = lookup_join(
+        _tallied_in_blocks(both, common).where("wanted").select("*", _outline(common)),
+        materialize(_tallied_by_outline(both, common)),
+        [_OUTLINE],
+        spread_by=_PROFILE,
+        like=both.where("wanted").select(_outline(common)),
     )
-    wanted = records.where(F.isnotnull("signup_id")).select(_PROFILE, *FIELDS).distinct()
-    met = lookup_join(_keyed(materialize(wanted)), groups, ["pattern", "key"], spread_by=_PROFILE)
 
-    def by_pattern(name: str) -> Column:
-        cells = (F.max(F.when(F.col("pattern") == i, F.col(name))) for i in range(len(PATTERNS)))
-        return F.array(*cells).alias(name)
+    def by_pattern(name: str) -> list[Column]:
+        return [
+            F.coalesce(f"{name}_{i}", F.try_element_at("tallies", F.lit(i))[name])
+            for i in range(len(PATTERNS))
+        ]
 
     def lift(i: int) -> Column:
         by_chance = prod(map(_chance, PATTERNS[i]), start=F.lit(1.0))
         return F.coalesce(F.col("shares")[i] / by_chance, F.lit(0.0))
 
-    gathered = met.groupBy(_PROFILE, *FIELDS).agg(*map(by_pattern, ("shares", "rows", "latest")))
+    gathered = met.select(
+        _PROFILE,
+        *FIELDS,
+        F.array(*(count / total for count in by_pattern("profiles"))).alias("shares"),
+        *(F.array(*by_pattern(name)).alias(name) for name in ("rows", "latest")),
+    )
     discounts = _discounts(known)
     chances = (F.col("shares")[PATTERNS.index([f])] - discounts.get(f, 0) / total for f in FIELDS)
     lifts = F.array(*map(lift, range(len(PATTERNS))))
@@ -218,6 +239,53 @@ def _chance(name: str) -> Column:
     return F.col("chances")[FIELDS.index(name)]
 
 
+def _tallied_in_blocks(profiles: DataFrame, common: dict[str, list[int]]) -> DataFrame:
+    """Add `<tally>_<i>` for each pattern i, null unless it has a blocking value that is uncommon.
+
+    Profiles that agree on a pattern agree on each of its fields, so one shuffle by a field serves
+    all patterns with it. Profiles with a `common` or blank value there pass through on their own.
+    """
+    cells = [f"{name}_{i}" for i in range(len(PATTERNS)) for name in _TALLIES]
+    pending = dict(enumerate(PATTERNS))
+    for field in _BLOCKING:
+        uncommon = F.isnotnull(field) & ~F.col(field).isin(common[field])
+        block = F.when(uncommon, F.col(field)).otherwise(F.col(_PROFILE))
+        profiles = profiles.withColumn("block", block).repartition("block")
+        rests = {i: [f for f in p if f != field] for i, p in pending.items() if field in p}
+        # Each pattern follows a longer one that it begins, where it can, and so needs no new sort.
+        for i in sorted(rests, key=rests.get, reverse=True):
+            alike = Window.partitionBy("block", *rests[i])
+            usable = reduce(and_, map(F.isnotnull, rests[i]), uncommon)
+            found = {f"{n}_{i}": F.when(usable, add(n).over(alike)) for n, add in _TALLIES.items()}
+            if f"rows_{i}" in profiles.columns:
+                found = {name: F.coalesce(name, tally) for name, tally in found.items()}
+            profiles = profiles.withColumns(found)
+            if not common[field]:
+                del pending[i]
+    lacking = [name for name in cells if name not in profiles.columns]
+    padded = profiles.withColumns(dict.fromkeys(lacking, F.lit(None).cast("bigint")))
+    return padded.drop("block", *_TALLIES)
+
+
+def _outline(common: dict[str, list[int]]) -> Column:
+    """A profile's `FIELDS` as an array, with null for each blocking value that is not `common`."""
+    kept = (F.when(F.col(f).isin(common[f]), F.col(f)) if f in common else f for f in FIELDS)
+    return F.array(*kept).alias(_OUTLINE)
+
+
+def _tallied_by_outline(profiles: DataFrame, common: dict[str, list[int]]) -> DataFrame:
+    """For each outline of a wanted profile, the `tallies` of the patterns that lie within it."""
+    sums = [add(name).alias(name) for name, add in _TALLIES.items()]
+    outlines = profiles.groupBy(_outline(common)).agg(*sums, F.bool_or("wanted").alias("wanted"))
+    fields = {name: F.col(_OUTLINE)[i] for i, name in enumerate(FIELDS)}
+    keyed = _keyed(materialize(outlines).withColumns(fields))
+    groups = keyed.where(F.isnotnull("rows")).groupBy("pattern", "key").agg(*sums)
+    wanted = keyed.where("wanted").select(_OUTLINE, "pattern", "key")
+    met = lookup_join(wanted, groups, ["pattern", "key"], "inner", spread_by=_OUTLINE)
+    entries = F.collect_list(F.struct("pattern", F.struct(*_TALLIES)))
+    return met.groupBy(_OUTLINE).agg(F.map_from_entries(entries).alias("tallies"))
+
+
 def _keyed(records: DataFrame) -> DataFrame:
     """Each record once for every `pattern` whose fields it has, with a `key` of their values."""
 
