@@ -1,34 +1,72 @@
 """Unpacking files that are archived as a table with a `file_id` and their `csv_text`."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.sources.csv_files import FileList, files_below
+from rollbook.sources.csv_files import FileList, files_below, packing_small_files
+from rollbook.storage.filesystem import Folder
 from rollbook.storage.scratch import materialize, scratch_folder
 
 # Spark names a file after its task, and then counts the files of that task.
 _WRITTEN_NAME = r"/part-([0-9]+)-[^/]*c([0-9]+)\.txt\z"
 _FILES_PER_TASK = 10_000
+_MOUNTED = "file:"
 
 
 def lay_out(archive: DataFrame, folder: str | None = None) -> FileList:
-    """Have Spark write the files side by side into a folder, by default a new scratch one.
+    """Have Spark's tasks write the files side by side into a folder, by default a new scratch one.
 
-    The list has the archive's other columns. Spark chooses the names, so no path from the table is
-    trusted, and it ends each file with a line break.
+    The list has the archive's other columns. The names are generated, so no path from the table is
+    trusted, and each file ends with an added line break.
     """
     spark = archive.sparkSession
-    folder = folder or scratch_folder(spark, "files")
+    folder = Folder(spark, folder or scratch_folder(spark, "files")).path
     tasks = spark.sparkContext.defaultParallelism + archive.count() // _FILES_PER_TASK
-    dealt = archive.withColumn("_task", F.pmod(F.hash("file_id"), F.lit(tasks)))
+    numbered = archive.withColumn("_task", F.pmod(F.hash("file_id"), F.lit(tasks)))
+    dealt = numbered.repartitionById(tasks, "_task").sortWithinPartitions("file_id")
+    write = _write_directly if folder.startswith(_MOUNTED) else _write_through_hadoop
+    with packing_small_files(spark):
+        return FileList(materialize(write(dealt, folder).drop("_task")), [folder])
+
+
+def _write_directly(dealt: DataFrame, folder: str) -> DataFrame:
+    """For a mounted folder, where Hadoop may start two processes a file to set permissions.
+
+    A task that is run again writes the same names, and each file appears whole or not at all.
+    """
+    location = F.concat(
+        F.lit(f"{folder}/{uuid4().hex[:12]}-"), F.monotonically_increasing_id(), F.lit(".csv")
+    )
+    content = F.concat_ws("", "csv_text", F.lit("\n")).cast("binary")
+    placed = dealt.withColumns({"location": location, "csv_text": content})
+    return placed.mapInArrow(partial(_write_files, folder), placed.drop("csv_text").schema)
+
+
+def _write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    draft = Path(folder.removeprefix(_MOUNTED), f".{uuid4().hex}.draft")
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    for batch in batches:
+        for location, content in zip(batch["location"].to_pylist(), batch["csv_text"]):
+            draft.write_bytes(content.as_py())
+            draft.replace(location.removeprefix(_MOUNTED))
+        yield batch.drop_columns("csv_text")
+
 
+def _write_through_hadoop(dealt: DataFrame, folder: str) -> DataFrame:
+    spark = dealt.sparkSession
     earlier = files_below(spark, [folder]).select("path")
-    texts = dealt.repartitionById(tasks, "_task").sortWithinPartitions("file_id").select("csv_text")
+    texts = dealt.select("csv_text")
     texts.write.mode("append").option("maxRecordsPerFile", 1).text(folder, lineSep="\n")
     written = files_below(spark, [folder]).join(earlier, "path", "left_anti")
     numbers = (F.regexp_extract("path", _WRITTEN_NAME, group).cast("int") for group in (1, 2))
     places = written.select("path", *numbers).toDF("location", "_task", "_turn")
 
     turn = F.row_number().over(Window.partitionBy("_task").orderBy("file_id")) - 1
-    listed = dealt.drop("csv_text").withColumn("_turn", turn).join(places, ["_task", "_turn"])
-    return FileList(materialize(listed.drop("_task", "_turn")), [folder])
+    listed = dealt.drop("csv_text").withColumn("_turn", turn)
+    return listed.join(places, ["_task", "_turn"]).drop("_turn")

@@ -12,6 +12,7 @@ many tasks read it, never which records it has.
 
 import posixpath
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import InvalidInput
 from rollbook.functions import csv
 from rollbook.operators.skew import lookup_join
+from rollbook.session import preferring
 from rollbook.storage.filesystem import Folder, escape_glob
 from rollbook.storage.scratch import materialize
 
@@ -84,6 +86,19 @@ def files_below(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").load([escape_glob(root) for root in roots])
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, have each task that lists or reads small files take many of them.
+
+    By default Spark starts a task for every 32 files that it reads, and for every path it lists.
+    """
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+    }
+    return preferring(spark, settings)
+
+
 def parse_texts(files: DataFrame) -> DataFrame:
     """The records of files that have a `file_id` and their whole text in `csv_text`.
 
