@@ -21,7 +21,7 @@ from rollbook.sources.feed import read_feed
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.tables import read_tables
 from rollbook.sources.versioned import Version
-from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def run_file_cycle(
 ) -> list[Version]:
     """`run_cycle` for an ordered list of CSV paths, which are taken in as by `run_file_intake`."""
     listed = files if isinstance(files, FileList) else list_files(lookups.sparkSession, files)
-    parsed = materialize(read_feed(listed, policy))
+    parsed = read_feed(listed, policy)
     return _run_stages(run_feed_intake, parsed, lookups, location, run_date, policy, only)
 
 

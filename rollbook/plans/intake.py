@@ -19,7 +19,7 @@ from rollbook.sources.csv_files import FileList, list_files
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.tables import read_table
 from rollbook.sources.versioned import Version
-from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def run_file_intake(
     ledger column becomes null there and is kept in the quarantine as `cells`.
     """
     listed = files if isinstance(files, FileList) else list_files(spark, files)
-    return run_feed_intake(materialize(feed.read_feed(listed, policy)), location, run_date, policy)
+    return run_feed_intake(feed.read_feed(listed, policy), location, run_date, policy)
 
 
 @scratch_scope()

@@ -112,23 +112,25 @@ def parse_texts(files: DataFrame) -> DataFrame:
 def read_files(listed: FileList, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of UTF-8 files of any size. Those of ordinary files are not shuffled."""
     spark, files = listed.files.sparkSession, listed.files
+    # Filters on `_metadata` are settled from the listing, so no task visits a file in vain.
     found = files_below(spark, listed.roots)
     if listed.since_millis:
         since = F.timestamp_millis(F.lit(listed.since_millis))
-        found = found.where(F.col("modificationTime") >= since)
-    location, small = F.col("path").alias("location"), F.col("length") <= whole_file_bytes
-
-    texts = found.where(small).select(location, F.col("content").cast("string").alias("csv_text"))
-    # Spark's listing leaves out files of no length.
-    empty = files.join(found.select(location), "location", "left_anti")
-    whole = files.join(texts, "location").unionByName(empty, allowMissingColumns=True)
-    records = _with_fields(_raw_records(whole))
+        found = found.where(F.col("_metadata.file_modification_time") >= since)
+    location = F.col("path").alias("location")
+    small = F.col("_metadata.file_size") <= whole_file_bytes
 
     large = found.where(~small).select(location, F.col("_metadata.file_path").alias("_file"))
     large_files = files.join(large, "location")
     # One path for each large file, which Spark's reader needs as a list.
-    if paths := {path for (path,) in large_files.select("location").collect()}:
-        records = records.unionByName(_parse_in_blocks(large_files, sorted(paths)))
+    paths = sorted({path for (path,) in large_files.select("location").collect()})
+
+    texts = found.where(small).select(location, F.col("content").cast("string").alias("csv_text"))
+    # Spark's listing leaves out files of no length.
+    whole = files.where(~F.col("location").isin(paths)).join(texts, "location", "left")
+    records = _with_fields(_raw_records(whole))
+    if paths:
+        records = records.unionByName(_parse_in_blocks(large_files, paths))
     return records.drop("location")
 
 

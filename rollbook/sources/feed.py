@@ -16,7 +16,15 @@ from rollbook.operators.intake import with_tag
 from rollbook.operators.skew import measured
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import DELIVERY, FEED_HEADERS, LEDGER_COLUMNS
-from rollbook.sources.csv_files import FileList, field, header_names, parse_texts, read_files
+from rollbook.sources.csv_files import (
+    FileList,
+    field,
+    header_names,
+    packing_small_files,
+    parse_texts,
+    read_files,
+)
+from rollbook.storage.scratch import materialize
 
 OK = "ok"
 FILE_ORDER = ("file_id", "record_no")
@@ -29,9 +37,13 @@ def parse_feed(feed_files: DataFrame) -> DataFrame:
 
 
 def read_feed(listed: FileList, policy: Policy = CURRENT) -> DataFrame:
-    """Parse files that lie in storage. A boolean column `repeat` may say which came before."""
+    """Parse files that lie in storage, and store the result so that each is opened just once.
+
+    A boolean column `repeat` may say which came before.
+    """
     files = _with_delivery(listed.files, policy)
-    return _with_status(read_files(replace(listed, files=files)))
+    with packing_small_files(files.sparkSession):
+        return materialize(_with_status(read_files(replace(listed, files=files))))
 
 
 def missing_headers() -> Column:

@@ -55,7 +55,7 @@ def start_file_intake(
         files = _by_receipt(landed, receipts) if receipts else _by_listing(landed, register, batch)
         since = landed.select(F.unix_millis(F.min("modified"))).first()[0]
         listed = FileList(_with_repeats(files, register, batch), [drop_folder], since)
-        parsed = materialize(read_feed(listed, policy))
+        parsed = read_feed(listed, policy)
         signups = usable_signups(parsed, ledger, policy, ("arrived_at", *FILE_ORDER), batch)
         dated = signups.withColumn("received_at", F.col("signup_id.arrived_at"))
         take_in(dated, batch, ledger, policy, source="files")
