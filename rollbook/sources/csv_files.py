@@ -11,18 +11,21 @@ many tasks read it, never which records it has.
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
 from rollbook.functions import csv
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import shuffle_partitions
 from rollbook.session import preferring
 from rollbook.storage.filesystem import Folder, escape_glob
 from rollbook.storage.scratch import materialize
@@ -35,6 +38,9 @@ MAX_COLUMNS = 16_384
 _RECORDS_PER_BATCH = 4_096
 # Whether some text ends inside quotes, if it begins outside them and if it begins inside.
 _CASES = ("from_outside", "from_inside")
+_BLOCK = ["_file", "block"]
+# The lines of a block so far that begin a record in either case, and those that are not empty.
+_COUNTS = ("if_outside", "if_inside", "filled")
 
 
 @dataclass(frozen=True)
@@ -173,14 +179,14 @@ def _parse_in_blocks(files: DataFrame, paths: Sequence[str]) -> DataFrame:
 
     A line break ends a record only outside quotes, and a block cannot know whether it opens inside
     any. So each block counts its records for both cases, and a pass over the blocks' totals says
-    which case holds and where its record numbers start.
+    which case holds and where its record numbers start. Only records of several lines are shuffled.
     """
-    lines = materialize(_counted_lines(files.sparkSession, paths))
+    lines = _with_tails(materialize(_counted_lines(files.sparkSession, paths)))
     opens_inside, tail_inside = F.col("opens_inside"), F.col("tail_inside")
     inside = F.when(F.col("is_tail"), tail_inside).otherwise(_leaves_inside("before", opens_inside))
     goes_on = F.when(F.col("is_last"), tail_inside).otherwise(_leaves_inside("after", opens_inside))
     pieces = (
-        lines.join(_block_offsets(lines), ["_file", "block"])
+        _join_blocks(lines, _block_offsets(lines))
         .where(inside | ~F.col("empty"))
         .withColumn("record_no", F.col("records_before") + _records_begun() - 1)
     )
@@ -197,20 +203,15 @@ def _parse_in_blocks(files: DataFrame, paths: Sequence[str]) -> DataFrame:
 
     is_header = F.col("record_no") == 0
     header = records.where(is_header).select("_file", F.col("fields").alias("header"))
-    headed = files.join(header, "_file", "left")
+    headed = materialize(files.join(header, "_file", "left"))
     headers = headed.withColumns({"record_no": F.lit(0), "fields": F.col("header")})
-    body = lookup_join(
-        records.where(~is_header), headed, ["_file"], "inner", spread_by="record_no", like=lines
-    )
+    # One row for each large file.
+    body = records.where(~is_header).join(F.broadcast(headed), "_file")
     return body.unionByName(headers).drop("_file")
 
 
 def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line, with the records begun in its block if that opens inside or outside quotes.
-
-    The lines after the last one that can close quotes are the block's tail. They are counted apart,
-    because a quote that is open there is ordinary text unless a later block closes it.
-    """
+    """Each line, with its block's `_COUNTS` so far and the block's `_CASES` before and after it."""
     text = F.col("value")
     lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").select(
         F.col("_metadata.file_path").alias("_file"),
@@ -222,23 +223,61 @@ def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         csv.ends_inside_quotes(text, begins_inside=False).alias("from_outside"),
         csv.ends_inside_quotes(text, begins_inside=True).alias("from_inside"),
     )
-    block = Window.partitionBy("_file", "block")
-    so_far, line = block.orderBy("line"), F.col("line")
-    last_closing = F.max(F.when(F.col("closes"), line).otherwise(-1)).over(block)
-    placed = _with_effects(lines, so_far).withColumns(
-        {"is_tail": line > last_closing, "is_last": line >= last_closing}
-    )
-    tail = F.col("is_tail")
-    begins = {
-        "if_outside": ~tail & ~F.col("before.from_outside"),
-        "if_inside": ~tail & ~F.col("before.from_inside"),
-        "in_tail": tail,
-    }
-    return placed.withColumns(
-        {name: F.count_if(holds & ~F.col("empty")).over(so_far) for name, holds in begins.items()}
+    cases = f"struct<{', '.join(f'{case}: boolean' for case in _CASES)}>"
+    added = [f"before {cases}", f"after {cases}", *(f"{name} bigint" for name in _COUNTS)]
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(lines))
+    return lines.coalesce(tasks).mapInArrow(_count_lines, ", ".join([lines.schema.toDDL(), *added]))
+
+
+def _count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads each of its blocks in order, so running totals need no shuffle and no sort."""
+    block = None
+    for lines in _cut_at_blocks(batches):
+        if block != (block := [lines[name][0].as_py() for name in _BLOCK]):
+            state, counts = np.array([[False], [True]]), np.zeros((len(_COUNTS), 1), np.int64)
+        outside, inside, empty = (np.asarray(lines[name]) for name in (*_CASES, "empty"))
+        # As in `_with_effects`, a line keeps the state, flips it, or sets it whatever it was.
+        flipped = np.logical_xor.accumulate(outside & ~inside)
+        last_set = np.maximum.accumulate(np.where(outside == inside, np.arange(len(lines)), -1))
+        after = np.where(last_set < 0, state, (outside != flipped)[last_set]) != flipped
+        before, state = np.hstack([state, after[:, :-1]]), after[:, -1:]
+        counts = counts[:, -1:] + np.vstack([~before & ~empty, ~empty]).cumsum(axis=1)
+        effects = (pa.StructArray.from_arrays(list(ends), _CASES) for ends in (before, after))
+        names = [*lines.column_names, "before", "after", *_COUNTS]
+        yield pa.record_batch([*lines.columns, *effects, *counts], names)
+
+
+def _cut_at_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK))
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield batch[start:end]
+
+
+def _with_tails(lines: DataFrame) -> DataFrame:
+    """Count the lines of each block's tail apart: those after the last that can close quotes.
+
+    A quote that is open there is ordinary text unless a later block closes it.
+    """
+    closing = F.max(F.when(F.col("closes"), F.col("line")).otherwise(-1)).alias("closing")
+    until = (F.max(F.when(F.col("closes"), F.col(n)).otherwise(0)).alias(n) for n in _COUNTS)
+    heads = lines.groupBy(*_BLOCK).agg(closing, F.struct(*until).alias("head"))
+    return _join_blocks(lines, heads).withColumns(
+        {
+            "is_tail": F.col("line") > F.col("closing"),
+            "is_last": F.col("line") >= F.col("closing"),
+            "if_outside": F.least("if_outside", "head.if_outside"),
+            "if_inside": F.least("if_inside", "head.if_inside"),
+            "in_tail": F.greatest(F.col("filled") - F.col("head.filled"), F.lit(0)),
+        }
     )
 
 
+def _join_blocks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    # One row for each block, like the plan that Spark keeps for the scan itself.
+    return lines.join(F.broadcast(materialize(blocks)), _BLOCK)
+
+
 def _block_offsets(lines: DataFrame) -> DataFrame:
     """For each block, whether it and its tail open inside quotes, and the records before it."""
     totals = lines.groupBy("_file", "block").agg(
@@ -258,7 +297,7 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
 
 
 def _with_effects(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Chain the `_CASES` of lines or blocks: `before` for all earlier ones, `after` with this one.
+    """Chain the `_CASES` of blocks: `before` for all earlier ones, `after` with this one.
 
     Each either leaves the state as it is, flips it, or sets it whatever it was.
     """
