@@ -1,5 +1,7 @@
 """Unattended intake from the folder into which the vendor drops its raw CSV files."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from rollbook.plans.requirements import check_ledger_for_intake, check_policy_fo
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import IDENTITY, INTAKE_CELLS
 from rollbook.sources.archive import lay_out
-from rollbook.sources.csv_files import FileList
+from rollbook.sources.csv_files import FileList, packing_small_files
 from rollbook.sources.feed import FILE_ORDER, read_feed
 from rollbook.sources.ledger import Ledger, trial_ledger
 from rollbook.sources.tables import read_tables
@@ -60,9 +62,8 @@ def start_file_intake(
         dated = signups.withColumn("received_at", F.col("signup_id.arrived_at"))
         take_in(dated, batch, ledger, policy, source="files")
 
-    arrivals = read_drop_folder(spark, drop_folder, _FILES, pacing, "binaryFile")
-    listing = arrivals.select("path", "modificationTime").toDF("location", "modified")
-    return start(listing, handle, progress, pacing)
+    with packing_small_files(spark):
+        return start(_landings(spark, drop_folder, pacing), handle, progress, pacing)
 
 
 def file_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,23 @@ def file_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.select("row_id", *IDENTITY, "department", "campus", *INTAKE_CELLS)
 
 
+def _landings(spark: SparkSession, drop_folder: str, pacing: Pacing) -> DataFrame:
+    """A stream of each file's `location` and when it was `modified`, under the present settings.
+
+    A file source consults its session anew for every batch, so it gets a copy that stays as it is.
+    The view hands it back to `spark`, whose `streams` are to list the query.
+    """
+    frozen = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    arrivals = read_drop_folder(frozen, drop_folder, _FILES, pacing, "binaryFile")
+    view = f"landings_{uuid4().hex}"
+    arrivals.select("path", "modificationTime").createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return spark.readStream.table(f"{database}.{view}").toDF("location", "modified")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _by_receipt(landed: DataFrame, receipts: str) -> DataFrame:
     log = landed.sparkSession.read.schema(RECEIPTS).parquet(escape_glob(receipts))
     if stray := landed.join(log, "location", "left_anti").first():
