@@ -7,7 +7,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import is_small
+from rollbook.operators.skew import is_small, lookup_join
+from rollbook.schema import MAILBOX, PERSON
 from rollbook.storage.scratch import materialize
 
 # The most rows that a batch may have for the hashes of its keys to be broadcast.
@@ -15,6 +16,10 @@ MAX_BATCH_ROWS = 1_000_000
 # Sparing the history takes extra steps, which pay only if it is this many times as long.
 MIN_RATIO = 20
 
+_HASH = "_hash"
+# Review and assessment leave these as they were admitted. A label, for one, may be corrected.
+_LASTING = (*PERSON, *MAILBOX)
+
 
 def _dwarfs(history: DataFrame, batch: DataFrame) -> bool:
     """Whether `history` is large, and many times as long as a batch that can be broadcast."""
@@ -48,12 +53,43 @@ def narrow_history(
     return materialize(history.select(*map(if_wanted, dict.fromkeys(chain(*key_sets)))).distinct())
 
 
-def shared_keys(
-    history: DataFrame, batch: DataFrame, key_sets: Sequence[Sequence[str]]
+def key_spans(
+    history: DataFrame, backlog: DataFrame, key_sets: Sequence[Sequence[str]], day: str
 ) -> DataFrame:
-    """Like `narrow_history` for a batch of any size, at the cost of shuffling the distinct keys."""
-    shared = (
-        history.select(*keys).distinct().join(batch.select(*keys).distinct(), list(keys))
-        for keys in key_sets
+    """The `first_day` and `last_day` of the backlog's keys, by their hashes.
+
+    A key that comes on a single `day` and not in `history` cannot be known then, and is left out.
+    """
+    hashes = F.explode(F.array(*map(_lasting_hash, key_sets))).alias(_HASH)
+    both = backlog.select(hashes, day).unionByName(history.select(hashes), allowMissingColumns=True)
+    spans = both.groupBy(_HASH).agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.bool_or(F.isnull(day)).alias("known"),
     )
-    return materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), shared))
+    first, last = F.col("first_day"), F.col("last_day")
+    recurring = spans.where((first < last) | (last.isNotNull() & F.col("known")))
+    return materialize(recurring.drop("known"))
+
+
+def shared_keys(
+    history: DataFrame, spans: DataFrame, key_sets: Sequence[Sequence[str]]
+) -> DataFrame:
+    """The keys of `history` that are among the `key_spans`, with their `first_day` and `last_day`.
+
+    Each row holds a key of one of `key_sets`, and null in the other columns.
+    """
+
+    def key(keys: Sequence[str]) -> Column:
+        names = dict.fromkeys(chain(*key_sets))
+        cells = (F.when(F.lit(name in keys), F.col(name)).alias(name) for name in names)
+        return F.struct(_lasting_hash(keys).alias(_HASH), *cells)
+
+    keyed = history.select("row_id", F.inline(F.array(*map(key, key_sets))))
+    shared = lookup_join(keyed, spans, [_HASH], "inner", spread_by="row_id")
+    return shared.drop(_HASH, "row_id").distinct()
+
+
+def _lasting_hash(keys: Sequence[str]) -> Column:
+    lasting = (F.col(name).cast("string") for name in keys if name in _LASTING)
+    return F.xxhash64(F.lit(",".join(keys)), *lasting)

@@ -109,10 +109,15 @@ def latest_lookups(lookups: DataFrame) -> DataFrame:
     return keep_last(findings, PERSON, "lookup_id").drop("lookup_id")
 
 
-def match_new_rows(ledger: DataFrame, findings: DataFrame) -> DataFrame:
-    """The ledger's new rows, each joined to its person's finding from `latest_lookups`, if any."""
+def match_new_rows(
+    ledger: DataFrame, findings: DataFrame, *, like: DataFrame | None = None
+) -> DataFrame:
+    """The ledger's new rows, each joined to its person's finding from `latest_lookups`, if any.
+
+    People with very many rows are looked for in `like`, if given, as in `lookup_join`.
+    """
     new_rows = fill_blanks(ledger.where(is_new()))
-    matched = lookup_join(new_rows, findings, PERSON, spread_by="row_id")
+    matched = lookup_join(new_rows, findings, PERSON, spread_by="row_id", like=like)
     return matched.select(*ledger.columns, FINDING)
 
 

@@ -7,13 +7,14 @@ only the open ones are written again the next day. The sign-ups and lookups are
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import InvalidInput
 from rollbook.functions.cells import iso_date
-from rollbook.operators.history import shared_keys
+from rollbook.operators.history import key_spans, shared_keys
 from rollbook.operators.intake import intake, tag_signups, untagged_signups, with_mailbox
 from rollbook.operators.review import (
     after_findings,
@@ -64,7 +65,7 @@ def run_backfill(
     dated = tagged.where(received.isin(pending)).withColumn(_DAY, received)
     backlog = materialize(dated, split_by=_DAY)
     findings = _findings_by_day(backlog, lookups, ledger.read(), pending[0])
-    run = _Days(ledger, backlog.drop(_DAY), policy).run
+    run = _Days(ledger, backlog, policy).run
     return [run(day, _on(day, backlog), _on(day, findings), deliveries[day]) for day in pending]
 
 
@@ -86,29 +87,46 @@ def _pending_days(deliveries: dict[date, str], ledger: Ledger) -> list[date]:
 class _Days:
     """The state that one day of a backfill hands to the next.
 
-    The records that are closed to begin with are set aside once. The days see only a stand-in for
-    them, with those of their keys that the backlog has, and their greatest `row_id` and `number`.
+    The records that are closed to begin with are set aside once. A day sees only a stand-in for all
+    closed records, with the keys that it may have itself, and their greatest `row_id` and `number`.
+    So a closed record is shuffled once, however many days follow.
     """
 
     def __init__(self, ledger: Ledger, backlog: DataFrame, policy: Policy):
         self.ledger, self.policy = ledger, policy
-        rows = widened(ledger.rows(), backlog.drop(*DELIVERY))
+        rows = widened(ledger.rows(), backlog.drop(_DAY, *DELIVERY))
         self.set_aside = ledger.stage(rows.where(~_is_open()))
         self.closed_since: list[str] = []
         self.open_rows = rows.where(_is_open())
-        closed = ledger.read_staged([self.set_aside], rows.schema)
-        greatest = closed.select(*(F.max(name).alias(name) for name in ("row_id", "number")))
-        keys = shared_keys(closed, with_mailbox(backlog), [policy.identity, NAME, MAILBOX])
-        self.stand_in = keys.unionByName(materialize(greatest), allowMissingColumns=True)
+        self.key_sets = [policy.identity, NAME, MAILBOX]
+        self.spans = key_spans(rows, with_mailbox(backlog), self.key_sets, _DAY)
+        self.just_closed = [self.set_aside]
+        self.stand_ins: list[DataFrame] = []
 
-    @scratch_scope()
     def run(self, day: date, tagged: DataFrame, findings: DataFrame, delivery: str) -> Version:
         """Intake, review and assessment with a single commit."""
+        return self._cycle(day, tagged, findings, delivery, self._stand_in(day))
+
+    def _stand_in(self, day: date) -> DataFrame:
+        to_come = F.col("last_day") >= F.lit(day)
+        if self.just_closed:
+            closed = self.ledger.read_staged(self.just_closed, self.open_rows.schema)
+            greatest = closed.select(*(F.max(name).alias(name) for name in ("row_id", "number")))
+            keys = shared_keys(closed, self.spans.where(to_come), self.key_sets)
+            self.stand_ins.append(materialize(keys.unionByName(greatest, allowMissingColumns=True)))
+        wanted = F.isnull("last_day") | (to_come & (F.col("first_day") <= F.lit(day)))
+        return reduce(DataFrame.union, self.stand_ins).where(wanted).drop("first_day", "last_day")
+
+    @scratch_scope()
+    def _cycle(
+        self, day: date, tagged: DataFrame, findings: DataFrame, delivery: str, closed: DataFrame
+    ) -> Version:
         ledger, open_rows = self.ledger, self.open_rows
-        closed = ledger.read_staged(self.closed_since, open_rows.schema)
-        closed = closed.unionByName(self.stand_in, allowMissingColumns=True)
-        records = intake(tagged, open_rows.unionByName(closed), day, self.policy)
-        matched = materialize(match_new_rows(stack(open_rows.where(is_new()), records), findings))
+        history = open_rows.unionByName(closed, allowMissingColumns=True)
+        waiting, records = open_rows.where(is_new()), intake(tagged, history, day, self.policy)
+        # Looking for hot keys in the records themselves would run the intake's joins twice.
+        people = stack(waiting.select(*PERSON), tagged.select(*PERSON))
+        matched = materialize(match_new_rows(stack(waiting, records), findings, like=people))
         after = stack(open_rows.where(is_settled()), after_findings(matched))
         if lookups_change_anything(matched):
             after = assess(after, day, self.policy, rest=closed)
@@ -116,6 +134,7 @@ class _Days:
         staged = ledger.stage_split(after, _is_open(), "_open")
         still_open, now_closed = ([staged[v]] if v in staged else [] for v in ("true", "false"))
         self.closed_since += now_closed
+        self.just_closed = now_closed
         self.open_rows = ledger.read_staged(still_open, after.schema)
         parts = {WHOLE: [self.set_aside, *self.closed_since, *still_open]}
         notes = {"stage": Stage.BACKFILL, "run_date": day, "delivery": delivery}
