@@ -9,20 +9,21 @@ All that the model needs of a sign-up is how many ledger records share each subs
 That follows from group sizes, so every pair counts although none is ever formed.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import compress, product
-from math import prod
-from operator import and_
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import mailbox_name, with_loose_forms
 from rollbook.operators.rows import stack
-from rollbook.operators.skew import heavy_keys, lookup_join
+from rollbook.operators.skew import heavy_keys, lookup_join, shuffle_partitions
 from rollbook.schema import NAME, PERSON
 from rollbook.sources.tables import read_tables
 from rollbook.storage.scratch import materialize, scratch_scope, stores_result
@@ -30,6 +31,8 @@ from rollbook.storage.scratch import materialize, scratch_scope, stores_result
 FIELDS = (*NAME, "mailbox", "department")
 # Every subset of the fields, beginning with the empty one.
 PATTERNS = [list(compress(FIELDS, bits)) for bits in product([0, 1], repeat=len(FIELDS))]
+# How many profiles an average task holds in memory at most. Larger tables get more tasks.
+PROFILES_PER_TASK = 200_000
 
 _PROFILE = "profile"
 _OUTLINE = "outline"
@@ -37,6 +40,7 @@ _OUTLINE = "outline"
 _BLOCKING = ("last_name", "mailbox", "first_name")
 # What is added up over the ledger's profiles that have a pattern's values.
 _TALLIES = {"profiles": F.sum, "rows": F.sum, "latest": F.max}
+_BATCH_ROWS = 10_000
 _MAX_ITERATIONS = 50
 _TOLERANCE = 2e-3
 
@@ -99,10 +103,14 @@ def evidence(records: DataFrame) -> DataFrame:
     both = materialize(both).withColumn("profiles", F.when(F.isnotnull("rows"), 1))
     known = both.where(F.isnotnull("rows"))
     total = max(known.count(), 1)
-    # For each field, at most one value per shuffle partition.
-    common = {f: [key[f] for key in heavy_keys(both, [f]).dropna().collect()] for f in _BLOCKING}
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(both.count() / PROFILES_PER_TASK))
+    # For each field, at most one value per task or per shuffle partition, whichever are more.
+    parts = max(tasks, shuffle_partitions(both))
+    heavy = {f: heavy_keys(both, [f], parts).dropna().collect() for f in _BLOCKING}
+    common = {f: [key[f] for key in keys] for f, keys in heavy.items()}
     met = lookup_join(
-        _tallied_in_blocks(both, common).where("wanted").select("*", _outline(common)),
+        _tallied_in_blocks(both, common, tasks).where("wanted").select("*", _outline(common)),
         materialize(_tallied_by_outline(both, common)),
         [_OUTLINE],
         spread_by=_PROFILE,
@@ -239,32 +247,64 @@ def _chance(name: str) -> Column:
     return F.col("chances")[FIELDS.index(name)]
 
 
-def _tallied_in_blocks(profiles: DataFrame, common: dict[str, list[int]]) -> DataFrame:
+def _tallied_in_blocks(profiles: DataFrame, common: dict[str, list[int]], tasks: int) -> DataFrame:
     """Add `<tally>_<i>` for each pattern i, null unless it has a blocking value that is uncommon.
 
     Profiles that agree on a pattern agree on each of its fields, so one shuffle by a field serves
     all patterns with it. Profiles with a `common` or blank value there pass through on their own.
+    The `tasks` group by hashing, since windows would sort and spill the wide rows many times over.
     """
-    cells = [f"{name}_{i}" for i in range(len(PATTERNS)) for name in _TALLIES]
-    pending = dict(enumerate(PATTERNS))
+
+    def lacking(rows: DataFrame, patterns: Iterable[int]) -> list[str]:
+        cells = (f"{name}_{i}" for i in patterns for name in _TALLIES)
+        return [cell for cell in cells if cell not in rows.columns]
+
+    pending = everything = range(len(PATTERNS))
     for field in _BLOCKING:
         uncommon = F.isnotnull(field) & ~F.col(field).isin(common[field])
         block = F.when(uncommon, F.col(field)).otherwise(F.col(_PROFILE))
-        profiles = profiles.withColumn("block", block).repartition("block")
-        rests = {i: [f for f in p if f != field] for i, p in pending.items() if field in p}
-        # Each pattern follows a longer one that it begins, where it can, and so needs no new sort.
-        for i in sorted(rests, key=rests.get, reverse=True):
-            alike = Window.partitionBy("block", *rests[i])
-            usable = reduce(and_, map(F.isnotnull, rests[i]), uncommon)
-            found = {f"{n}_{i}": F.when(usable, add(n).over(alike)) for n, add in _TALLIES.items()}
-            if f"rows_{i}" in profiles.columns:
-                found = {name: F.coalesce(name, tally) for name, tally in found.items()}
-            profiles = profiles.withColumns(found)
-            if not common[field]:
-                del pending[i]
-    lacking = [name for name in cells if name not in profiles.columns]
-    padded = profiles.withColumns(dict.fromkeys(lacking, F.lit(None).cast("bigint")))
-    return padded.drop("block", *_TALLIES)
+        served = [i for i in pending if field in PATTERNS[i]]
+        added = (f"{cell} bigint" for cell in lacking(profiles, served))
+        schema = ", ".join([profiles.schema.toDDL(), *added])
+        blocks = profiles.repartition(tasks, block).withColumn("asks", uncommon & F.col("wanted"))
+        profiles = blocks.mapInArrow(partial(_tally, served), schema)
+        if not common[field]:
+            pending = [i for i in pending if i not in served]
+    blanks = dict.fromkeys(lacking(profiles, everything), F.lit(None).cast("bigint"))
+    return profiles.withColumns(blanks).drop(*_TALLIES)
+
+
+def _tally(patterns: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each profile that `asks` the tallies of the task's ledger profiles for `patterns`."""
+    if not (batches := list(batches)):
+        return
+    held = pa.concat_batches(batches)
+    batches.clear()
+    cells = dict(zip(held.column_names, held.columns))
+    asks, known = np.asarray(cells.pop("asks")), np.asarray(held["rows"].is_valid())
+    rows, latest = (held[name].filter(known).to_numpy() for name in ("rows", "latest"))
+    codes = {name: _numbered(held[name]) for name in FIELDS}
+    for i in patterns:
+        numbers, *rest = (codes[name] for name in PATTERNS[i])
+        for code in rest:
+            numbers = _numbered(pc.add(pc.multiply(numbers, len(held)), code))
+        # Profiles with a blank field get a group of their own, whose tallies nobody takes.
+        group = numbers.fill_null(len(held)).to_numpy()
+        sums = {name: np.zeros(len(held) + 1, np.int64) for name in _TALLIES}
+        sums["latest"].fill(np.iinfo(np.int64).min)
+        np.add.at(sums["profiles"], group[known], 1)
+        np.add.at(sums["rows"], group[known], rows)
+        np.maximum.at(sums["latest"], group[known], latest)
+        found = asks & (group < len(held)) & (sums["profiles"][group] > 0)
+        for name, by_group in sums.items():
+            cell, tally = f"{name}_{i}", pa.array(by_group[group], mask=~found)
+            cells[cell] = pc.coalesce(cells[cell], tally) if cell in cells else tally
+    yield from pa.table(cells).to_batches(_BATCH_ROWS)
+
+
+def _numbered(values: pa.Array) -> pa.Array:
+    """Numbers from 0 up that are equal where the values are, and null where they are."""
+    return values.dictionary_encode().indices.cast(pa.int64())
 
 
 def _outline(common: dict[str, list[int]]) -> Column:

@@ -53,12 +53,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return _probe(rows, keys)[0]
 
 
-def heavy_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def heavy_keys(stored: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """The keys that would overfill a shuffle partition, with the `salts` to spread each over.
 
-    There is at most one row for each shuffle partition. Like `hot_keys`, this is an estimate.
+    There is at most one row for each of the `partitions`, by default the session's. Like
+    `hot_keys`, this is an estimate.
     """
-    partitions = shuffle_partitions(stored)
+    partitions = partitions or shuffle_partitions(stored)
     fraction = min(1.0, PROBE_ROWS * partitions / max(stored.count(), 1))
     salts = F.ceil(F.count("*") / PROBE_ROWS).alias("salts")
     counted = stored.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts)

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -146,6 +147,24 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     work.update(so_far() - before)
 
 
+@contextmanager
+def sorts_spilling(spark: SparkSession, beyond_rows: int) -> Iterator[list[int]]:
+    """Let sorts hold only so many rows, and list the bytes that each stage of the block spills."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    limit, group, spilled = "spark.shuffle.spill.numElementsForceSpillThreshold", uuid4().hex, []
+    context.env().conf().set(limit, str(beyond_rows))
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield spilled
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.env().conf().remove(limit)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        spilled.append(context.statusStore().lastStageAttempt(stage).diskBytesSpilled())
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -2,8 +2,9 @@
 
 import random
 
+from rollbook.linkage import probabilistic
 from rollbook.linkage.probabilistic import FIELDS, PATTERNS, comparable_records, evidence
-from tests.support import frame, person, record, rows_of, signup, work_done
+from tests.support import assert_rows, frame, person, record, rows_of, signup, work_done
 
 
 def records_of(spark, people):
@@ -39,3 +40,19 @@ def test_a_profile_is_not_shuffled_once_for_each_pattern(spark, as_if_large):
     with work_done(spark) as work:
         evidence(records)
     assert 0 < work["shuffled"] < 350 * len(people)
+
+
+def test_profiles_beyond_a_tasks_bound_get_more_tasks_and_the_same_evidence(spark, monkeypatch):
+    rng = random.Random(0)
+
+    def value():
+        return rng.choices(["usual", "", f"v{rng.randrange(60)}"], [1, 1, 12])[0]
+
+    people = [person(value(), value(), f"{value()}@x", department=value()) for _ in range(3_000)]
+    records = records_of(spark, people)
+    with work_done(spark) as roomy:
+        expected = rows_of(evidence(records))
+    monkeypatch.setattr(probabilistic, "PROFILES_PER_TASK", 100)
+    with work_done(spark) as tight:
+        assert_rows(evidence(records), expected)
+    assert tight["tasks"] > roomy["tasks"] + 50

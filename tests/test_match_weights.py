@@ -2,7 +2,7 @@
 
 from rollbook.linkage.probabilistic import FIELDS, patron_match_weights
 from tests.awkward import write_tables
-from tests.support import column, person, record, signup, work_done
+from tests.support import column, person, record, signup, sorts_spilling, work_done
 
 
 def test_the_weights_are_learned_with_a_few_shuffled_rows_a_person(spark, tmp_path, as_if_large):
@@ -16,3 +16,14 @@ def test_the_weights_are_learned_with_a_few_shuffled_rows_a_person(spark, tmp_pa
     bits = column(weights, "agreement_bits", by="field")
     assert tuple(bits) == FIELDS and bits["last_name"] > bits["first_name"] > bits["department"]
     assert 0 < work["shuffled"] < 400 * len(people)
+
+
+def test_the_weights_are_learned_without_spilling_when_sorts_would(spark, tmp_path):
+    people = [person(f"F{i % 99}", f"L{i}", f"m{i}@x", department="Law") for i in range(5_000)]
+    contents = {
+        "ledger": [record(i, who) for i, who in enumerate(people[:2_000])],
+        "signups": [signup(i, who) for i, who in enumerate(people[1_000:])],
+    }
+    with sorts_spilling(spark, beyond_rows=200) as spilled:
+        assert patron_match_weights(spark, write_tables(tmp_path, contents)).count() == len(FIELDS)
+    assert spilled and sum(spilled) == 0
