stream_lookup_assess: pair a batch with earlier input in plain scans

Symptom: Every micro-batch rebuilt the current state of its stored input three times over, each with an anti join against the patches, and read sign-ups and lookups when it wanted only one kind.
Evidence: On 1,000,000 sign-ups and 620,000 lookups the job read 17,612,505 rows in 40 stages, 27 of them scans, with 24 exchanges and 460 MB of shuffle; 10.5 million of the rows were its own stored input.
Fix: The batch is paired with what was stored before it, read without applying patches, since the latest sign-up or lookup is also the greatest. Files keep the two kinds apart, so a reader of one skips the other's pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1603 -> 1296 s, shuffle 4.59 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.86 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 357 -> 428 MB; at 6 GB of input CPU 5794 -> 5102 s, shuffle 27.46 -> 18.13 GB, spill 0.00 -> 0.00 GB, read 27.46 -> 18.47 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1312 -> 1112 s, shuffle 4.60 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.88 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 390 -> 445 MB.

@@ -155,11 +155,17 @@ class VersionedTable:
 
         return tuple(map(own_rows, versions))
 
-    def read_buckets(self, touched: DataFrame) -> DataFrame:
-        """The head's rows in the buckets that `touched` has. The filter reaches the files."""
+    def read_buckets(self, touched: DataFrame, *, superseded: bool = False) -> DataFrame:
+        """The head's rows in the buckets that `touched` has. The filter reaches the files.
+
+        With `superseded`, patches are not applied but read along with the rest, in one plain scan.
+        That is for tables without deletions, whose readers can tell the latest row of a key.
+        """
         # At most BUCKETS rows.
         buckets = [bucket for (bucket,) in touched.select(BUCKET).distinct().collect()]
-        return self.read().where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        stored = [*chain(*self.head.parts.values()), *self.head.patches]
+        rows = self.read_parts({WHOLE: stored}) if superseded else self.read()
+        return rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
 
     def read_staged(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         """The rows of folders that need not have been committed."""

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +30,8 @@ from rollbook.streaming.runner import CATCH_UP, Pacing, once_each, read_drop_fol
 # The ledger's side table of every edit that the stream has received.
 EDIT_LOG = "edit_log"
 
+_IS_LOOKUP = "is_lookup"
+
 
 def start_review_merge(
     spark: SparkSession, drop_folder: str, location: str, progress: str, pacing: Pacing = CATCH_UP
@@ -103,23 +105,18 @@ def start_lookup_assess(
     signups = fill_blanks(read_drop_folder(spark, signup_folder, SIGNUPS, pacing))
     lookups = fill_blanks(read_drop_folder(spark, lookup_folder, LOOKUPS, pacing))
     findings = lookups.select(*PERSON, F.struct("lookup_id", finding()).alias("lookup"))
-    key, is_lookup = [*IDENTITY, "is_lookup"], F.col("is_lookup")
+    key = [*IDENTITY, _IS_LOOKUP]
     latest = (
         stack(signups.select(*IDENTITY, "signup_id"), findings)
-        .withColumn("is_lookup", F.isnotnull("lookup"))
+        .withColumn(_IS_LOOKUP, F.isnotnull("lookup"))
         .groupBy(*key)
         .agg(F.max("signup_id").alias("signup_id"), F.max("lookup").alias("lookup"))
     )
 
     def handle(changed: DataFrame, _: str) -> None:
-        inputs = VersionedTable(spark, f"{location}/inputs")
+        before, inputs = (_Inputs(spark, f"{location}/inputs") for _ in range(2))
         touched = inputs.upsert(with_bucket(changed, *PERSON), [BUCKET, *key])
-        people, standing = touched.select(*PERSON).distinct(), inputs.read_buckets(touched)
-        found = standing.where(is_lookup).join(people, list(PERSON), "left_semi")
-        identities = standing.where(~is_lookup).select(*IDENTITY, "signup_id")
-        pairs = lookup_join(
-            identities, found.select(*PERSON, "lookup"), PERSON, "inner", spread_by="signup_id"
-        )
+        pairs = _latest_pairs(touched, before)
         VersionedTable(spark, location).upsert(
             _recommend(pairs, run_date, policy), [*PERSON, "claimed_label"], delete="removed"
         )
@@ -151,6 +148,35 @@ def _winning_edits(log: DataFrame, row_ids: DataFrame, batch: str) -> DataFrame:
     return findings.join(row_ids, "row_id", "left_semi")
 
 
+class _Inputs(VersionedTable):
+    """Each identity's latest sign-up and each person's latest lookup.
+
+    A file holds the one kind ahead of the other, so that a reader of either skips the rest.
+    """
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.sortWithinPartitions(_IS_LOOKUP, BUCKET))
+
+
+def _latest_pairs(touched: DataFrame, before: VersionedTable) -> DataFrame:
+    """The latest sign-up of each identity of the `touched` people, with their latest `lookup`.
+
+    The latest is also the greatest, so the patches that were stored `before` need not be applied.
+    """
+    is_lookup = F.col(_IS_LOOKUP)
+    identities, lookups = touched.where(~is_lookup), touched.where(is_lookup)
+    if before.exists:
+        earlier = before.read_buckets(touched, superseded=True)
+        people = identities.select(*PERSON).distinct()
+        theirs = earlier.where(is_lookup).join(people, list(PERSON), "left_semi")
+        identities = identities.unionByName(earlier.where(~is_lookup))
+        lookups = lookups.unionByName(theirs)
+    found = lookups.groupBy(*PERSON).agg(F.max("lookup").alias("lookup"))
+    signups = identities.select(*IDENTITY, "signup_id")
+    pairs = lookup_join(signups, found, PERSON, "inner", spread_by="signup_id")
+    return pairs.groupBy(*IDENTITY, "lookup").agg(F.max("signup_id").alias("signup_id"))
+
+
 def _recommend(pairs: DataFrame, run_date: date, policy: Policy) -> DataFrame:
     """Assess each sign-up with its lookup as if the two were a new ledger row."""
     rows = pairs.select(

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -12,6 +12,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -147,6 +148,21 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     work.update(so_far() - before)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """List how many rows each stage of the block reads from files, if it reads any."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first, read = context.dagScheduler().numTotalJobs(), []
+    yield read
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in sorted({stage for job in jobs for stage in job.stageIds}):
+        # In a long session Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            if rows := context.statusStore().lastStageAttempt(stage).inputRecords():
+                read.append(rows)
+
+
 @contextmanager
 def sorts_spilling(spark: SparkSession, beyond_rows: int) -> Iterator[list[int]]:
     """Let sorts hold only so many rows, and list the bytes that each stage of the block spills."""

@@ -38,6 +38,7 @@ from tests.support import (
     frame,
     load,
     person,
+    rows_read,
     run_sql,
     signup,
     stopping,
@@ -113,6 +114,45 @@ def test_lookup_assess(spark, source, tmp_path):
     assert_ends_as(VersionedTable(spark, live).read(), source, sql.STREAM_LOOKUP_ASSESS)
 
 
+def assess_arrivals(spark, folder, signups, lookups):
+    drops = deliver(folder, "signups", signups), deliver(folder, "lookups", lookups)
+    live, progress = f"{folder}/live", f"{folder}/progress"
+    start_lookup_assess(spark, *drops, live, progress, RUN_DATE).awaitTermination()
+    return VersionedTable(spark, live).read()
+
+
+def test_lookup_assess_reads_a_stored_batch_only_a_few_times(spark, tmp_path, as_if_large):
+    # The people are made up.
+    people = [person(f"Ada{i}", "Doe", f"ada{i}@example.edu") for i in range(200)]
+    signups = [signup(i, who) for i, who in enumerate(people)]
+    lookups = [{"lookup_id": i, **who} for i, who in enumerate(people)]
+    with rows_read(spark) as first:
+        assess_arrivals(spark, tmp_path, signups[:100], lookups[100:])
+    with rows_read(spark) as second:
+        live = assess_arrivals(spark, tmp_path, signups[100:], lookups[:100])
+
+    assert column(live, "lookup_id", by="signup_id") == {i: i for i in range(200)}
+    assert sum(first) <= 4 * 200
+    assert sum(second) <= 9 * 200
+
+
+@pytest.mark.parametrize("max_patches", [1, 32])
+def test_lookup_assess_never_goes_back_to_replaced_input(spark, tmp_path, monkeypatch, max_patches):
+    monkeypatch.setattr(versioned, "MAX_PATCHES", max_patches)
+    # The people are made up. Null text and blank text name the same one.
+    null, blank, bo = person(None, None, None), person("", "", ""), person("Bo", "Doe", "")
+    staff = {"label": "Staff"}
+    for signups, lookups, expected in [
+        ([signup(1, null), signup(1, null), signup(2, bo)], [(1, blank), (2, bo)], {1: 1, 2: 2}),
+        ([signup(5, blank)], [(4, null), (3, bo | {"removed": True})], {5: 4}),
+        ([signup(3, null), signup(4, null | staff), signup(6, bo)], [], {4: 4, 5: 4}),
+        ([], [(0, null), (7, bo)], {4: 4, 5: 4, 6: 7}),
+    ]:
+        found = [{"lookup_id": lookup_id, **who} for lookup_id, who in lookups]
+        live = assess_arrivals(spark, tmp_path, signups, found)
+        assert column(live, "lookup_id", by="signup_id") == expected
+
+
 def test_review_merge(spark, source, tmp_path):
     location = stored_ledger(spark, tmp_path, load(source, "ledger"))
     run_roughly(spark, source, ["review_edits"], start_review_merge, tmp_path, location)
