@@ -25,8 +25,10 @@ def _dwarfs(history: DataFrame, batch: DataFrame) -> bool:
     """Whether `history` is large, and many times as long as a batch that can be broadcast."""
     if is_small(history):
         return False
-    size = batch.count()
-    return size <= MAX_BATCH_ROWS and history.count() > size * MIN_RATIO
+    length = history.count()
+    most = MAX_BATCH_ROWS if length >= MAX_BATCH_ROWS * MIN_RATIO else length // MIN_RATIO
+    # Unlike a count, this stops reading once the batch has proved too long. It fetches no cells.
+    return not batch.select().offset(most).take(1)
 
 
 def narrow_history(

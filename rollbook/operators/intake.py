@@ -160,10 +160,13 @@ def _flag_stored(
     matches = materialize(_matched_keys(stored, ledger, day), split_by=_BY_NAME)
     flagged = stored
     for keys, repeated, known in _COMPARISONS:
-        verdicts = F.col("repeated").alias(repeated.column), F.col("known").alias(known.column)
-        own = comparable(matches.where(F.col(_BY_NAME) == (keys == NAME)), keys)
-        matched = own.select(*keys, *day, *verdicts)
-        flagged = lookup_join(flagged, matched, [*keys, *day], spread_by="signup_id", like=stored)
+        verdicts = (F.col("count") > 1).alias(repeated.column), F.col("known").alias(known.column)
+        # The counts include the blank mailbox, which matches nothing but may well be a hot key.
+        own = matches.where(F.col(_BY_NAME) == (keys == NAME))
+        matched = comparable(own, keys).select(*keys, *day, *verdicts)
+        flagged = lookup_join(
+            flagged, matched, [*keys, *day], spread_by="signup_id", like=stored, counts=own
+        )
     flagged = flagged.withColumn(Flag.ALUMNI_EMAIL.column, is_alumni_address("email", policy))
     return flagged.na.fill(False, [code.column for code in Flag])
 
@@ -184,9 +187,10 @@ def _admit_whole_rows(tagged: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _matched_keys(admitted: DataFrame, ledger: DataFrame, day: Sequence[str]) -> DataFrame:
-    """The names and mailboxes that are `repeated` among the admitted sign-ups, `known`, or both.
+    """The names and mailboxes that are repeated among the admitted sign-ups, `known`, or both.
 
-    One scan of each table finds both kinds, and `_BY_NAME` tells them apart.
+    Each has its `count` of those sign-ups. One scan of each table finds both kinds, and `_BY_NAME`
+    tells them apart.
     """
     keys = [*NAME, *MAILBOX]
     new = admitted.select(*keys, *day, F.lit(True).alias("new"))
@@ -205,4 +209,4 @@ def _matched_keys(admitted: DataFrame, ledger: DataFrame, day: Sequence[str]) ->
         counts = counts.withColumn("known", F.row_number().over(in_time) > 1)
     signups = F.col("signups")
     matched = counts.where((signups > 1) | ((signups == 1) & F.col("known")))
-    return matched.select(*keys, *day, (signups > 1).alias("repeated"), "known", _BY_NAME)
+    return matched.select(*keys, *day, signups.alias("count"), "known", _BY_NAME)

@@ -74,6 +74,7 @@ def lookup_join(
     *,
     spread_by: str | Sequence[str],
     like: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` per key to the one row that `summary` has for that key.
 
@@ -86,9 +87,13 @@ def lookup_join(
             that is run again sends every row to the same place.
         like: A table with much the same keys as `rows` that is cheaper to scan. Hot keys are
             looked for at once, in this table or else in `rows`.
+        counts: The `count` of rows for at least every repeated key, if that is at hand. Hot keys
+            are then taken from it, and no rows are scanned for them.
     """
     like = rows if like is None else like
-    hot, per_salt = ({}, 0) if is_small(like) or is_small(summary) else _probe(like, keys)
+    if is_small(like) or is_small(summary):
+        return rows.join(summary, list(keys), how)
+    hot, per_salt = _probe(like, keys) if counts is None else _tally(counts, keys)
     if not hot:
         return rows.join(summary, list(keys), how)
 
@@ -120,3 +125,14 @@ def _probe(rows: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], float]
     counts = {hashed: int(count / PROBE_FRACTION) for hashed, count in largest}
     limit = min(ROWS_PER_SALT, counts.pop(None, 0) / shuffle_partitions(rows))
     return {hashed: count for hashed, count in counts.items() if count > limit}, limit
+
+
+def _tally(counts: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], float]:
+    """Like `_probe`, from the `count` of each key."""
+    # The keys that are too rare for a probe to notice are summed up as one, under null.
+    large = F.when(F.col("count") >= MIN_SIGHTINGS / PROBE_FRACTION, key_hash(keys))
+    groups = counts.groupBy(large.alias(_HASH)).agg(F.sum("count").alias("count"))
+    sizes = dict(groups.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    limit = min(ROWS_PER_SALT, sum(sizes.values()) / shuffle_partitions(counts))
+    sizes.pop(None, 0)
+    return {hashed: count for hashed, count in sizes.items() if count > limit}, limit

@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import history
 from rollbook.operators.graph import connected_components, nearest_sources
+from rollbook.operators.intake import flag
 from rollbook.operators.ordering import with_neighbours, with_position
 from rollbook.operators.skew import hot_keys, lookup_join
 from rollbook.plans.duckdb_sql import DAILY_INTAKE
 from rollbook.plans.intake import daily_intake
-from tests.support import assert_matches_sql, assert_rows, column, rows_of, settings
+from rollbook.policy import Flag
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    column,
+    frame,
+    rows_of,
+    rows_read,
+    settings,
+)
 
 
 def skewed(spark, size):
@@ -65,6 +75,43 @@ def test_a_key_of_few_rows_is_hot_if_it_outweighs_a_partition(spark):
         assert not hot_keys(rows, ["key"])
 
 
+@pytest.mark.parametrize("hot", ["first_name", "email"])
+def test_warnings_find_hot_keys_without_reading_the_signups_again(spark, as_if_large, hot):
+    # The people are made up. A third of them share a name, or have no mailbox.
+    own = F.col("id").cast("string")
+    signups = spark.range(900).select(
+        F.col("id").alias("signup_id"),
+        own.alias("first_name"),
+        F.lit("Doe").alias("last_name"),
+        F.concat(own, F.lit("@example.edu")).alias("email"),
+    )
+    signups = signups.withColumn(hot, F.when(F.col("signup_id") % 3 > 0, F.col(hot)).otherwise(""))
+    with rows_read(spark) as read:
+        flagged = flag(signups, frame(spark, "ledger", []))
+    # Besides the 900 rows that are made, each is read once to be compared.
+    assert sum(read) < 3 * 900
+    assert flagged.where(Flag.REPEATED_NAME.column).count() == (300 if hot == "first_name" else 0)
+    assert flagged.where(Flag.REPEATED_EMAIL.column).isEmpty()
+    assert "_salt" in flagged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_counted_keys_are_spread_like_probed_ones(spark, as_if_large):
+    rows = skewed(spark, 12_000)
+    summary = rows.groupBy("key").count()
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        repeated = summary.where("count > 1")
+        joined = lookup_join(rows, summary, ["key"], spread_by="id", counts=repeated)
+        assert largest_share(joined) < 0.2
+        assert_rows(joined, rows_of(rows.join(summary, "key", "left")))
+
+
+def test_a_long_batch_is_not_read_to_its_end_to_be_found_long(spark, as_if_large):
+    rows, batch = spark.range(1_000), spark.range(0, 100_000, numPartitions=20)
+    with rows_read(spark) as read:
+        assert history.narrow_history(rows, batch, [["id"]]) is rows
+    assert sum(read) < 10_000
+
+
 def test_a_long_history_shrinks_to_the_keys_of_a_small_batch(spark, as_if_large, monkeypatch):
     rows = skewed(spark, 9_000)
     batch, key_sets = rows.where("id IN (3, 4)"), [["key"], ["id"]]
