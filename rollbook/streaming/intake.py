@@ -6,23 +6,27 @@ days from there on are taken in again. Each day's records are a part of the ledg
 neither that nor an ordinary batch rewrites older rows.
 """
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollbook.operators.intake import intake_by_day, tag_signups, untagged_signups
+from rollbook.operators.intake import intake_by_day, is_tagged, tag_signups, untagged_signups
 from rollbook.operators.rows import fill_blanks
 from rollbook.plans.requirements import check_ledger_for_intake, check_policy_for_days
 from rollbook.policy import CURRENT, Policy
 from rollbook.schema import IDENTITY, INTAKE_CELLS, SIGNUPS
 from rollbook.sources.ledger import Ledger, Stage, trial_ledger
 from rollbook.sources.tables import read_table
+from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.runner import CATCH_UP, Pacing, replay, signup_stream, start
 
 _DAY = "day "
+# Logged with each arrival, since Spark can skip Parquet files by a date but not by a local time.
+_RECEIVED_ON = "_received_on"
 
 
 def start_intake(
@@ -60,20 +64,18 @@ def take_in(
     if previous and previous.number > ledger.head.base and previous.notes.get("source") != source:
         ledger.seal(stage="consolidate")
     arrivals = ledger.side_table(f"arrivals/since-version-{ledger.head.base}")
-    arrived = arrivals.log(batch, tagged)
-    first_day = arrived.select(F.to_date(F.min("received_at"))).first()[0]
+    arrived, first_day, has_untagged = _log_arrivals(tagged, batch, arrivals)
     if first_day is None or (previous and previous.notes["batch"] == batch):
         return
-    if not (untagged := untagged_signups(arrived)).isEmpty():
-        ledger.quarantine("signups", untagged, batch)
+    if has_untagged:
+        ledger.quarantine("signups", untagged_signups(arrived), batch)
 
     kept = {
         label: folders
         for label, folders in ledger.head.parts.items()
         if not label.startswith(_DAY) or label < f"{_DAY}{first_day}"
     }
-    since = F.lit(first_day).cast(arrived.schema["received_at"].dataType)
-    pending = fill_blanks(arrivals.read().where(F.col("received_at") >= since))
+    pending = fill_blanks(_arrivals_since(first_day, arrivals))
     records = intake_by_day(pending, fill_blanks(ledger.read_parts(kept)), policy)
     staged = ledger.stage_split(records, F.col("processed"), "_day")
     days = {_DAY + day: [folder] for day, folder in staged.items()}
@@ -86,3 +88,26 @@ def intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(start_intake, schema=read_table(spark, data_dir, "signups").schema)
     location = replay(spark, data_dir, ["signups"], job, trial_ledger(spark, data_dir))
     return Ledger(spark, location).rows().select("row_id", *IDENTITY, *INTAKE_CELLS)
+
+
+def _log_arrivals(
+    tagged: DataFrame, batch: str, arrivals: VersionedTable
+) -> tuple[DataFrame, date | None, bool]:
+    """Log a batch. Returns it as stored, its first day, and whether any of it lacks a tag.
+
+    The last two are noted while it is written. A task that runs twice changes neither.
+    """
+    seen = Observation()
+    dated = tagged.withColumn(_RECEIVED_ON, F.to_date("received_at"))
+    facts = F.min(_RECEIVED_ON).alias("first_day"), F.bool_or(~is_tagged()).alias("untagged")
+    arrived = arrivals.log(batch, dated.observe(seen, *facts))
+    return arrived.drop(_RECEIVED_ON), seen.get["first_day"], bool(seen.get["untagged"])
+
+
+def _arrivals_since(day: date, arrivals: VersionedTable) -> DataFrame:
+    """The logged sign-ups from `day` on. Batches that ended before it are not read."""
+    logged, received_on = arrivals.read(), F.col(_RECEIVED_ON)
+    since = F.lit(day).cast(logged.schema["received_at"].dataType)
+    # A long-running log may begin with batches that have no dates.
+    recent = logged.where(received_on.isNull() | (received_on >= F.lit(day)))
+    return recent.where(F.col("received_at") >= since).drop(_RECEIVED_ON)

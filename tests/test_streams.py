@@ -12,7 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.errors import VersionConflict
+from rollbook.operators.intake import tag_signups
 from rollbook.plans.review import run_edit_review, run_export
+from rollbook.policy import CURRENT
 from rollbook.sources import versioned
 from rollbook.sources.ledger import Ledger
 from rollbook.sources.tables import read_table
@@ -20,7 +22,7 @@ from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming import duckdb_sql as sql
 from rollbook.streaming.bursts import read_bursts, start_retry_bursts
 from rollbook.streaming.files import start_file_intake
-from rollbook.streaming.intake import start_intake
+from rollbook.streaming.intake import start_intake, take_in
 from rollbook.streaming.review import merge_edits, start_lookup_assess, start_review_merge
 from rollbook.streaming.signups import (
     start_known_screen,
@@ -178,6 +180,33 @@ def test_intake(spark, source, tmp_path):
     assert set(column(ledger.quarantined("signups"), "reason", by="signup_id")) == untagged
 
 
+def test_intake_reads_neither_a_batch_again_nor_earlier_days(spark, tmp_path):
+    location = stored_ledger(spark, tmp_path, [])
+    # The patron is made up, and signs up again and again.
+    bo = person("Bo", "Doe", "bo@example.edu")
+    for day in (1, 2):
+        signups = frame(spark, "signups", [signup(day * 1000 + i, bo, day) for i in range(1000)])
+        with rows_read(spark) as read:
+            take_in(tag_signups(signups), f"batch {day}", Ledger(spark, location), CURRENT)
+        assert sum(read) < 1100
+    assert column(Ledger(spark, location).read(), "processed") == {1: date(2025, 12, 1)}
+
+
+def test_intake_copes_with_odd_batches_and_a_log_without_dates(spark, tmp_path):
+    ledger = Ledger(spark, stored_ledger(spark, tmp_path, []))
+    # The people are made up.
+    nobody, bo, cy = person(None, None, None), person("Bo", "Doe", ""), person("Cy", "Doe", "")
+    undated = tag_signups(frame(spark, "signups", [signup(1, bo, 1), signup(2, cy)]))
+    ledger.side_table("arrivals/since-version-1").log("batch 0", undated)
+    odd = [signup(4, nobody), signup(4, nobody), signup(5, bo, file_name=None)]
+    for number, rows in enumerate([[], [signup(3, bo, received_at=None)], odd], 1):
+        take_in(tag_signups(frame(spark, "signups", rows)), f"batch {number}", ledger, CURRENT)
+
+    assert column(ledger.rows(), "first_name") == {1: "", 2: "Cy"}
+    assert column(ledger.quarantined("signups"), "reason", by="signup_id") == {5: "untagged"}
+    assert "_received_on" not in ledger.read().columns + ledger.quarantined("signups").columns
+
+
 def test_intake_and_review_streams_never_undo_each_other(spark, tmp_path):
     # The people are made up. Cy is deleted and sent again, and Ada then takes over Cy's row_id.
     ada, bo, cy = (person(name, "Doe", f"{name}@example.edu") for name in ("Ada", "Bo", "Cy"))
